@@ -12,7 +12,7 @@ from vitalsieve.schema import FIELDS, LABELS, ddl
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_FRACTION_AS_LABEL = rf'("(?:id|{"|".join(LABELS)})"\s*+:\s*+)(-?\d++[.eE][\d.eE+-]++)'
+_FRACTION_AS_LABEL = rf'"(id|{"|".join(LABELS)})"\s*+:\s*+(-?\d++[.eE][\d.eE+-]++)'
 
 # The JSON type that the first character of a value's text shows; anything else is a number.
 _STRING_MARK = "s"
@@ -24,7 +24,7 @@ def message_readings(
 ) -> Column:
     """The typed readings in a message's bytes as an array of structs; null if it is malformed."""
     # The parser respells numbers (1.50 as 1.5), which must not happen to an id or a label.
-    text = F.regexp_replace(_text(value), _FRACTION_AS_LABEL, '$1"$2"')
+    text = F.regexp_replace(_text(value), _FRACTION_AS_LABEL, '"$1":"$2"')
     wire = _objects(text, f"struct<{ddl(dict.fromkeys(fields, 'string'))}>")
     return F.transform(
         wire,

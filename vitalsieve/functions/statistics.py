@@ -8,26 +8,36 @@ from pyspark.sql import functions as F
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
+_DESCRIPTION = {"mean": F.avg, "stddev": F.stddev_samp, "least": F.min, "greatest": F.max}
+
 
 def quantile_rank(share: float, count: Column) -> Column:
     """The ascending rank ``ceil(share * count)``, in decimal arithmetic so that it is exact."""
     return F.ceil(F.lit(Decimal(str(share))) * count).cast("long")
 
 
-def mean_and_stddev(value: Column, window: WindowSpec | None = None) -> tuple[Column, Column]:
-    """Mean and sample standard deviation, as aggregates or over a window.
+def mean_and_stddev(value: Column) -> tuple[Column, Column]:
+    """Two aggregates: the mean and the sample standard deviation, as ``steadied`` gives them."""
+    return steadied({name: aggregate(value) for name, aggregate in _DESCRIPTION.items()})
+
+
+def describe_over(value: Column, window: WindowSpec) -> Column:
+    """A struct of the value's ``mean``, ``stddev``, ``least`` and ``greatest`` over a window.
 
-    For equal values they are exactly that value and zero. Left to floating-point sums, a stuck
-    sensor's value could fall outside its own band.
+    Give it a column of its own: Spark evaluates a window function anew at every mention.
     """
+    return F.struct(*(f(value).over(window).alias(name) for name, f in _DESCRIPTION.items()))
 
-    def aggregate(function) -> Column:
-        return function(value) if window is None else function(value).over(window)
 
-    smallest, stddev = aggregate(F.min), aggregate(F.stddev_samp)
-    constant = smallest == aggregate(F.max)
+def steadied(description: Column | dict[str, Column]) -> tuple[Column, Column]:
+    """A description's mean and deviation, which for equal values are exactly that value and zero.
+
+    Left to floating-point sums, a stuck sensor's value could fall outside its own band.
+    """
+    mean, stddev, least, greatest = (description[name] for name in _DESCRIPTION)
+    constant = least == greatest
     return (
-        F.when(constant, smallest).otherwise(aggregate(F.avg)),
+        F.when(constant, least).otherwise(mean),
         F.when(constant & stddev.isNotNull(), 0.0).otherwise(stddev),
     )
 
@@ -51,7 +61,7 @@ def limits(lower: Column | float, upper: Column | float) -> Column:
 
 
 def clamp(value: Column, bounds: Column) -> Column:
-    """Move a value that is out of bounds to the nearer one. Null bounds or values change nothing."""
+    """Move a value that is out of bounds to the nearer one. Null bounds or values stay as is."""
     lower, upper = bounds["lower"], bounds["upper"]
     return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
 
@@ -66,10 +76,11 @@ def mode_precedence(label: Column, count: Column) -> Column:
     return F.struct((-count).alias("rarity"), label.isNull().alias("missing"), label.alias("label"))
 
 
-def lottery_ticket(seed: int, group: Sequence[Column], label: Column) -> Column:
+def lottery_ticket(seed: int, group: Sequence[str], label: Column) -> Column:
     """A pseudo-random ticket for a label in a group; the least ticket wins the group's draw.
 
-    It depends on nothing but its arguments, so retries and other row orders draw the same.
+    It depends on nothing but the seed, the values of the ``group`` columns and the label, so a
+    retry draws the same, and any SQL engine can repeat the draw for an audit.
     """
-    parts = (part.cast("string") for part in (F.lit(seed), *group, label))
+    parts = (part.cast("string") for part in (F.lit(seed), *map(F.col, group), label))
     return F.md5(F.concat_ws("|", *parts))

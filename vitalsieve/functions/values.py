@@ -27,7 +27,7 @@ def present_text(text: Column, missing: Sequence[str] = MISSING_SPELLINGS) -> Co
 
 def parse_number(text: Column) -> Column:
     """A finite double from plain ASCII decimal or scientific notation, else null."""
-    return finite(F.when(text.rlike(_NUMBER), text.try_cast("double")))
+    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
 
 
 def parse_int(text: Column) -> Column:

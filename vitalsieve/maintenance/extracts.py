@@ -26,7 +26,10 @@ def as_documents(store: DataFrame) -> DataFrame:
 
 
 def stratified_sample(
-    store: DataFrame, strata: tuple[str, ...] = ("age", "gender"), share: float = 0.05, seed: int = 0
+    store: DataFrame,
+    strata: tuple[str, ...] = ("age", "gender"),
+    share: float = 0.05,
+    seed: int = 0,
 ) -> DataFrame:
     """Mark as ``chosen`` exactly ``ceil(share * n)`` random documents of each cohort of n.
 

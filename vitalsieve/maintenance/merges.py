@@ -34,18 +34,20 @@ class HourlyStore:
         readings = wearer_readings(feed)
         newest = F.struct(*(latest_known(name, ARRIVAL_ORDER) for name in _VALUES))
         changes = readings.groupBy(*WEARER_HOUR, "date").agg(newest.alias("change"))
+        days = self.table.read_partitions_of(readings)
+        merged = days.join(changes, [*WEARER_HOUR, "date"], "full")
+
         change, action = F.col("change"), F.col("action")
-        merged = self.table.read_partitions_of(readings).join(changes, [*WEARER_HOUR, "date"], "full")
-        self.table.replace(
-            merged.withColumns({name: F.coalesce(change[name], name) for name in _VALUES}).withColumn(
-                "action",
-                F.when(action.isNull(), "inserted")
-                .when(change.isNotNull() & (action == "kept"), "updated")
-                .otherwise(action),
-            )
+        values = {name: F.coalesce(change[name], name) for name in _VALUES}
+        outcome = (
+            F.when(action.isNull(), "inserted")
+            .when(change.isNotNull() & (action == "kept"), "updated")
+            .otherwise(action)
         )
+        self.table.replace(merged.withColumns({**values, "action": outcome}))
 
     def read(self) -> DataFrame:
+        """One row per wearer and hour."""
         return self.table.read().drop("date")
 
 
@@ -68,6 +70,7 @@ class DailyStore:
         self.table.replace(kept.unionByName(delivered.select(*kept.columns)))
 
     def read(self) -> DataFrame:
+        """All readings, each with its ``origin`` and its number there."""
         return self.table.read()
 
 

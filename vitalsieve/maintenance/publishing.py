@@ -1,9 +1,11 @@
 """Preparing a CSV export of past readings and publishing it as hourly messages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalsieve.functions.clock import whole_hour
+from vitalsieve.functions.clock import hour_number, whole_hour
 from vitalsieve.functions.values import count_true
 from vitalsieve.operators.ordering import number_rows
 from vitalsieve.operators.packing import as_broker_records, pack_by_size, unpack_messages
@@ -15,9 +17,11 @@ from vitalsieve.operators.screening import (
     trim_leading,
     type_readings,
 )
-from vitalsieve.schema import FIELDS
+from vitalsieve.schema import BROKER_RECORD, FIELDS
+from vitalsieve.sources.endpoints import Endpoint
 from vitalsieve.sources.history import Export
-from vitalsieve.workspace import pin
+from vitalsieve.sources.stores import PartitionedTable
+from vitalsieve.workspace import output_folder, pin
 
 # Leaves room under a broker's usual limit of one megabyte for the reading that crosses it.
 MESSAGE_BYTES = 900_000
@@ -39,11 +43,26 @@ def prepare_history(export: Export, min_filled_share: float = MIN_FILLED_SHARE)
 def history_messages(
     history: DataFrame, topic: str = "vitals", max_bytes: int = MESSAGE_BYTES
 ) -> DataFrame:
-    """Broker records in time order: one per hour of a prepared history, more if it is too big."""
+    """Broker records, one per hour of a prepared history and more if the hour is too big."""
     export_order = [F.col("file_no"), F.shiftright("line_no", 16), F.col("line_no")]
     return as_broker_records(pack_by_size(history, export_order, max_bytes), topic)
 
 
+def publish_in_order(
+    records: DataFrame, sinks: Sequence[Endpoint], hours_per_write: int = 1
+) -> None:
+    """Send records to the sinks in time order, each stretch of hours in one parallel write."""
+    spark = records.sparkSession
+    path = f"{output_folder(spark)}/queue"
+    queue = PartitionedTable(spark, path, f"{BROKER_RECORD}, stretch bigint", "stretch")
+    stretch = F.floor(hour_number(F.col("msg_time")) / hours_per_write)
+    queue.replace(records.withColumn("stretch", stretch))
+    queued = queue.read()
+    for number in sorted(map(int, queue.partitions())):
+        for sink in sinks:
+            sink.append(queued.filter(F.col("stretch") == number).drop("stretch"))
+
+
 def published_hours(records: DataFrame) -> DataFrame:
     """What a consumer finds in published records, hour by hour."""
     gaps = count_true(F.col(name).isNull() for name in FIELDS)

@@ -1,15 +1,35 @@
-"""Finding and undoing what earlier runs left wrong in the store."""
+"""Finding and undoing what earlier runs, and devices with a wrong clock, left behind."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalsieve.functions.values import count_true, present_text
+from vitalsieve.functions.clock import add_hours, reading_time, whole_hour
+from vitalsieve.functions.values import all_present, count_true, present_text
 from vitalsieve.operators.filling import mode_of, value_counts
 from vitalsieve.operators.groups import attach
 from vitalsieve.operators.repeats import WEARER_HOUR, latest_per_key
-from vitalsieve.operators.screening import has_wearer, wearer_readings
+from vitalsieve.operators.screening import has_wearer, null_missing, timed_readings, wearer_readings
 from vitalsieve.rules import BLANK_FEED, STANDARD
-from vitalsieve.schema import KEY_FIELDS, LABELS, WRITE_ORDER
+from vitalsieve.schema import KEY_FIELDS, LABELS, MEASURES, WRITE_ORDER
+
+_OLD_DEFAULT_AGE = BLANK_FEED.filling.mode_defaults["age"]
+
+
+def defects(store: DataFrame) -> DataFrame:
+    """Per date, how many documents show each kind of damage, to tell which days need repair.
+
+    Devices count whole steps, so a fraction marks a value that capping or filling produced.
+    """
+    kinds = {
+        "without_wearer": F.col("id").isNull(),
+        "without_time": F.col("time").isNull(),
+        "unfilled_measures": ~all_present(map(F.col, MEASURES)),
+        "unfilled_labels": ~all_present(map(F.col, LABELS)),
+        "old_age_spelling": F.col("age") == _OLD_DEFAULT_AGE,
+        "fractional_steps": F.col("steps") % 1 != 0,
+    }
+    counts = (F.count_if(shows).alias(kind) for kind, shows in kinds.items())
+    return null_missing(store).groupBy("date").agg(F.count("*").alias("documents"), *counts)
 
 
 def compact(store: DataFrame) -> DataFrame:
@@ -35,7 +55,7 @@ def repair_labels(store: DataFrame) -> DataFrame:
     labels = (
         store.withColumn("stored", F.struct(*LABELS))
         .withColumns({name: present_text(F.col(name)) for name in LABELS})
-        .replace(BLANK_FEED.filling.mode_defaults["age"], defaults["age"], "age")
+        .replace(_OLD_DEFAULT_AGE, defaults["age"], "age")
     )
     counts = value_counts(labels.filter(has_wearer()), LABELS, ["id"]).dropna(subset="label")
     usual = counts.groupBy("id").agg(*(mode_of(name).alias(f"usual_{name}") for name in LABELS))
@@ -46,6 +66,19 @@ def repair_labels(store: DataFrame) -> DataFrame:
     return repaired.select(*store.columns, (differences > 0).alias("changed"))
 
 
+def redate(feed: DataFrame, max_days_apart: int = 365) -> DataFrame:
+    """The readings whose date is implausibly far from their arrival, with a repaired time.
+
+    A device whose calendar was reset still counts hours, so the reading is put at the latest such
+    hour of day that had ended when it arrived.
+    """
+    hour, arrival = whole_hour(F.col("hour")), F.col("arrived_at")
+    days_apart = F.date_diff(arrival.cast("date"), "date")
+    repaired = reading_time(add_hours(arrival, -hour - 1).cast("date"), hour)
+    misdated = timed_readings(feed).filter(F.abs(days_apart) > max_days_apart)
+    return misdated.select("reading_no", "id", arrival, "time", repaired.alias("repaired_time"))
+
+
 def reconcile(feed: DataFrame, store: DataFrame) -> DataFrame:
     """Per date, the wearer-hours that only one side has, that both have, and that repeat."""
 

@@ -21,7 +21,9 @@ SMOOTHING_WEIGHTS = tuple(tenths / 10 for tenths in range(1, 10))
 _EQUAL_ERRORS = 1e-9
 
 
-def rhythm_clusters(feed: DataFrame, clusters: int = 4, starts: int = 3, seed: int = 0) -> DataFrame:
+def rhythm_clusters(
+    feed: DataFrame, clusters: int = 4, starts: int = 3, seed: int = 0
+) -> DataFrame:
     """Group wearers by how their steps are spread over the day, with k-means.
 
     Wearers with only a few readings have extreme profiles that can trap a single start, so the
@@ -38,7 +40,8 @@ def rhythm_clusters(feed: DataFrame, clusters: int = 4, starts: int = 3, seed: i
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     centres = np.zeros((clusters, HOURS_PER_DAY))
-    for number, mean in assigned.groupBy("cluster_no").agg(Summarizer.mean(F.col("features"))).collect():
+    means = assigned.groupBy("cluster_no").agg(Summarizer.mean(F.col("features")))
+    for number, mean in means.collect():
         centres[number] = mean.toArray()
     centre = constants(centres)[F.col("cluster_no")]
     squares = F.zip_with("profile", centre, lambda own, usual: (own - usual) * (own - usual))
@@ -58,8 +61,8 @@ def step_forecasts(
         .agg(F.sort_array(F.collect_list(F.struct("date", "steps"))).alias("daily"))
         .filter(F.size("daily") >= min_days)
     )
-    days = F.size("daily")
-    fits = F.transform(constants(sorted(weights)), lambda alpha: _smooth(F.col("daily.steps"), alpha))
+    days, steps = F.size("daily"), F.col("daily.steps")
+    fits = F.transform(constants(sorted(weights)), lambda alpha: _smooth(steps, alpha))
     good_enough = F.array_min("fits.squares") * (1 + _EQUAL_ERRORS)
     best = F.filter("fits", lambda fit: fit["squares"] <= good_enough)[0]
     return (

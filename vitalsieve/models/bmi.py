@@ -86,7 +86,8 @@ def _wearer_traits(feed: DataFrame) -> DataFrame:
 def _standardised(wearers: DataFrame, traits: list[str]) -> DataFrame:
     """Each trait in deviations from its mean over all wearers; an unknown one is average."""
     norms = wearers.agg(
-        F.array(*map(F.avg, traits)).alias("centre"), F.array(*map(F.stddev, traits)).alias("spread")
+        F.array(*map(F.avg, traits)).alias("centre"),
+        F.array(*map(F.stddev, traits)).alias("spread"),
     )
     return attach(wearers, norms).withColumns(
         {

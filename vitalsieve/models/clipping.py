@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from vitalsieve.functions.arrays import array_mean, array_stddev, let
 from vitalsieve.functions.statistics import mean_and_stddev
-from vitalsieve.operators.groups import Lookup, large_groups
+from vitalsieve.operators.groups import Lookup, by_group_size
 from vitalsieve.operators.screening import has_wearer, null_missing
-from vitalsieve.workspace import pin
 
 
 def clipped_baselines(feed: DataFrame, factor: float = 3.0) -> DataFrame:
@@ -19,11 +18,11 @@ def clipped_baselines(feed: DataFrame, factor: float = 3.0) -> DataFrame:
     with too many values for that take one aggregation per repetition.
     """
     pulses = null_missing(feed.filter(has_wearer()).select("id", "bpm")).dropna()
-    large = large_groups(pulses, ["id"])
-    if large.is_empty:
-        return _clip_in_rows(pulses, factor)
-    return _clip_in_rows(large.join(pulses, "anti"), factor).unionByName(
-        _clip_in_passes(pin(large.join(pulses, "semi")), factor)
+    return by_group_size(
+        pulses,
+        ["id"],
+        small=lambda part: _clip_in_rows(part, factor),
+        large=lambda part: _clip_in_passes(part, factor),
     )
 
 
@@ -64,26 +63,22 @@ def _clip_in_passes(pulses: DataFrame, factor: float) -> DataFrame:
     reach = F.coalesce("bpm_stddev", F.lit(0.0)) * factor
     lower, upper = F.col("bpm_mean") - reach, F.col("bpm_mean") + reach
     is_settled = (F.col("least") >= lower) & (F.col("greatest") <= upper)
+    survives = F.col("bpm").between(F.greatest("least", lower), F.least("greatest", upper))
 
     settled = []
     remaining = pulses.withColumn("n", F.lit(None).cast("long"))
     while True:
-        summary = pin(
-            remaining.groupBy("id").agg(
-                F.coalesce(F.max("n"), F.count("*")).alias("n"),
-                F.count("*").alias("kept"),
-                F.lit(len(settled)).alias("rounds"),
-                mean.alias("bpm_mean"),
-                stddev.alias("bpm_stddev"),
-                F.min("bpm").alias("least"),
-                F.max("bpm").alias("greatest"),
-            )
+        summary = remaining.groupBy("id").agg(
+            F.coalesce(F.max("n"), F.count("*")).alias("n"),
+            F.count("*").alias("kept"),
+            F.lit(len(settled)).alias("rounds"),
+            mean.alias("bpm_mean"),
+            stddev.alias("bpm_stddev"),
+            F.min("bpm").alias("least"),
+            F.max("bpm").alias("greatest"),
         )
-        settled.append(summary.filter(is_settled).drop("least", "greatest"))
-        ranges = summary.filter(~is_settled).select(
-            "id", "n", F.greatest("least", lower).alias("low"), F.least("greatest", upper).alias("high")
-        )
-        unsettled = Lookup(ranges, ["id"])
+        unsettled = Lookup(summary, ["id"], where=~is_settled)
+        settled.append(unsettled.summary.filter(is_settled).drop("least", "greatest"))
         if unsettled.is_empty:
             return reduce(DataFrame.unionByName, settled)
-        remaining = unsettled.join(pulses, "inner").filter("bpm BETWEEN low AND high")
+        remaining = unsettled.join(pulses, "inner").filter(survives)

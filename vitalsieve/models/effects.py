@@ -24,7 +24,10 @@ def level_and_hour_fills(feed: DataFrame) -> DataFrame:
     other wearers, because only then does the fit determine the sum.
     """
     readings = feed.filter(has_wearer() & is_clock_hour(F.col("hour"))).select(
-        "reading_no", "id", whole_hour(F.col("hour")).alias("hour"), finite(F.col("bpm")).alias("bpm")
+        "reading_no",
+        "id",
+        whole_hour(F.col("hour")).alias("hour"),
+        finite(F.col("bpm")).alias("bpm"),
     )
     wearers = pin(
         readings.dropna(subset="bpm")
@@ -59,10 +62,12 @@ def _hour_effects(wearers: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     surplus = F.sum(F.col("total") - F.col("n") * F.col("mean"))
 
     overlap, right_side = np.zeros((HOURS_PER_DAY, HOURS_PER_DAY)), np.zeros(HOURS_PER_DAY)
-    for hour, shared, above_own_means in cells.groupBy("hour").agg(F.array(*overlaps), surplus).collect():
+    per_hour = cells.groupBy("hour").agg(F.array(*overlaps), surplus)
+    for hour, shared, above_own_means in per_hour.collect():
         overlap[hour], right_side[hour] = shared, above_own_means
 
-    linked = np.linalg.matrix_power((overlap > 0) | np.eye(HOURS_PER_DAY, dtype=bool), HOURS_PER_DAY)
+    share_a_wearer = (overlap > 0) | np.eye(HOURS_PER_DAY, dtype=bool)
+    linked = np.linalg.matrix_power(share_a_wearer, HOURS_PER_DAY)
     equations = np.diag(overlap.sum(axis=1)) - overlap
     # Linked hours can trade a constant with their wearers; their effects are made to sum to zero.
     anchor = linked * max(equations.max(), 1.0) / HOURS_PER_DAY

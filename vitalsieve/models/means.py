@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vitalsieve.functions.arrays import stack
 from vitalsieve.functions.clock import whole_hour
-from vitalsieve.operators.groups import attach, attach_pinned
+from vitalsieve.operators.groups import attach, side_by_side
 from vitalsieve.operators.ordering import following, previous, scan
 from vitalsieve.operators.screening import null_missing
 from vitalsieve.schema import MEASURES
@@ -35,7 +35,11 @@ def backtest(feed: DataFrame) -> DataFrame:
 
     def scores(basis: str) -> dict[str, Column]:
         error = value - F.try_divide(F.col(f"{basis}.total") - value, F.col(f"{basis}.n") - 1)
-        return dict(scored=F.count(error), mae=F.avg(F.abs(error)), rmse=F.sqrt(F.avg(error * error)))
+        return {
+            "scored": F.count(error),
+            "mae": F.avg(F.abs(error)),
+            "rmse": F.sqrt(F.avg(error * error)),
+        }
 
     every_measure = feed.sparkSession.range(1).select(
         F.explode(F.lit(list(MEASURES))).alias("measure")
@@ -111,7 +115,7 @@ def _values_with_tallies(feed: DataFrame) -> DataFrame:
     batches = pin(tallied(readings, ["batch_id"], "batch"))
     table = batches.agg(*(F.sum(f"batch_{name}").alias(f"table_{name}") for name in tallies))
     readings = attach(readings, personal, ["id", "hour"])
-    readings = attach_pinned(readings, attach_pinned(batches, table), ["batch_id"])
+    readings = attach(readings, side_by_side(batches, table, keys=()), ["batch_id"])
 
     def with_tallies(name: str) -> dict[str, Column]:
         groups = {b: F.expr(f"struct({b}_{name}_total AS total, {b}_{name}_n AS n)") for b in BASES}

@@ -20,10 +20,11 @@ class Moments:
 
     def __add__(self, other: "Moments") -> "Moments":
         count, shift = self.count + other.count, other.mean - self.mean
+        between = np.outer(shift, shift) * (self.count * other.count / count)
         return Moments(
             count,
             self.mean + shift * (other.count / count),
-            self.scatter + other.scatter + np.outer(shift, shift) * (self.count * other.count / count),
+            self.scatter + other.scatter + between,
             np.minimum(self.least, other.least),
             np.maximum(self.greatest, other.greatest),
         )

@@ -2,25 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalsieve.functions.statistics import (
     QUARTILES,
     clamp,
+    describe_over,
     iqr_limits,
     mean_and_stddev,
     sigma_limits,
+    steadied,
 )
-from vitalsieve.operators.groups import attach
+from vitalsieve.operators.groups import attach, by_group_size
 from vitalsieve.operators.quantiles import summarize
 from vitalsieve.rules import Capping
 
+# At this accuracy the percentile sketch keeps every value of a small group, so its quartiles are
+# exact. It gives both from one sort, several times faster than two calls of ``percentile_disc``.
+_LOSSLESS_ACCURACY = 1_000_000_000
+
 
 def outlier_limits(rows: DataFrame, capping: Capping, keys: Sequence[str] = ()) -> DataFrame:
     """Per group, ``<column>_limits`` for each capped column: a struct of ``lower`` and ``upper``.
 
-    Both are null where the group has too few values to tell, and then nothing is capped.
+    Both are null where the group has too few values to tell, and then nothing is capped. Only
+    counts and sums are shuffled, which suits large groups best.
     """
     bands = [
         sigma_limits(*mean_and_stddev(F.col(name)), capping.sigma_factor).alias(f"{name}_limits")
@@ -30,13 +37,35 @@ def outlier_limits(rows: DataFrame, capping: Capping, keys: Sequence[str] = ())
         f"{name}_limits": iqr_limits(F.col(f"{name}_q1"), F.col(f"{name}_q3"), capping.iqr_factor)
         for name in capping.iqr_columns
     }
-    summary = summarize(rows, keys, capping.iqr_columns, QUARTILES, bands, capping.rank_error)
-    return summary.withColumns(fences).select(*keys, *limit_columns(capping))
+    summary = summarize(
+        rows, keys, capping.iqr_columns, QUARTILES, bands, capping.rank_error, assume_large=True
+    )
+    return summary.withColumns(fences).select(*keys, *(f"{c}_limits" for c in capping.columns))
+
 
+def with_window_limits(rows: DataFrame, capping: Capping, keys: Sequence[str]) -> DataFrame:
+    """Add their exact ``outlier_limits`` to the rows of groups that are known to be small."""
+    group, shares = Window.partitionBy(*keys), list(QUARTILES.values())
+    statistics, bounds = {}, {}
+    for name in capping.iqr_columns:
+        target = f"{name}_limits"
+        statistics[target] = F.percentile_approx(name, shares, _LOSSLESS_ACCURACY).over(group)
+        bounds[target] = iqr_limits(F.col(target)[0], F.col(target)[1], capping.iqr_factor)
+    for name in capping.sigma_columns:
+        target = f"{name}_limits"
+        statistics[target] = describe_over(F.col(name), group)
+        bounds[target] = sigma_limits(*steadied(F.col(target)), capping.sigma_factor)
+    return rows.withColumns(statistics).withColumns(bounds)
 
-def limit_columns(capping: Capping) -> list[str]:
-    """The names under which ``outlier_limits`` gives its results."""
-    return [f"{name}_limits" for name in capping.columns]
+
+def with_limits(rows: DataFrame, capping: Capping, keys: Sequence[str] = ()) -> DataFrame:
+    """Add its group's limits to each row, leaving the values as they are."""
+    return by_group_size(
+        rows,
+        keys,
+        small=lambda part: with_window_limits(part, capping, keys),
+        large=lambda part: attach(part, outlier_limits(part, capping, keys), keys),
+    )
 
 
 def apply_limits(rows: DataFrame, capping: Capping) -> DataFrame:
@@ -46,11 +75,6 @@ def apply_limits(rows: DataFrame, capping: Capping) -> DataFrame:
     )
 
 
-def with_limits(rows: DataFrame, capping: Capping, keys: Sequence[str] = ()) -> DataFrame:
-    """Add its group's limits to each row, leaving the values as they are."""
-    return attach(rows, outlier_limits(rows, capping, keys), keys)
-
-
 def cap_outliers(rows: DataFrame, capping: Capping, keys: Sequence[str] = ()) -> DataFrame:
     """Clamp each value to its group's limits; nulls stay null."""
     return apply_limits(with_limits(rows, capping, keys), capping).select(*rows.columns)

@@ -1,17 +1,18 @@
-"""The cleaner: cap a group's outliers, then fill its gaps with statistics of the capped values."""
+"""The cleaner: cap a group's outliers, then fill its gaps with statistics of the capped values.
+
+The result is the same however a group is held, but the cheapest plan is not:
+
+* A message is one row, so its statistics are taken from arrays, with no shuffle at all.
+* Small groups are shuffled once and cleaned in windows.
+* Large groups stay where they are. They are reduced to a profile, which is joined back.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalsieve.functions.arrays import (
-    array_mean,
-    array_mode,
-    array_stddev,
-    let,
-    sorted_quantile,
-)
+from vitalsieve.functions.arrays import array_mean, array_mode, array_stddev, let, sorted_quantile
 from vitalsieve.functions.messages import message_readings
 from vitalsieve.functions.readings import OK, verdict
 from vitalsieve.functions.statistics import (
@@ -21,40 +22,54 @@ from vitalsieve.functions.statistics import (
     lottery_ticket,
     sigma_limits,
 )
-from vitalsieve.operators.capping import apply_limits, outlier_limits
-from vitalsieve.operators.filling import apply_fill_values, fill_values
-from vitalsieve.operators.groups import attach_pinned, side_by_side
+from vitalsieve.operators.capping import apply_limits, outlier_limits, with_window_limits
+from vitalsieve.operators.filling import (
+    apply_fill_values,
+    fill_value_columns,
+    fill_values,
+    with_window_fill_values,
+)
+from vitalsieve.operators.groups import Lookup, attach, by_group_size, side_by_side
 from vitalsieve.operators.screening import add_event_time
 from vitalsieve.rules import STANDARD, Capping, Rules
 from vitalsieve.schema import FIELDS, READING_ORIGIN, RECORD_KEY
-from vitalsieve.workspace import pin
+
+
+def clean_groups(rows: DataFrame, rules: Rules = STANDARD, keys: Sequence[str] = ()) -> DataFrame:
+    """Clean each group by its own statistics. Gaps must already be null; every row is kept."""
+
+    def in_windows(part: DataFrame) -> DataFrame:
+        capped = apply_limits(with_window_limits(part, rules.capping, keys), rules.capping)
+        prepared = with_window_fill_values(capped, rules.filling, keys)
+        return apply_fill_values(prepared, rules.filling).select(*part.columns)
+
+    def by_profile(part: DataFrame) -> DataFrame:
+        return apply_profile(part, cleaning_profile(part, rules, keys), rules, keys)
+
+    return by_group_size(rows, keys, in_windows, by_profile)
 
 
 def cleaning_profile(rows: DataFrame, rules: Rules, keys: Sequence[str] = ()) -> DataFrame:
     """Per group, all that cleaning needs: its ``outlier_limits`` and its ``fill_values``."""
-    limits = pin(outlier_limits(rows, rules.capping, keys))
-    capped = apply_limits(attach_pinned(rows, limits, keys), rules.capping)
-    return pin(side_by_side(fill_values(capped, rules.filling, keys), limits, keys))
+    limits = Lookup(outlier_limits(rows, rules.capping, keys), keys)
+    capped = apply_limits(limits.join(rows), rules.capping)
+    return side_by_side(fill_values(capped, rules.filling, keys), limits.summary, keys)
 
 
 def apply_profile(
     rows: DataFrame, profile: DataFrame, rules: Rules, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Cap and fill rows by a ``cleaning_profile``, which need not come from these rows."""
-    prepared = attach_pinned(rows, profile.drop("readings"), keys)
-    return _cap_and_fill(prepared, rules).select(*rows.columns)
-
+    """Cap and fill rows by a ``cleaning_profile``, which need not come from these rows.
 
-def clean_groups(rows: DataFrame, rules: Rules = STANDARD, keys: Sequence[str] = ()) -> DataFrame:
-    """Clean each group by its own statistics. Gaps must already be null; every row is kept."""
-    return apply_profile(rows, cleaning_profile(rows, rules, keys), rules, keys)
+    The rows of a group that the profile does not know are left as they are.
+    """
+    return _cap_and_fill(attach(rows, profile.drop("readings"), keys), rules).select(*rows.columns)
 
 
 def clean_messages(records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Unpack broker records and clean the screened readings of each by their own statistics.
 
-    A message is a single row, so its statistics are taken before it is exploded. There is no
-    shuffle and no state, and the same plan serves a table and a stream.
+    There is no shuffle and no state, so the same plan serves a table and a stream.
     """
     numbered = F.transform(
         message_readings(F.col("msg_value"), rules.screening),
@@ -66,6 +81,7 @@ def clean_messages(records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         .withColumns(_message_limits(F.col("kept"), rules.capping))
         .withColumns(_message_fill_values(F.col("kept"), rules))
     )
+    # For a plain ``inline`` Spark adds a test for emptiness that would parse each message again.
     readings = profiled.select("*", F.inline_outer("kept")).filter(F.col("pos").isNotNull())
     return add_event_time(_cap_and_fill(readings, rules).select(*READING_ORIGIN, *FIELDS))
 
@@ -93,7 +109,6 @@ def _message_limits(readings: Column, capping: Capping) -> dict[str, Column]:
 
 def _message_fill_values(readings: Column, rules: Rules) -> dict[str, Column]:
     filling = rules.filling
-    record = [F.col(name) for name in RECORD_KEY]
 
     def mean(name: str) -> Column:
         values = F.array_compact(readings[name])
@@ -101,18 +116,14 @@ def _message_fill_values(readings: Column, rules: Rules) -> dict[str, Column]:
             values = F.transform(values, lambda value: clamp(value, F.col(f"{name}_limits")))
         return F.coalesce(let(values, array_mean), F.lit(filling.mean_default))
 
+    def mode(name: str, default: str) -> Column:
+        return F.coalesce(array_mode(readings[name]), F.lit(default))
+
     def donor(name: str) -> Column:
-        tickets = F.transform(
-            F.array_distinct(F.array_compact(readings[name])),
-            lambda label: F.struct(lottery_ticket(filling.seed, record, label), label.alias("label")),
-        )
-        return F.array_min(tickets)["label"]
+        def entry(label: Column) -> Column:
+            return F.struct(lottery_ticket(filling.seed, RECORD_KEY, label), label.alias("label"))
 
-    return {
-        **{f"{name}_mean": mean(name) for name in filling.mean_columns},
-        **{
-            f"{name}_mode": F.coalesce(array_mode(readings[name]), F.lit(default))
-            for name, default in filling.mode_defaults.items()
-        },
-        **{f"{name}_donor": donor(name) for name in filling.donor_columns},
-    }
+        labels = F.array_distinct(F.array_compact(readings[name]))
+        return F.array_min(F.transform(labels, entry))["label"]
+
+    return fill_value_columns(filling, mean, mode, donor)

@@ -1,8 +1,8 @@
 """Filling gaps with a group's mean, its most frequent label, or a label drawn from it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalsieve.functions.statistics import lottery_ticket, mode_precedence
@@ -10,9 +10,7 @@ from vitalsieve.operators.groups import attach, side_by_side
 from vitalsieve.rules import Filling
 
 
-def value_counts(
-    rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()
-) -> DataFrame:
+def value_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Per group, ``field`` and ``label`` (null included), the number of ``readings`` with it."""
     labels = rows.unpivot(list(keys), list(columns), "field", "label")
     return labels.groupBy(*keys, "field", "label").agg(F.count("*").alias("readings"))
@@ -54,7 +52,7 @@ def fill_values(
         F.coalesce(mode_of(name), F.lit(default)).alias(f"{name}_mode")
         for name, default in filling.mode_defaults.items()
     ]
-    ticket = lottery_ticket(filling.seed, [F.col(key) for key in keys], F.col("label"))
+    ticket = lottery_ticket(filling.seed, keys, F.col("label"))
     donors = [
         F.min_by("label", F.when(label_of(name).isNotNull(), ticket)).alias(f"{name}_donor")
         for name in filling.donor_columns
@@ -64,6 +62,41 @@ def fill_values(
     return side_by_side(numbers, labels, keys)
 
 
+def with_window_fill_values(rows: DataFrame, filling: Filling, keys: Sequence[str]) -> DataFrame:
+    """Add their ``fill_values`` to the rows of groups that are known to be small."""
+    group = Window.partitionBy(*keys)
+
+    def mean(name: str) -> Column:
+        return F.coalesce(F.avg(name).over(group), F.lit(filling.mean_default))
+
+    def mode(name: str, default: str) -> Column:
+        # Inside a struct a null counts as a value, and the flag makes it lose a tie.
+        choice = F.mode(F.struct(F.isnull(name), name), deterministic=True).over(group)
+        return F.coalesce(choice[name], F.lit(default))
+
+    def donor(name: str) -> Column:
+        # One ticket per distinct label is enough, and spares hashing every row.
+        label = F.col(name)
+        is_new = label.isNotNull() & ~label.eqNullSafe(F.lag(name).over(group.orderBy(name)))
+        return F.min_by(name, F.when(is_new, lottery_ticket(filling.seed, keys, label))).over(group)
+
+    return rows.withColumns(fill_value_columns(filling, mean, mode, donor))
+
+
+def fill_value_columns(
+    filling: Filling,
+    mean: Callable[[str], Column],
+    mode: Callable[[str, str], Column],
+    donor: Callable[[str], Column],
+) -> dict[str, Column]:
+    """The columns that ``apply_fill_values`` reads, given how to compute each kind of them."""
+    return {
+        **{f"{name}_mean": mean(name) for name in filling.mean_columns},
+        **{f"{name}_mode": mode(name, default) for name, default in filling.mode_defaults.items()},
+        **{f"{name}_donor": donor(name) for name in filling.donor_columns},
+    }
+
+
 def apply_fill_values(rows: DataFrame, filling: Filling) -> DataFrame:
     """Fill the gaps of rows that already carry their group's ``fill_values``."""
     sources = {

@@ -1,13 +1,15 @@
-"""Joining per-group results back onto rows when one group may hold a large share of them."""
+"""Working group by group when one group may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from vitalsieve.session import BROADCAST_BYTES, GROUP_ROWS, JOIN_SLICE_ROWS, size_limit
-from vitalsieve.workspace import pin
+from vitalsieve.workspace import pin, pin_with_total
+
+Transform = Callable[[DataFrame], DataFrame]
 
 # Salting looks at no more than the largest groups, which bounds what it broadcasts. Any other
 # group is joined whole: it holds less than one part in this many of the rows.
@@ -16,26 +18,33 @@ _WORD_BYTES = 8
 
 
 class Lookup:
-    """A stored table with a few rows per key, measured once so it can be joined safely.
+    """A summary with a few rows per key, computed and measured once so it can be joined safely.
 
     Within the broadcast limit it is sent to the rows, which then need no shuffle. Beyond it both
     sides are shuffled, and the rows of hot keys are salted over as many tasks as they need.
+    ``summary`` keeps all computed rows; only those that meet ``where`` take part in joins.
+    Without keys it is a single row, which every row receives.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table = table
+    def __init__(self, summary: DataFrame, keys: Sequence[str], where: Column | None = None):
+        where = F.lit(True) if where is None else where
         self.keys = list(keys)
-        row_bytes = sum(map(_bytes_of, table.schema), F.lit(_WORD_BYTES))
-        self.size_in_bytes = table.agg(F.sum(row_bytes)).collect()[0][0] or 0
+        self.summary, self.size_in_bytes = pin_with_total(
+            summary, F.when(where, _row_bytes(summary.schema))
+        )
+        self._table = self.summary.filter(where)
 
     @property
     def is_empty(self) -> bool:
+        """Whether a join would find no partner at all."""
         return self.size_in_bytes == 0
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` (on the left) with the table; ``how`` is left, inner, semi or anti."""
+        """Join ``rows`` (on the left) with the summary; ``how`` is left, inner, semi or anti."""
+        if not self.keys:
+            return _with_row(rows, self._table)
         if self.size_in_bytes <= size_limit(rows.sparkSession, BROADCAST_BYTES):
-            return join_on_keys(rows, F.broadcast(self.table), self.keys, how)
+            return join_on_keys(rows, F.broadcast(self._table), self.keys, how)
         return self._salted_join(rows, how)
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
@@ -58,7 +67,7 @@ class Lookup:
         # and unlike a random number it is the same when a lost task runs again.
         return join_on_keys(
             salted(rows, F.spark_partition_id() % slices),
-            salted(self.table, F.explode(F.sequence(F.lit(0), slices - 1))),
+            salted(self._table, F.explode(F.sequence(F.lit(0), slices - 1))),
             [*self.keys, "_salt"],
             how,
         ).drop("_salt")
@@ -68,17 +77,7 @@ def attach(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str] = (), how: str = "left"
 ) -> DataFrame:
     """Compute ``summary``, which has one row per group, and add its columns to the group's rows."""
-    return attach_pinned(rows, pin(summary), keys, how)
-
-
-def attach_pinned(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str] = (), how: str = "left"
-) -> DataFrame:
-    """Like ``attach``, for a summary that is already stored and so is cheap to read twice."""
-    if keys:
-        return Lookup(summary, keys).join(rows, how)
-    only_row = summary.select(F.struct("*")).scalar()
-    return rows.withColumn("_summary", only_row).select(*rows.columns, "_summary.*")
+    return Lookup(summary, keys).join(rows, how)
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> Lookup:
@@ -86,7 +85,23 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> Lookup:
     sizes = rows.groupBy(*keys).agg(
         (F.count("*") > size_limit(rows.sparkSession, GROUP_ROWS)).alias("_large")
     )
-    return Lookup(pin(sizes.filter("_large")), keys)
+    return Lookup(sizes.filter("_large"), keys)
+
+
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], small: Transform, large: Transform
+) -> DataFrame:
+    """Count the groups, and give each to the one of two equivalent methods that suits its size.
+
+    ``small`` may bring a whole group to one task; ``large`` must not. Without keys the table is
+    taken to be one large group.
+    """
+    if not keys:
+        return large(rows)
+    oversized = large_groups(rows, keys)
+    if oversized.is_empty:
+        return small(rows)
+    return small(oversized.join(rows, "anti")).unionByName(large(oversized.join(rows, "semi")))
 
 
 def join_on_keys(
@@ -100,14 +115,25 @@ def join_on_keys(
 
 def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine two summaries that have at most one row per group, keeping the groups of ``left``."""
-    return join_on_keys(left, right, keys) if keys else attach_pinned(left, right)
+    return join_on_keys(left, right, keys) if keys else _with_row(left, right)
+
+
+def _with_row(rows: DataFrame, single_row: DataFrame) -> DataFrame:
+    packed = single_row.select(F.struct("*")).scalar()
+    return rows.withColumn("_summary", packed).select(*rows.columns, "_summary.*")
+
+
+def _row_bytes(schema: StructType) -> Column:
+    """About how much memory a row takes: a word per value, plus the length of the long ones."""
 
+    def terms(path: str, kind: DataType) -> list[str]:
+        if isinstance(kind, StructType):
+            return [term for part in kind for term in terms(f"{path}.`{part.name}`", part.dataType)]
+        if isinstance(kind, (StringType, BinaryType)):
+            return [f"{_WORD_BYTES}L + coalesce(octet_length({path}), 0)"]
+        if isinstance(kind, AtomicType):
+            return [f"{_WORD_BYTES}L"]
+        return terms(f"to_json({path})", StringType())
 
-def _bytes_of(field: StructField) -> Column | int:
-    """About how much memory a value of this column takes in a row."""
-    value = F.col(field.name)
-    if not isinstance(field.dataType, (StringType, BinaryType)):
-        if isinstance(field.dataType, AtomicType):
-            return _WORD_BYTES
-        value = F.to_json(value)
-    return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + _WORD_BYTES
+    sizes = (term for field in schema for term in terms(f"`{field.name}`", field.dataType))
+    return F.expr(" + ".join(sizes))

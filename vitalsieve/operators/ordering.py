@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalsieve.operators.groups import attach, large_groups
+from vitalsieve.operators.groups import attach, by_group_size, large_groups
 from vitalsieve.workspace import pin
 
 
@@ -33,11 +33,26 @@ def number_rows(
 def rank_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Number the rows of each group from 1, as ``row_number`` would, but spread over tasks."""
-    numbered = number_rows(rows, [*keys, *order], name)
-    firsts = numbered.groupBy(*keys).agg(F.min(name).alias("_first"))
-    ranked = attach(numbered, firsts, keys).withColumn(name, F.col(name) - F.col("_first") + 1)
-    return ranked.drop("_first")
+    """Number the rows of each group from 1, like ``row_number``; a large group spans many tasks."""
+
+    def in_windows(part: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return part.withColumn(name, place.cast("long"))
+
+    def in_ranges(part: DataFrame) -> DataFrame:
+        numbered = number_rows(part, [*keys, *order], name)
+        firsts = numbered.groupBy(*keys).agg(F.min(name).alias("_first"))
+        ranked = attach(numbered, firsts, keys).withColumn(name, F.col(name) - F.col("_first") + 1)
+        return ranked.drop("_first")
+
+    return by_group_size(pin(rows), keys, in_windows, in_ranges)
+
+
+def range_number(rows: DataFrame, position: Column, ranges: int) -> Column:
+    """Which of so many equally wide, ascending ranges of an integer ``position`` a row lies in."""
+    least, greatest = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
+    width = (greatest - least + 1) / ranges
+    return F.least(F.floor((position - float(least)) / width), F.lit(ranges - 1))
 
 
 @dataclass(frozen=True)
@@ -110,7 +125,14 @@ def scan(
     return scanned.drop("_large", *blocks, *order)
 
 
-def _scan_blocks(rows, keys, blocks, order, folds, include_current) -> DataFrame:
+def _scan_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    blocks: Sequence[str],
+    order: Sequence[str],
+    folds: Mapping[str, Fold],
+    include_current: bool,
+) -> DataFrame:
     """Scan within each block, led by one seed row that stands for all the other blocks."""
     rows = rows.withColumn("_seed", F.lit(False))
     if blocks:

@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalsieve.functions.clock import hours_between
 from vitalsieve.functions.messages import message_readings, reading_json
-from vitalsieve.operators.ordering import number_rows, scan, total
+from vitalsieve.operators.ordering import scan, total
 from vitalsieve.rules import Screening
 from vitalsieve.schema import FIELDS
 
+# An hour's messages take their offsets from a range of their own, of this many bits.
+_CHUNK_BITS = 32
+
 
 def unpack_messages(
     records: DataFrame, screening: Screening = Screening(), fields: Sequence[str] = FIELDS
@@ -39,15 +43,17 @@ def pack_by_size(readings: DataFrame, levels: Sequence[Column], max_bytes: int)
 
 
 def as_broker_records(messages: DataFrame, topic: str) -> DataFrame:
-    """Dress packed messages as the records of one topic, with offsets in time order."""
-    return number_rows(
-        messages.select("time", "chunk_no", "payload"), ["time", "chunk_no"], "msg_offset"
-    ).select(
-        "msg_offset",
+    """Dress packed messages as the records of one topic.
+
+    Offsets rise with time and chunk. They are not consecutive, which spares sorting the payloads.
+    """
+    hour = hours_between(F.lit("0001-01-01").cast("timestamp_ntz"), F.col("time"))
+    return messages.select(
+        (F.shiftleft(hour, _CHUNK_BITS) + F.col("chunk_no")).alias("msg_offset"),
         F.lit(topic).alias("topic"),
         F.lit(0).alias("msg_partition"),
         F.col("time").alias("msg_time"),
-        F.col("time").cast("string").cast("binary").alias("msg_key"),
+        F.concat_ws("/", "time", "chunk_no").cast("binary").alias("msg_key"),
         F.col("payload").cast("binary").alias("msg_value"),
     )
 

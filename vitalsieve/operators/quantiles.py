@@ -8,7 +8,7 @@ search some thousand times.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from vitalsieve.functions.arrays import sorted_quantile, stack
 from vitalsieve.functions.statistics import quantile_rank
-from vitalsieve.operators.groups import Lookup, large_groups, side_by_side
+from vitalsieve.operators.groups import Lookup, by_group_size, side_by_side
 from vitalsieve.operators.ordering import magnitude
 from vitalsieve.session import GROUP_ROWS, size_limit
-from vitalsieve.workspace import pin
 
 _CELLS_PER_PASS = 4096
 
@@ -31,56 +30,57 @@ def summarize(
     points: Mapping[str, float],
     aggregates: Sequence[Column] = (),
     rank_error: float | None = None,
+    assume_large: bool = False,
 ) -> DataFrame:
     """One row per group with its ``row_count``, the ``aggregates`` and quantiles of ``columns``.
 
     For each entry of ``points``, such as ``"q1": 0.25``, column ``<column>_q1`` holds the value at
     ascending rank ``ceil(0.25 * n)`` among the n non-null values, which must be finite. With a
     ``rank_error`` it is a value within that share of the rank, found in a single pass.
+    ``assume_large`` saves counting the groups where few of them, if any, are small.
     """
     if not all(0 < share <= 1 for share in points.values()):
         raise ValueError(f"quantiles must lie above 0 and not above 1: {dict(points)}")
     aggregates = [F.count("*").alias("row_count"), *aggregates]
+
+    def in_one_pass(
+        part: DataFrame, gather: Callable[[str], Column], pick: Callable[[Column, float], Column]
+    ) -> DataFrame:
+        gathered = {f"_{column}": gather(column) for column in columns}
+        picked = {
+            f"{column}_{point}": pick(F.col(f"_{column}"), share)
+            for column in columns
+            for point, share in points.items()
+        }
+        summary = part.groupBy(*keys).agg(*aggregates, *(c.alias(n) for n, c in gathered.items()))
+        return summary.withColumns(picked).drop(*gathered)
+
+    def by_sorting(part: DataFrame) -> DataFrame:
+        return in_one_pass(part, lambda name: F.sort_array(F.collect_list(name)), sorted_quantile)
+
+    def by_narrowing(part: DataFrame) -> DataFrame:
+        quantiles = _narrowed_quantiles(part, keys, columns, points)
+        return side_by_side(part.groupBy(*keys).agg(*aggregates), quantiles, keys)
+
     if not columns:
         return rows.groupBy(*keys).agg(*aggregates)
     if rank_error:
-        return _by_sketching(rows, keys, columns, points, aggregates, rank_error)
-    if not keys:
-        return _by_narrowing(rows, keys, columns, points, aggregates)
-    large = large_groups(rows, keys)
-    if large.is_empty:
-        return _by_sorting(rows, keys, columns, points, aggregates)
-    return _by_sorting(large.join(rows, "anti"), keys, columns, points, aggregates).unionByName(
-        _by_narrowing(large.join(rows, "semi"), keys, columns, points, aggregates)
-    )
-
-
-def _by_sketching(rows, keys, columns, points, aggregates, rank_error) -> DataFrame:
-    # Twice the nominal accuracy leaves room for the error of merging many partial sketches.
-    accuracy = math.ceil(2 / rank_error)
-    shares = list(points.values())
-    sketches = [F.percentile_approx(c, shares, accuracy).alias(f"_{c}") for c in columns]
-    picked = {
-        f"{column}_{point}": F.col(f"_{column}")[index]
-        for column in columns
-        for index, point in enumerate(points)
-    }
-    summary = rows.groupBy(*keys).agg(*aggregates, *sketches)
-    return summary.withColumns(picked).drop(*(f"_{column}" for column in columns))
-
-
-def _by_sorting(rows, keys, columns, points, aggregates) -> DataFrame:
-    ascending = [F.sort_array(F.collect_list(c)).alias(f"_{c}") for c in columns]
-    picked = {
-        f"{column}_{point}": sorted_quantile(F.col(f"_{column}"), share)
-        for column in columns
-        for point, share in points.items()
-    }
-    summary = rows.groupBy(*keys).agg(*aggregates, *ascending)
-    return summary.withColumns(picked).drop(*(f"_{column}" for column in columns))
-
-
-def _by_narrowing(rows, keys, columns, points, aggregates) -> DataFrame:
+        # Twice the nominal accuracy leaves room for the error of merging many partial sketches.
+        shares, accuracy = list(points.values()), math.ceil(2 / rank_error)
+        return in_one_pass(
+            rows,
+            lambda name: F.percentile_approx(name, shares, accuracy),
+            lambda estimates, share: estimates[shares.index(share)],
+        )
+    if assume_large:
+        return by_narrowing(rows)
+    return by_group_size(rows, keys, by_sorting, by_narrowing)
+
+
+def _narrowed_quantiles(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], points: Mapping[str, float]
+) -> DataFrame:
+    """Per group that has values, ``<column>_<point>``; all columns share the same passes."""
     numbered = {number: {"_value": F.col(column)} for number, column in enumerate(columns)}
     values = rows.select(*keys, stack("_column", numbered)).filter(F.col("_value").isNotNull())
     picked = [
@@ -90,8 +90,7 @@ def _by_narrowing(rows, keys, columns, points, aggregates) -> DataFrame:
         for number, column in enumerate(columns)
         for point in points
     ]
-    quantiles = _narrow(values, [*keys, "_column"], points).groupBy(*keys).agg(*picked)
-    return side_by_side(rows.groupBy(*keys).agg(*aggregates), quantiles, keys)
+    return _narrow(values, [*keys, "_column"], points).groupBy(*keys).agg(*picked)
 
 
 def _narrow(values: DataFrame, series: Sequence[str], points: Mapping[str, float]) -> DataFrame:
@@ -104,18 +103,19 @@ def _narrow(values: DataFrame, series: Sequence[str], points: Mapping[str, float
     cells = _count_cells(values, series, [magnitude(value)]).withColumn("_total", total)
     cells = cells.select("*", stack("_point", ranks))
 
+    # A crowded cell is cut into equal parts; in any other, each value becomes a cell of its own.
     start = low.cast("double")
     position = F.floor(F.try_divide(value - start, high - start) * _CELLS_PER_PASS)
     finer_cell = F.when(F.col("_size") > size_limit(values.sparkSession, GROUP_ROWS), position)
     own_cell = F.when(finer_cell.isNull(), value)
 
+    rank_in_cell = (F.col("_rank") - F.col("_below")).alias("_rank")
+    holds_rank = F.col("_rank").between(1, F.col("_size"))
     settled = []
     while True:
-        rank = (F.col("_rank") - F.col("_below")).alias("_rank")
-        chosen = cells.select(*searches, low, high, "_size", rank)
-        chosen = pin(chosen.filter(F.col("_rank").between(1, F.col("_size"))))
-        settled.append(chosen.filter(low == high))
-        unsettled = Lookup(chosen.filter(low < high), series)
+        chosen = cells.select(*searches, low, high, "_size", rank_in_cell).filter(holds_rank)
+        unsettled = Lookup(chosen, series, where=low < high)
+        settled.append(unsettled.summary.filter(low == high))
         if unsettled.is_empty:
             return reduce(DataFrame.unionByName, settled)
         candidates = unsettled.join(values, "inner").filter(value.between(low, high))

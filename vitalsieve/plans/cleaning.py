@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalsieve.functions.clock import whole_hour
 from vitalsieve.functions.statistics import outlier_side
 from vitalsieve.functions.values import count_true, finite
 from vitalsieve.operators.capping import apply_limits, with_limits
-from vitalsieve.operators.cleaning import clean_groups
+from vitalsieve.operators.cleaning import (
+    apply_profile,
+    clean_groups,
+    clean_messages,
+    cleaning_profile,
+)
 from vitalsieve.operators.filling import apply_fill_values, fill_values, label_of
 from vitalsieve.operators.groups import attach
 from vitalsieve.operators.screening import null_missing, screen_readings
@@ -14,8 +20,8 @@ from vitalsieve.reports import batches
 from vitalsieve.reports.batches import BATCH
 from vitalsieve.rules import STANDARD, Capping, Filling, Rules
 from vitalsieve.schema import CLEAN_READING, MEASURES
-from vitalsieve.sources.stores import PartitionedTable
-from vitalsieve.sources.tables import read_feed, read_table
+from vitalsieve.sources.stores import PartitionedTable, write_table
+from vitalsieve.sources.tables import read_feed, read_messages, read_store, read_table
 from vitalsieve.workspace import output_folder
 
 
@@ -36,6 +42,26 @@ def clean_batches_to_store(
     return store.read()
 
 
+def reclean_archived_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = STANDARD
+) -> DataFrame:
+    """Rebuild the store from archived messages in one batch, as after a change of the rules."""
+    cleaned = clean_messages(read_messages(spark, data_dir), rules)
+    return write_table(cleaned, f"{output_folder(spark, output_dir)}/store")
+
+
+def clean_by_stored_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cap and fill the feed by what the store shows to be normal at each hour of the day.
+
+    Unlike a batch's own statistics, these hold for tiny batches and through sensor outages.
+    """
+    rules = STANDARD.with_filling(mode_defaults={}, donor_columns=())
+    keys, hour_of_day = ["hour_of_day"], whole_hour(F.col("hour")).alias("hour_of_day")
+    history = null_missing(read_store(spark, data_dir).select(hour_of_day, *MEASURES))
+    readings = null_missing(read_feed(spark, data_dir).select("reading_no", hour_of_day, *MEASURES))
+    return apply_profile(readings, cleaning_profile(history, rules, keys), rules, keys)
+
+
 def clean_per_wearer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cap and fill each wearer's readings from their own history, not from strangers."""
     readings = read_feed(spark, data_dir).select("reading_no", "id", *MEASURES, "age", "gender")
@@ -53,11 +79,12 @@ def clean_event_values(spark: SparkSession, data_dir: str) -> DataFrame:
         finite(original).alias("value"),
     )
     rules = Rules(
-        capping=Capping(iqr_columns=("clean_value",)), filling=Filling(mean_columns=("clean_value",))
+        capping=Capping(iqr_columns=("clean_value",)),
+        filling=Filling(mean_columns=("clean_value",)),
     )
-    action = F.when(original.isNull(), "filled").when(original != cleaned, "capped").otherwise("kept")
+    change = F.when(original.isNull(), "filled").when(original != cleaned, "capped")
     events = clean_groups(events, rules, ["event_type", "event_date"])
-    return events.withColumn("action", action).drop("value")
+    return events.withColumn("action", change.otherwise("kept")).drop("value")
 
 
 def cap_outliers_whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +92,8 @@ def cap_outliers_whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
     capping = STANDARD.capping
     measures = [name for name in MEASURES if name in capping.columns]
     readings = null_missing(read_feed(spark, data_dir).select("reading_no", *measures))
-    outliers = count_true(outlier_side(F.col(m), F.col(f"{m}_limits")).isNotNull() for m in measures)
+    sides = (outlier_side(F.col(name), F.col(f"{name}_limits")) for name in measures)
+    outliers = count_true(side.isNotNull() for side in sides)
     counted = with_limits(readings, capping).withColumn("capped_fields", outliers)
     return apply_limits(counted, capping).select(*readings.columns, "capped_fields")
 
@@ -76,7 +104,8 @@ def fill_bmi_donor(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFra
     labels = labels.withColumn("was_missing", F.col("bmi").isNull())
     filling = Filling(donor_columns=("bmi",), seed=seed)
     draws = fill_values(labels, filling, BATCH, [F.count(label_of("bmi")).alias("donors")])
-    return apply_fill_values(attach(labels, draws, BATCH), filling).select(*labels.columns, "donors")
+    filled = apply_fill_values(attach(labels, draws, BATCH), filling)
+    return filled.select(*labels.columns, "donors")
 
 
 def batch_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +128,16 @@ def outlier_cap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.capped_values(read_feed(spark, data_dir))
 
 
+def cleaning_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per batch how much of each measure the cleaner replaces, and how that narrows it."""
+    return batches.cleaning_impact(read_feed(spark, data_dir))
+
+
+def sensor_outage_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the batches that all but lack a measure, so that its fills cannot be trusted."""
+    return batches.sensor_outages(read_feed(spark, data_dir))
+
+
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the measures move together, and how much mean filling weakens that."""
     return batches.correlations(read_feed(spark, data_dir))

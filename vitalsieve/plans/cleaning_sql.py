@@ -5,6 +5,8 @@ from vitalsieve.plans.shared_sql import (
     FIELD_LIST,
     MEASURE_LIST,
     PASSES_SCREENING,
+    STORE,
+    WHOLE_HOUR,
     capped,
     cleaned,
     each,
@@ -21,6 +23,20 @@ CLEANED_BATCHES = f"""
 SELECT reading_no, batch_id, {FIELD_LIST}, time FROM {cleaned(_SCREENED, "batch_id")}
 """
 
+_PROFILE_CLAMP = """CASE WHEN @ < lim.@_low THEN lim.@_low WHEN @ > lim.@_high THEN lim.@_high
+    ELSE coalesce(@, @_mean) END AS @"""
+
+CLEANED_BY_STORED_PROFILE = f"""
+WITH profile AS (
+    SELECT hour_of_day, any_value(lim) AS lim, {each("coalesce(avg(@), 0) AS @_mean", MEASURES)}
+    FROM {capped(f"(SELECT *, {WHOLE_HOUR} AS hour_of_day FROM {STORE})", "hour_of_day")}
+    GROUP BY hour_of_day)
+SELECT reading_no, feed.hour_of_day, coalesce(temperature, temperature_mean) AS temperature,
+    {each(_PROFILE_CLAMP, _CAPPED_MEASURES)}
+FROM (SELECT *, {WHOLE_HOUR} AS hour_of_day FROM {FEED}) feed
+LEFT JOIN profile ON feed.hour_of_day IS NOT DISTINCT FROM profile.hour_of_day
+"""
+
 CLEANED_WEARERS = f"""
 SELECT reading_no, id, {MEASURE_LIST}, age, gender FROM {cleaned(FEED, "id")}
 """
@@ -96,6 +112,26 @@ FROM (
 WHERE original <> capped
 """
 
+CLEANING_IMPACT = f"""
+SELECT batch_id, measure, count(*) FILTER (was = value) AS kept,
+    count(*) FILTER (was <> value) AS capped, count(*) FILTER (was IS NULL) AS filled,
+    avg(was) AS mean_before, avg(value) AS mean_after,
+    stddev_samp(was) AS stddev_before, stddev_samp(value) AS stddev_after
+FROM (
+    SELECT *, CASE measure {each("WHEN '@' THEN raw.@::DOUBLE", MEASURES, " ")} END AS was
+    FROM {per_measure(cleaned(_SCREENED, "batch_id"))})
+GROUP BY batch_id, measure
+"""
+
+SENSOR_OUTAGES = f"""
+SELECT * FROM (
+    SELECT batch_id, measure, count(*) AS readings, count(value) AS present,
+        sum(present) OVER feed / sum(readings) OVER feed AS usual_share
+    FROM {per_measure(FEED)} GROUP BY batch_id, measure WINDOW feed AS (PARTITION BY measure))
+WHERE present < readings * usual_share / 2
+    AND present < readings * usual_share - 3 * sqrt(readings * usual_share * (1 - usual_share))
+"""
+
 MEASURE_CORRELATIONS = f"""
 WITH cells AS (
     SELECT reading_no, measure, value,

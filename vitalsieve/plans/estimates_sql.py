@@ -42,7 +42,8 @@ donors AS (
     FROM feed WHERE bpm IS NOT NULL AND steps IS NOT NULL GROUP BY id, steps),
 nearest AS (
     SELECT id, wanted.steps, min({{
-        steps_apart: abs(donors.steps::BIGINT - wanted.steps), donor_no: donor_no, bpm: bpm}}) AS best
+        steps_apart: abs(donors.steps::BIGINT - wanted.steps), donor_no: donor_no, bpm: bpm
+    }}) AS best
     FROM (SELECT DISTINCT id, steps FROM feed WHERE bpm IS NULL AND steps IS NOT NULL) wanted
     JOIN donors USING (id) GROUP BY ALL)
 SELECT reading_no, best.donor_no, best.bpm, best.steps_apart

@@ -18,6 +18,8 @@ from vitalsieve.schema import FIELDS
 from vitalsieve.sources.history import Export
 from vitalsieve.sources.stores import write_table
 from vitalsieve.sources.tables import (
+    MESSAGES,
+    SIGNALS,
     read_feed,
     read_history,
     read_messages,
@@ -42,7 +44,17 @@ def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the offsets that a consumer skipped or received twice."""
-    return messages.offset_findings(read_table(spark, data_dir, "signal_messages"))
+    return messages.offset_findings(read_table(spark, data_dir, SIGNALS))
+
+
+def broker_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how unevenly a topic's partitions are loaded, and its largest messages."""
+    return messages.partition_load(read_table(spark, data_dir, MESSAGES))
+
+
+def site_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches of six hours or more in which a site that sends hourly was not heard."""
+    return messages.sender_silences(read_table(spark, data_dir, MESSAGES))
 
 
 def validate_wire_readings(
@@ -67,7 +79,9 @@ def sparse_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return wire.threshold_sweep(read_wire(spark, data_dir))
 
 
-def load_history_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_history_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the CSV export into a typed table, and set its broken lines aside."""
     folder = output_folder(spark, output_dir)
     export = Export(read_history(spark, data_dir))
@@ -83,7 +97,8 @@ def drop_sparse_columns(
     export = Export(read_history(spark, data_dir))
     records = export.records().select(*export.columns)
     report = pin(completeness(records, export.columns))
-    write_table(records.drop(*sparse_columns(report)), f"{output_folder(spark, output_dir)}/records")
+    narrowed = records.drop(*sparse_columns(report))
+    write_table(narrowed, f"{output_folder(spark, output_dir)}/records")
     return report
 
 
@@ -92,8 +107,8 @@ def publish_history_messages(
 ) -> DataFrame:
     """Publish the prepared export to an outbox as hourly messages, and sum up what is in it."""
     history = prepare_history(Export(read_history(spark, data_dir)))
-    outbox = write_table(history_messages(history), f"{output_folder(spark, output_dir)}/outbox")
-    return published_hours(spread(outbox))
+    outbox = f"{output_folder(spark, output_dir)}/outbox"
+    return published_hours(spread(write_table(history_messages(history), outbox), outbox))
 
 
 def pack_chunked_messages(

@@ -23,7 +23,8 @@ WITH held AS (
     FROM {message_readings("reading_messages")} GROUP BY ALL)
 SELECT topic, msg_partition, msg_offset,
     CASE WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'no_value'
-        WHEN objects IS NULL THEN 'malformed' WHEN objects = [] THEN 'empty' ELSE 'ok' END AS status,
+        WHEN objects IS NULL THEN 'malformed' WHEN objects = [] THEN 'empty'
+        ELSE 'ok' END AS status,
     coalesce(len(objects), 0)::INT AS readings, coalesce(usable, 0)::INT AS usable,
     status = 'ok' AND row_number()
         OVER (PARTITION BY topic, msg_partition, msg_value ORDER BY msg_offset) > 1 AS resent
@@ -57,9 +58,27 @@ SELECT topic, msg_partition, msg_offset, msg_offset, 'repeat', copies - 1
 FROM received WHERE copies > 1
 """
 
+PARTITION_LOAD = """
+SELECT *, value_bytes / nullif(avg(value_bytes) OVER (PARTITION BY topic, msg_date), 0)
+    AS load_factor
+FROM (
+    SELECT topic, msg_partition, msg_time::DATE AS msg_date, count(*) AS records,
+        coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes,
+        coalesce(max(octet_length(msg_value)), 0)::INT AS largest_bytes
+    FROM reading_messages GROUP BY ALL)
+"""
+
+SENDER_SILENCES = """
+SELECT lower(hex(msg_key)) AS key_hex,
+    lag(msg_time) OVER (PARTITION BY msg_key ORDER BY msg_time) AS last_heard,
+    msg_time AS heard_again, date_diff('hour', last_heard, heard_again) - 1 AS silent_hours
+FROM reading_messages WHERE octet_length(msg_key) > 0 QUALIFY silent_hours >= 6
+"""
+
 WIRE_VERDICTS = f"""
 SELECT {FIELD_LIST}, {TIME} AS time, {PRESENT_FIELDS} AS present_fields,
-    CASE WHEN present_fields < 5 THEN 'sparse' WHEN {HAS_KEYS} THEN 'ok' ELSE 'no_key' END AS verdict
+    CASE WHEN present_fields < 5 THEN 'sparse' WHEN {HAS_KEYS} THEN 'ok'
+        ELSE 'no_key' END AS verdict
 FROM {typed("wire_readings")}
 """
 

@@ -62,7 +62,8 @@ FROM (SELECT reading_no, date, {WHOLE_HOUR} AS whole_hour FROM {FEED})
 
 DISTRIBUTION_DRIFT = f"""
 WITH cells AS (
-    SELECT measure, date, value FROM {per_measure(FEED)} WHERE date IS NOT NULL AND value IS NOT NULL),
+    SELECT measure, date, value FROM {per_measure(FEED)}
+    WHERE date IS NOT NULL AND value IS NOT NULL),
 two_days AS (
     SELECT measure, date, value, 1 AS today FROM cells
     UNION ALL SELECT measure, date + 1, value, 0 FROM cells),

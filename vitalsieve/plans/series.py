@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalsieve.maintenance import repairs
 from vitalsieve.reports import series
 from vitalsieve.sources.stores import write_table
 from vitalsieve.sources.tables import read_feed
@@ -13,6 +14,11 @@ def trim_leading_per_wearer(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.after_warm_up(read_feed(spark, data_dir))
 
 
+def repair_reset_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find readings from devices whose calendar was reset, and date them by their arrival."""
+    return repairs.redate(read_feed(spark, data_dir))
+
+
 def wear_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches in which a wearer's device measured nothing."""
     return series.unworn_stretches(read_feed(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of the jobs in ``series``, stated in DuckDB SQL."""
 
-from vitalsieve.plans.shared_sql import CURRENT_FEED, MEASURE_LIST, WEARER_FEED, steady_mean
+from vitalsieve.plans.shared_sql import CURRENT_FEED, FEED, MEASURE_LIST, WEARER_FEED, steady_mean
 
 _KNOWN_BPM = f"(SELECT id, time, bpm FROM {CURRENT_FEED} WHERE bpm IS NOT NULL)"
 
@@ -11,6 +11,14 @@ SELECT reading_no, id, time,
 FROM {WEARER_FEED} QUALIFY time >= start_time
 """
 
+REDATED_READINGS = f"""
+SELECT reading_no, id, arrived_at, time, max(candidate) AS repaired_time
+FROM (
+    SELECT *, (arrived_at::DATE - unnest([0, 1, 2])) + to_hours(hour(time)) AS candidate
+    FROM {FEED} WHERE abs(date_diff('day', time, arrived_at)) > 365)
+WHERE candidate + INTERVAL 1 HOUR <= arrived_at GROUP BY ALL
+"""
+
 UNWORN_STRETCHES = f"""
 WITH feed AS {WEARER_FEED},
 worn AS (
@@ -25,7 +33,8 @@ FROM worn WHERE date_diff('hour', since, time) > 1
 
 BRIDGED_BPM = f"""
 WITH points AS (
-    SELECT *, lead(bpm) OVER later AS next_bpm, date_diff('hour', time, lead(time) OVER later) AS apart
+    SELECT *, lead(bpm) OVER later AS next_bpm,
+        date_diff('hour', time, lead(time) OVER later) AS apart
     FROM {_KNOWN_BPM} WINDOW later AS (PARTITION BY id ORDER BY time))
 SELECT id, time, bpm AS bpm_linear, bpm AS bpm_carried, false AS filled FROM points
 UNION ALL

@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from vitalsieve.maintenance import extracts, repairs
 from vitalsieve.maintenance.merges import DailyStore, HourlyStore
+from vitalsieve.operators.ordering import range_number
 from vitalsieve.schema import KEY_FIELDS, LABELS, MEASURES
 from vitalsieve.sources.stores import write_table
-from vitalsieve.sources.tables import read_feed, read_store, spread
-from vitalsieve.streaming.replay import cut_in_order
+from vitalsieve.sources.tables import STORE, read_feed, read_spread, read_store
 from vitalsieve.workspace import output_folder
 
 
+def store_defect_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per date the documents that earlier runs left unfilled, misspelled or unplaced."""
+    return repairs.defects(read_store(spark, data_dir))
+
+
 def compact_store_repeats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -42,7 +47,7 @@ def upsert_keyed_store(
     The table is loaded only once. Run again on the same folder, the merge changes nothing.
     """
     store = HourlyStore(spark, f"{output_folder(spark, output_dir)}/store")
-    if store.table.is_empty():
+    if not store.table.partitions():
         store.load(read_store(spark, data_dir))
     store.upsert(read_feed(spark, data_dir))
     return store.read()
@@ -56,7 +61,7 @@ def replace_wearer_days(
     The table is loaded only once. Run again on the same folder, the backfill changes nothing.
     """
     store = DailyStore(spark, f"{output_folder(spark, output_dir)}/store")
-    if store.table.is_empty():
+    if not store.table.partitions():
         store.load(read_store(spark, data_dir))
     store.backfill(read_feed(spark, data_dir))
     return store.read().select("origin", "row_no", *KEY_FIELDS, *MEASURES)
@@ -67,8 +72,10 @@ def export_store_documents(
 ) -> DataFrame:
     """Append the store in instalments to a collection of JSON documents, and read that back."""
     collection = extracts.json_collection(f"{output_folder(spark, output_dir)}/collection")
-    for instalment in cut_in_order(read_store(spark, data_dir), F.col("doc_no"), instalments):
-        collection.append(extracts.as_documents(spread(instalment)))
+    documents = extracts.as_documents(read_spread(spark, data_dir, STORE))
+    instalment = range_number(read_store(spark, data_dir), F.col("doc_no"), instalments)
+    for number in range(instalments):
+        collection.append(documents.filter(instalment == number))
     return collection.read(spark, extracts.DOCUMENT)
 
 

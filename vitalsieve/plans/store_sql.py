@@ -13,6 +13,16 @@ from vitalsieve.plans.shared_sql import (
 )
 from vitalsieve.schema import LABELS, MEASURES
 
+STORE_DEFECTS = f"""
+SELECT date, count(*) AS documents, count(*) FILTER (id IS NULL) AS without_wearer,
+    count(*) FILTER (time IS NULL) AS without_time,
+    count(*) FILTER ({each("@ IS NULL", MEASURES, " OR ")}) AS unfilled_measures,
+    count(*) FILTER ({each("@ IS NULL", LABELS, " OR ")}) AS unfilled_labels,
+    count(*) FILTER (age = 'less30') AS old_age_spelling,
+    count(*) FILTER (steps <> floor(steps)) AS fractional_steps
+FROM {STORE} GROUP BY date
+"""
+
 COMPACTED_STORE = f"""
 SELECT *, count(*) OVER repeats AS copies FROM stored_readings
 WINDOW repeats AS (

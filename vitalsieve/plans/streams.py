@@ -1,53 +1,75 @@
-"""Streaming jobs, run over a recorded table that is replayed to them.
+"""Streaming jobs, run over a recorded table until they have caught up with it.
 
-The table arrives in several deliveries. The job is stopped after each and resumed from its
-checkpoint, and the result is read back from what it wrote. To run a job on a live source, build
-it from ``vitalsieve.streaming`` and call ``start``.
+A table that is a folder is streamed in place. A table in a single file, or one that must arrive
+in order, is replayed in deliveries, and the job stops and resumes between them. Either way the
+result is read back from what the job wrote, and a run with the same ``output_dir`` goes on from
+the checkpoint. For a live source, build the job from ``vitalsieve.streaming`` and ``start`` it.
 """
 
-from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalsieve.functions.clock import hour_number
 from vitalsieve.maintenance.extracts import json_collection
 from vitalsieve.maintenance.publishing import history_messages, prepare_history
 from vitalsieve.operators.cleaning import clean_messages
 from vitalsieve.operators.packing import unpack_messages
-from vitalsieve.rules import BLANK_FEED, QUARTILE_RANK_ERROR, STANDARD, Rules
+from vitalsieve.rules import BLANK_FEED, QUARTILE_RANK_ERROR, STANDARD
 from vitalsieve.schema import FIELDS
-from vitalsieve.sources.endpoints import Endpoint, folder
+from vitalsieve.settings import load_settings
+from vitalsieve.sources.endpoints import folder
+from vitalsieve.sources.files import is_folder
 from vitalsieve.sources.history import Export
-from vitalsieve.sources.tables import read_feed, read_history, read_store, read_table
+from vitalsieve.sources.tables import (
+    FEED,
+    HISTORY,
+    MESSAGES,
+    SIGNALS,
+    TABLE_SCHEMAS,
+    read_history,
+    read_spread,
+    read_store,
+    table_path,
+)
 from vitalsieve.streaming import alerts, landing, memory, sessions, signals, totals
 from vitalsieve.streaming.cleaner import CleanerSettings, Scope, cleaner_job, read_cleaned
-from vitalsieve.streaming.job import StreamJob, append_to
-from vitalsieve.streaming.replay import Inbox, by_batch, by_hour, replay
-from vitalsieve.workspace import output_folder
+from vitalsieve.streaming.replay import InPlace, Playback, Replay, deliveries_for
+from vitalsieve.workspace import output_folder, pin
+
+# The session setting that names a settings file with a live broker and real databases.
+DEPLOYMENT = "spark.vitalsieve.deployment"
 
 
 def stream_clean_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The main job: turn JSON messages into screened, capped and filled readings in a store."""
-    return _clean(_messages(spark, data_dir), output_folder(spark, output_dir))
+    return _clean(_stream(spark, data_dir, MESSAGES, output_dir))
 
 
 def stream_clean_blank_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The cleaner as deployed for senders that leave gaps blank, with its own default age."""
-    return _clean(_messages(spark, data_dir), output_folder(spark, output_dir), BLANK_FEED)
+    return _clean(_stream(spark, data_dir, MESSAGES, output_dir), rules=BLANK_FEED)
 
 
 def stream_clean_micro_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean by the statistics of whatever each trigger delivers, with estimated quartiles."""
-    rules = STANDARD.with_rank_error(QUARTILE_RANK_ERROR)
-    output = output_folder(spark, output_dir)
-    return _clean(_messages(spark, data_dir), output, rules, Scope.MICRO_BATCH)
+    """Clean by the statistics of whatever each trigger delivers, with estimated quartiles.
+
+    Each trigger's row count, limits, means and modes go to the table ``report``.
+    """
+    playback = _replay(spark, data_dir, MESSAGES, output_dir, at_least=3)
+    return _clean(
+        playback,
+        rules=STANDARD.with_rank_error(QUARTILE_RANK_ERROR),
+        scope=Scope.MICRO_BATCH,
+        report=folder(f"{playback.output}/report"),
+    )
 
 
 def replay_history_to_store(
@@ -55,24 +77,36 @@ def replay_history_to_store(
 ) -> DataFrame:
     """End to end: publish the CSV history as messages and clean it, hour by hour, into a store."""
     history = prepare_history(Export(read_history(spark, data_dir)), min_filled_share=0)
-    deliveries = by_hour(history_messages(history))
-    stored = _clean(deliveries, output_folder(spark, output_dir), scope=Scope.HOUR)
-    return stored.select(*FIELDS, "time")
+    playback = Replay(
+        pin(history_messages(history)),
+        hour_number(F.col("msg_time")),
+        deliveries_for(spark, table_path(data_dir, HISTORY)),
+        output_folder(spark, output_dir),
+    )
+    return _clean(playback, scope=Scope.HOUR).select(*FIELDS, "time")
 
 
 def broker_to_external_stores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sinks: Sequence[Endpoint] = ()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean recorded broker traffic into several stores at once, and read each of them back.
+    """Clean a broker's messages into a document and a wide-column database, and read both back.
 
-    ``sinks`` are the databases to write to; without them, a JSON collection stands in for the
-    document database and a Parquet table for the wide-column one. The ``clean`` command runs
-    the same job from a live broker, with addresses and credentials from its settings.
+    Addresses and credentials come from the settings file that ``spark.vitalsieve.deployment``
+    names. Without one this is a rehearsal: the recorded messages stand in for the broker, a JSON
+    collection for the document database and a Parquet table for the wide-column one.
     """
-    output = output_folder(spark, output_dir)
-    sinks = sinks or (json_collection(f"{output}/documents"), folder(f"{output}/columns"))
-    _clean(_messages(spark, data_dir), output, sinks=sinks)
-    stores = [read_cleaned(spark, sink).select(F.lit(sink.format).alias("store"), "*") for sink in sinks]
+    if settings_file := spark.conf.get(DEPLOYMENT, None):
+        deployment = load_settings(settings_file).cleaner()
+        sinks = deployment.sinks
+        cleaner_job(spark, deployment).drain()
+    else:
+        playback = _stream(spark, data_dir, MESSAGES, output_dir)
+        output = playback.output
+        sinks = (json_collection(f"{output}/documents"), folder(f"{output}/columns"))
+        _clean(playback, sinks=sinks)
+    stores = (
+        read_cleaned(spark, sink).select(F.lit(sink.format).alias("store"), "*") for sink in sinks
+    )
     return reduce(DataFrame.unionByName, stores)
 
 
@@ -80,12 +114,9 @@ def console_preview_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cleaned: bool = True
 ) -> DataFrame:
     """Print the head of each micro-batch of cleaned or raw readings; returns the batch sizes."""
+    playback = _stream(spark, data_dir, MESSAGES, output_dir)
     view = clean_messages if cleaned else unpack_messages
-    return _run(
-        lambda records, output: landing.preview_job(view(records), output),
-        _messages(spark, data_dir),
-        output_dir,
-    )
+    return playback.play(landing.preview_job(view(playback.stream()), playback.output))
 
 
 def stream_archive_messages(
@@ -93,158 +124,134 @@ def stream_archive_messages(
 ) -> DataFrame:
     """Land every broker record unchanged in an archive, so that it can be cleaned again later.
 
-    The last restart finds no new records, and so adds nothing.
+    A last restart picks up what arrived meanwhile, and adds nothing if nothing did.
     """
-    deliveries = _messages(spark, data_dir)
-    archive = _run(_appending(lambda records: records), [*deliveries, deliveries[0].limit(0)], output_dir)
-    return landing.archive_manifest(archive)
+    playback = _stream(spark, data_dir, MESSAGES, output_dir)
+    playback.run(landing.archive_job)
+    return landing.archive_manifest(playback.run(landing.archive_job))
 
 
 def stream_screened_with_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write typed, screened readings straight to a store, across a stop, without gap or repeat."""
-    return _run(_appending(landing.screened_readings), _messages(spark, data_dir), output_dir)
+    return _replay(spark, data_dir, MESSAGES, output_dir).run(landing.screening_job)
 
 
 def stream_drop_resent(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Pass each reading to the store once, although senders retry whole messages."""
-    return _run(_appending(landing.first_occurrences), _messages(spark, data_dir), output_dir)
+    return _stream(spark, data_dir, MESSAGES, output_dir).run(landing.distinct_readings_job)
 
 
 def stream_quality_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep running counts of what the stream delivers, drops and lacks, per topic and day."""
-    return _run(totals.quality_metrics_job, _messages(spark, data_dir), output_dir)
+    return _stream(spark, data_dir, MESSAGES, output_dir).run(totals.quality_metrics_job)
 
 
 def route_topics_to_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Subscribe to one topic per signal, and land each topic's readings in its own table."""
-    return _run(signals.routing_job, _signals(spark, data_dir), output_dir)
+    return _stream(spark, data_dir, SIGNALS, output_dir).run(signals.routing_job)
 
 
 def stream_join_signals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Assemble whole readings from the separate heart, activity and sleep topics."""
-    return _run(signals.assembly_job, _signals(spark, data_dir), output_dir)
+    return _stream(spark, data_dir, SIGNALS, output_dir).run(signals.assembly_job)
 
 
 def stream_hourly_vitals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the live dashboard's hourly totals up to date, late readings included."""
-    return _run(totals.hourly_vitals_job, _batches(spark, data_dir), output_dir)
+    return _stream(spark, data_dir, FEED, output_dir).run(totals.hourly_vitals_job)
 
 
 def stream_sliding_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each wearer's activity over sliding 24-hour windows."""
-    return _run(totals.sliding_activity_job, _batches(spark, data_dir), output_dir)
+    return _stream(spark, data_dir, FEED, output_dir).run(totals.sliding_activity_job)
 
 
 def stream_upsert_daily_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each wearer's daily totals right as repeated, corrected and late readings arrive."""
-    return _run(totals.daily_totals_job, _batches(spark, data_dir), output_dir)
+    return _stream(spark, data_dir, FEED, output_dir).run(totals.daily_totals_job)
 
 
 def stream_wearer_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep every wearer's latest heart rate, and flag the devices that have gone silent."""
-    return _run(totals.wearer_status_job, _batches(spark, data_dir), output_dir)
+    return _stream(spark, data_dir, FEED, output_dir).run(totals.wearer_status_job)
 
 
 def stream_wear_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Group each wearer's arriving readings into sessions of continuous wear."""
-    return _run(sessions.wear_sessions_job, _batches(spark, data_dir), output_dir)
+    return _stream(spark, data_dir, FEED, output_dir).run(sessions.wear_sessions_job)
 
 
 def stream_running_mean_fill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fill gaps from means remembered across batches, so that an outage does not yield zeros."""
-    return _run(memory.running_mean_fill_job, _batches(spark, data_dir), output_dir)
+    return _replay(spark, data_dir, FEED, output_dir).run(memory.running_mean_fill_job)
 
 
 def stream_carry_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fill missing labels with what the same wearer last reported."""
-    return _run(memory.carry_labels_job, _batches(spark, data_dir), output_dir)
+    return _replay(spark, data_dir, FEED, output_dir).run(memory.carry_labels_job)
 
 
 def stream_late_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Divert readings more than a day behind the stream's progress to a table for backfill."""
-    return _run(memory.late_readings_job, _batches(spark, data_dir), output_dir)
+    return _replay(spark, data_dir, FEED, output_dir).run(memory.late_readings_job)
 
 
 def stream_bpm_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert when a live heart rate is three deviations from the wearer's history."""
+    playback = _stream(spark, data_dir, FEED, output_dir)
     history = read_store(spark, data_dir)
-    return _run(
-        lambda feed, output: alerts.bpm_alerts_job(feed, history, output),
-        _batches(spark, data_dir),
-        output_dir,
-    )
-
+    return playback.play(alerts.bpm_alerts_job(playback.stream(), history, playback.output))
 
-def _messages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return by_hour(read_table(spark, data_dir, "reading_messages"))
 
+def _stream(spark: SparkSession, data_dir: str, table: str, output_dir: str | None) -> Playback:
+    """The table as a stream in any order."""
+    path = table_path(data_dir, table)
+    if is_folder(spark, path):
+        return InPlace(spark, path, TABLE_SCHEMAS[table], output_folder(spark, output_dir))
+    return _replay(spark, data_dir, table, output_dir)
 
-def _signals(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return by_hour(read_table(spark, data_dir, "signal_messages"))
 
+def _replay(
+    spark: SparkSession, data_dir: str, table: str, output_dir: str | None, at_least: int = 2
+) -> Playback:
+    """The table as a stream of whole batches, or of whole hours of broker time, in order."""
+    position = F.col("batch_id") if table == FEED else hour_number(F.col("msg_time"))
+    deliveries = deliveries_for(spark, table_path(data_dir, table), at_least)
+    rows = read_spread(spark, data_dir, table)
+    return Replay(rows, position, deliveries, output_folder(spark, output_dir))
 
-def _batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return by_batch(read_feed(spark, data_dir))
-
-
-def _run(
-    build: Callable[[DataFrame, str], StreamJob], deliveries: list[DataFrame], output_dir: str | None
-) -> DataFrame:
-    output = output_folder(deliveries[0].sparkSession, output_dir)
-    return replay(deliveries, f"{output}/inbox", lambda inbox: build(inbox.stream(), output))
-
-
-def _appending(view: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, str], StreamJob]:
-    def build(records: DataFrame, output: str) -> StreamJob:
-        return append_to(view(records), folder(f"{output}/store"), f"{output}/checkpoint")
-
-    return build
-
-
-def _clean(
-    deliveries: list[DataFrame],
-    output: str,
-    rules: Rules = STANDARD,
-    scope: Scope = Scope.MESSAGE,
-    sinks: Sequence[Endpoint] = (),
-) -> DataFrame:
-    def build(inbox: Inbox) -> StreamJob:
-        settings = CleanerSettings(
-            source=inbox.source,
-            sinks=tuple(sinks) or (folder(f"{output}/store"),),
-            checkpoint=f"{output}/checkpoint",
-            rules=rules,
-            scope=scope,
-            report=None if scope is Scope.MESSAGE else folder(f"{output}/report"),
-        )
-        return cleaner_job(deliveries[0].sparkSession, settings)
 
-    return replay(deliveries, f"{output}/inbox", build)
+def _clean(playback: Playback, **settings) -> DataFrame:
+    """Play the messages to the cleaner, which unless told otherwise writes to ``store``."""
+    settings.setdefault("sinks", (folder(f"{playback.output}/store"),))
+    checkpoint = f"{playback.output}/checkpoint"
+    deployment = CleanerSettings(playback.source, checkpoint=checkpoint, **settings)
+    return playback.play(cleaner_job(playback.spark, deployment))

@@ -66,8 +66,8 @@ SELECT topic, msg_date, messages, malformed, count(pos) AS readings,
     count(pos) FILTER ({PRESENT_FIELDS} < 5) AS dropped_sparse,
     count(pos) FILTER ({PRESENT_FIELDS} >= 5 AND NOT {HAS_KEYS}) AS dropped_keyless,
     count(pos) FILTER ({PASSES_SCREENING}) AS kept,
-    coalesce(sum({each("(@ IS NULL)::INT", MEASURES, " + ")}) FILTER ({PASSES_SCREENING}), 0)::BIGINT
-        AS null_measures
+    coalesce(sum({each("(@ IS NULL)::INT", MEASURES, " + ")})
+        FILTER ({PASSES_SCREENING}), 0)::BIGINT AS null_measures
 FROM records
 LEFT JOIN (SELECT *, msg_time::DATE AS msg_date FROM {_READINGS}) USING (topic, msg_date)
 GROUP BY ALL
@@ -109,7 +109,8 @@ FROM (SELECT *, unnest([0, 6, 12, 18]) AS back FROM {WEARER_FEED}) GROUP BY 1, 2
 DAILY_TOTALS = f"""
 SELECT id, date, count(*) FILTER (counts)::INT AS worn_hours,
     sum(steps) FILTER (counts)::BIGINT AS total_steps,
-    sum(calories) FILTER (counts) AS total_calories, sum(distance) FILTER (counts) AS total_distance,
+    sum(calories) FILTER (counts) AS total_calories,
+    sum(distance) FILTER (counts) AS total_distance,
     count(*) FILTER (NOT counts) AS replaced
 FROM (
     SELECT *, row_number()
@@ -137,7 +138,8 @@ FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY id ORDER BY time) AS session_
 GROUP BY id, session_no
 """
 
-_MEAN_SO_FAR = """coalesce(@, avg(@) FILTER (id IS NOT NULL) OVER (PARTITION BY id ORDER BY batch_id),
+_MEAN_SO_FAR = """coalesce(@,
+    avg(@) FILTER (id IS NOT NULL) OVER (PARTITION BY id ORDER BY batch_id),
     avg(@) OVER (ORDER BY batch_id), 0) AS @"""
 
 RUNNING_MEAN_FILLS = f"""

@@ -16,11 +16,14 @@ from vitalsieve.functions.statistics import (
     sigma_limits,
 )
 from vitalsieve.operators.capping import cap_outliers, with_limits
-from vitalsieve.operators.filling import fill_mean, fill_values, label_of
+from vitalsieve.operators.cleaning import clean_groups
+from vitalsieve.operators.filling import fill_values, label_of
+from vitalsieve.operators.groups import attach
 from vitalsieve.operators.quantiles import summarize
 from vitalsieve.operators.screening import null_missing, screen_readings
 from vitalsieve.rules import QUARTILE_RANK_ERROR, STANDARD, Capping, Rules
 from vitalsieve.schema import LABELS, MEASURES
+from vitalsieve.workspace import pin
 
 BATCH = ["batch_id"]
 
@@ -102,25 +105,60 @@ def capped_values(feed: DataFrame, capping: Capping = STANDARD.capping) -> DataF
     )
 
 
-def correlations(feed: DataFrame, capping: Capping = STANDARD.capping) -> DataFrame:
+def cleaning_impact(feed: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Per batch and measure, how many values are kept, capped and filled, and to what effect."""
+    readings = screen_readings(null_missing(feed, rules.screening), rules.screening)
+    cells = {name: {"before": F.col(f"raw_{name}"), "after": F.col(name)} for name in MEASURES}
+    before, after = F.col("before"), F.col("after")
+    return (
+        _raw_and_cleaned(readings, rules)
+        .select(*BATCH, stack("measure", cells))
+        .groupBy(*BATCH, "measure")
+        .agg(
+            F.count_if(before == after).alias("kept"),
+            F.count_if(before != after).alias("capped"),
+            F.count_if(before.isNull()).alias("filled"),
+            F.avg(before).alias("mean_before"),
+            F.avg(after).alias("mean_after"),
+            F.stddev(before).alias("stddev_before"),
+            F.stddev(after).alias("stddev_after"),
+        )
+    )
+
+
+def sensor_outages(feed: DataFrame, max_ratio: float = 0.5, deviations: float = 3.0) -> DataFrame:
+    """The batches in which a measure is present far less often than in the feed as a whole.
+
+    The batch must have under ``max_ratio`` of the expected values, and fall short by more than
+    ``deviations`` binomial standard deviations, so that bad luck in a tiny batch does not count.
+    """
+    counts = {name: {"readings": F.count("*"), "present": F.count(name)} for name in MEASURES}
+    measures = null_missing(feed.select(*BATCH, *MEASURES))
+    batches = pin(measures.groupBy(*BATCH).agg(stack("measure", counts)))
+    overall = batches.groupBy("measure").agg(
+        (F.sum("present") / F.sum("readings")).alias("usual_share")
+    )
+    present, usual = F.col("present"), F.col("usual_share")
+    expected = F.col("readings") * usual
+    return attach(batches, overall, ["measure"]).filter(
+        (present < expected * max_ratio)
+        & (present < expected - F.sqrt(expected * (1 - usual)) * deviations)
+    )
+
+
+def correlations(feed: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """For each pair of measures, their correlation before and after gaps take the batch mean."""
-    capped = cap_outliers(null_missing(feed.select(*BATCH, *MEASURES)), capping, BATCH)
-    copies = {f"{name}_filled": F.col(name) for name in MEASURES}
-    both = fill_mean(capped.withColumns(copies), list(copies), BATCH)
+
+    def sides(a: str, b: str) -> dict[str, Column]:
+        observed = F.col(f"raw_{a}").isNotNull() & F.col(f"raw_{b}").isNotNull()
+        x, y = F.col(a), F.col(b)
+        return {"x": F.when(observed, x), "y": F.when(observed, y), "x_filled": x, "y_filled": y}
 
     pairs = list(combinations(sorted(MEASURES), 2))
-    sides = {
-        number: {
-            "x": F.when(F.col(b).isNotNull(), F.col(a)).cast("double"),
-            "y": F.when(F.col(a).isNotNull(), F.col(b)).cast("double"),
-            "x_filled": F.col(f"{a}_filled"),
-            "y_filled": F.col(f"{b}_filled"),
-        }
-        for number, (a, b) in enumerate(pairs)
-    }
     firsts, seconds = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
     return (
-        both.select(stack("pair", sides))
+        _raw_and_cleaned(null_missing(feed.select(*BATCH, *MEASURES)), rules)
+        .select(stack("pair", {number: sides(*pair) for number, pair in enumerate(pairs)}))
         .groupBy("pair")
         .agg(
             firsts.alias("measure_a"),
@@ -133,6 +171,13 @@ def correlations(feed: DataFrame, capping: Capping = STANDARD.capping) -> DataFr
     )
 
 
+def _raw_and_cleaned(readings: DataFrame, rules: Rules) -> DataFrame:
+    """Each measure as its batch's cleaning leaves it, and as it was in ``raw_<measure>``."""
+    raw = [F.col(name).cast("double").alias(f"raw_{name}") for name in MEASURES]
+    numbers_only = rules.with_filling(mode_defaults={}, donor_columns=())
+    return clean_groups(readings.select(*BATCH, *MEASURES, *raw), numbers_only, BATCH)
+
+
 def _pearson(x: str, y: str) -> Column:
     """Pearson's correlation; null for a constant side, where ``corr`` fails under ANSI mode."""
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))

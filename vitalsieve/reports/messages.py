@@ -1,9 +1,10 @@
 """What a broker delivered: usable and unusable records, the fields they carry, lost offsets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalsieve.functions.arrays import stack
+from vitalsieve.functions.clock import hour_number
 from vitalsieve.functions.messages import message_field_types, message_readings
 from vitalsieve.functions.readings import OK, verdict
 from vitalsieve.operators.groups import attach
@@ -101,3 +102,35 @@ def offset_findings(records: DataFrame) -> DataFrame:
         .filter(F.col("records") > 0)
         .select(*_LOG, "first_offset", "last_offset", "finding", "records")
     )
+
+
+def partition_load(records: DataFrame) -> DataFrame:
+    """Per partition and day, its traffic and how that compares with the topic's mean partition."""
+    size = F.coalesce(F.octet_length("msg_value"), F.lit(0))
+    days = records.groupBy(*_LOG, F.col("msg_time").cast("date").alias("msg_date")).agg(
+        F.count("*").alias("records"),
+        F.sum(size).alias("value_bytes"),
+        F.max(size).alias("largest_bytes"),
+    )
+    even_share = F.avg("value_bytes").over(Window.partitionBy("topic", "msg_date"))
+    return days.withColumn("load_factor", F.try_divide("value_bytes", even_share))
+
+
+def sender_silences(records: DataFrame, min_hours: int = 6) -> DataFrame:
+    """Each long run of clock hours without a message from a site, between two hours with one.
+
+    The site is the record's key. Its records are first reduced to one row per hour, so a window
+    holds no more than the hours of the calendar.
+    """
+    hours = (
+        records.filter(F.octet_length("msg_key") > 0)
+        .groupBy("msg_key", hour_number(F.col("msg_time")).alias("hour_no"))
+        .agg(F.min("msg_time").alias("earliest"), F.max("msg_time").alias("latest"))
+    )
+    in_order = Window.partitionBy("msg_key").orderBy("hour_no")
+    return hours.select(
+        F.lower(F.hex("msg_key")).alias("key_hex"),
+        F.lag("latest").over(in_order).alias("last_heard"),
+        F.col("earliest").alias("heard_again"),
+        (F.col("hour_no") - F.lag("hour_no").over(in_order) - 1).alias("silent_hours"),
+    ).filter(F.col("silent_hours") >= min_hours)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalsieve.functions.clock import add_hours, hour_number, hours_between
-from vitalsieve.functions.statistics import clamp, mean_and_stddev, sigma_limits
+from vitalsieve.functions.statistics import clamp, describe_over, sigma_limits, steadied
 from vitalsieve.operators.repeats import WEARER_HOUR, current_readings
 from vitalsieve.operators.screening import trim_leading, wearer_readings
 from vitalsieve.schema import LABELS, MEASURES
@@ -72,11 +72,12 @@ def cap_bpm_by_recent_hours(
         .withColumns(
             {
                 "baseline_n": F.count(bpm).over(recent).cast("int"),
-                "band": sigma_limits(*mean_and_stddev(bpm, recent), factor),
+                "baseline": describe_over(bpm, recent),
             }
         )
     )
-    capped = clamp(bpm, F.when(F.col("baseline_n") >= min_values, F.col("band")))
+    band = sigma_limits(*steadied(F.col("baseline")), factor)
+    capped = clamp(bpm, F.when(F.col("baseline_n") >= min_values, band))
     return banded.select("id", "time", "bpm", "baseline_n", capped.alias("capped_bpm"))
 
 

@@ -1,6 +1,6 @@
 """What typing and screening do to readings that are still text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalsieve.functions.arrays import stack
@@ -9,7 +9,7 @@ from vitalsieve.functions.statistics import mode_precedence
 from vitalsieve.functions.values import count_true
 from vitalsieve.operators.screening import add_event_time, type_readings
 from vitalsieve.rules import BLANK_FEED, MISSING_SPELLINGS, STANDARD, Screening
-from vitalsieve.schema import FIELDS
+from vitalsieve.schema import FIELD_TYPES, FIELDS
 
 _OUTCOMES = ("null_values", "blanks", "nan_tokens", "unreadable", "usable")
 
@@ -32,7 +32,7 @@ def validate(wire: DataFrame, screening: Screening = Screening()) -> DataFrame:
 def cast_failures(wire: DataFrame) -> DataFrame:
     """Per field, how many values typing loses and why, and the most frequent unreadable text."""
 
-    def outcome(name: str) -> dict:
+    def outcome(name: str) -> dict[str, Column]:
         text = F.col(name)
         judged = (
             F.when(text.isNull(), "null_values")
@@ -63,12 +63,21 @@ def cast_failures(wire: DataFrame) -> DataFrame:
 
 def threshold_sweep(wire: DataFrame) -> DataFrame:
     """For each limit on missing fields, the readings kept under three ideas of what is missing."""
-    missing = {
-        column: count_true(typed_field(name, F.col(name), idea).isNull() for name in FIELDS)
-        for column, idea in _IDEAS_OF_MISSING.items()
-    }
-    kept = {
-        limit: {column: F.count_if(F.col(column) <= limit) for column in _IDEAS_OF_MISSING}
-        for limit in range(len(FIELDS) + 1)
-    }
-    return wire.withColumns(missing).select(stack("max_missing", kept))
+
+    def gaps(names: list[str], idea: Screening) -> Column:
+        return count_true(typed_field(name, F.col(name), idea).isNull() for name in names)
+
+    # The ideas differ only on text, so numbers and dates are parsed once for all three.
+    texts = [name for name, kind in FIELD_TYPES.items() if kind == "string"]
+    counted = wire.withColumn("shared", gaps([n for n in FIELDS if n not in texts], Screening()))
+    missing = [(F.col("shared") + gaps(texts, i)).alias(c) for c, i in _IDEAS_OF_MISSING.items()]
+    histogram = counted.groupBy(*missing).count()
+
+    # One more row, which counts nothing, keeps all limits in the result of an empty table.
+    limits = F.explode(F.sequence(F.lit(0), F.lit(len(FIELDS))))
+    swept = histogram.unionByName(wire.sparkSession.range(1), allowMissingColumns=True)
+    kept = (
+        F.sum(F.when(F.col(c) <= F.col("max_missing"), F.col("count")).otherwise(0)).alias(c)
+        for c in _IDEAS_OF_MISSING
+    )
+    return swept.withColumn("max_missing", limits).groupBy("max_missing").agg(*kept)

@@ -5,11 +5,21 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# The largest per-group summary that is sent to every executor instead of being joined by shuffle.
 BROADCAST_BYTES = "spark.vitalsieve.maxBroadcastBytes"
+# The largest group that one task may sort or hold; larger ones are processed in parts.
 GROUP_ROWS = "spark.vitalsieve.maxGroupRows"
+# How many rows of one key a task of a shuffled join receives before the key is salted.
 JOIN_SLICE_ROWS = "spark.vitalsieve.joinSliceRows"
-
-_DEFAULT_LIMITS = {BROADCAST_BYTES: 32 << 20, GROUP_ROWS: 1 << 16, JOIN_SLICE_ROWS: 1 << 18}
+# How much of a recorded table a streaming job takes in one trigger, for each core.
+TRIGGER_BYTES_PER_CORE = "spark.vitalsieve.triggerBytesPerCore"
+
+_DEFAULT_LIMITS = {
+    BROADCAST_BYTES: 32 << 20,
+    GROUP_ROWS: 1 << 16,
+    JOIN_SLICE_ROWS: 1 << 18,
+    TRIGGER_BYTES_PER_CORE: 128 << 20,
+}
 
 _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
@@ -27,7 +37,9 @@ _RECOMMENDED = {
 }
 
 
-def build_session(app_name: str = "vitalsieve", conf: Mapping[str, str] | None = None):
+def build_session(
+    app_name: str = "vitalsieve", conf: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session with the recommended settings; entries of ``conf`` override them."""
     settings = SparkConf().setAll(list({**_RECOMMENDED, **(conf or {})}.items()))
     return SparkSession.builder.appName(app_name).config(conf=settings).getOrCreate()

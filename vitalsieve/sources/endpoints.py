@@ -13,8 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from vitalsieve.functions.clock import utc_clock, utc_instant
 from vitalsieve.functions.messages import reading_json
 from vitalsieve.schema import READING_ORIGIN
+from vitalsieve.sources.files import make_folder
 from vitalsieve.sources.stores import EPOCH, replace_partitions
-from vitalsieve.workspace import make_folder
 
 
 @dataclass(frozen=True)
@@ -25,12 +25,15 @@ class Endpoint:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """All that it holds now; ``schema`` serves the formats that have none of their own."""
         return self._load(spark, spark.read, schema)
 
     def read_stream(self, spark: SparkSession, schema: str) -> DataFrame:
+        """Like ``read``, as a stream."""
         return self._load(spark, spark.readStream, schema)
 
     def append(self, rows: DataFrame) -> None:
+        """Add the rows in one batch write."""
         self.encode(rows).write.format(self.format).options(**self.options).mode("append").save()
 
     def append_epoch(self, rows: DataFrame, epoch: int) -> None:
@@ -38,6 +41,7 @@ class Endpoint:
         self.append(rows.withColumn(EPOCH, F.lit(epoch).cast("long")))
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer that appends a stream, still without checkpoint and trigger."""
         writer = self.encode(rows).writeStream.outputMode("append")
         return writer.format(self.format).options(**self.options)
 
@@ -60,6 +64,7 @@ class Folder(Endpoint):
         replace_partitions(rows.withColumn(EPOCH, F.lit(epoch)), EPOCH, self.format, **self.options)
 
     def _load(self, spark: SparkSession, reader, schema: str) -> DataFrame:
+        # Like a topic, a folder that nothing has been written to yet is empty, not an error.
         make_folder(spark, self.options["path"])
         return super()._load(spark, reader.schema(schema), schema)
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from vitalsieve.operators.groups import join_on_keys
 from vitalsieve.operators.repeats import latest_per_key
-from vitalsieve.workspace import list_folder, make_folder
+from vitalsieve.sources.files import make_folder, partition_values
 
 EPOCH = "epoch"
 
@@ -44,6 +44,7 @@ class PartitionedTable:
         self._write(rows.hint("rebalance", self.partition_column))
 
     def read(self) -> DataFrame:
+        """The whole table."""
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
@@ -51,12 +52,9 @@ class PartitionedTable:
         touched = rows.select(self.partition_column).distinct().collect()
         return self.read().filter(F.col(self.partition_column).isin([row[0] for row in touched]))
 
-    def is_empty(self) -> bool:
-        return not self._partition_values()
-
-    def _partition_values(self) -> list[str]:
-        parts = (name.partition("=") for name in list_folder(self.spark, self.path))
-        return [value for column, _, value in parts if column == self.partition_column]
+    def partitions(self) -> list[str]:
+        """The values of the partition column that have rows, as text."""
+        return partition_values(self.spark, self.path, self.partition_column)
 
     def _write(self, rows: DataFrame) -> None:
         replace_partitions(rows.to(self.schema), self.partition_column, "parquet", path=self.path)
@@ -69,6 +67,7 @@ class EpochTable(PartitionedTable):
         super().__init__(spark, path, f"{schema}, {EPOCH} bigint", EPOCH)
 
     def append(self, rows: DataFrame, epoch: int) -> None:
+        """Write the rows of an epoch."""
         self._write(rows.withColumn(EPOCH, F.lit(epoch)))
 
     def rows(self) -> DataFrame:
@@ -77,7 +76,7 @@ class EpochTable(PartitionedTable):
 
     def epochs(self) -> list[int]:
         """The epochs that have rows, in order."""
-        return sorted(map(int, self._partition_values()))
+        return sorted(map(int, self.partitions()))
 
 
 class KeyedTable:

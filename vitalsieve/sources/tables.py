@@ -3,52 +3,76 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalsieve import schema
+from vitalsieve.sources.files import extent
+
+FEED = "hourly_readings"
+STORE = "stored_readings"
+WIRE = "wire_readings"
+MESSAGES = "reading_messages"
+SIGNALS = "signal_messages"
+HISTORY = "history_lines"
 
 TABLE_SCHEMAS = {
-    "hourly_readings": schema.FEED_ROW,
-    "stored_readings": schema.STORED_DOCUMENT,
-    "wire_readings": schema.WIRE_READING,
-    "reading_messages": schema.BROKER_RECORD,
-    "signal_messages": schema.BROKER_RECORD,
-    "history_lines": schema.HISTORY_LINE,
+    FEED: schema.FEED_ROW,
+    STORE: schema.STORED_DOCUMENT,
+    WIRE: schema.WIRE_READING,
+    MESSAGES: schema.BROKER_RECORD,
+    SIGNALS: schema.BROKER_RECORD,
+    HISTORY: schema.HISTORY_LINE,
 }
 
+# The usual size of a Parquet row group, which is the least that one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder."""
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table by name, with its declared schema if it has one."""
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose rows are costly to parse or write, with a share for every core."""
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed as it landed: typed, but neither screened nor cleaned."""
-    return read_table(spark, data_dir, "hourly_readings")
+    return read_table(spark, data_dir, FEED)
 
 
 def read_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document store as earlier runs left it."""
-    return read_table(spark, data_dir, "stored_readings")
+    return read_table(spark, data_dir, STORE)
 
 
 def read_wire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings unpacked from their messages but still text."""
-    return spread(read_table(spark, data_dir, "wire_readings"))
+    return read_spread(spark, data_dir, WIRE)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker records whose messages hold whole readings."""
-    return spread(read_table(spark, data_dir, "reading_messages"))
+    return read_spread(spark, data_dir, MESSAGES)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of the CSV export of past readings."""
-    return spread(read_table(spark, data_dir, "history_lines"))
+    return read_spread(spark, data_dir, HISTORY)
 
 
-def spread(scanned: DataFrame) -> DataFrame:
-    """Give every core a share of text that is costly to parse, if it has fewer splits than that.
+def spread(scanned: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from ``path`` out to all cores, if its files would leave most idle.
 
-    A large table has splits enough and is returned as it is.
+    A large table has row groups enough and is returned as it is, without a shuffle.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+    spark = scanned.sparkSession
+    files, size_in_bytes = extent(spark, path)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(files, size_in_bytes // _ROW_GROUP_BYTES)
+    return scanned.repartition(cores) if 2 * tasks <= cores else scanned

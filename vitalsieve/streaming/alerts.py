@@ -23,19 +23,19 @@ def bpm_baselines(store: DataFrame, min_values: int = 24) -> DataFrame:
 
 
 def bpm_alerts_job(
-    feed: DataFrame, store: DataFrame, folder: str, deviations: float = 3.0
+    feed: DataFrame, store: DataFrame, output: str, deviations: float = 3.0
 ) -> StreamJob:
     """Append an alert for each reading more than ``deviations`` from its wearer's baseline.
 
     The baselines are taken from ``store`` at the first start and kept across restarts.
     """
     spark = feed.sparkSession
-    frozen = EpochTable(spark, f"{folder}/baselines", f"id string, {_BASELINE}")
+    frozen = EpochTable(spark, f"{output}/baselines", f"id string, {_BASELINE}")
     if not frozen.epochs():
         frozen.append(bpm_baselines(store), 0)
     baselines = Lookup(frozen.rows(), ["id"])
     alert = f"reading_no bigint, id string, bpm double, {_BASELINE}, side string"
-    alerts = EpochTable(spark, f"{folder}/alerts", alert)
+    alerts = EpochTable(spark, f"{output}/alerts", alert)
 
     def check(batch: DataFrame, epoch: int) -> None:
         pulses = null_missing(batch.select("reading_no", "id", "bpm")).dropna()
@@ -43,6 +43,7 @@ def bpm_alerts_job(
         unusual = baselines.join(pulses, "inner").filter(
             F.abs(offset) > F.col("baseline_stddev") * deviations
         )
-        alerts.append(unusual.withColumn("side", F.when(offset > 0, "high").otherwise("low")), epoch)
+        side = F.when(offset > 0, "high").otherwise("low")
+        alerts.append(unusual.withColumn("side", side), epoch)
 
-    return for_each_batch(feed, check, folder, alerts.rows)
+    return for_each_batch(feed, check, output, alerts.rows)

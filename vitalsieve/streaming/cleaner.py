@@ -5,14 +5,19 @@ from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalsieve.operators.cleaning import apply_profile, clean_messages, cleaning_profile
-from vitalsieve.operators.packing import unpack_messages
-from vitalsieve.operators.screening import screen_readings
+from vitalsieve.operators.cleaning import (
+    apply_profile,
+    clean_groups,
+    clean_messages,
+    cleaning_profile,
+)
 from vitalsieve.rules import STANDARD, Rules
 from vitalsieve.schema import BROKER_RECORD, CLEAN_READING, FIELDS, ORIGIN, READING_ORIGIN
 from vitalsieve.sources.endpoints import Endpoint
 from vitalsieve.sources.stores import EPOCH
 from vitalsieve.streaming.job import StreamJob, append_to, cached
+from vitalsieve.streaming.landing import screened_readings
+from vitalsieve.workspace import pin
 
 
 class Scope(Enum):
@@ -49,35 +54,37 @@ class CleanerSettings:
 def cleaner_job(spark: SparkSession, settings: CleanerSettings) -> StreamJob:
     """Build the cleaner. Malformed messages and sparse or keyless readings are left out."""
     records = settings.source.read_stream(spark, BROKER_RECORD)
-    rules, sinks = settings.rules, settings.sinks
-
-    def store(cleaned: DataFrame, epoch: int) -> None:
-        for sink in sinks:
-            sink.append_epoch(cleaned, epoch)
-
-    def store_once_cleaned(batch: DataFrame, epoch: int) -> None:
-        with cached(batch):
-            store(batch, epoch)
-
-    def clean_and_store(batch: DataFrame, epoch: int) -> None:
-        keys = ["time"] if settings.scope is Scope.HOUR else []
-        with cached(batch):
-            profile = cleaning_profile(batch, rules, keys)
-            store(apply_profile(batch, profile, rules, keys), epoch)
-        if settings.report:
-            settings.report.append_epoch(profile, epoch)
-
-    if settings.scope is not Scope.MESSAGE:
-        readings = unpack_messages(records, rules.screening).select(*READING_ORIGIN, *FIELDS)
-        writer = screen_readings(readings, rules.screening).writeStream.foreachBatch(clean_and_store)
-    elif len(sinks) > 1:
-        writer = clean_messages(records, rules).writeStream.foreachBatch(store_once_cleaned)
+    if settings.scope is Scope.MESSAGE:
+        rows, handle = clean_messages(records, settings.rules), _store
+        if len(settings.sinks) == 1:
+            return append_to(rows, settings.sinks[0], settings.checkpoint)
     else:
-        return append_to(clean_messages(records, rules), sinks[0], settings.checkpoint)
-    return StreamJob(writer, settings.checkpoint, lambda: read_cleaned(spark, sinks[0]))
+        rows, handle = screened_readings(records, settings.rules.screening), _clean_and_store
+    writer = rows.writeStream.foreachBatch(lambda batch, epoch: handle(settings, batch, epoch))
+    return StreamJob(writer, settings.checkpoint, lambda: read_cleaned(spark, settings.sinks[0]))
 
 
 def read_cleaned(spark: SparkSession, sink: Endpoint) -> DataFrame:
     """The cleaned readings in a sink that was written epoch by epoch."""
     stored = sink.read(spark, f"{ORIGIN}, {CLEAN_READING}, {EPOCH} bigint")
     return stored.select(*READING_ORIGIN, EPOCH, *FIELDS, "time")
+
+
+def _clean_and_store(settings: CleanerSettings, readings: DataFrame, epoch: int) -> None:
+    rules, keys = settings.rules, ["time"] if settings.scope is Scope.HOUR else []
+    with cached(readings):
+        if settings.report is None:
+            _store(settings, clean_groups(readings, rules, keys), epoch)
+        else:
+            profile = pin(cleaning_profile(readings, rules, keys))
+            _store(settings, apply_profile(readings, profile, rules, keys), epoch)
+            settings.report.append_epoch(profile, epoch)
+
+
+def _store(settings: CleanerSettings, cleaned: DataFrame, epoch: int) -> None:
+    if len(settings.sinks) == 1:
+        settings.sinks[0].append_epoch(cleaned, epoch)
+        return
+    with cached(cleaned):
+        for sink in settings.sinks:
+            sink.append_epoch(cleaned, epoch)

@@ -43,22 +43,25 @@ def append_to(rows: DataFrame, sink: Endpoint, checkpoint: str) -> StreamJob:
     )
 
 
-def upsert_into(aggregates: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
+def upsert_into(aggregates: DataFrame, keys: Sequence[str], output: str) -> StreamJob:
     """Keep a table equal to a streaming aggregation by upserting the groups that changed."""
     schema = ddl(dict(aggregates.dtypes))
-    table = KeyedTable(aggregates.sparkSession, f"{folder}/table", schema, keys)
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return StreamJob(writer, f"{folder}/checkpoint", table.read)
+    table = KeyedTable(aggregates.sparkSession, f"{output}/table", schema, keys)
+    return for_each_batch(aggregates, table.upsert, output, table.read)
 
 
 def for_each_batch(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],
-    folder: str,
+    output: str,
     result: Callable[[], DataFrame],
 ) -> StreamJob:
-    """Hand each micro-batch and its epoch to ``handle``, which must be safe to repeat."""
-    return StreamJob(rows.writeStream.foreachBatch(handle), f"{folder}/checkpoint", result)
+    """Hand each trigger's new or changed rows and its epoch to ``handle``.
+
+    After a failure the last epoch is handed over again, so ``handle`` must be safe to repeat.
+    """
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+    return StreamJob(writer, f"{output}/checkpoint", result)
 
 
 @contextmanager

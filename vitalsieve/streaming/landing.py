@@ -1,5 +1,7 @@
 """Streams that land records or readings as they are: archive, screen, de-duplicate, preview."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,37 +9,15 @@ from vitalsieve.functions.clock import utc_instant
 from vitalsieve.operators.packing import unpack_messages
 from vitalsieve.operators.screening import require_columns, screen_readings
 from vitalsieve.rules import Screening
-from vitalsieve.schema import FIELD_TYPES, FIELDS, KEY_FIELDS, READING_ORIGIN, RECORD_KEY
+from vitalsieve.schema import FIELDS, KEY_FIELDS, READING_ORIGIN, RECORD_KEY, TYPED_READING
+from vitalsieve.sources.endpoints import folder
 from vitalsieve.sources.stores import EpochTable
-from vitalsieve.streaming.job import StreamJob, cached, for_each_batch
+from vitalsieve.streaming.job import StreamJob, append_to, cached, for_each_batch
 
 
-def screened_readings(records: DataFrame, screening: Screening = Screening()) -> DataFrame:
-    """The typed readings that pass screening, neither capped nor filled."""
-    readings = unpack_messages(records, screening).select(*READING_ORIGIN, *FIELDS)
-    return screen_readings(readings, screening)
-
-
-def first_occurrences(records: DataFrame, retry_horizon: str | None = None) -> DataFrame:
-    """Each distinct keyed reading once, however often and on whichever topic it is sent.
-
-    That takes state for every reading ever seen. Where senders are known to retry only within a
-    ``retry_horizon`` of broker time, such as ``"7 days"``, older state is dropped.
-    """
-    readings = require_columns(unpack_messages(records), KEY_FIELDS)
-    # State is keyed by bytes, in which -0.0 differs from 0.0; adding zero removes the sign.
-    doubles = [name for name, kind in FIELD_TYPES.items() if kind == "double"]
-    readings = readings.withColumns({name: F.col(name) + 0.0 for name in doubles})
-    return drop_repeats(readings, FIELDS, retry_horizon).select(*FIELDS)
-
-
-def drop_repeats(rows: DataFrame, columns: tuple[str, ...], horizon: str | None) -> DataFrame:
-    """Drop rows whose ``columns`` were seen before, ever or within a horizon of ``msg_time``."""
-    if horizon is None:
-        return rows.dropDuplicates(list(columns))
-    timed = rows.withColumn("_received", utc_instant(F.col("msg_time")))
-    fresh = timed.withWatermark("_received", horizon).dropDuplicatesWithinWatermark(list(columns))
-    return fresh.drop("_received")
+def archive_job(records: DataFrame, output: str) -> StreamJob:
+    """Append every broker record, malformed or not, to an archive, byte for byte."""
+    return append_to(records, folder(f"{output}/archive"), f"{output}/checkpoint")
 
 
 def archive_manifest(archive: DataFrame) -> DataFrame:
@@ -51,13 +31,57 @@ def archive_manifest(archive: DataFrame) -> DataFrame:
     )
 
 
-def preview_job(rows: DataFrame, folder: str, rows_shown: int = 20) -> StreamJob:
+def screened_readings(records: DataFrame, screening: Screening = Screening()) -> DataFrame:
+    """The typed readings that pass screening, neither capped nor filled."""
+    readings = unpack_messages(records, screening).select(*READING_ORIGIN, *FIELDS)
+    return screen_readings(readings, screening)
+
+
+def screening_job(records: DataFrame, output: str) -> StreamJob:
+    """Append the ``screened_readings`` to a store that commits together with the checkpoint."""
+    return append_to(screened_readings(records), folder(f"{output}/store"), f"{output}/checkpoint")
+
+
+def distinct_readings_job(
+    records: DataFrame, output: str, retry_horizon: str | None = None
+) -> StreamJob:
+    """Store each distinct keyed reading once, however often and on whichever topic it is sent."""
+    store = EpochTable(records.sparkSession, f"{output}/store", TYPED_READING)
+    readings = require_columns(unpack_messages(records), KEY_FIELDS)
+    firsts = first_arrivals(readings, FIELDS, retry_horizon)
+    return for_each_batch(firsts, store.append, output, store.rows)
+
+
+def first_arrivals(
+    rows: DataFrame, columns: Sequence[str], horizon: str | None = None
+) -> DataFrame:
+    """Each combination of ``columns`` once, in the trigger that first delivers it.
+
+    That takes state for every combination ever seen. Where repeats are known to come within a
+    ``horizon`` of ``msg_time``, such as ``"7 days"``, older state is dropped.
+    """
+    if horizon is not None:
+        # This state is keyed by bytes, in which -0.0 differs from 0.0; adding zero drops the sign.
+        unsigned = {name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"}
+        timed = rows.withColumns({**unsigned, "_received": utc_instant(F.col("msg_time"))})
+        recent = timed.withWatermark("_received", horizon)
+        return recent.dropDuplicatesWithinWatermark(list(columns)).select(*columns)
+
+    # ``dropDuplicates`` would send all copies of a row to one task; an aggregation merges them
+    # before the shuffle. In a stream the current timestamp is that of the trigger, so a
+    # combination is new as long as all its copies bear the same one.
+    copies = rows.withColumn("_trigger", F.current_timestamp()).groupBy(*columns)
+    is_new = F.min("_trigger") == F.max("_trigger")
+    return copies.agg(is_new.alias("_new")).filter("_new").drop("_new")
+
+
+def preview_job(rows: DataFrame, output: str, rows_shown: int = 20) -> StreamJob:
     """Print the size and the first rows of each micro-batch, and log its size per topic.
 
     Spark's own console sink gathers a whole micro-batch in one process before it prints a few
     rows, which a busy stream would not survive.
     """
-    sizes = EpochTable(rows.sparkSession, f"{folder}/sizes", "topic string, rows bigint")
+    sizes = EpochTable(rows.sparkSession, f"{output}/sizes", "topic string, rows bigint")
 
     def show(batch: DataFrame, epoch: int) -> None:
         with cached(batch):
@@ -65,4 +89,4 @@ def preview_job(rows: DataFrame, folder: str, rows_shown: int = 20) -> StreamJob
             print(f"Micro-batch {epoch}: {batch.count()} rows")
             batch.show(rows_shown)
 
-    return for_each_batch(rows, show, folder, sizes.read)
+    return for_each_batch(rows, show, output, sizes.read)

@@ -5,12 +5,12 @@ of them. What they remember is a table with a version per epoch, not per-key sta
 which would route all rows of a busy id through one function call.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalsieve.functions.clock import add_hours, hours_between
 from vitalsieve.functions.values import count_true
-from vitalsieve.operators.groups import attach_pinned
+from vitalsieve.operators.groups import Lookup, attach
 from vitalsieve.operators.ordering import previous, scan
 from vitalsieve.operators.repeats import latest_known
 from vitalsieve.operators.screening import null_missing, wearer_readings
@@ -25,37 +25,36 @@ _TALLIES = {
 }
 
 
-def running_mean_fill_job(feed: DataFrame, folder: str) -> StreamJob:
+def running_mean_fill_job(feed: DataFrame, output: str) -> StreamJob:
     """Fill gaps with the wearer's mean so far, else with everybody's mean so far, else 0."""
     spark = feed.sparkSession
     measures = ddl(dict.fromkeys(MEASURES, "double"))
-    store = EpochTable(spark, f"{folder}/store", f"reading_no bigint, {measures}")
+    store = EpochTable(spark, f"{output}/store", f"reading_no bigint, {measures}")
     # The tallies under the null id are those of all rows together.
-    memory = KeyedTable(spark, f"{folder}/memory", f"id string, {ddl(_TALLIES)}", ["id"])
+    memory = KeyedTable(spark, f"{output}/memory", f"id string, {ddl(_TALLIES)}", ["id"])
+    overall_means = [_mean(name).alias(f"overall_{name}") for name in MEASURES]
+    filled = {m: F.coalesce(m, _mean(m), f"overall_{m}", F.lit(0.0)) for m in MEASURES}
 
     def fill(batch: DataFrame, epoch: int) -> None:
         readings = null_missing(batch.select("reading_no", "batch_id", "id", *MEASURES))
         fresh = _tallies_per_batch(readings)
         remembered = memory.read(before=epoch, among=fresh.select("id"))
-        running = pin(_running_tallies(remembered, fresh))
+        running = Lookup(_running_tallies(remembered, fresh), ["id", "batch_id"])
 
-        own = running.select("id", "batch_id", *_means("own"))
-        overall = running.filter(F.col("id").isNull()).select("batch_id", *_means("overall"))
-        readings = attach_pinned(readings, own, ["id", "batch_id"])
-        readings = attach_pinned(readings, overall, ["batch_id"])
-        filled = {m: F.coalesce(m, f"own_{m}", f"overall_{m}", F.lit(0.0)) for m in MEASURES}
+        overall = running.summary.filter(F.col("id").isNull()).select("batch_id", *overall_means)
+        readings = attach(running.join(readings), overall, ["batch_id"])
         store.append(readings.withColumns(filled), epoch)
-        memory.upsert(running.filter("is_last"), epoch)
+        memory.upsert(running.summary.filter("is_last"), epoch)
 
-    return for_each_batch(feed, fill, folder, store.rows)
+    return for_each_batch(feed, fill, output, store.rows)
 
 
-def carry_labels_job(feed: DataFrame, folder: str) -> StreamJob:
+def carry_labels_job(feed: DataFrame, output: str) -> StreamJob:
     """Fill missing labels with what the same wearer last reported, however long ago."""
     spark = feed.sparkSession
     labels = ddl(dict.fromkeys(("id", *LABELS), "string"))
-    store = EpochTable(spark, f"{folder}/store", f"reading_no bigint, {labels}, carried int")
-    memory = KeyedTable(spark, f"{folder}/memory", labels, ["id"])
+    store = EpochTable(spark, f"{output}/store", f"reading_no bigint, {labels}, carried int")
+    memory = KeyedTable(spark, f"{output}/memory", labels, ["id"])
 
     def carry(batch: DataFrame, epoch: int) -> None:
         readings = null_missing(batch.select("reading_no", "batch_id", "id", *LABELS))
@@ -77,19 +76,19 @@ def carry_labels_job(feed: DataFrame, folder: str) -> StreamJob:
         latest = [latest_known(name, ["batch_id", "reading_no"]) for name in LABELS]
         memory.upsert(rows.filter(has_id).groupBy("id").agg(*latest), epoch)
 
-    return for_each_batch(feed, carry, folder, store.rows)
+    return for_each_batch(feed, carry, output, store.rows)
 
 
-def late_readings_job(feed: DataFrame, folder: str, allowed_hours: int = 24) -> StreamJob:
+def late_readings_job(feed: DataFrame, output: str, allowed_hours: int = 24) -> StreamJob:
     """Store timely readings, and divert to a side table those too far behind earlier batches.
 
     A watermark would drop late rows, and moves per trigger; this cutoff moves per batch.
     """
     spark = feed.sparkSession
     timed_row = f"{FEED_ROW}, time timestamp_ntz"
-    store = EpochTable(spark, f"{folder}/store", timed_row)
-    side_table = EpochTable(spark, f"{folder}/late", f"{timed_row}, cutoff timestamp_ntz")
-    memory = KeyedTable(spark, f"{folder}/memory", "progress timestamp_ntz", [])
+    store = EpochTable(spark, f"{output}/store", timed_row)
+    side_table = EpochTable(spark, f"{output}/late", f"{timed_row}, cutoff timestamp_ntz")
+    memory = KeyedTable(spark, f"{output}/memory", "progress timestamp_ntz", [])
 
     def divert(batch: DataFrame, epoch: int) -> None:
         readings = wearer_readings(batch)
@@ -98,19 +97,19 @@ def late_readings_job(feed: DataFrame, folder: str, allowed_hours: int = 24) ->
         # This window holds one row for each batch of the trigger.
         earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
         cutoff = add_hours(F.max("progress").over(earlier), -allowed_hours)
-        per_batch = pin(per_batch.withColumn("cutoff", cutoff))
+        cutoffs = Lookup(per_batch.withColumn("cutoff", cutoff), ["batch_id"])
 
-        readings = attach_pinned(readings, per_batch, ["batch_id"])
+        readings = cutoffs.join(readings)
         is_late = F.coalesce(F.col("time") < F.col("cutoff"), F.lit(False))
         store.append(readings.filter(~is_late), epoch)
         side_table.append(readings.filter(is_late), epoch)
-        memory.upsert(per_batch.agg(F.max("progress").alias("progress")), epoch)
+        memory.upsert(cutoffs.summary.agg(F.max("progress").alias("progress")), epoch)
 
     def late_rows() -> DataFrame:
         behind = hours_between(F.col("time"), F.col("cutoff")).alias("hours_behind")
         return side_table.rows().select("reading_no", "batch_id", "id", "time", "cutoff", behind)
 
-    return for_each_batch(feed, divert, folder, late_rows)
+    return for_each_batch(feed, divert, output, late_rows)
 
 
 def _tallies_per_batch(readings: DataFrame) -> DataFrame:
@@ -137,5 +136,5 @@ def _running_tallies(remembered: DataFrame, fresh: DataFrame) -> DataFrame:
     return running.filter(F.col("batch_id").isNotNull())
 
 
-def _means(prefix: str) -> list:
-    return [F.try_divide(f"{m}_sum", f"{m}_count").alias(f"{prefix}_{m}") for m in MEASURES]
+def _mean(measure: str) -> Column:
+    return F.try_divide(f"{measure}_sum", f"{measure}_count")

@@ -1,68 +1,91 @@
-"""Replaying a recorded table through a streaming job, for backfills and rehearsals."""
+"""Running a streaming job over a recorded table, for catching up, backfills and rehearsals."""
 
-from collections.abc import Callable, Sequence
+import math
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vitalsieve.functions.clock import hour_number
+from vitalsieve.operators.ordering import range_number
 from vitalsieve.schema import ddl
-from vitalsieve.sources.endpoints import folder
-from vitalsieve.sources.stores import EpochTable
-from vitalsieve.sources.tables import spread
+from vitalsieve.session import TRIGGER_BYTES_PER_CORE, size_limit
+from vitalsieve.sources import files
+from vitalsieve.sources.endpoints import Endpoint, folder
 from vitalsieve.streaming.job import StreamJob
 
-DELIVERIES = 2
+_DELIVERY = "delivery"
 
 
-class Inbox:
-    """A folder that stands for a topic: rows are delivered to it and read from it as a stream."""
+class Playback:
+    """Recorded rows, offered as a stream to a job that keeps its tables under ``output``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.source = folder(path, recursiveFileLookup="true")
-        self._spark = spark
-        self._schema = schema
-        self._deliveries = EpochTable(spark, path, schema)
+    def __init__(self, spark: SparkSession, source: Endpoint, schema: str, output: str):
+        self.spark = spark
+        self.source = source
+        self.schema = schema
+        self.output = output
 
     def stream(self) -> DataFrame:
-        return self.source.read_stream(self._spark, self._schema)
+        """The rows as a streaming DataFrame."""
+        return self.source.read_stream(self.spark, self.schema)
 
-    def deliver(self, rows: DataFrame, number: int) -> None:
-        """Make a numbered delivery, unless an earlier run has made it."""
-        if number not in self._deliveries.epochs():
-            self._deliveries.append(spread(rows), number)
+    def run(self, build: Callable[[DataFrame, str], StreamJob]) -> DataFrame:
+        """Build a job from the stream and the output folder, and ``play`` it."""
+        return self.play(build(self.stream(), self.output))
 
+    def play(self, job: StreamJob) -> DataFrame:
+        """Let a job that reads ``source`` process all it has not seen, and return its result."""
+        job.drain()
+        return job.result()
 
-def replay(
-    deliveries: Sequence[DataFrame], inbox_path: str, build: Callable[[Inbox], StreamJob]
-) -> DataFrame:
-    """Feed the deliveries to a job one by one and return its result.
 
-    The job stops after each delivery and resumes from its checkpoint for the next, so a trigger
-    sees whole deliveries only, and an interrupted replay can simply be run again.
-    """
-    inbox = Inbox(deliveries[0].sparkSession, inbox_path, ddl(dict(deliveries[0].dtypes)))
-    job = build(inbox)
-    for number, rows in enumerate(deliveries):
-        inbox.deliver(rows, number)
-        job.drain()
-    return job.result()
+class InPlace(Playback):
+    """A folder of Parquet files, streamed where it lies in triggers of bounded size.
 
+    Nothing is copied. A later run with the same output takes only the files that are new.
+    """
 
-def by_batch(feed: DataFrame, parts: int = DELIVERIES) -> list[DataFrame]:
-    """Cut the landed feed into deliveries of whole batches, in batch order."""
-    return cut_in_order(feed, F.col("batch_id"), parts)
+    def __init__(self, spark: SparkSession, path: str, schema: str, output: str):
+        source = folder(path, maxBytesPerTrigger=str(trigger_bytes(spark)))
+        super().__init__(spark, source, schema, output)
 
 
-def by_hour(records: DataFrame, parts: int = DELIVERIES) -> list[DataFrame]:
-    """Cut broker records into deliveries of whole hours of ``msg_time``, in time order."""
-    return cut_in_order(records, hour_number(F.col("msg_time")), parts)
+class Replay(Playback):
+    """Rows cut into ``deliveries`` by ascending ranges of an integer ``position``.
 
+    This is for rows that must arrive in order, and for a recording in a single file, which a
+    file stream could only take as a whole. The deliveries are written in one pass and then
+    released to an inbox one by one. The job stops after each and resumes from its checkpoint, so
+    a trigger sees whole deliveries only, and an interrupted replay can simply be run again.
+    """
 
-def cut_in_order(rows: DataFrame, position: Column, parts: int) -> list[DataFrame]:
-    """Cut rows into equally wide, ascending ranges of an integer ``position`` that is never null."""
-    least, greatest = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
-    ends = [least + (greatest - least) * part // parts for part in range(1, parts + 1)]
-    return [rows.filter(position <= ends[0])] + [
-        rows.filter((position > start) & (position <= end)) for start, end in zip(ends, ends[1:])
-    ]
+    def __init__(self, rows: DataFrame, position: Column, deliveries: int, output: str):
+        self._inbox, self._waiting = f"{output}/inbox", f"{output}/waiting"
+        source = folder(self._inbox, recursiveFileLookup="true")
+        super().__init__(rows.sparkSession, source, ddl(dict(rows.dtypes)), output)
+        if not files.is_folder(self.spark, self._waiting):
+            draft = f"{self._waiting}-{uuid.uuid4().hex}"
+            numbered = rows.withColumn(_DELIVERY, range_number(rows, position, deliveries))
+            numbered.write.partitionBy(_DELIVERY).parquet(draft)
+            files.move(self.spark, draft, self._waiting)
+
+    def play(self, job: StreamJob) -> DataFrame:
+        waiting = sorted(map(int, files.partition_values(self.spark, self._waiting, _DELIVERY)))
+        if not waiting:
+            return super().play(job)
+        files.make_folder(self.spark, self._inbox)
+        for number in waiting:
+            name = f"{_DELIVERY}={number}"
+            files.move(self.spark, f"{self._waiting}/{name}", f"{self._inbox}/{name}")
+            job.drain()
+        return job.result()
+
+
+def trigger_bytes(spark: SparkSession) -> int:
+    """How much input one trigger should take on this cluster."""
+    return size_limit(spark, TRIGGER_BYTES_PER_CORE) * spark.sparkContext.defaultParallelism
+
+
+def deliveries_for(spark: SparkSession, path: str, at_least: int = 2) -> int:
+    """Into how many deliveries the table at ``path`` must be cut to fit ``trigger_bytes``."""
+    return max(at_least, math.ceil(files.extent(spark, path).size_in_bytes / trigger_bytes(spark)))

@@ -19,9 +19,9 @@ _SESSION = (
 )
 
 
-def wear_sessions_job(feed: DataFrame, folder: str, max_pause_hours: int = 3) -> StreamJob:
+def wear_sessions_job(feed: DataFrame, output: str, max_pause_hours: int = 3) -> StreamJob:
     """Keep one row per stretch in which a wearer's readings are never more than a pause apart."""
-    sessions = KeyedTable(feed.sparkSession, f"{folder}/table", _SESSION, ["id", "first_time"])
+    sessions = KeyedTable(feed.sparkSession, f"{output}/table", _SESSION, ["id", "first_time"])
 
     def merge(batch: DataFrame, epoch: int) -> None:
         readings = wearer_readings(batch)
@@ -39,7 +39,7 @@ def wear_sessions_job(feed: DataFrame, folder: str, max_pause_hours: int = 3) ->
         absorbed = F.explode(F.array_except("stored_starts", F.array("first_time")))
         sessions.upsert(changed, epoch, changed.select("id", absorbed.alias("first_time")))
 
-    return for_each_batch(feed, merge, folder, sessions.read)
+    return for_each_batch(feed, merge, output, sessions.read)
 
 
 def _merge_spans(spans: DataFrame, max_pause_hours: int) -> DataFrame:

@@ -8,18 +8,10 @@ from pyspark.sql import functions as F
 from vitalsieve.functions.values import count_true
 from vitalsieve.operators.packing import unpack_messages
 from vitalsieve.operators.screening import add_event_time, require_columns
-from vitalsieve.schema import (
-    FIELD_TYPES,
-    KEY_FIELDS,
-    MEASURES,
-    ORIGIN,
-    READING_ORIGIN,
-    RECORD_KEY,
-    ddl,
-)
+from vitalsieve.schema import FIELD_TYPES, KEY_FIELDS, MEASURES, ORIGIN, READING_ORIGIN, ddl
 from vitalsieve.sources.stores import EpochTable
 from vitalsieve.streaming.job import StreamJob, cached, for_each_batch, upsert_into
-from vitalsieve.streaming.landing import drop_repeats
+from vitalsieve.streaming.landing import first_arrivals
 
 TOPIC_MEASURES = {
     "heart": ("bpm",),
@@ -29,16 +21,17 @@ TOPIC_MEASURES = {
 
 
 def routing_job(
-    records: DataFrame, folder: str, redelivery_horizon: str | None = None
+    records: DataFrame, output: str, redelivery_horizon: str | None = None
 ) -> StreamJob:
     """Land each topic's keyed readings in a table that has only that topic's measures.
 
     A record delivered again counts once, at any distance unless a horizon bounds the state.
     """
+    columns = [*READING_ORIGIN, "id", "time", *MEASURES]
     tables = {
         topic: EpochTable(
             records.sparkSession,
-            f"{folder}/{topic}",
+            f"{output}/{topic}",
             f"{ORIGIN}, id string, time timestamp_ntz, {ddl({m: FIELD_TYPES[m] for m in own})}",
         )
         for topic, own in TOPIC_MEASURES.items()
@@ -54,13 +47,13 @@ def routing_job(
             lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
             (table.rows() for table in tables.values()),
         )
-        return together.select(*READING_ORIGIN, "id", "time", *MEASURES)
+        return together.select(*columns)
 
-    distinct_records = drop_repeats(_subscribed(records), RECORD_KEY, redelivery_horizon)
-    return for_each_batch(_signal_readings(distinct_records), route, folder, all_tables)
+    readings = first_arrivals(_signal_readings(records), columns, redelivery_horizon)
+    return for_each_batch(readings, route, output, all_tables)
 
 
-def assembly_job(records: DataFrame, folder: str) -> StreamJob:
+def assembly_job(records: DataFrame, output: str) -> StreamJob:
     """Keep one whole reading per wearer and hour, each topic giving its newest measures.
 
     This is one aggregation rather than a join of three streams: an outer stream join would need
@@ -72,7 +65,7 @@ def assembly_job(records: DataFrame, folder: str) -> StreamJob:
         for topic, measures in TOPIC_MEASURES.items()
     ]
     topic_of = {name: topic for topic, measures in TOPIC_MEASURES.items() for name in measures}
-    readings = _signal_readings(_subscribed(records)).filter(F.col("time").isNotNull())
+    readings = _signal_readings(records).filter(F.col("time").isNotNull())
     per_hour = readings.groupBy("id", "time").agg(*newest)
     assembled = per_hour.select(
         "id",
@@ -80,13 +73,10 @@ def assembly_job(records: DataFrame, folder: str) -> StreamJob:
         *(f"{topic_of[name]}.{name}" for name in MEASURES),
         count_true(F.col(topic).isNotNull() for topic in TOPIC_MEASURES).alias("topics"),
     )
-    return upsert_into(assembled, ["id", "time"], folder)
-
-
-def _subscribed(records: DataFrame) -> DataFrame:
-    return records.filter(F.col("topic").isin(*TOPIC_MEASURES))
+    return upsert_into(assembled, ["id", "time"], output)
 
 
 def _signal_readings(records: DataFrame) -> DataFrame:
-    readings = unpack_messages(records, fields=(*KEY_FIELDS, *MEASURES))
+    subscribed = records.filter(F.col("topic").isin(*TOPIC_MEASURES))
+    readings = unpack_messages(subscribed, fields=(*KEY_FIELDS, *MEASURES))
     return add_event_time(require_columns(readings, KEY_FIELDS))

@@ -22,7 +22,7 @@ _DAILY_MEASURES = {"steps": "bigint", "calories": "double", "distance": "double"
 
 
 def quality_metrics_job(
-    records: DataFrame, folder: str, screening: Screening = Screening()
+    records: DataFrame, output: str, screening: Screening = Screening()
 ) -> StreamJob:
     """Count per topic and day the messages and readings delivered, dropped and incomplete."""
     messages = records.select(
@@ -50,10 +50,10 @@ def quality_metrics_job(
         F.count_if(is_kept).alias("kept"),
         F.sum(F.when(is_kept, gaps).otherwise(0)).alias("null_measures"),
     )
-    return upsert_into(metrics, ["topic", "msg_date"], folder)
+    return upsert_into(metrics, ["topic", "msg_date"], output)
 
 
-def hourly_vitals_job(feed: DataFrame, folder: str) -> StreamJob:
+def hourly_vitals_job(feed: DataFrame, output: str) -> StreamJob:
     """Keep each hour's heart rate and activity over all wearers."""
     per_hour = wearer_readings(feed).groupBy("time")
     vitals = per_hour.agg(
@@ -64,11 +64,11 @@ def hourly_vitals_job(feed: DataFrame, folder: str) -> StreamJob:
         F.sum("steps").alias("total_steps"),
         F.sum("calories").alias("total_calories"),
     )
-    return upsert_into(vitals, ["time"], folder)
+    return upsert_into(vitals, ["time"], output)
 
 
 def sliding_activity_job(
-    feed: DataFrame, folder: str, length: str = "24 hours", slide: str = "6 hours"
+    feed: DataFrame, output: str, length: str = "24 hours", slide: str = "6 hours"
 ) -> StreamJob:
     """Keep each wearer's activity in overlapping windows of the readings' own time."""
     per_window = wearer_readings(feed).groupBy("id", F.window("time", length, slide))
@@ -79,10 +79,10 @@ def sliding_activity_job(
         F.sum("calories").alias("total_calories"),
         F.avg("bpm").alias("bpm_mean"),
     )
-    return upsert_into(activity.drop("window"), ["id", "window_start"], folder)
+    return upsert_into(activity.drop("window"), ["id", "window_start"], output)
 
 
-def daily_totals_job(feed: DataFrame, folder: str) -> StreamJob:
+def daily_totals_job(feed: DataFrame, output: str) -> StreamJob:
     """Keep each wearer's daily totals, counting of each hour only the reading that arrived last.
 
     A day's state has one slot per hour, so a correction replaces its hour and a total can fall.
@@ -110,10 +110,10 @@ def daily_totals_job(feed: DataFrame, folder: str) -> StreamJob:
         *(day_total(name).alias(f"total_{name}") for name in _DAILY_MEASURES),
         (F.col("received") - F.size("hours")).alias("replaced"),
     )
-    return upsert_into(totals, ["id", "date"], folder)
+    return upsert_into(totals, ["id", "date"], output)
 
 
-def wearer_status_job(feed: DataFrame, folder: str, silent_after_hours: int = 24) -> StreamJob:
+def wearer_status_job(feed: DataFrame, output: str, silent_after_hours: int = 24) -> StreamJob:
     """Keep each wearer's latest heart rate, and flag devices that fell behind all the others.
 
     Silence is worked out when the table is read, since it changes without the wearer sending.
@@ -127,7 +127,7 @@ def wearer_status_job(feed: DataFrame, folder: str, silent_after_hours: int = 24
         latest_pulse["bpm"].alias("last_bpm"),
         latest_pulse["time"].alias("last_bpm_time"),
     )
-    job = upsert_into(status, ["id"], folder)
+    job = upsert_into(status, ["id"], output)
 
     def with_silence() -> DataFrame:
         wearers = job.result()

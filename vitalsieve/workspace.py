@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -33,20 +34,8 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create ``folder`` and its parents on whatever file system it names."""
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-
-
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
-
-
-def _locate(spark: SparkSession, folder: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def pin_with_total(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """Pin ``rows``, and sum ``amount`` over them in the same pass."""
+    observation = Observation()
+    pinned = pin(rows.observe(observation, F.sum(amount).alias("total")))
+    return pinned, observation.get["total"] or 0
