@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalsieve.functions.values import PARSERS, all_present, count_true, present_text
-from vitalsieve.rules import Screening
+from vitalsieve.rules import PLAUSIBLE_RANGES, Screening
 from vitalsieve.schema import FIELD_TYPES, FIELDS, LABELS
 
 # A struct column or a table: anything that gives a field for ``reading[name]``.
@@ -22,6 +22,11 @@ def typed_field(name: str, text: Column, screening: Screening) -> Column:
     return PARSERS[FIELD_TYPES[name]](text)
 
 
+def plausible(measure: str) -> Column:
+    """The measure of that name, or null if no body could have produced its value."""
+    return F.when(F.col(measure).between(*PLAUSIBLE_RANGES[measure]), F.col(measure))
+
+
 def verdict(reading: Reading, screening: Screening) -> Column:
     """``sparse`` if too many fields are null, else ``no_key`` if a required one is, else ``ok``."""
     missing = count_true(reading[name].isNull() for name in FIELDS)

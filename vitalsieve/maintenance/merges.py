@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalsieve.operators.groups import attach
+from vitalsieve.operators.groups import Lookup
 from vitalsieve.operators.repeats import WEARER_HOUR, current_documents, latest_known
 from vitalsieve.operators.screening import null_missing, screen_readings, wearer_readings
 from vitalsieve.schema import ARRIVAL_ORDER, CLEAN_READING, LABELS, MEASURES, ddl
@@ -65,8 +65,8 @@ class DailyStore:
     def backfill(self, feed: DataFrame) -> None:
         """Put the feed's screened readings in place of all that their wearer-days held."""
         delivered = _from("feed", "reading_no", screen_readings(null_missing(feed)))
-        wearer_days = delivered.select("id", "date").distinct()
-        kept = attach(self.table.read_partitions_of(delivered), wearer_days, ["id", "date"], "anti")
+        wearer_days = Lookup(delivered.select("id", "date").distinct(), ["id", "date"])
+        kept = wearer_days.join(self.table.read_partitions_of(wearer_days.summary), "anti")
         self.table.replace(kept.unionByName(delivered.select(*kept.columns)))
 
     def read(self) -> DataFrame:

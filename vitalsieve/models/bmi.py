@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalsieve.functions.arrays import array_sum
-from vitalsieve.functions.statistics import mode_precedence, outlier_side
+from vitalsieve.functions.readings import plausible
+from vitalsieve.functions.statistics import mode_precedence
 from vitalsieve.models.moments import Moments, collect_moments, constants, dot
-from vitalsieve.operators.capping import with_limits
 from vitalsieve.operators.groups import attach
-from vitalsieve.operators.screening import has_wearer, null_missing
-from vitalsieve.rules import STANDARD
+from vitalsieve.operators.screening import has_wearer, null_tokens
+from vitalsieve.schema import LABELS, MEASURES
 from vitalsieve.workspace import pin
 
 BANDS = ("<19", "19-21", "22-24", "25-29", ">=30")
@@ -58,14 +58,9 @@ def predict_bands(feed: DataFrame, folds: int = 20) -> DataFrame:
 
 def _wearer_traits(feed: DataFrame) -> DataFrame:
     """Energy use grows with weight, and gender, age and stride say how much to expect."""
-    capping = STANDARD.capping
-    readings = with_limits(null_missing(feed.filter(has_wearer())), capping).withColumns(
-        {
-            name: F.when(outlier_side(F.col(name), F.col(f"{name}_limits")).isNull(), F.col(name))
-            for name in capping.columns
-        }
-    )
-    calories = F.when(F.col("calories") > 0, F.col("calories"))
+    labelled = null_tokens(feed.filter(has_wearer()), LABELS)
+    readings = labelled.withColumns({name: plausible(name) for name in MEASURES})
+    calories = F.col("calories")
     at_rest, walking = F.col("steps") == 0, (F.col("steps") > 0) & (F.col("distance") > 0)
     tallies = [F.count_if(F.col("bmi") == band) for band in BANDS]
     reported = [F.when(n > 0, mode_precedence(F.lit(band), n)) for band, n in zip(BANDS, tallies)]

@@ -8,20 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalsieve.functions.clock import HOURS_PER_DAY, whole_hour
+from vitalsieve.functions.readings import plausible
 from vitalsieve.functions.statistics import clamp, limits
 from vitalsieve.models.moments import constants, dot
 from vitalsieve.operators.capping import cap_iqr
 from vitalsieve.operators.groups import attach
 from vitalsieve.operators.screening import null_missing
+from vitalsieve.rules import PLAUSIBLE_RANGES
 
-# What a body can do in an hour. Spikes and sentinel values beyond it must not steer the fit.
-_PLAUSIBLE = {
-    "temperature": (-8.0, 8.0),
-    "calories": (1.0, 1_500.0),
-    "distance": (0.0, 15_000.0),
-    "bpm": (35.0, 200.0),
-    "steps": (0.0, 15_000.0),
-}
+# A reading further than this from the common model counts as only this far in its wearer's offset.
 _MAX_RESIDUAL = 30.0
 # A wearer's offset is pulled toward zero as if they had this many more readings without one.
 _PRIOR_READINGS = 2
@@ -74,12 +69,13 @@ def bpm_estimates(feed: DataFrame, test_days: int = 7) -> DataFrame:
         nothing = F.lit(None).cast("double").alias("bpm_estimate")
         return readings.select("reading_no", "role", "bpm", nothing)
 
-    target = clamp(F.col("bpm"), limits(*_PLAUSIBLE["bpm"])).alias("label")
+    target = clamp(F.col("bpm"), limits(*PLAUSIBLE_RANGES["bpm"])).alias("label")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     examples = assembler.transform(readings.filter(is_train).select(target, *features))
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
     weights = constants(model.coefficients.toArray())
-    readings = readings.withColumn("common", dot(weights, [*map(F.col, features)]) + model.intercept)
+    common = dot(weights, [*map(F.col, features)]) + model.intercept
+    readings = readings.withColumn("common", common)
 
     residual = clamp(F.col("bpm") - F.col("common"), limits(-_MAX_RESIDUAL, _MAX_RESIDUAL))
     offset = (F.sum(residual) / (F.count("*") + _PRIOR_READINGS)).alias("offset")
@@ -101,10 +97,6 @@ def held_out_errors(estimates: DataFrame) -> DataFrame:
 
 def _bpm_features() -> dict[str, Column]:
     """Effort by the best measure that a row has, skin temperature and the daily cycle."""
-
-    def plausible(name: str) -> Column:
-        return F.when(F.col(name).between(*_PLAUSIBLE[name]), F.col(name))
-
     steps, distance = plausible("steps"), plausible("distance")
     optional = {
         "by_steps": F.sqrt(steps),

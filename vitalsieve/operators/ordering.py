@@ -108,21 +108,25 @@ def scan(
     """Add one column per fold, accumulated over each group's rows in the order of ``levels``.
 
     The levels go from coarse to fine and together must tell a group's rows apart. A small group
-    is one window. A large one is cut into blocks by all but the last level; each block is a
-    window of its own that starts from what the blocks before it amount to. ``rows`` is read
-    more than once, so pin it first if it is costly.
+    is one window. A large one is cut into blocks by the first level, a block that is still large
+    by the next, and so on. Each block is a window of its own that starts from what the blocks
+    before it amount to. ``rows`` is read more than once, so pin it first if it is costly.
     """
     order = [f"_level_{depth}" for depth in range(len(levels))]
-    large = large_groups(rows, keys)
     rows = rows.withColumns(
         {**dict(zip(order, levels)), **{name: fold.value for name, fold in folds.items()}}
     )
-    if large.is_empty:
-        return _scan_blocks(rows, keys, [], order, folds, include_current).drop(*order)
-    blocks = {f"_block{level}": F.when(F.col("_large"), F.col(level)) for level in order[:-1]}
-    rows = large.join(rows).withColumns(blocks)
-    scanned = _scan_blocks(rows, [*keys, "_large"], list(blocks), order, folds, include_current)
-    return scanned.drop("_large", *blocks, *order)
+    blocks = []
+    for level in order[:-1]:
+        candidates = rows.dropna(subset=blocks[-1]) if blocks else rows
+        large = large_groups(candidates, [*keys, *blocks])
+        if large.is_empty:
+            break
+        # The struct tells a block whose level is null from a group that was not cut.
+        blocks.append(f"_block{level}")
+        cut = large.join(rows).withColumn(blocks[-1], F.when(F.col("_large"), F.struct(level)))
+        rows = cut.drop("_large")
+    return _scan_blocks(rows, keys, blocks, order, folds, include_current).drop(*blocks, *order)
 
 
 def _scan_blocks(
@@ -139,7 +143,7 @@ def _scan_blocks(
         amounts = [
             fold.of_block(F.col(name), F.col(order[-1])).alias(name) for name, fold in folds.items()
         ]
-        per_block = rows.filter("_large").groupBy(*keys, *blocks).agg(*amounts)
+        per_block = pin(rows.dropna(subset=blocks[0]).groupBy(*keys, *blocks).agg(*amounts))
         seeds = _scan_blocks(per_block, keys, blocks[:-1], blocks[-1:], folds, False)
         rows = rows.unionByName(seeds.withColumn("_seed", F.lit(True)), allowMissingColumns=True)
 

@@ -36,9 +36,9 @@ def clean_batches_to_store(
     cleaned = clean_groups(screen_readings(null_missing(feed)), STANDARD, BATCH)
     schema = f"reading_no bigint, batch_id bigint, {CLEAN_READING}"
     store = PartitionedTable(spark, f"{output_folder(spark, output_dir)}/store", schema, "batch_id")
-    store.replace(cleaned)
+    store.replace(cleaned, clustered=True)
     newest = feed.agg(F.max("batch_id")).first()[0]
-    store.replace(cleaned.filter(F.col("batch_id") == newest))
+    store.replace(cleaned.filter(F.col("batch_id") == newest), clustered=True)
     return store.read()
 
 

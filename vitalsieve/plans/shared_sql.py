@@ -92,7 +92,8 @@ def cleaned(rows: str, group: str, default_age: str = "<30") -> str:
     WINDOW own AS (PARTITION BY batch.grp))"""
 
 
-_NUMBER = r"""CASE WHEN regexp_full_match(@, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+_NUMBER = r"""CASE
+    WHEN regexp_full_match(@, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
     AND isfinite(try_cast(@ AS DOUBLE)) THEN try_cast(@ AS DOUBLE) END"""
 _DATE = """CASE WHEN regexp_full_match(date, ' *[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]+:[0-9:.]+)? *')
     THEN try_cast(left(trim(date), 10) AS DATE) END"""
@@ -127,7 +128,8 @@ def message_objects(table: str) -> str:
 
 def message_readings(table: str, id_gaps: str = ALL_TOKENS, label_gaps: str = ALL_TOKENS) -> str:
     """One row per typed reading of a well-formed message."""
-    text = """CASE WHEN (object -> '@')::VARCHAR = 'NaN' THEN '"NaN"' ELSE object ->> '@' END AS @"""
+    text = """CASE WHEN (object -> '@')::VARCHAR = 'NaN' THEN '"NaN"'
+        ELSE object ->> '@' END AS @"""
     wire = f"(SELECT * EXCLUDE (object), {each(text, FIELDS)} FROM {message_objects(table)})"
     return typed(wire, id_gaps, label_gaps)
 

@@ -1,9 +1,9 @@
 """Streaming jobs, run over a recorded table until they have caught up with it.
 
-A table that is a folder is streamed in place. A table in a single file, or one that must arrive
-in order, is replayed in deliveries, and the job stops and resumes between them. Either way the
-result is read back from what the job wrote, and a run with the same ``output_dir`` goes on from
-the checkpoint. For a live source, build the job from ``vitalsieve.streaming`` and ``start`` it.
+A table that is a folder is streamed in place. A table in a single file is replayed in deliveries,
+and the job stops and resumes between them. Either way the result is read back from what the job
+wrote, and a run with the same ``output_dir`` goes on from the checkpoint. For a live source, build
+the job from ``vitalsieve.streaming`` and ``start`` it.
 """
 
 from functools import reduce
@@ -205,21 +205,21 @@ def stream_running_mean_fill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fill gaps from means remembered across batches, so that an outage does not yield zeros."""
-    return _replay(spark, data_dir, FEED, output_dir).run(memory.running_mean_fill_job)
+    return _whole_batches(spark, data_dir, output_dir).run(memory.running_mean_fill_job)
 
 
 def stream_carry_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fill missing labels with what the same wearer last reported."""
-    return _replay(spark, data_dir, FEED, output_dir).run(memory.carry_labels_job)
+    return _whole_batches(spark, data_dir, output_dir).run(memory.carry_labels_job)
 
 
 def stream_late_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Divert readings more than a day behind the stream's progress to a table for backfill."""
-    return _replay(spark, data_dir, FEED, output_dir).run(memory.late_readings_job)
+    return _whole_batches(spark, data_dir, output_dir).run(memory.late_readings_job)
 
 
 def stream_bpm_alerts(
@@ -231,18 +231,25 @@ def stream_bpm_alerts(
     return playback.play(alerts.bpm_alerts_job(playback.stream(), history, playback.output))
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str, output_dir: str | None) -> Playback:
-    """The table as a stream in any order."""
+def _stream(
+    spark: SparkSession, data_dir: str, table: str, output_dir: str | None, at_once: bool = False
+) -> Playback:
+    """The table as a stream: in place if it is a folder, else replayed."""
     path = table_path(data_dir, table)
     if is_folder(spark, path):
-        return InPlace(spark, path, TABLE_SCHEMAS[table], output_folder(spark, output_dir))
+        return InPlace(spark, path, TABLE_SCHEMAS[table], output_folder(spark, output_dir), at_once)
     return _replay(spark, data_dir, table, output_dir)
 
 
+def _whole_batches(spark: SparkSession, data_dir: str, output_dir: str | None) -> Playback:
+    """The feed as a stream of whole batches in order; a batch may lie in any of the new files."""
+    return _stream(spark, data_dir, FEED, output_dir, at_once=True)
+
+
 def _replay(
     spark: SparkSession, data_dir: str, table: str, output_dir: str | None, at_least: int = 2
 ) -> Playback:
-    """The table as a stream of whole batches, or of whole hours of broker time, in order."""
+    """The table in ordered deliveries of whole batches, or of whole hours of broker time."""
     position = F.col("batch_id") if table == FEED else hour_number(F.col("msg_time"))
     deliveries = deliveries_for(spark, table_path(data_dir, table), at_least)
     rows = read_spread(spark, data_dir, table)

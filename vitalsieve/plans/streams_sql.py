@@ -129,8 +129,8 @@ FROM {WEARER_FEED} GROUP BY id
 
 WEAR_SESSIONS = f"""
 WITH marked AS (
-    SELECT *, coalesce(time - lag(time) OVER (PARTITION BY id ORDER BY time) > INTERVAL 3 HOUR, true)
-        AS opens
+    SELECT *, coalesce(
+        time - lag(time) OVER (PARTITION BY id ORDER BY time) > INTERVAL 3 HOUR, true) AS opens
     FROM {WEARER_FEED})
 SELECT id, min(time) AS first_time, max(time) AS last_time, count(*) AS readings,
     sum(steps)::BIGINT AS total_steps, max(bpm) AS bpm_max

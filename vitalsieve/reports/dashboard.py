@@ -55,7 +55,8 @@ def cohorts(store: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("wearers"),
         *(mean.alias(name) for name, mean in means.items()),
     )
-    return cube.fillna("", list(LABELS)).select("grouped_by", *LABELS, "readings", "wearers", *means)
+    labelled = cube.fillna("", list(LABELS))
+    return labelled.select("grouped_by", *LABELS, "readings", "wearers", *means)
 
 
 def weekly_rhythm(store: DataFrame) -> DataFrame:
@@ -91,7 +92,9 @@ def weekly_leaders(store: DataFrame, top: int = 10) -> DataFrame:
     )
     ranked = rank_rows(weeks, ["week_start"], [F.desc("steps"), "id"], "place")
     week_before = ranked.select(
-        F.date_add("week_start", 7).alias("week_start"), "id", F.col("place").alias("previous_place")
+        F.date_add("week_start", 7).alias("week_start"),
+        "id",
+        F.col("place").alias("previous_place"),
     )
     leaders = ranked.filter(F.col("place") <= top).join(week_before, ["week_start", "id"], "left")
     return leaders.select("week_start", "place", "id", "steps", "previous_place")

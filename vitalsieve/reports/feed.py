@@ -134,26 +134,22 @@ def distribution_drift(feed: DataFrame) -> DataFrame:
     """Per measure and day, the Kolmogorov-Smirnov distance to the values of the day before."""
     per_measure = {name: {"value": finite(F.col(name).cast("double"))} for name in MEASURES}
     values = feed.filter(F.col("date").isNotNull()).select("date", stack("measure", per_measure))
-    counts = values.dropna(subset="value").groupBy("measure", "date", "value").count()
 
-    # Each day's counts serve twice: for that day, and as the previous ones of the next.
-    n, none = F.col("count"), F.lit(0).cast("long")
-    roles = {
-        "own": dict(date=F.col("date"), n=n, previous_n=none),
-        "next": dict(date=F.date_add("date", 1), n=none, previous_n=n),
-    }
+    # Each value serves twice: for its own day, and as a previous value of the next.
+    lag = F.col("lag")
     steps = pin(
-        counts.select("measure", "value", stack("role", roles))
-        .groupBy("measure", "date", "value")
-        .agg(F.sum("n").alias("n"), F.sum("previous_n").alias("previous_n"))
+        values.dropna(subset="value")
+        .withColumn("lag", F.explode(F.lit([0, 1])))
+        .groupBy("measure", F.date_add("date", lag).alias("date"), "value")
+        .agg(F.count_if(lag == 0).alias("n"), F.count_if(lag == 1).alias("previous_n"))
     )
     day = ["measure", "date"]
     sizes = steps.groupBy(*day).agg(F.sum("n").alias("size"), F.sum("previous_n").alias("earlier"))
-    steps = attach(steps, sizes.filter("size > 0 AND earlier > 0"), day, "inner")
     so_far = {name: total(F.col(name)) for name in ("n", "previous_n")}
+    cumulated = scan(steps, day, real_levels(F.col("value")), so_far)
     apart = F.abs(F.col("n") / F.col("size") - F.col("previous_n") / F.col("earlier"))
     return (
-        scan(steps, day, real_levels(F.col("value")), so_far)
+        attach(cumulated, sizes.filter("size > 0 AND earlier > 0"), day, "inner")
         .groupBy(*day, F.col("size").alias("n"), F.col("earlier").alias("previous_n"))
         .agg(F.max(apart).alias("ks_distance"))
     )

@@ -34,6 +34,7 @@ class Capping:
 
     @property
     def columns(self) -> tuple[str, ...]:
+        """All capped columns."""
         return (*self.iqr_columns, *self.sigma_columns)
 
 
@@ -57,12 +58,23 @@ class Rules:
     filling: Filling = field(default_factory=Filling)
 
     def with_rank_error(self, rank_error: float | None) -> "Rules":
+        """The same rules with estimated quartiles, or with exact ones for ``None``."""
         return replace(self, capping=replace(self.capping, rank_error=rank_error))
 
     def with_filling(self, **changes) -> "Rules":
+        """The same rules with some fields of ``filling`` changed."""
         return replace(self, filling=replace(self.filling, **changes))
 
 
+# What a body can do in an hour. Models ignore the spikes and sentinel values that lie beyond.
+PLAUSIBLE_RANGES = {
+    "temperature": (-8.0, 8.0),
+    "calories": (1.0, 1_500.0),
+    "distance": (0.0, 15_000.0),
+    "bpm": (35.0, 200.0),
+    "steps": (0.0, 15_000.0),
+}
+
 # The share of a batch by which an estimated quartile may be out of place.
 QUARTILE_RANK_ERROR = 0.01
 

@@ -35,13 +35,16 @@ class PartitionedTable:
         self.partition_column = partition_column
         make_folder(spark, path)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions that ``rows`` has and leave the others.
 
         The rows may be read from this very table, since nothing is replaced until all are written.
+        Unless they are already ``clustered`` by partition they are rebalanced first, which gathers
+        a small partition in one file and splits a large one over many tasks.
         """
-        # Rebalancing gathers a small partition in one file and still splits a large one.
-        self._write(rows.hint("rebalance", self.partition_column))
+        if not clustered:
+            rows = rows.hint("rebalance", self.partition_column)
+        replace_partitions(rows.to(self.schema), self.partition_column, "parquet", path=self.path)
 
     def read(self) -> DataFrame:
         """The whole table."""
@@ -56,9 +59,6 @@ class PartitionedTable:
         """The values of the partition column that have rows, as text."""
         return partition_values(self.spark, self.path, self.partition_column)
 
-    def _write(self, rows: DataFrame) -> None:
-        replace_partitions(rows.to(self.schema), self.partition_column, "parquet", path=self.path)
-
 
 class EpochTable(PartitionedTable):
     """A table that grows by one micro-batch at a time; a retried one takes its own place."""
@@ -68,7 +68,7 @@ class EpochTable(PartitionedTable):
 
     def append(self, rows: DataFrame, epoch: int) -> None:
         """Write the rows of an epoch."""
-        self._write(rows.withColumn(EPOCH, F.lit(epoch)))
+        self.replace(rows.withColumn(EPOCH, F.lit(epoch)), clustered=True)
 
     def rows(self) -> DataFrame:
         """The table without its epoch column."""
@@ -124,6 +124,8 @@ class KeyedTable:
         ``among`` has some of the key columns and narrows the result to their values.
         """
         usable = [at for at in self.snapshots.epochs() if at < min(before, snapshot_before)]
+        if not usable and not self.changes.epochs():
+            return self.changes.read().select(*self.columns).limit(0)
         base = max(usable, default=-1)
         versions = self.changes.read().filter((F.col(EPOCH) > base) & (F.col(EPOCH) < before))
         if usable:

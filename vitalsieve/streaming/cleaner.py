@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vitalsieve.operators.cleaning import (
     apply_profile,
@@ -12,7 +13,7 @@ from vitalsieve.operators.cleaning import (
     cleaning_profile,
 )
 from vitalsieve.rules import STANDARD, Rules
-from vitalsieve.schema import BROKER_RECORD, CLEAN_READING, FIELDS, ORIGIN, READING_ORIGIN
+from vitalsieve.schema import BROKER_RECORD, CLEAN_READING, ORIGIN
 from vitalsieve.sources.endpoints import Endpoint
 from vitalsieve.sources.stores import EPOCH
 from vitalsieve.streaming.job import StreamJob, append_to, cached
@@ -65,9 +66,9 @@ def cleaner_job(spark: SparkSession, settings: CleanerSettings) -> StreamJob:
 
 
 def read_cleaned(spark: SparkSession, sink: Endpoint) -> DataFrame:
-    """The cleaned readings in a sink that was written epoch by epoch."""
+    """The cleaned readings in a sink, with the epoch that wrote them if the sink records it."""
     stored = sink.read(spark, f"{ORIGIN}, {CLEAN_READING}, {EPOCH} bigint")
-    return stored.select(*READING_ORIGIN, EPOCH, *FIELDS, "time")
+    return stored.to(StructType.fromDDL(f"{ORIGIN}, {EPOCH} bigint, {CLEAN_READING}"))
 
 
 def _clean_and_store(settings: CleanerSettings, readings: DataFrame, epoch: int) -> None:

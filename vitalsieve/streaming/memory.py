@@ -59,7 +59,7 @@ def carry_labels_job(feed: DataFrame, output: str) -> StreamJob:
     def carry(batch: DataFrame, epoch: int) -> None:
         readings = null_missing(batch.select("reading_no", "batch_id", "id", *LABELS))
         # Remembered labels join as rows without a batch, which sort before all others.
-        remembered = memory.read(before=epoch, among=readings.select("id"))
+        remembered = pin(memory.read(before=epoch, among=readings.select("id")))
         rows = readings.unionByName(remembered, allowMissingColumns=True)
         has_id, number = F.col("id").isNotNull(), F.col("reading_no")
 

@@ -40,23 +40,26 @@ class Playback:
 
 
 class InPlace(Playback):
-    """A folder of Parquet files, streamed where it lies in triggers of bounded size.
+    """A folder of Parquet files, streamed where it lies.
 
-    Nothing is copied. A later run with the same output takes only the files that are new.
+    Nothing is copied, and a later run with the same output takes only the files that are new.
+    Triggers are of bounded size, unless the job must see all new files ``at_once``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, output: str):
-        source = folder(path, maxBytesPerTrigger=str(trigger_bytes(spark)))
-        super().__init__(spark, source, schema, output)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, output: str, at_once: bool = False
+    ):
+        pace = {} if at_once else {"maxBytesPerTrigger": str(trigger_bytes(spark))}
+        super().__init__(spark, folder(path, **pace), schema, output)
 
 
 class Replay(Playback):
     """Rows cut into ``deliveries`` by ascending ranges of an integer ``position``.
 
-    This is for rows that must arrive in order, and for a recording in a single file, which a
-    file stream could only take as a whole. The deliveries are written in one pass and then
-    released to an inbox one by one. The job stops after each and resumes from its checkpoint, so
-    a trigger sees whole deliveries only, and an interrupted replay can simply be run again.
+    This is for a finished recording that should arrive in time order, or that lies in a single
+    file, which a file stream could only take as a whole. The deliveries are written in one pass
+    and released to an inbox one by one. The job stops after each and resumes from its checkpoint,
+    so a trigger sees whole deliveries only, and an interrupted replay can simply be run again.
     """
 
     def __init__(self, rows: DataFrame, position: Column, deliveries: int, output: str):
