@@ -126,7 +126,8 @@ def _records(chance: random.Random, topics: list[str]) -> list[dict]:
         numbers = {k: v for k, v in reading.items() if k in MEASURES and v not in (INF, -INF)}
         extras = chance.choice([{}, numbers, {"bmi": NAN, "BPM": 1}, {"id": 7, "on": {"bpm": [1]}}])
         readings.append({**_as_text(chance, reading), **extras})
-    values = [None, b"", b" ", b"[]", b"[{}]", b"null", b"[3, 1]", b"[null]", b"\x9c\xfe", b"[{}] x"]
+    values = [None, b"", b" ", b"[]", b"[{}]", b"null", b"[3, 1]", b"[null]"]
+    values += [b"\x9c\xfe", b"[{}] x"]
     values.append(json.dumps(readings[0]).encode())
     values.append(json.dumps(readings[:3]).encode()[:-9])
     while readings:

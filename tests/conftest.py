@@ -3,26 +3,45 @@ import os
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import TABLES, write_tables
-from vitalsieve import session
+from tests.support import TABLES, TIGHT_LIMITS, add_files, write_tables
+from vitalsieve.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     conf = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Tiny jobs end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "3",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
         # This zone skips an hour on 2024-03-10, so any use of it shows up as a wrong result.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    started = session.build_session("vitalsieve-tests", conf)
+    started = build_session("vitalsieve-tests", conf)
     started.sparkContext.setLogLevel("ERROR")
     yield started
     started.stop()
 
 
+@pytest.fixture(scope="session")
+def tight_spark(spark):
+    """A session in which nearly every group counts as large."""
+    limited = spark.newSession()
+    for name, value in TIGHT_LIMITS.items():
+        limited.conf.set(name, value)
+    return limited
+
+
+@pytest.fixture(params=["spark", "tight_spark"])
+def any_spark(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -39,22 +58,14 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, []))
-
-
-@pytest.fixture
-def tight_limits(spark):
-    """Makes small tables take the paths meant for large ones: no broadcast, split groups."""
-    limits = {session.BROADCAST_BYTES: 0, session.GROUP_ROWS: 8, session.JOIN_SLICE_ROWS: 8}
-    for name, value in limits.items():
-        spark.conf.set(name, value)
-    yield
-    for name in limits:
-        spark.conf.unset(name)
+def awkward_folders_dir(tmp_path_factory):
+    """The awkward tables as folders, their rows dealt out to two files in no useful order."""
+    folder, tables = tmp_path_factory.mktemp("folders"), awkward_tables()
+    for share in (1, 0):
+        add_files(folder, **{name: table[share::2] for name, table in tables.items()})
+    return str(folder)
 
 
-@pytest.fixture(params=["default limits", "tight limits"])
-def any_limits(request):
-    if request.param == "tight limits":
-        request.getfixturevalue("tight_limits")
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, []))

@@ -1,15 +1,17 @@
-"""Writing small tables, and comparing results regardless of row order and float noise."""
+"""Writing small tables, running jobs side by side, and comparing results as sets of rows."""
 
 import glob
 import math
 import os
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from vitalsieve import session
 from vitalsieve.sources.tables import TABLE_SCHEMAS
 
 TABLES = {
@@ -27,17 +29,56 @@ _ARROW_TYPES = {
 }
 START = datetime(2024, 3, 9)
 
+# With these, small tables take the paths meant for large ones: no broadcast, split groups, and
+# one file per trigger.
+TIGHT_LIMITS = {
+    session.BROADCAST_BYTES: 0,
+    session.GROUP_ROWS: 8,
+    session.JOIN_SLICE_ROWS: 8,
+    session.TRIGGER_BYTES_PER_CORE: 1,
+}
+
+
+def arrow_table(table: list[dict], schema: str) -> pa.Table:
+    """Dicts as a table of the given schema; absent columns are null."""
+    columns = (column.replace("`", "").split() for column in schema.split(", "))
+    return pa.Table.from_pylist(table, pa.schema([(c, _ARROW_TYPES[kind]) for c, kind in columns]))
+
+
+def frame(spark, table: list[dict], schema: str):
+    """Dicts as a DataFrame of several partitions."""
+    return spark.createDataFrame(arrow_table(table, schema), schema).repartition(3)
+
 
 def write_tables(folder, **tables) -> str:
-    """Write lists of dicts as the named tables; absent columns are null."""
+    """Write lists of dicts as the named tables, one file each."""
     os.makedirs(folder, exist_ok=True)
     for name, table in tables.items():
-        columns = (column.replace("`", "").split() for column in TABLES[name].split(", "))
-        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
-        pq.write_table(pa.Table.from_pylist(table, schema), f"{folder}/{name}.parquet")
+        pq.write_table(arrow_table(table, TABLES[name]), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def add_files(folder, **tables) -> str:
+    """Add one more file to each of the named tables, which are folders."""
+    for name, table in tables.items():
+        path = f"{folder}/{name}.parquet"
+        os.makedirs(path, exist_ok=True)
+        pq.write_table(arrow_table(table, TABLES[name]), f"{path}/{len(os.listdir(path))}.parquet")
     return str(folder)
 
 
+def side_by_side(work, cases) -> dict[object, Future]:
+    """Do the work for all cases in a few threads, since one small Spark job leaves cores idle."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(work, case) for case in cases}
+
+
+def selected(request, parameter: str) -> list:
+    """The values of a parameter in those selected tests that use the requesting fixture."""
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    return list(dict.fromkeys(item.callspec.params[parameter] for item in users))
+
+
 def feed_rows(readings) -> list[dict]:
     """Number the readings, and give those that do not say otherwise one batch, id and hour."""
     usual = {"batch_id": 0, "id": "a", "date": START.date(), "hour": 1.0}
@@ -63,6 +104,7 @@ def broker_records(values, **columns) -> list[dict]:
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """Evaluate a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:
         for path in glob.glob(f"{data_dir}/*.parquet"):
             name = os.path.basename(path).removesuffix(".parquet")
@@ -71,15 +113,26 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def rows(frame) -> list[dict]:
+def rows(result) -> list[dict]:
     """A Spark result as dicts, with times exactly as they are stored."""
-    return frame.toArrow().to_pylist()
+    return result.toArrow().to_pylist()
+
+
+def stored(path) -> list[dict]:
+    """A written Parquet table as dicts, read without Spark."""
+    return pq.read_table(path).to_pylist()
+
+
+def physical_plan(result) -> str:
+    """The plan that Spark has chosen for a result."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_matches_sql(frame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result, statement: str, data_dir: str) -> None:
+    """A Spark result must have the columns and rows that the statement gives in DuckDB."""
     expected = run_sql(statement, data_dir)
-    assert frame.columns == expected.column_names
-    assert_same_rows(rows(frame), expected.to_pylist())
+    assert result.columns == expected.column_names
+    assert_same_rows(rows(result), expected.to_pylist())
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
@@ -111,4 +164,5 @@ def _close(one: float, other: float) -> bool:
 
 
 def day(offset: int) -> date:
+    """The date so many days after ``START``."""
     return START.date() + timedelta(days=offset)
