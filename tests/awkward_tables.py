@@ -21,8 +21,8 @@ ODD_NUMBERS = [*GAPS, " 7 ", "+.5", "1e3", "1e20", "1e999", "12,5", "Infinity",
 ODD_DATES = [*GAPS, "2024-02-30", "2024-3-9", "2024", " 2024-03-10T02:30:00 ", "09/03/2024"]
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    chance = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+    chance = random.Random(seed)
     return {
         "hourly_readings": _feed(chance),
         "stored_readings": _store(chance),

@@ -47,3 +47,21 @@ def cleaned(group: list[dict]) -> list[dict]:
         usual = mode(labels) or default
         columns[name] = [label or usual for label in labels]
     return [dict(zip(columns, values)) for values in zip(*columns.values())]
+
+
+def clipped_baseline(values: list[float]) -> dict:
+    """What is left once the three-sigma rule removes nothing more."""
+    kept, removals = values, 0
+    while len(set(kept)) > 1:
+        mean, reach = statistics.mean(kept), 3 * statistics.stdev(kept)
+        inside = [value for value in kept if abs(value - mean) <= reach]
+        if inside == kept:
+            break
+        kept, removals = inside, removals + 1
+    return {
+        "n": len(values),
+        "kept": len(kept),
+        "rounds": removals,
+        "bpm_mean": statistics.mean(kept),
+        "bpm_stddev": statistics.stdev(kept) if len(kept) > 1 else None,
+    }

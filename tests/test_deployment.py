@@ -5,6 +5,7 @@ No broker or database is started. Their endpoints are tested on rows in the conn
 
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from vitalsieve.schema import BROKER_RECORD, ORIGIN
 from vitalsieve.settings import SettingsError, load_settings
 from vitalsieve.sources.endpoints import Database, DocumentDatabase, Kafka, endpoint
 from vitalsieve.sources.history import read_export_files
-from vitalsieve.streaming.cleaner import Scope
+from vitalsieve.sources.tables import MESSAGES, table_path
+from vitalsieve.streaming.cleaner import CleanerSettings, Scope, cleaner_job
+from vitalsieve.workspace import shared_folder
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 
@@ -31,6 +34,7 @@ ENVIRONMENT = {
     "CASSANDRA_USER": "someone",
     "CASSANDRA_PASSWORD": "made-up-secret",
 }
+READING = '{"id": "a", "date": "2024-03-09", "hour": 1, "bpm": 60, "steps": 0}'
 EXPORT = """\
 ,id,date,hour,temperature,calories,distance,bpm,steps,age,gender,bmi,remark
 0,a,2024-03-09,3.0,-1,80,5,60,7.0,<30,unknown,<19,"late, but first in the file"
@@ -108,6 +112,26 @@ def test_documents_are_keyed_by_their_origin_and_timed_in_utc(spark):
     assert rows(collection.decode(documents)) == [reading]
 
 
+def test_any_other_spark_format_serves_as_a_streaming_sink(spark, tmp_path):
+    data_dir = add_files(tmp_path, reading_messages=broker_records([READING]))
+    source = endpoint("parquet", {"path": table_path(data_dir, MESSAGES)})
+    console = CleanerSettings(source, (endpoint("console"),), str(tmp_path / "checkpoint"))
+    progress = cleaner_job(spark, console).drain().lastProgress
+    assert progress.sink.numOutputRows == 1
+    assert progress.observedMetrics["cleaned"].bpm_mean == 60.0
+
+
+def test_recommended_settings_yield_to_the_callers(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_export_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     limited = spark.newSession()
     limited.conf.set("spark.sql.files.maxPartitionBytes", 100)
@@ -141,8 +165,7 @@ def test_a_published_export_can_be_previewed_and_cleaned(command, tmp_path, caps
 
 
 def test_the_session_can_name_the_deployment_of_the_two_store_job(spark, monkeypatch, tmp_path):
-    reading = '{"id": "a", "date": "2024-03-09", "hour": 1, "bpm": 60, "steps": 0}'
-    add_files(tmp_path, reading_messages=broker_records([reading]))
+    add_files(tmp_path, reading_messages=broker_records([READING]))
     (tmp_path / "outbox").symlink_to(tmp_path / "reading_messages.parquet")
     monkeypatch.setenv("WORK", str(tmp_path))
     deployed = spark.newSession()
@@ -158,7 +181,17 @@ def test_jobs_are_listed_and_run_by_name(command, sample_dir, tmp_path, capsys):
     assert len(stored(tmp_path / "senders")) == 10
 
 
-def test_a_wrong_call_ends_with_a_message_instead_of_a_trace(command, tmp_path, capsys):
+@pytest.mark.parametrize(
+    ("call", "complaint"),
+    [
+        ("run wear_gaps {folder} --output-dir {folder}", "writes no tables"),
+        ("run wear_gap {folder}", "did you mean wear_gaps?"),
+        ("run wear_gaps {folder}", "Path does not exist"),
+        ("run stream_hourly_vitals {folder}", "there is nothing at"),
+        ("publish {folder} {folder} --hours-per-write 0", "at least 1"),
+    ],
+)
+def test_a_wrong_call_ends_with_a_message(command, tmp_path, capsys, call, complaint):
     with pytest.raises(SystemExit, match="2"):
-        command("run", "wear_gaps", tmp_path, "--output-dir", tmp_path)
-    assert "writes no tables" in capsys.readouterr().err
+        command(*(word.format(folder=tmp_path) for word in call.split()))
+    assert complaint in capsys.readouterr().err

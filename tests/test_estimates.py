@@ -1,14 +1,24 @@
 """Sketches and learned fills, against brute force or by how well they predict."""
 
-import statistics
 from datetime import timedelta
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, feed_rows, rows, run_sql, stored, write_tables
+from tests.brute_force import clipped_baseline
+from tests.support import (
+    assert_same_rows,
+    day,
+    feed_rows,
+    rows,
+    run_sql,
+    side_by_side,
+    stored,
+    write_tables,
+)
 from vitalsieve.models import bmi, regression
 from vitalsieve.plans import cleaning, estimates, quality
 from vitalsieve.plans.shared_sql import CURRENT_STORE, FEED, STORE, WHOLE_HOUR, capped
@@ -36,6 +46,17 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(spark):
+    """Gives a job's result on a data folder; the first request runs all jobs on that folder."""
+
+    @cache
+    def run_all(data_dir):
+        return side_by_side(lambda job: job(spark, data_dir).toArrow(), JOBS)
+
+    return lambda job, data_dir: run_all(data_dir)[job].result()
+
+
 def table(source: str, data_dir: str) -> pd.DataFrame:
     return run_sql(f"SELECT * FROM {source}", data_dir).to_pandas()
 
@@ -54,13 +75,13 @@ def assert_near_rank(estimate, values: pd.Series, share: float, error: float):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_an_empty_table_gives_an_empty_result(spark, empty_dir, job):
-    assert rows(job(spark, empty_dir)) == []
+def test_an_empty_table_gives_an_empty_result(results, empty_dir, job):
+    assert results(job, empty_dir).num_rows == 0
 
 
-def test_estimated_quartiles_are_within_their_rank_error(spark, data_dir):
+def test_estimated_quartiles_are_within_their_rank_error(results, data_dir):
     batches = table(FEED, data_dir).groupby("batch_id")
-    fences = rows(cleaning.approx_quartile_fences(spark, data_dir))
+    fences = results(cleaning.approx_quartile_fences, data_dir).to_pylist()
     assert len(fences) == 3 * len(batches)
     for row in fences:
         values = batches.get_group(row["batch_id"])[row["measure"]].dropna()
@@ -69,9 +90,9 @@ def test_estimated_quartiles_are_within_their_rank_error(spark, data_dir):
         assert_near_rank(row["q3"], values, 0.75, error=0.01)
 
 
-def test_weekly_bands_are_within_their_rank_error(spark, data_dir):
+def test_weekly_bands_are_within_their_rank_error(results, data_dir):
     feed = table(f"{FEED} WHERE date IS NOT NULL", data_dir)
-    bands = rows(quality.approx_weekly_bands(spark, data_dir))
+    bands = results(quality.approx_weekly_bands, data_dir).to_pylist()
     assert len(bands) == len(MEASURES) * feed.date.nunique()
     for row in bands:
         week = feed.date.between(row["date"] - timedelta(days=6), row["date"])
@@ -81,10 +102,10 @@ def test_weekly_bands_are_within_their_rank_error(spark, data_dir):
             assert_near_rank(row[point], values, share, error=0.02)
 
 
-def test_wearer_counts_are_close(spark, data_dir):
+def test_wearer_counts_are_close(results, data_dir):
     both = f"(SELECT id, date FROM {FEED} UNION ALL SELECT id, date FROM {STORE})"
     readings = table(both, data_dir).dropna()
-    counts = rows(quality.approx_active_wearers(spark, data_dir))
+    counts = results(quality.approx_active_wearers, data_dir).to_pylist()
     assert {row["date"]: row["readings"] for row in counts} == dict(readings.date.value_counts())
     for row in counts:
         for period, days in (("day", 0), ("week", 6), ("ever", 99_999)):
@@ -96,23 +117,12 @@ def test_wearer_counts_are_close(spark, data_dir):
 def test_clipping_repeats_until_nothing_more_is_removed(any_spark, tmp_path):
     pulses = {
         "nested spikes": [60.0, 61.0, 62.0] * 10 + [90.0, 400.0, 9_000.0],
+        "on both sides": [60.0, 61.0, 62.0] * 20 + [-9_999.0, 0.0, 120.0],
         "constant": [0.1] * 30,
         "constant after one spike": [0.1] * 30 + [5.0],
         "single": [70.0],
     }
-    expected = []
-    for wearer, values in pulses.items():
-        kept, removals = values, 0
-        while len(set(kept)) > 1:
-            mean, reach = statistics.mean(kept), 3 * statistics.stdev(kept)
-            inside = [value for value in kept if abs(value - mean) <= reach]
-            if inside == kept:
-                break
-            kept, removals = inside, removals + 1
-        deviation = statistics.stdev(kept) if len(kept) > 1 else None
-        counts = {"id": wearer, "n": len(values), "kept": len(kept), "rounds": removals}
-        expected.append({**counts, "bpm_mean": statistics.mean(kept), "bpm_stddev": deviation})
-
+    expected = [{"id": wearer, **clipped_baseline(values)} for wearer, values in pulses.items()]
     unusable = {"no pulse": [None, float("nan")], "NaN": [60.0]}
     readings = [{"id": w, "bpm": x} for w, values in {**pulses, **unusable}.items() for x in values]
     clipped = estimates.iterative_sigma_clip(any_spark, made_up_feed(tmp_path, readings))
@@ -120,7 +130,13 @@ def test_clipping_repeats_until_nothing_more_is_removed(any_spark, tmp_path):
     assert_same_rows(rows(clipped), expected)
 
 
-def test_levels_and_hour_effects_are_the_least_squares_fit(spark, data_dir):
+def test_clipped_baselines_equal_brute_force(results, data_dir):
+    pulses = table(FEED, data_dir).dropna(subset=["id", "bpm"]).groupby("id").bpm
+    expected = [{"id": wearer, **clipped_baseline(values.tolist())} for wearer, values in pulses]
+    assert_same_rows(results(estimates.iterative_sigma_clip, data_dir).to_pylist(), expected)
+
+
+def test_levels_and_hour_effects_are_the_least_squares_fit(results, data_dir):
     used = f"(SELECT reading_no, id, {WHOLE_HOUR} AS slot, bpm FROM {FEED})"
     feed = table(used, data_dir).dropna(subset=["id", "slot"]).set_index("reading_no")
     design = pd.get_dummies(feed[["id", "slot"]].astype(str)).astype(float)
@@ -128,7 +144,7 @@ def test_levels_and_hour_effects_are_the_least_squares_fit(spark, data_dir):
     expected = design[~known] @ np.linalg.lstsq(design[known], feed.bpm[known])[0]
     expected[~feed.id[~known].isin(feed.id[known])] = np.nan
 
-    fills = estimates.wearer_hour_effects_fill(spark, data_dir).toArrow().to_pandas()
+    fills = results(estimates.wearer_hour_effects_fill, data_dir).to_pandas()
     assert sorted(fills.reading_no) == sorted(expected.index)
     np.testing.assert_allclose(fills.bpm_estimate, expected[fills.reading_no], rtol=1e-7)
 
@@ -142,7 +158,7 @@ def test_an_hour_that_no_chain_links_to_the_wearer_gets_no_estimate(spark, tmp_p
     assert found == [pytest.approx(65.0), None, None]
 
 
-def test_joint_fills_equal_expectation_maximisation_over_the_rows(spark, data_dir):
+def test_joint_fills_equal_expectation_maximisation_over_the_rows(results, data_dir):
     feed = table(CAPPED_FEED, data_dir).set_index("reading_no")
     values, gaps = feed.to_numpy(), feed.isna().to_numpy()
     patterns = [(gap, (gaps == gap).all(axis=1)) for gap in np.unique(gaps, axis=0) if gap.any()]
@@ -158,7 +174,7 @@ def test_joint_fills_equal_expectation_maximisation_over_the_rows(spark, data_di
             unexplained[np.ix_(gap, gap)] += residual * members.mean()
         mean, covariance = completed.mean(axis=0), np.cov(completed.T, ddof=0) + unexplained
 
-    fills = estimates.joint_normal_fill(spark, data_dir).toArrow().to_pandas()
+    fills = results(estimates.joint_normal_fill, data_dir).to_pandas()
     at = feed.index.get_indexer(fills.reading_no), feed.columns.get_indexer(fills.measure)
     assert len(fills) == gaps.sum() and gaps[at].all()
     assert (fills.known_measures == (~gaps).sum(axis=1)[at[0]]).all()
@@ -174,11 +190,11 @@ def test_measures_that_never_vary_stay_out_of_the_joint_fit(spark, tmp_path):
     }
 
 
-def test_anomaly_scores_are_squared_mahalanobis_distances(spark, data_dir):
+def test_anomaly_scores_are_squared_mahalanobis_distances(results, data_dir):
     complete = table(CAPPED_FEED, data_dir).set_index("reading_no").dropna()
     offsets = complete - complete.mean()
     expected = (offsets.to_numpy() @ np.linalg.inv(complete.cov()) * offsets).sum(axis=1)
-    scores = estimates.multivariate_anomaly_scores(spark, data_dir).toArrow().to_pandas()
+    scores = results(estimates.multivariate_anomaly_scores, data_dir).to_pandas()
     assert sorted(scores.reading_no) == sorted(expected.index)
     np.testing.assert_allclose(scores.score, expected[scores.reading_no], rtol=1e-7)
     assert (scores.flagged == (scores.score > 20.515)).all()
@@ -193,7 +209,7 @@ def test_anomaly_scores_are_null_if_one_measure_follows_from_another(spark, tmp_
     assert [(row["score"], row["flagged"]) for row in scores] == [(None, None)] * 40
 
 
-def test_forecasts_use_the_weight_with_the_least_error(spark, data_dir):
+def test_forecasts_use_the_weight_with_the_least_error(results, data_dir):
     daily = f"""(SELECT id, time::DATE AS date, sum(steps) AS steps FROM {CURRENT_STORE}
         WHERE steps IS NOT NULL GROUP BY 1, 2) ORDER BY date"""
     expected = []
@@ -210,15 +226,15 @@ def test_forecasts_use_the_weight_with_the_least_error(spark, data_dir):
             forecast = {"forecast_date": days.date.max() + timedelta(1), "forecast_steps": level}
             quality_of_fit = {"alpha": alpha, "rmse": (squares / (len(days) - 1)) ** 0.5}
             expected.append({"id": wearer, "days": len(days), **quality_of_fit, **forecast})
-    assert_same_rows(rows(estimates.forecast_daily_steps(spark, data_dir)), expected)
+    assert_same_rows(results(estimates.forecast_daily_steps, data_dir).to_pylist(), expected)
 
 
-def test_rhythm_clusters_are_tight_and_every_wearer_is_in_the_nearest(spark, data_dir):
+def test_rhythm_clusters_are_tight_and_every_wearer_is_in_the_nearest(results, data_dir):
     counted = table(f"(SELECT id, {WHOLE_HOUR} AS slot, steps FROM {FEED})", data_dir).dropna()
     means = counted[counted.steps >= 0].pivot_table("steps", "id", "slot", fill_value=0.0)
     profiles = means.div(means.sum(axis=1), axis=0).dropna()
 
-    found = estimates.cluster_activity_rhythms(spark, data_dir).toArrow().to_pandas()
+    found = results(estimates.cluster_activity_rhythms, data_dir).to_pandas()
     found = found.set_index("id").sort_index()
     centres = profiles.groupby(found.cluster_no).mean()
     squares = ((profiles.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
@@ -229,17 +245,17 @@ def test_rhythm_clusters_are_tight_and_every_wearer_is_in_the_nearest(spark, dat
     assert found.sq_distance.sum() < 0.8 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
-@pytest.mark.parametrize("rhythms", [1, 4])
-def test_each_of_a_few_distinct_rhythms_gets_its_own_cluster(spark, tmp_path, rhythms):
-    hours = [0] * 50 + list(range(rhythms))
+@pytest.mark.parametrize(("rhythms", "copies"), [(1, 0), (1, 50), (4, 50)])
+def test_each_of_a_few_distinct_rhythms_gets_its_own_cluster(spark, tmp_path, rhythms, copies):
+    hours = [0] * copies + list(range(rhythms))
     readings = [{"id": f"w{n}", "hour": float(hour), "steps": 9} for n, hour in enumerate(hours)]
     found = rows(estimates.cluster_activity_rhythms(spark, made_up_feed(tmp_path, readings)))
     assert len({row["cluster_no"] for row in found}) == rhythms
     assert {row["sq_distance"] for row in found} == {0.0}
 
 
-def test_bmi_bands_beat_the_commonest_band_without_using_the_own_label(spark, larger_dir):
-    found = estimates.classify_wearer_bmi(spark, larger_dir).toArrow().to_pandas()
+def test_bmi_bands_beat_the_commonest_band_without_using_the_own_label(spark, results, larger_dir):
+    found = results(estimates.classify_wearer_bmi, larger_dir).to_pandas()
     labelled = found.dropna(subset="known_bmi")
     commonest = labelled.known_bmi.value_counts(normalize=True).max()
     assert (labelled.predicted_bmi == labelled.known_bmi).mean() > commonest + 0.1

@@ -1,9 +1,11 @@
 """Joins, quantiles and ordered scans when one group holds far more rows than the others."""
 
 import random
+import threading
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -87,6 +89,11 @@ def test_a_summary_is_broadcast_only_if_its_measured_size_allows(spark):
         assert ("SortMergeJoin" in physical_plan(joined)) == shuffled
 
 
+def test_a_summary_is_still_measured_if_the_observed_size_never_arrives(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda _: threading.Event().wait()))
+    assert Lookup(spark.range(10), ["id"]).size_in_bytes == 80
+
+
 @pytest.mark.parametrize(
     ("how", "size"), [("left", 114), ("inner", 113), ("semi", 63), ("anti", 1)]
 )

@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,11 +11,19 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import GAPS, awkward_tables
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql, frame, physical_plan, rows, stored
+from tests.support import (
+    assert_matches_sql,
+    feed_rows,
+    frame,
+    physical_plan,
+    rows,
+    stored,
+    write_tables,
+)
 from vitalsieve.maintenance import extracts, repairs
 from vitalsieve.plans import cleaning, ingest, series, store
 from vitalsieve.schema import FIELDS
-from vitalsieve.sources.stores import PartitionedTable, write_table
+from vitalsieve.sources.stores import EpochTable, PartitionedTable, write_table
 from vitalsieve.sources.tables import read_store
 
 TABLES = awkward_tables()
@@ -30,7 +39,19 @@ def test_running_twice_equals_running_once(spark, awkward_dir, tmp_path, job):
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), STATEMENTS[job], awkward_dir)
 
 
-def test_replacing_a_partition_does_not_touch_the_others(spark, tmp_path):
+def test_merging_keeps_the_documents_of_days_that_older_calendars_lack(spark, tmp_path):
+    days = [date(1, 1, 8), date(1582, 10, 10)]
+    documents = [
+        {"doc_no": n, "id": "b", "date": day, "hour": 0.0, "time": datetime(*day.timetuple()[:3])}
+        for n, day in enumerate(days)
+    ]
+    readings = feed_rows({"date": day, "bpm": 60.0} for day in days)
+    data_dir = write_tables(tmp_path, stored_readings=documents, hourly_readings=readings)
+    job = store.upsert_keyed_store
+    assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+
+
+def test_replacing_a_partition_keeps_the_old_one_aside_and_touches_no_other(spark, tmp_path):
     schema = "x int, batch int"
     table = PartitionedTable(spark, str(tmp_path), schema, "batch")
     table.replace(frame(spark, [{"x": x, "batch": x % 2} for x in range(4)], schema))
@@ -38,6 +59,17 @@ def test_replacing_a_partition_does_not_touch_the_others(spark, tmp_path):
     table.replace(frame(spark, [{"x": 9, "batch": 1}], schema))
     assert sorted(row["x"] for row in rows(table.read())) == [0, 2, 9]
     assert set((tmp_path / "batch=0").iterdir()) == other_files
+    [displaced] = tmp_path.glob("_replaced/*/batch=1")
+    assert sorted(row["x"] for row in stored(displaced)) == [1, 3]
+
+
+def test_a_stream_with_a_new_checkpoint_cannot_write_over_an_old_store(spark, tmp_path):
+    table = EpochTable(spark, str(tmp_path), "id bigint")
+    for epoch in (0, 1, 1):
+        table.append(spark.range(3), epoch)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.append(spark.range(1), 0)
+    assert (table.epochs(), table.rows().count()) == ([0, 1], 6)
 
 
 def test_a_new_table_never_overwrites_an_existing_folder(spark, tmp_path):

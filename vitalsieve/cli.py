@@ -1,8 +1,11 @@
 """The command line: clean or watch a live stream, publish a history, run a ready-made job."""
 
 import argparse
+import difflib
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
 
 from vitalsieve.maintenance.publishing import history_messages, prepare_history, publish_in_order
 from vitalsieve.operators.cleaning import clean_messages
@@ -25,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except SettingsError as error:
+    except (SettingsError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
@@ -56,7 +59,8 @@ def _publish(options: argparse.Namespace) -> None:
     settings.require("sinks")
     spark = build_session("vitalsieve publish", settings.spark)
     records = history_messages(prepare_history(read_export_files(spark, options.export)))
-    publish_in_order(records, settings.sinks, options.hours_per_write)
+    writes = publish_in_order(records, settings.sinks, options.hours_per_write)
+    print(f"Published in {writes} writes.")
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -80,15 +84,29 @@ def _run(options: argparse.Namespace) -> None:
 def _follow(job: StreamJob, interval: str, drain: bool) -> None:
     if drain:
         job.drain()
+        print("Caught up.")
     else:
         job.start(interval).awaitTermination()
 
 
+def _job_name(name: str) -> str:
+    if name not in job_catalog():
+        [nearest] = difflib.get_close_matches(name, job_catalog(), n=1, cutoff=0)
+        raise argparse.ArgumentTypeError(f"there is no job {name}; did you mean {nearest}?")
+    return name
+
+
+def _hours(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("must be a whole number of hours, at least 1")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vitalsieve", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         return added
@@ -102,11 +120,11 @@ def _parser() -> argparse.ArgumentParser:
     publish = add("publish", _publish)
     publish.add_argument("export", help="a CSV file, or a folder of them")
     publish.add_argument("settings", help="a TOML file whose sinks take the messages")
-    publish.add_argument("--hours-per-write", type=int, default=1, help="hours sent at a time")
+    publish.add_argument("--hours-per-write", type=_hours, default=1, help="hours sent at a time")
 
     add("jobs", _jobs)
     run = add("run", _run)
-    run.add_argument("job", choices=job_catalog(), metavar="job", help="see the jobs command")
+    run.add_argument("job", type=_job_name, help="see the jobs command")
     run.add_argument("data_dir", help="the folder with the input tables")
     run.add_argument("--output-dir", help="where the job keeps its tables and checkpoint")
     run.add_argument("--save", metavar="PATH", help="also write the result as a new table")

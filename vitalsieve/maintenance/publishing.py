@@ -50,17 +50,21 @@ def history_messages(
 
 def publish_in_order(
     records: DataFrame, sinks: Sequence[Endpoint], hours_per_write: int = 1
-) -> None:
-    """Send records to the sinks in time order, each stretch of hours in one parallel write."""
+) -> int:
+    """Send records to the sinks in time order, each stretch of hours in one parallel write.
+
+    Returns the number of stretches.
+    """
     spark = records.sparkSession
     path = f"{output_folder(spark)}/queue"
     queue = PartitionedTable(spark, path, f"{BROKER_RECORD}, stretch bigint", "stretch")
     stretch = F.floor(hour_number(F.col("msg_time")) / hours_per_write)
     queue.replace(records.withColumn("stretch", stretch))
-    queued = queue.read()
-    for number in sorted(map(int, queue.partitions())):
+    queued, numbers = queue.read(), sorted(map(int, queue.partitions()))
+    for number in numbers:
         for sink in sinks:
             sink.append(queued.filter(F.col("stretch") == number).drop("stretch"))
+    return len(numbers)
 
 
 def published_hours(records: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def rhythm_clusters(
         return profiles.withColumns({"cluster_no": F.lit(0), "sq_distance": F.lit(0.0)})[result]
 
     points = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(k=clusters, predictionCol="cluster_no", maxIter=100, tol=1e-5)
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, predictionCol="cluster_no", maxIter=100, tol=1e-5, solver="row")
     models = (k_means.setSeed(seed + start).fit(points) for start in range(starts))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 

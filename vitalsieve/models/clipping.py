@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalsieve.functions.arrays import array_mean, array_stddev, let
-from vitalsieve.functions.statistics import mean_and_stddev
+from vitalsieve.functions.statistics import mean_and_stddev, outlier_side, sigma_limits
 from vitalsieve.operators.groups import Lookup, by_group_size
 from vitalsieve.operators.screening import has_wearer, null_missing
 
@@ -27,33 +27,42 @@ def clipped_baselines(feed: DataFrame, factor: float = 3.0) -> DataFrame:
 
 
 def _clip_in_rows(pulses: DataFrame, factor: float) -> DataFrame:
-    def progress(values: Column, removals: Column) -> Column:
-        return F.struct(values.alias("values"), removals.alias("removals"))
+    """What survives is always a stretch of the sorted values, so only its place is carried on."""
+
+    def stretch(start: Column, length: Column, removals: Column) -> Column:
+        return F.struct(start.alias("start"), length.alias("length"), removals.alias("removals"))
+
+    def values_of(state: Column) -> Column:
+        return F.slice("ascending", state["start"], state["length"])
 
     def clip_again(state: Column, attempt: Column) -> Column:
-        values = state["values"]
-        survivors = let(
-            F.array(array_mean(values), F.coalesce(array_stddev(values), F.lit(0.0)) * factor),
-            lambda band: F.filter(values, lambda value: F.abs(value - band[0]) <= band[1]),
-        )
-        advanced = let(
-            survivors,
-            lambda kept: progress(kept, attempt + (F.size(kept) < F.size(values)).cast("int")),
-        )
+        def narrowed(sides: Column) -> Column:
+            too_low = F.size(F.filter(sides, lambda side: side == "low"))
+            inside = F.size(F.filter(sides, lambda side: side.isNull()))
+            removals = attempt + (inside < state["length"]).cast("int")
+            return stretch(state["start"] + too_low, inside, removals)
+
+        def sides_of(values: Column) -> Column:
+            return let(
+                sigma_limits(array_mean(values), array_stddev(values), factor),
+                lambda band: F.transform(values, lambda value: outlier_side(value, band)),
+            )
+
         # Once an attempt has removed nothing, the count lags behind and the rest are skipped.
+        advanced = let(let(values_of(state), sides_of), narrowed)
         return F.when(state["removals"] == attempt, advanced).otherwise(state)
 
-    wearers = pulses.groupBy("id").agg(F.sort_array(F.collect_list("bpm")).alias("all"))
-    attempts = F.sequence(F.lit(0), F.size("all"))
-    clipped = F.aggregate(attempts, progress(F.col("all"), F.lit(0)), clip_again)
-    kept = F.col("clipped.values")
+    wearers = pulses.groupBy("id").agg(F.sort_array(F.collect_list("bpm")).alias("ascending"))
+    size = F.size("ascending")
+    clipped = F.aggregate(F.sequence(F.lit(0), size), stretch(F.lit(1), size, F.lit(0)), clip_again)
+    kept = values_of(F.col("clipped"))
     return wearers.withColumn("clipped", clipped).select(
         "id",
-        F.size("all").cast("long").alias("n"),
-        F.size(kept).cast("long").alias("kept"),
+        size.cast("long").alias("n"),
+        F.col("clipped.length").cast("long").alias("kept"),
         F.col("clipped.removals").alias("rounds"),
-        array_mean(kept).alias("bpm_mean"),
-        array_stddev(kept).alias("bpm_stddev"),
+        let(kept, array_mean).alias("bpm_mean"),
+        let(kept, array_stddev).alias("bpm_stddev"),
     )
 
 

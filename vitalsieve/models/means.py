@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vitalsieve.functions.arrays import stack
 from vitalsieve.functions.clock import whole_hour
+from vitalsieve.functions.values import all_present
 from vitalsieve.operators.groups import attach, side_by_side
 from vitalsieve.operators.ordering import following, previous, scan
 from vitalsieve.operators.screening import null_missing
@@ -17,38 +18,49 @@ BASES = ("wearer_hour", "wearer", "batch", "table")
 
 def fallback_fills(feed: DataFrame) -> DataFrame:
     """For each missing measure, the mean of the most personal group that has one, else 0."""
-    bases = BASES[:-1]
-    gaps = _values_with_tallies(feed).filter(F.col("value").isNull())
-    means = [F.try_divide(f"{basis}.total", f"{basis}.n") for basis in bases]
-    names = [F.when(F.col(f"{basis}.n") > 0, basis) for basis in bases]
-    return gaps.select(
-        "reading_no",
-        "measure",
-        F.coalesce(*means, F.lit(0.0)).alias("fill_value"),
-        F.coalesce(*names, F.lit("zero")).alias("basis"),
-    )
+
+    def fill(name: str) -> dict[str, Column]:
+        means = {basis: F.try_divide(*_tally(basis, name)) for basis in BASES[:-1]}
+        names = [F.when(mean.isNotNull(), basis) for basis, mean in means.items()]
+        return {
+            "is_gap": F.col(name).isNull(),
+            "fill_value": F.coalesce(*means.values(), F.lit(0.0)),
+            "basis": F.coalesce(*names, F.lit("zero")),
+        }
+
+    readings = _readings(feed)
+    incomplete = readings.filter(~all_present(map(F.col, MEASURES)))
+    cells = stack("measure", {name: fill(name) for name in MEASURES})
+    fills = _with_tallies(incomplete, readings).select("reading_no", cells)
+    return fills.filter("is_gap").drop("is_gap")
 
 
 def backtest(feed: DataFrame) -> DataFrame:
     """Per measure and basis, how far the mean of a group's other values misses each value."""
-    value = F.col("value")
 
-    def scores(basis: str) -> dict[str, Column]:
-        error = value - F.try_divide(F.col(f"{basis}.total") - value, F.col(f"{basis}.n") - 1)
+    def miss(basis: str, name: str) -> Column:
+        total, count = _tally(basis, name)
+        return F.col(name) - F.try_divide(total - F.col(name), count - 1)
+
+    def scores(error: Column) -> dict[str, Column]:
         return {
             "scored": F.count(error),
             "mae": F.avg(F.abs(error)),
             "rmse": F.sqrt(F.avg(error * error)),
         }
 
+    readings = _readings(feed)
+    misses = {name: {basis: miss(basis, name) for basis in BASES} for name in MEASURES}
+    # These rows score nothing. They keep all measures in the result of an empty table.
     every_measure = feed.sparkSession.range(1).select(
         F.explode(F.lit(list(MEASURES))).alias("measure")
     )
     return (
-        _values_with_tallies(feed)
+        _with_tallies(readings, readings)
+        .select(stack("measure", misses))
         .unionByName(every_measure, allowMissingColumns=True)
         .groupBy("measure")
-        .agg(stack("basis", {basis: scores(basis) for basis in BASES}))
+        .agg(stack("basis", {basis: scores(F.col(basis)) for basis in BASES}))
     )
 
 
@@ -86,39 +98,37 @@ def nearest_step_donors(feed: DataFrame) -> DataFrame:
     return served.select("reading_no", "donor_no", "bpm", "steps_apart")
 
 
-def _values_with_tallies(feed: DataFrame) -> DataFrame:
-    """One row per reading and measure: its ``value``, and per basis a struct of total and n."""
-    readings = null_missing(feed).select(
-        "reading_no",
-        "batch_id",
-        "id",
-        whole_hour(F.col("hour")).alias("hour"),
-        *(F.col(name).cast("double") for name in MEASURES),
+def _readings(feed: DataFrame) -> DataFrame:
+    return null_missing(feed.select("reading_no", "batch_id", "id", "hour", *MEASURES)).withColumns(
+        {"hour": whole_hour(F.col("hour")), "steps": F.col("steps").cast("double")}
     )
+
+
+def _tally(basis: str, measure: str) -> tuple[Column, Column]:
+    """In a row of ``_with_tallies``, the sum and the count of a measure in one of its groups."""
+    return F.col(f"{basis}_{measure}_total"), F.col(f"{basis}_{measure}_n")
+
+
+def _with_tallies(rows: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add to ``rows`` what ``readings`` amount to in each of the groups that a row belongs to."""
     tallies = {
         f"{name}_{part}": aggregate(name)
         for name in MEASURES
         for part, aggregate in (("total", F.sum), ("n", F.count))
     }
 
-    def tallied(rows: DataFrame, keys: list[str], basis: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(t.alias(f"{basis}_{name}") for name, t in tallies.items()))
+    def tallied(part: DataFrame, keys: list[str], basis: str) -> DataFrame:
+        return part.groupBy(*keys).agg(*(t.alias(f"{basis}_{name}") for name, t in tallies.items()))
 
     # A wearer has at most 25 rows here: one per hour of the day and one for unusable hours.
-    wearer = Window.partitionBy("id")
+    wearer, has_hour = Window.partitionBy("id"), F.col("hour").isNotNull()
     personal = tallied(readings.dropna(subset="id"), ["id", "hour"], "own").select(
         "id",
         "hour",
         *(F.sum(f"own_{name}").over(wearer).alias(f"wearer_{name}") for name in tallies),
-        *(F.expr(f"nvl2(hour, own_{name}, NULL) AS wearer_hour_{name}") for name in tallies),
+        *(F.when(has_hour, F.col(f"own_{name}")).alias(f"wearer_hour_{name}") for name in tallies),
     )
     batches = pin(tallied(readings, ["batch_id"], "batch"))
     table = batches.agg(*(F.sum(f"batch_{name}").alias(f"table_{name}") for name in tallies))
-    readings = attach(readings, personal, ["id", "hour"])
-    readings = attach(readings, side_by_side(batches, table, keys=()), ["batch_id"])
-
-    def with_tallies(name: str) -> dict[str, Column]:
-        groups = {b: F.expr(f"struct({b}_{name}_total AS total, {b}_{name}_n AS n)") for b in BASES}
-        return {"value": F.col(name), **groups}
-
-    return readings.select("reading_no", stack("measure", {m: with_tallies(m) for m in MEASURES}))
+    with_personal = attach(rows, personal, ["id", "hour"])
+    return attach(with_personal, side_by_side(batches, table, keys=()), ["batch_id"])

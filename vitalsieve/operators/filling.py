@@ -5,15 +5,32 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalsieve.functions.arrays import stack
 from vitalsieve.functions.statistics import lottery_ticket, mode_precedence
-from vitalsieve.operators.groups import attach, side_by_side
+from vitalsieve.operators.groups import attach
 from vitalsieve.rules import Filling
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Per group, ``field`` and ``label`` (null included), the number of ``readings`` with it."""
-    labels = rows.unpivot(list(keys), list(columns), "field", "label")
-    return labels.groupBy(*keys, "field", "label").agg(F.count("*").alias("readings"))
+def value_counts(
+    rows: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[str] = (),
+    tallies: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Per group, ``field`` and ``label`` (null included), the number of ``readings`` with it.
+
+    ``tallies`` are further sums or counts over those readings. Combinations of labels are counted
+    first, so that only they, and not the rows, are multiplied by the number of columns.
+    """
+    tallies = {"readings": F.count("*"), **(tallies or {})}
+    labels = {name: {"label": F.col(name)} for name in columns}
+    return (
+        rows.groupBy(*keys, *columns)
+        .agg(*(tally.alias(name) for name, tally in tallies.items()))
+        .select(*keys, *tallies, stack("field", labels))
+        .groupBy(*keys, "field", "label")
+        .agg(*(F.sum(name).alias(name) for name in tallies))
+    )
 
 
 def mode_of(column: str) -> Column:
@@ -39,27 +56,36 @@ def fill_values(
     most frequent) and ``<column>_donor``, one of the group's distinct labels, each as likely as
     another. ``label_aggregates`` are further aggregates over the group's ``value_counts``.
     """
-    means = [
-        F.coalesce(F.avg(name), F.lit(filling.mean_default)).alias(f"{name}_mean")
-        for name in filling.mean_columns
-    ]
-    numbers = rows.groupBy(*keys).agg(F.count("*").alias("readings"), *means)
     label_columns = list(dict.fromkeys([*filling.mode_defaults, *filling.donor_columns]))
-    if not label_columns:
-        return numbers
-
-    modes = [
-        F.coalesce(mode_of(name), F.lit(default)).alias(f"{name}_mode")
-        for name, default in filling.mode_defaults.items()
-    ]
-    ticket = lottery_ticket(filling.seed, keys, F.col("label"))
-    donors = [
-        F.min_by("label", F.when(label_of(name).isNotNull(), ticket)).alias(f"{name}_donor")
-        for name in filling.donor_columns
-    ]
-    counts = value_counts(rows, label_columns, keys)
-    labels = counts.groupBy(*keys).agg(*modes, *donors, *label_aggregates)
-    return side_by_side(numbers, labels, keys)
+    tallies = {
+        **{f"{name}_sum": F.sum(name) for name in filling.mean_columns},
+        **{f"{name}_count": F.count(name) for name in filling.mean_columns},
+    }
+    if label_columns:
+        counts = value_counts(rows, label_columns, keys, tallies)
+    else:
+        sums = (tally.alias(name) for name, tally in tallies.items())
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("readings"), *sums)
+
+    def total(tally: str) -> Column:
+        # Each reading is tallied once for every label column, so one of them gives the total.
+        once = F.col("field") == label_columns[0] if label_columns else F.lit(True)
+        return F.coalesce(F.sum(F.when(once, F.col(tally))), F.lit(0))
+
+    def mean(name: str) -> Column:
+        ratio = F.try_divide(total(f"{name}_sum"), total(f"{name}_count"))
+        return F.coalesce(ratio, F.lit(filling.mean_default))
+
+    def mode(name: str, default: str) -> Column:
+        return F.coalesce(mode_of(name), F.lit(default))
+
+    def donor(name: str) -> Column:
+        ticket = lottery_ticket(filling.seed, keys, F.col("label"))
+        return F.min_by("label", F.when(label_of(name).isNotNull(), ticket))
+
+    values = {"readings": total("readings"), **fill_value_columns(filling, mean, mode, donor)}
+    named = (value.alias(name) for name, value in values.items())
+    return counts.groupBy(*keys).agg(*named, *label_aggregates)
 
 
 def with_window_fill_values(rows: DataFrame, filling: Filling, keys: Sequence[str]) -> DataFrame:

@@ -25,7 +25,8 @@ def latest_per_key(
 
 def latest_known(column: str, order: Sequence[str]) -> Column:
     """An aggregate: the column's value in the last row, by ``order``, that has one."""
-    return F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*order))).alias(column)
+    version = F.when(F.col(column).isNotNull(), F.struct(*order, column))
+    return F.max(version)[column].alias(column)
 
 
 def current_readings(feed: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalsieve.functions.arrays import stack
-from vitalsieve.functions.readings import typed_field, verdict
+from vitalsieve.functions.readings import OK, typed_field, verdict
 from vitalsieve.functions.statistics import mode_precedence
 from vitalsieve.functions.values import count_true
 from vitalsieve.operators.screening import add_event_time, type_readings
@@ -21,12 +21,16 @@ _IDEAS_OF_MISSING = {
 
 
 def validate(wire: DataFrame, screening: Screening = Screening()) -> DataFrame:
-    """Type each reading and add ``time``, ``present_fields``, ``verdict`` and the ``original``."""
+    """Type each reading and add ``time``, ``present_fields`` and ``verdict``.
+
+    A rejected reading also keeps its text, in the struct ``original``.
+    """
     typed = type_readings(wire.withColumn("original", F.struct(*FIELDS)), screening)
     present = count_true(typed[name].isNotNull() for name in FIELDS)
-    return add_event_time(typed).withColumns(
+    judged = add_event_time(typed).withColumns(
         {"present_fields": present, "verdict": verdict(typed, screening)}
     )
+    return judged.withColumn("original", F.when(F.col("verdict") != OK, F.col("original")))
 
 
 def cast_failures(wire: DataFrame) -> DataFrame:

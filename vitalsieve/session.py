@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # The largest per-group summary that is sent to every executor instead of being joined by shuffle.
@@ -21,7 +20,8 @@ _DEFAULT_LIMITS = {
     TRIGGER_BYTES_PER_CORE: 128 << 20,
 }
 
-_RECOMMENDED = {
+# These apply unless the cluster or the caller has chosen otherwise.
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state grows with the number of wearers, so it is kept off the heap.
@@ -29,6 +29,10 @@ _RECOMMENDED = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These are fixed once Spark has started, so only the caller can override them.
+_AT_START = {
     # A stream checkpoints small summaries at every trigger; Spark drops them once unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows each trigger's planning.
@@ -41,8 +45,12 @@ def build_session(
     app_name: str = "vitalsieve", conf: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings; entries of ``conf`` override them."""
-    settings = SparkConf().setAll(list({**_RECOMMENDED, **(conf or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=settings).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(conf or {})})
+    spark = builder.getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def size_limit(spark: SparkSession, name: str) -> int:

@@ -14,7 +14,7 @@ from vitalsieve.functions.clock import utc_clock, utc_instant
 from vitalsieve.functions.messages import reading_json
 from vitalsieve.schema import READING_ORIGIN
 from vitalsieve.sources.files import make_folder
-from vitalsieve.sources.stores import EPOCH, replace_partitions
+from vitalsieve.sources.stores import EPOCH, write_epoch
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class Folder(Endpoint):
     """Files under the option ``path``. Each epoch is a partition, which a retry replaces."""
 
     def append_epoch(self, rows: DataFrame, epoch: int) -> None:
-        replace_partitions(rows.withColumn(EPOCH, F.lit(epoch)), EPOCH, self.format, **self.options)
+        write_epoch(rows, epoch, file_format=self.format, **self.options)
 
     def _load(self, spark: SparkSession, reader, schema: str) -> DataFrame:
         # Like a topic, a folder that nothing has been written to yet is empty, not an error.

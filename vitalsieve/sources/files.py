@@ -15,6 +15,8 @@ class Extent(NamedTuple):
 def extent(spark: SparkSession, path: str) -> Extent:
     """The number and total size of the files at or under ``path``."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"there is nothing at {path}")
     summary = file_system.getContentSummary(location)
     return Extent(summary.getFileCount(), summary.getLength())
 
@@ -40,12 +42,15 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a finished file or folder the name under which readers look for it."""
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    """Give a file or folder a new name, which must be free. Missing parents are created."""
+    file_system, old, new = _locate(spark, source, target)
+    if file_system.exists(new):
+        raise FileExistsError(target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
         raise OSError(f"could not move {source} to {target}")
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def _locate(spark: SparkSession, *paths: str) -> tuple:
+    """The Hadoop file system of the paths, followed by each of them as a Hadoop path."""
+    locations = [getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path) for path in paths]
+    return locations[0].getFileSystem(spark._jsc.hadoopConfiguration()), *locations

@@ -1,5 +1,11 @@
-"""Tables that jobs write, laid out so that writing the same thing twice does no harm."""
+"""Tables that jobs write, laid out so that writing the same thing twice does no harm.
 
+They are plain partitioned folders that any tool can read. Nothing here deletes a file: a partition
+is first written out of sight, and the one it displaces is kept in the table's folder ``_replaced``,
+which readers skip. A bad merge can thus be undone, and retention is left to the operator.
+"""
+
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from vitalsieve.operators.groups import join_on_keys
 from vitalsieve.operators.repeats import latest_per_key
-from vitalsieve.sources.files import make_folder, partition_values
+from vitalsieve.sources import files
 
 EPOCH = "epoch"
 
@@ -19,10 +25,17 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, column: str, file_format: str, **options: str) -> None:
-    """Write one partition per value of ``column``, in place of any earlier one of that value."""
-    writer = rows.write.format(file_format).options(**options).partitionBy(column)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save()
+def write_epoch(
+    rows: DataFrame, epoch: int, path: str, file_format: str = "parquet", **options: str
+) -> None:
+    """Write a micro-batch as the partition of its epoch, in place of an earlier attempt at it."""
+    spark = rows.sparkSession
+    if files.is_folder(spark, f"{path}/{EPOCH}={epoch + 1}"):
+        raise ValueError(f"{path} is ahead of epoch {epoch}, so it belongs to another checkpoint")
+    write_id = uuid.uuid4().hex
+    draft = f"{path}/_drafts/{write_id}"
+    rows.write.format(file_format).options(**options).save(draft)
+    _put_in_place(spark, draft, path, f"{EPOCH}={epoch}", write_id)
 
 
 class PartitionedTable:
@@ -30,10 +43,9 @@ class PartitionedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_column: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition_column = partition_column
-        make_folder(spark, path)
 
     def replace(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions that ``rows`` has and leave the others.
@@ -42,9 +54,21 @@ class PartitionedTable:
         Unless they are already ``clustered`` by partition they are rebalanced first, which gathers
         a small partition in one file and splits a large one over many tasks.
         """
+        column, write_id = self.partition_column, uuid.uuid4().hex
         if not clustered:
-            rows = rows.hint("rebalance", self.partition_column)
-        replace_partitions(rows.to(self.schema), self.partition_column, "parquet", path=self.path)
+            rows = rows.hint("rebalance", column)
+        writer = rows.to(self.schema).write.partitionBy(column)
+        if not files.is_folder(self.spark, self.path):
+            # The first load appears as a whole or not at all.
+            draft = f"{self.path}-draft-{write_id}"
+            writer.parquet(draft)
+            files.move(self.spark, draft, self.path)
+            return
+        draft = f"{self.path}/_drafts/{write_id}"
+        writer.parquet(draft)
+        for value in files.partition_values(self.spark, draft, column):
+            partition = f"{column}={value}"
+            _put_in_place(self.spark, f"{draft}/{partition}", self.path, partition, write_id)
 
     def read(self) -> DataFrame:
         """The whole table."""
@@ -52,37 +76,58 @@ class PartitionedTable:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """Only the partitions that ``rows`` would replace; the others are not opened."""
-        touched = rows.select(self.partition_column).distinct().collect()
-        return self.read().filter(F.col(self.partition_column).isin([row[0] for row in touched]))
+        # As text, because dates from a broken clock may not survive the trip through Python.
+        name = F.col(self.partition_column).cast("string")
+        touched = [row[0] for row in rows.select(name).distinct().collect()]
+        return self.read().filter(name.isin(touched))
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have rows, as text."""
-        return partition_values(self.spark, self.path, self.partition_column)
+        if not files.is_folder(self.spark, self.path):
+            return []
+        return files.partition_values(self.spark, self.path, self.partition_column)
 
 
-class EpochTable(PartitionedTable):
-    """A table that grows by one micro-batch at a time; a retried one takes its own place."""
+class EpochTable:
+    """A Parquet table that grows by one micro-batch at a time; a retry takes its own place."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, f"{schema}, {EPOCH} bigint", EPOCH)
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
+        self._stored_schema = f"{schema}, {EPOCH} bigint"
+        files.make_folder(spark, path)
 
     def append(self, rows: DataFrame, epoch: int) -> None:
-        """Write the rows of an epoch."""
-        self.replace(rows.withColumn(EPOCH, F.lit(epoch)), clustered=True)
+        """Write the table's columns of ``rows`` as an epoch."""
+        write_epoch(rows.to(self.schema), epoch, self.path)
+
+    def has(self, epoch: int) -> bool:
+        """Whether an epoch has been written, be it without rows."""
+        return files.is_folder(self.spark, self._folder_of(epoch))
+
+    def epochs(self) -> list[int]:
+        """The epochs that have been written, in order."""
+        return sorted(map(int, files.partition_values(self.spark, self.path, EPOCH)))
+
+    def read(self, epochs: Sequence[int] | None = None) -> DataFrame:
+        """The rows with their ``epoch``: all, or those of some epochs without listing the rest."""
+        paths = [self.path] if epochs is None else [*map(self._folder_of, epochs)]
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
+        return reader.parquet(*paths) if paths else reader.parquet(self.path).limit(0)
 
     def rows(self) -> DataFrame:
         """The table without its epoch column."""
         return self.read().drop(EPOCH)
 
-    def epochs(self) -> list[int]:
-        """The epochs that have rows, in order."""
-        return sorted(map(int, self.partitions()))
+    def _folder_of(self, epoch: int) -> str:
+        return f"{self.path}/{EPOCH}={epoch}"
 
 
 class KeyedTable:
     """A table with one row per key that a stream keeps up to date.
 
-    Each epoch writes only the rows it changed, and a reader takes the newest version of each key.
+    Every epoch writes only the rows it changed, and a reader takes the newest version of each key.
     Earlier epochs are never touched, so a retried epoch finds the table as it first found it.
     Every ``snapshot_every`` epochs the whole table is written out, so that readers can skip all
     that is older.
@@ -97,10 +142,9 @@ class KeyedTable:
         snapshot_every: int = 24,
     ):
         self.keys = list(keys)
-        self.columns = StructType.fromDDL(schema).names
         self.snapshot_every = snapshot_every
         self.changes = EpochTable(spark, f"{path}/changes", f"{schema}, removed boolean")
-        self.snapshots = EpochTable(spark, f"{path}/snapshots", f"{schema}, removed boolean")
+        self.snapshots = EpochTable(spark, f"{path}/snapshots", schema)
 
     def upsert(self, rows: DataFrame, epoch: int, removed_keys: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, one per key, and take out ``removed_keys``."""
@@ -110,28 +154,37 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self.changes.append(changes, epoch)
         if (epoch + 1) % self.snapshot_every == 0:
-            whole = self.read(before=epoch + 1, snapshot_before=epoch)
-            self.snapshots.append(whole.withColumn("removed", F.lit(False)), epoch)
+            self.snapshots.append(self._merged(epoch + 1, snapshot_before=epoch), epoch)
 
-    def read(
-        self,
-        before: float = float("inf"),
-        among: DataFrame | None = None,
-        snapshot_before: float = float("inf"),
-    ) -> DataFrame:
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table as it stood ``before`` an epoch, or now.
 
         ``among`` has some of the key columns and narrows the result to their values.
         """
-        usable = [at for at in self.snapshots.epochs() if at < min(before, snapshot_before)]
-        if not usable and not self.changes.epochs():
-            return self.changes.read().select(*self.columns).limit(0)
-        base = max(usable, default=-1)
-        versions = self.changes.read().filter((F.col(EPOCH) > base) & (F.col(EPOCH) < before))
-        if usable:
-            versions = versions.unionByName(self.snapshots.read().filter(F.col(EPOCH) == base))
+        if before is None:
+            before = max(self.changes.epochs(), default=-1) + 1
+        return self._merged(before, snapshot_before=before, among=among)
+
+    def _merged(
+        self, before: int, snapshot_before: int, among: DataFrame | None = None
+    ) -> DataFrame:
+        since = next(filter(self.snapshots.has, reversed(range(snapshot_before))), -1)
+        versions = self.changes.read(range(since + 1, before))
+        if since >= 0:
+            snapshot = self.snapshots.read([since]).withColumn("removed", F.lit(False))
+            versions = versions.unionByName(snapshot)
         if among is not None:
             versions = join_on_keys(versions, among.distinct(), among.columns, "semi")
-        values = [name for name in self.columns if name not in self.keys]
+        columns = self.snapshots.schema.names
+        values = [name for name in columns if name not in self.keys]
         newest = latest_per_key(versions, self.keys, [EPOCH], [*values, "removed"])
-        return newest.filter(~F.col("removed")).select(*self.columns)
+        return newest.filter(~F.col("removed")).select(*columns)
+
+
+def _put_in_place(
+    spark: SparkSession, draft: str, table: str, partition: str, write_id: str
+) -> None:
+    target = f"{table}/{partition}"
+    if files.is_folder(spark, target):
+        files.move(spark, target, f"{table}/_replaced/{write_id}/{partition}")
+    files.move(spark, draft, target)

@@ -31,7 +31,7 @@ def bpm_alerts_job(
     """
     spark = feed.sparkSession
     frozen = EpochTable(spark, f"{output}/baselines", f"id string, {_BASELINE}")
-    if not frozen.epochs():
+    if not frozen.has(0):
         frozen.append(bpm_baselines(store), 0)
     baselines = Lookup(frozen.rows(), ["id"])
     alert = f"reading_no bigint, id string, bpm double, {_BASELINE}, side string"

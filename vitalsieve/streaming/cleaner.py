@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalsieve.operators.cleaning import (
@@ -13,7 +14,7 @@ from vitalsieve.operators.cleaning import (
     cleaning_profile,
 )
 from vitalsieve.rules import STANDARD, Rules
-from vitalsieve.schema import BROKER_RECORD, CLEAN_READING, ORIGIN
+from vitalsieve.schema import BROKER_RECORD, CLEAN_READING, MEASURES, ORIGIN
 from vitalsieve.sources.endpoints import Endpoint
 from vitalsieve.sources.stores import EPOCH
 from vitalsieve.streaming.job import StreamJob, append_to, cached
@@ -34,7 +35,8 @@ class Scope(Enum):
 class CleanerSettings:
     """One deployment of the cleaner.
 
-    With the scope of a message, results do not depend on how the stream is cut into triggers.
+    With the scope of a message, results do not depend on how the stream is cut into triggers, and
+    the query's progress shows each trigger's count and means as the metric ``cleaned``.
     With the others, ``report`` receives the counts, limits, means and modes of every trigger.
     """
 
@@ -56,7 +58,7 @@ def cleaner_job(spark: SparkSession, settings: CleanerSettings) -> StreamJob:
     """Build the cleaner. Malformed messages and sparse or keyless readings are left out."""
     records = settings.source.read_stream(spark, BROKER_RECORD)
     if settings.scope is Scope.MESSAGE:
-        rows, handle = clean_messages(records, settings.rules), _store
+        rows, handle = _observed(clean_messages(records, settings.rules)), _store
         if len(settings.sinks) == 1:
             return append_to(rows, settings.sinks[0], settings.checkpoint)
     else:
@@ -71,6 +73,11 @@ def read_cleaned(spark: SparkSession, sink: Endpoint) -> DataFrame:
     return stored.to(StructType.fromDDL(f"{ORIGIN}, {EPOCH} bigint, {CLEAN_READING}"))
 
 
+def _observed(cleaned: DataFrame) -> DataFrame:
+    means = (F.avg(name).alias(f"{name}_mean") for name in MEASURES)
+    return cleaned.observe("cleaned", F.count("*").alias("readings"), *means)
+
+
 def _clean_and_store(settings: CleanerSettings, readings: DataFrame, epoch: int) -> None:
     rules, keys = settings.rules, ["time"] if settings.scope is Scope.HOUR else []
     with cached(readings):

@@ -76,7 +76,6 @@ class Replay(Playback):
         waiting = sorted(map(int, files.partition_values(self.spark, self._waiting, _DELIVERY)))
         if not waiting:
             return super().play(job)
-        files.make_folder(self.spark, self._inbox)
         for number in waiting:
             name = f"{_DELIVERY}={number}"
             files.move(self.spark, f"{self._waiting}/{name}", f"{self._inbox}/{name}")

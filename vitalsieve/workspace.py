@@ -1,6 +1,7 @@
 """Intermediate results and default outputs, kept where they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_OBSERVATION_WAIT_SECONDS = 5
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -36,6 +39,13 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def pin_with_total(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
     """Pin ``rows``, and sum ``amount`` over them in the same pass."""
-    observation = Observation()
-    pinned = pin(rows.observe(observation, F.sum(amount).alias("total")))
-    return pinned, observation.get["total"] or 0
+    observation, total = Observation(), F.sum(amount).alias("total")
+    pinned = pin(rows.observe(observation, total))
+
+    # The sum comes as a listener event, which an overloaded application may drop. Rather than
+    # wait for ever, read the pinned rows once more.
+    observed = {}
+    waiter = threading.Thread(target=lambda: observed.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(_OBSERVATION_WAIT_SECONDS)
+    return pinned, (observed or pinned.agg(total).first())["total"] or 0
