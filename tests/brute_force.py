@@ -1,11 +1,47 @@
-"""The cleaner in plain Python, one group at a time, to compare the Spark plans with."""
+"""Unpacking and cleaning in plain Python, one group at a time, to compare Spark's plans with."""
 
+import json
 import math
 import statistics
 from collections import Counter
+from datetime import date
 from fractions import Fraction
 
-from vitalsieve.schema import MEASURES
+from vitalsieve.schema import FIELD_TYPES, MEASURES
+
+
+def unpacked(message: bytes) -> list[dict] | None:
+    """A message's typed readings, or None if it is malformed. Dates must have no clock time."""
+    try:
+        document = json.loads(
+            message.decode(),
+            parse_float=str,
+            parse_int=str,
+            parse_constant=lambda name: {"NaN": "NaN"}[name],
+        )
+    except (ValueError, KeyError):
+        return None
+    objects = [document] if isinstance(document, dict) else document
+    if not isinstance(objects, list) or not all(isinstance(item, dict) for item in objects):
+        return None
+    return [{n: _typed(item.get(n), kind) for n, kind in FIELD_TYPES.items()} for item in objects]
+
+
+def _typed(text, kind: str):
+    if not isinstance(text, str) or text in ("", "NaN", '"NaN"'):
+        return None
+    if kind == "string":
+        return text
+    text = text.strip(" ")
+    try:
+        if kind == "date":
+            return date.fromisoformat(text) if text[4:5] == text[7:8] == "-" else None
+        number = float(text) if set(text) <= set("0123456789+-.eE") else math.nan
+    except ValueError:
+        return None
+    if kind == "int":
+        return int(number) if -(2**31) - 1 < number < 2**31 else None
+    return number if math.isfinite(number) else None
 
 
 def known(values) -> list:

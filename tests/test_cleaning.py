@@ -4,6 +4,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -19,7 +20,7 @@ from vitalsieve.operators.filling import fill_donor, fill_mean, fill_mode
 from vitalsieve.rules import STANDARD, Capping, Filling, Rules
 from vitalsieve.schema import BROKER_RECORD, TYPED_READING
 from vitalsieve.session import GROUP_ROWS, size_limit
-from vitalsieve.sources.tables import MESSAGES, read_table
+from vitalsieve.sources.tables import MESSAGES, read_feed, read_table
 
 USUAL = {"id": "a", "date": day(0), "hour": 1.0, "temperature": -1.0, "distance": 3.0}
 
@@ -76,6 +77,11 @@ def test_messages_are_parsed_once_and_never_shuffled(spark, sample_dir):
     assert "Exchange" not in plan
 
 
+def test_small_groups_are_cleaned_in_one_shuffle(spark, sample_dir):
+    plan = physical_plan(clean_groups(read_feed(spark, sample_dir), keys=["id"]))
+    assert (plan.count("Exchange"), plan.count("FileScan")) == (1, 1)
+
+
 def test_an_empty_table_gets_the_same_types_as_any_other(spark):
     cleaned = clean_groups(frame(spark, [], TYPED_READING))
     assert dict(cleaned.dtypes)["steps"] == "double"
@@ -125,6 +131,13 @@ def test_donors_are_drawn_evenly_and_repeatably(spark):
     assert draws(table, seed=2) != first
 
 
+@pytest.mark.parametrize("taken", ["x_limits", "x_mean"])
+def test_a_column_named_like_a_helper_is_never_overwritten_silently(spark, taken):
+    rules = Rules(capping=Capping(iqr_columns=("x",)), filling=Filling(mean_columns=("x",)))
+    with pytest.raises(AnalysisException, match=taken):
+        clean_groups(frame(spark, [], f"key int, x double, {taken} double"), rules, ["key"])
+
+
 def test_a_profile_cleans_other_rows_and_leaves_unknown_groups_alone(spark):
     rules = Rules(capping=Capping(iqr_columns=("x",)), filling=Filling(mean_columns=("x",)))
     history = frame(spark, [{"key": 1, "x": x} for x in (1.0, 2.0, 3.0)], "key int, x double")

@@ -17,8 +17,8 @@ from vitalsieve.rules import BLANK_FEED
 from vitalsieve.schema import BROKER_RECORD, ORIGIN
 from vitalsieve.settings import SettingsError, load_settings
 from vitalsieve.sources.endpoints import Database, DocumentDatabase, Kafka, endpoint
-from vitalsieve.sources.history import read_export_files
 from vitalsieve.sources.tables import MESSAGES, table_path
+from vitalsieve.streaming.catalog import LIVE_JOBS
 from vitalsieve.streaming.cleaner import CleanerSettings, Scope, cleaner_job
 from vitalsieve.workspace import shared_folder
 
@@ -81,6 +81,8 @@ def test_rules_start_from_a_preset_and_options_become_flat_text(tmp_path):
     [
         ('chekpoint = "x"', "unknown keys in the settings: chekpoint"),
         ("rules.capping.factor = 2", "unknown keys in rules.capping: factor"),
+        ("rules.capping.rank_error = 5", "between 0 and 1"),
+        ('rules.capping.iqr_columns = ["bpm"]', "one rule only"),
         ('scope = "week"', "unknown scope 'week'"),
         ('checkpoint = "${NOWHERE}"', "NOWHERE is not set"),
         ("source.options = {}", "needs a format"),
@@ -132,20 +134,6 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_export_lines_are_numbered_across_files_and_splits(spark, tmp_path):
-    limited = spark.newSession()
-    limited.conf.set("spark.sql.files.maxPartitionBytes", 100)
-    for name in ("first.csv", "second.csv"):
-        (tmp_path / name).write_text(EXPORT)
-    export = read_export_files(limited, str(tmp_path))
-    assert sorted(map(tuple, export.lines.collect())) == [
-        (file_no, line_no, text)
-        for file_no in (1, 2)
-        for line_no, text in enumerate(EXPORT.splitlines(), start=1)
-    ]
-    assert (export.records().count(), export.broken_lines().count()) == (8, 2)
-
-
 def test_a_published_export_can_be_previewed_and_cleaned(command, tmp_path, capsys):
     (tmp_path / "export.csv").write_text(EXPORT)
     command("publish", tmp_path / "export.csv", EXAMPLES / "publish_to_folder.toml")
@@ -174,6 +162,21 @@ def test_the_session_can_name_the_deployment_of_the_two_store_job(spark, monkeyp
     assert (row["store"], row["gender"]) == ("parquet", "OTHER")
 
 
+@pytest.mark.parametrize("name", LIVE_JOBS)
+def test_each_live_job_accepts_the_source_it_asks_for(spark, tmp_path, name):
+    source = endpoint("parquet", {"path": str(tmp_path / "source")})
+    live = LIVE_JOBS[name]
+    job = live.build(source.read_stream(spark, live.source_schema), str(tmp_path))
+    assert job.result().isEmpty()
+
+
+def test_a_live_job_follows_the_source_of_a_settings_file(command, tmp_path):
+    add_files(tmp_path, reading_messages=broker_records([READING, "garbage"]))
+    (tmp_path / "outbox").symlink_to(tmp_path / "reading_messages.parquet")
+    command("follow", "archive", EXAMPLES / "folder_to_folder.toml", tmp_path / "kept", "--drain")
+    assert len(stored(tmp_path / "kept" / "archive")) == 2
+
+
 def test_jobs_are_listed_and_run_by_name(command, sample_dir, tmp_path, capsys):
     command("jobs")
     assert "wear_gaps" in capsys.readouterr().out

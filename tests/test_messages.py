@@ -1,10 +1,12 @@
 """Unpacking and packing JSON messages. The corrupted messages are made up for the tests."""
 
 import json
+import random
 from itertools import groupby
 
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.support import assert_same_rows, broker_records, frame, rows, run_sql
 from vitalsieve.functions.messages import message_field_types, message_readings
 from vitalsieve.operators.ordering import integer_levels
@@ -19,7 +21,8 @@ MALFORMED = [
     *(None, b"", b" ", b"null", b"7", b'"text"', b"plain text", b'[{"id": "\xff"}]'),
     *(b'[{"id": "a"}', b'[{"id": "a"}, {"id', b'[{"id": "a"},]', b"[{'id': 'a'}]"),
     *(b"[1, 2]", b"[null]", b"[{}, 3]", b"[[{}]]", b'[{"bpm": Infinity}]'),
-    *(b"[{}] x", b"[{}][{}]", b"{}, {}", b"[{}], [{}]", b"[{}]]"),
+    *(b"[{}] x", b"[{}][{}]", b"{}, {}", b"[{}], [{}]", b"[{}]]", b"[{}], null]"),
+    *(b'[{"id": "a\t, "bpm": 60}]', b'{"id": 1.7+}', b'{"id": 017}'),
 ]
 WELL_FORMED = {
     b"[]": 0,
@@ -40,6 +43,27 @@ def test_only_an_array_of_objects_or_a_lone_object_is_a_message(spark):
     assert {row["msg_value"]: row["size"] for row in found} == expected
 
 
+def test_randomly_corrupted_messages_unpack_as_python_reads_them(spark):
+    intact = [
+        b'[{"id": "a", "date": "2024-03-09", "bpm": 61.5}, {"steps": "12", "bpm": NaN, "x": [{}]}]',
+        b'{"id": 17, "hour": -1e1, "bmi": "\\u003c19", "calories": "1.5"}',
+        b"[{}, {}]",
+    ]
+    pieces = [*(bytes([byte]) for byte in b'[]{}",:\\ \n\t\x00\xff-+.e019'), b"null", b"NaN", b""]
+    chance, messages = random.Random(5), set()
+    while len(messages) < 20_000:
+        message = chance.choice(intact)
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randint(0, len(message))
+            message = message[:at] + chance.choice(pieces) + message[at + chance.randint(0, 2) :]
+        messages.add(message)
+
+    readings = message_readings(F.col("msg_value")).alias("readings")
+    found = rows(records(spark, messages).select("msg_value", readings))
+    assert sum(row["readings"] is not None for row in found) > 1_000
+    assert [row for row in found if row["readings"] != brute_force.unpacked(row["msg_value"])] == []
+
+
 def test_other_json_values_stand_for_their_text(spark):
     message = '{"id": 1.50, "age": true, "bmi" : 2e1, "bpm": 7.25e1, "steps": 9.9, "Hour": 3}'
     [reading] = rows(unpack_messages(records(spark, [message])).select(*FIELDS))

@@ -1,10 +1,12 @@
 """Streaming jobs across crashes, restarts and late arrivals. All messages are made up."""
 
 import json
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests import brute_force
@@ -24,8 +26,8 @@ from tests.support import (
     stored,
     write_tables,
 )
-from vitalsieve.plans import streams, streams_sql
-from vitalsieve.plans.shared_sql import WEARER_FEED
+from vitalsieve.plans import series, streams, streams_sql
+from vitalsieve.plans.shared_sql import FIELD_LIST, WEARER_FEED, message_readings
 from vitalsieve.schema import BROKER_RECORD, READING_ORIGIN
 from vitalsieve.sources.stores import KeyedTable
 from vitalsieve.sources.tables import MESSAGES, table_path
@@ -56,23 +58,35 @@ def message(**fields) -> str:
     return json.dumps([{**usual, **fields}])
 
 
-@pytest.fixture(scope="module")
-def recoveries(request, spark, awkward_dir, tmp_path_factory):
-    """Each job dies after writing its second epoch but before committing it, and is run again."""
-    jobs = selected(request, "job")
-    outputs = {job: str(tmp_path_factory.mktemp(job.__name__)) for job in jobs}
+@contextmanager
+def crash_after_writing(fatal_epoch: int):
+    """Jobs built meanwhile die once they have written that epoch, before it is committed."""
     for_each_batch = DataStreamWriter.foreachBatch
 
     def with_crash(writer, handle):
         def handle_and_crash(batch, epoch):
             handle(batch, epoch)
-            if epoch == 1:
+            if epoch == fatal_epoch:
                 raise RuntimeError("made-up crash")
 
         return for_each_batch(writer, handle_and_crash)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataStreamWriter, "foreachBatch", with_crash)
+        yield
+
+
+def run_with_crash(job, *arguments, fatal_epoch: int):
+    with crash_after_writing(fatal_epoch), pytest.raises(StreamingQueryException, match="made-up"):
+        job(*arguments)
+    return job(*arguments)
+
+
+@pytest.fixture(scope="module")
+def recoveries(request, spark, awkward_dir, tmp_path_factory):
+    jobs = selected(request, "job")
+    outputs = {job: str(tmp_path_factory.mktemp(job.__name__)) for job in jobs}
+    with crash_after_writing(1):
         crashes = side_by_side(lambda job: job(spark, awkward_dir, outputs[job]), jobs)
 
     def recover(job):
@@ -100,6 +114,20 @@ def test_the_cleaner_takes_only_new_files_and_survives_a_lost_commit(spark, tmp_
     assert sorted(row["id"] for row in cleaned) == ["first", "second"]
 
 
+def test_the_landed_feed_is_numbered_in_order_and_feeds_other_jobs(spark, awkward_dir, tmp_path):
+    output = str(tmp_path / "landed")
+    feed = run_with_crash(streams.stream_land_feed, spark, awkward_dir, output, fatal_epoch=1)
+    numbered = f"""SELECT
+        row_number() OVER (ORDER BY msg_time, topic, msg_partition, msg_offset, pos) - 1
+        AS reading_no, msg_time AS arrived_at, {FIELD_LIST} FROM {message_readings(MESSAGES)}"""
+    assert_matches_sql(feed.drop("batch_id"), numbered, awkward_dir)
+    assert {row["batch_id"] for row in rows(feed)} == {0, 1}
+
+    copy = write_tables(tmp_path / "copy", hourly_readings=rows(feed))
+    for job in (streams.stream_carry_labels, series.wear_gaps):
+        assert_matches_sql(job(spark, output), STATEMENTS[job], copy)
+
+
 def test_a_finished_replay_adds_nothing_when_run_again(spark, awkward_dir, tmp_path):
     for _ in range(2):
         result = streams.stream_screened_with_restart(spark, awkward_dir, str(tmp_path))
@@ -115,7 +143,8 @@ def test_each_micro_batch_is_cleaned_and_reported_by_its_own_statistics(spark, t
     # The middle third of the recording holds no reading at all.
     records = broker_records([*busy(60), *["[]", "garbage"] * 11, *busy(90)])
     data_dir = write_tables(tmp_path / "data", reading_messages=records)
-    result = rows(streams.stream_clean_micro_batches(spark, data_dir, str(tmp_path)))
+    job = streams.stream_clean_micro_batches
+    result = rows(run_with_crash(job, spark, data_dir, str(tmp_path), fatal_epoch=0))
     screened = run_sql(streams_sql.SCREENED_READINGS, data_dir).to_pylist()
     reports = {report["epoch"]: report for report in stored(tmp_path / "report")}
 
@@ -206,3 +235,11 @@ def test_a_keyed_table_reads_the_same_across_snapshots_and_retries(spark, tmp_pa
         expected = {key: n for key, n in {**expected, **changes}.items() if key not in removals}
         assert dict(table.read().collect()) == expected
     assert table.snapshots.epochs() == [1, 3]
+
+
+def test_a_large_keyed_table_is_not_rewritten_for_a_trickle_of_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], snapshot_every=1)
+    for epoch, size in enumerate([20_000, 1, 1, 1, 1]):
+        table.upsert(spark.range(size).withColumn("n", F.xxhash64("id", F.lit(epoch))), epoch)
+    assert table.snapshots.size_in_bytes() < 2.5 * table.changes.size_in_bytes()
+    assert table.read().count() == 20_000

@@ -1,4 +1,4 @@
-"""The command line: clean or watch a live stream, publish a history, run a ready-made job."""
+"""The command line: run or watch a live stream, publish a history, run a ready-made job."""
 
 import argparse
 import difflib
@@ -16,6 +16,7 @@ from vitalsieve.session import build_session
 from vitalsieve.settings import SettingsError, load_settings
 from vitalsieve.sources.history import read_export_files
 from vitalsieve.sources.stores import write_table
+from vitalsieve.streaming.catalog import LIVE_JOBS
 from vitalsieve.streaming.cleaner import cleaner_job
 from vitalsieve.streaming.job import StreamJob
 from vitalsieve.streaming.landing import preview_job
@@ -37,7 +38,16 @@ def _clean(options: argparse.Namespace) -> None:
     settings = load_settings(options.settings)
     deployment = settings.cleaner()
     spark = build_session("vitalsieve clean", settings.spark)
-    _follow(cleaner_job(spark, deployment), settings.interval, options.drain)
+    _keep_running(cleaner_job(spark, deployment), settings.interval, options.drain)
+
+
+def _follow(options: argparse.Namespace) -> None:
+    """Run another streaming job on the source of a settings file."""
+    settings, live = load_settings(options.settings), LIVE_JOBS[options.job]
+    settings.require("source")
+    spark = build_session(f"vitalsieve {options.job}", settings.spark)
+    job = live.build(settings.source.read_stream(spark, live.source_schema), options.output_dir)
+    _keep_running(job, settings.interval, options.drain)
 
 
 def _preview(options: argparse.Namespace) -> None:
@@ -50,7 +60,7 @@ def _preview(options: argparse.Namespace) -> None:
         readings = unpack_messages(records, settings.rules.screening)
     else:
         readings = clean_messages(records, settings.rules)
-    _follow(preview_job(readings, output_folder(spark)), settings.interval, options.drain)
+    _keep_running(preview_job(readings, output_folder(spark)), settings.interval, options.drain)
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -72,16 +82,22 @@ def _jobs(_: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run a ready-made job over a data folder and show the head of its result."""
     job = job_catalog()[options.job]
-    if options.output_dir and "output_dir" not in inspect.signature(job).parameters:
+    writes_tables = "output_dir" in inspect.signature(job).parameters
+    if options.output_dir and not writes_tables:
         raise SettingsError(f"{options.job} writes no tables of its own; use --save")
-    keywords = {"output_dir": options.output_dir} if options.output_dir else {}
-    result = job(build_session(f"vitalsieve {options.job}"), options.data_dir, **keywords)
+    spark = build_session(f"vitalsieve {options.job}")
+    if writes_tables:
+        output = output_folder(spark, options.output_dir)
+        result = job(spark, options.data_dir, output_dir=output)
+        print(f"The job's tables are in {output}")
+    else:
+        result = job(spark, options.data_dir)
     if options.save:
         result = write_table(result, options.save)
     result.show()
 
 
-def _follow(job: StreamJob, interval: str, drain: bool) -> None:
+def _keep_running(job: StreamJob, interval: str, drain: bool) -> None:
     if drain:
         job.drain()
         print("Caught up.")
@@ -111,10 +127,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    clean, preview = add("clean", _clean), add("preview", _preview)
-    for streaming in (clean, preview):
+    clean, follow, preview = add("clean", _clean), add("follow", _follow), add("preview", _preview)
+    follow.add_argument("job", choices=LIVE_JOBS, metavar="job", help=", ".join(LIVE_JOBS))
+    for streaming in (clean, follow, preview):
         streaming.add_argument("settings", help="a TOML file with the source, sinks and rules")
         streaming.add_argument("--drain", action="store_true", help="stop once caught up")
+    follow.add_argument("output_dir", help="where the job keeps its tables and checkpoint")
     preview.add_argument("--raw", action="store_true", help="show readings before cleaning")
 
     publish = add("publish", _publish)

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vitalsieve.functions.statistics import mode_precedence, quantile_rank
+from vitalsieve.functions.values import named
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -21,10 +22,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def stack(label: str, rows: Mapping[object, Mapping[str, Column]]) -> Column:
     """A generator that turns one wide row into one row per entry, its key in column ``label``."""
-    structs = [
-        F.struct(F.lit(key).alias(label), *(value.alias(name) for name, value in columns.items()))
-        for key, columns in rows.items()
-    ]
+    structs = [F.struct(F.lit(key).alias(label), *named(columns)) for key, columns in rows.items()]
     return F.inline(F.array(*structs))
 
 

@@ -10,9 +10,14 @@ from vitalsieve.functions.readings import typed_field
 from vitalsieve.rules import Screening
 from vitalsieve.schema import FIELDS, LABELS, ddl
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "true",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_FRACTION_AS_LABEL = rf'"(id|{"|".join(LABELS)})"\s*+:\s*+(-?\d++[.eE][\d.eE+-]++)'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_NUMBER_AS_LABEL = rf'"(id|{"|".join(LABELS)})"[ \t\r\n]*+:[ \t\r\n]*+({_JSON_NUMBER})'
 
 # The JSON type that the first character of a value's text shows; anything else is a number.
 _STRING_MARK = "s"
@@ -24,7 +29,7 @@ def message_readings(
 ) -> Column:
     """The typed readings in a message's bytes as an array of structs; null if it is malformed."""
     # The parser respells numbers (1.50 as 1.5), which must not happen to an id or a label.
-    text = F.regexp_replace(_text(value), _FRACTION_AS_LABEL, '"$1":"$2"')
+    text = F.regexp_replace(_text(value), _NUMBER_AS_LABEL, '"$1":"$2"')
     wire = _objects(text, f"struct<{ddl(dict.fromkeys(fields, 'string'))}>")
     return F.transform(
         wire,
@@ -79,28 +84,32 @@ def _text(value: Column) -> Column:
 def _objects(text: Column, object_type: str) -> Column:
     """Parse an array of objects, or a lone object as an array of one; null for any other text.
 
-    ``from_json`` alone is too lenient: it ignores whatever follows the first value and accepts
-    null elements and bare infinities. So the text is parsed inside an outer array, whose closing
-    null is only reached if the message ends where it should, and the rest is checked afterwards.
+    ``from_json`` alone is too lenient: it skips over some broken values, ignores whatever follows
+    the first value, and accepts null elements and bare infinities. So the text is parsed inside an
+    envelope, which records any error and whose last field is reached only if the message ends
+    where it should. The rest is checked afterwards.
     """
+    envelope_type = f"messages array<array<{object_type}>>, ended boolean, corrupt string"
 
     def parse(text: Column) -> Column:
         lone = text.rlike(r"^[ \t\r\n]*+\{")
         as_array = F.when(lone, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-        enclosed = F.concat(F.lit("["), as_array, F.lit(",null]"))
+        enclosed = F.concat(F.lit('{"messages":['), as_array, F.lit('],"ended":true}'))
         names_infinity = text.contains("Infinity") | text.contains("INF")
         bare_infinity = names_infinity & F.regexp_replace(text, _JSON_STRING, "").contains("I")
 
-        def checked(outer: Column) -> Column:
-            objects = F.get(outer, 0)
+        def checked(envelope: Column) -> Column:
+            objects = F.get(envelope["messages"], 0)
             well_formed = (
-                (F.size(outer) == 2)
+                envelope["corrupt"].isNull()
+                & envelope["ended"]
+                & (F.size(envelope["messages"]) == 1)
                 & (~lone | (F.size(objects) == 1))
                 & F.forall(objects, lambda element: element.isNotNull())
                 & ~bare_infinity
             )
             return F.when(well_formed, objects)
 
-        return let(F.from_json(enclosed, f"array<array<{object_type}>>", _JSON_OPTIONS), checked)
+        return let(F.from_json(enclosed, envelope_type, _JSON_OPTIONS), checked)
 
     return let(text, parse)

@@ -1,7 +1,7 @@
 """Missing values, and casts from text that give null instead of failing under ANSI mode."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -43,6 +43,11 @@ def parse_date(text: Column) -> Column:
 PARSERS = {"double": parse_number, "int": parse_int, "date": parse_date, "string": present_text}
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each expression under its name, for ``select`` and ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the conditions hold in a row; an unknown one does not count."""
     return reduce(operator.add, (F.when(holds, 1).otherwise(0) for holds in conditions))

@@ -2,4 +2,8 @@
 
 Where an operator takes ``keys``, it works within each combination of their values, null being a
 value like any other. Without keys the whole table is one group. A group may be of any size.
+
+Helper columns start with an underscore or extend a column's name, as in ``bpm_limits`` and
+``bpm_mean``; summaries also use ``field``, ``label``, ``readings`` and ``row_count``. Where one of
+these clashes with a column of the input, Spark reports the ambiguous name.
 """

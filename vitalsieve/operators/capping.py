@@ -14,6 +14,7 @@ from vitalsieve.functions.statistics import (
     sigma_limits,
     steadied,
 )
+from vitalsieve.functions.values import named
 from vitalsieve.operators.groups import attach, by_group_size
 from vitalsieve.operators.quantiles import summarize
 from vitalsieve.rules import Capping
@@ -55,7 +56,7 @@ def with_window_limits(rows: DataFrame, capping: Capping, keys: Sequence[str]) -
         target = f"{name}_limits"
         statistics[target] = describe_over(F.col(name), group)
         bounds[target] = sigma_limits(*steadied(F.col(target)), capping.sigma_factor)
-    return rows.withColumns(statistics).withColumns(bounds)
+    return rows.select("*", *named(statistics)).withColumns(bounds)
 
 
 def with_limits(rows: DataFrame, capping: Capping, keys: Sequence[str] = ()) -> DataFrame:

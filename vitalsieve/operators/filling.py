@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalsieve.functions.arrays import stack
 from vitalsieve.functions.statistics import lottery_ticket, mode_precedence
+from vitalsieve.functions.values import named
 from vitalsieve.operators.groups import attach
 from vitalsieve.rules import Filling
 
@@ -26,7 +27,7 @@ def value_counts(
     labels = {name: {"label": F.col(name)} for name in columns}
     return (
         rows.groupBy(*keys, *columns)
-        .agg(*(tally.alias(name) for name, tally in tallies.items()))
+        .agg(*named(tallies))
         .select(*keys, *tallies, stack("field", labels))
         .groupBy(*keys, "field", "label")
         .agg(*(F.sum(name).alias(name) for name in tallies))
@@ -64,8 +65,7 @@ def fill_values(
     if label_columns:
         counts = value_counts(rows, label_columns, keys, tallies)
     else:
-        sums = (tally.alias(name) for name, tally in tallies.items())
-        counts = rows.groupBy(*keys).agg(F.count("*").alias("readings"), *sums)
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("readings"), *named(tallies))
 
     def total(tally: str) -> Column:
         # Each reading is tallied once for every label column, so one of them gives the total.
@@ -84,8 +84,7 @@ def fill_values(
         return F.min_by("label", F.when(label_of(name).isNotNull(), ticket))
 
     values = {"readings": total("readings"), **fill_value_columns(filling, mean, mode, donor)}
-    named = (value.alias(name) for name, value in values.items())
-    return counts.groupBy(*keys).agg(*named, *label_aggregates)
+    return counts.groupBy(*keys).agg(*named(values), *label_aggregates)
 
 
 def with_window_fill_values(rows: DataFrame, filling: Filling, keys: Sequence[str]) -> DataFrame:
@@ -106,7 +105,7 @@ def with_window_fill_values(rows: DataFrame, filling: Filling, keys: Sequence[st
         is_new = label.isNotNull() & ~label.eqNullSafe(F.lag(name).over(group.orderBy(name)))
         return F.min_by(name, F.when(is_new, lottery_ticket(filling.seed, keys, label))).over(group)
 
-    return rows.withColumns(fill_value_columns(filling, mean, mode, donor))
+    return rows.select("*", *named(fill_value_columns(filling, mean, mode, donor)))
 
 
 def fill_value_columns(

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from vitalsieve.operators.groups import attach, by_group_size, large_groups
 from vitalsieve.workspace import pin
 
+# Just below the natural logarithm of the smallest positive double.
+_LEAST_LOGARITHM = -745
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
@@ -23,6 +26,7 @@ def number_rows(
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
+    # A range's ids are already consecutive; they are shifted to follow on from the range before.
     sizes = sorted(ranges.groupBy("_range").agg(F.count("*"), F.min(name)).collect())
     starts = accumulate((size for _, size, _ in sizes), initial=start)
     shifts = {number: begin - first for (number, _, first), begin in zip(sizes, starts)}
@@ -57,7 +61,11 @@ def range_number(rows: DataFrame, position: Column, ranges: int) -> Column:
 
 @dataclass(frozen=True)
 class Fold:
-    """Something that ``scan`` accumulates; made by ``total``, ``previous`` and ``following``."""
+    """Something that ``scan`` accumulates; made by ``total``, ``previous`` and ``following``.
+
+    ``of_rows`` accumulates ``value`` over a window that is sorted in ``direction``. ``of_block``
+    reduces a block's values, given their positions, to one that can stand for them all.
+    """
 
     value: Column
     of_rows: Callable[[Column], Column]
@@ -93,9 +101,10 @@ def real_levels(number: Column) -> list[Column]:
 
 
 def magnitude(number: Column) -> Column:
-    """A coarse logarithmic cell that keeps the order; all doubles fit in about 90,000 cells."""
+    """A cell about 1.6% wide that keeps the order; all doubles fit in under 200,000 cells."""
     number = number.cast("double")
-    return F.signum(number).cast("long") * F.ceil(F.log1p(F.abs(number)) * 64)
+    cell = F.ceil((F.log(F.abs(number)) - _LEAST_LOGARITHM) * 64)
+    return F.when(number == 0, 0).otherwise(F.signum(number).cast("long") * cell)
 
 
 def scan(

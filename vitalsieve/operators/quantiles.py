@@ -4,7 +4,7 @@ Spark's exact percentiles gather all of a group's values in one task. Here that
 groups that were counted and found small. In a large group the wanted rank is located by counting
 values in cells, then counting in finer cells within the one cell that holds the rank, until a
 single value is left. Those passes shuffle counts, never the values, and each narrows the
-search some thousand times.
+search some thousand times. Two or three are usual, and no data needs more than seven.
 """
 
 import math
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitalsieve.functions.arrays import sorted_quantile, stack
 from vitalsieve.functions.statistics import quantile_rank
+from vitalsieve.functions.values import named
 from vitalsieve.operators.groups import Lookup, by_group_size, side_by_side
 from vitalsieve.operators.ordering import magnitude
 from vitalsieve.session import GROUP_ROWS, size_limit
@@ -52,7 +53,7 @@ def summarize(
             for column in columns
             for point, share in points.items()
         }
-        summary = part.groupBy(*keys).agg(*aggregates, *(c.alias(n) for n, c in gathered.items()))
+        summary = part.groupBy(*keys).agg(*aggregates, *named(gathered))
         return summary.withColumns(picked).drop(*gathered)
 
     def by_sorting(part: DataFrame) -> DataFrame:

@@ -131,6 +131,13 @@ def stream_archive_messages(
     return landing.archive_manifest(playback.run(landing.archive_job))
 
 
+def stream_land_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn broker messages into the numbered, typed feed that the reports and models read."""
+    return _stream(spark, data_dir, MESSAGES, output_dir).run(landing.feed_job)
+
+
 def stream_screened_with_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalsieve.functions.arrays import array_mean, stack
+from vitalsieve.functions.values import named
 from vitalsieve.operators.groups import attach
 from vitalsieve.operators.ordering import integer_levels, rank_rows, scan, total
 from vitalsieve.operators.quantiles import summarize
@@ -53,7 +54,7 @@ def cohorts(store: DataFrame) -> DataFrame:
         F.when(subset == "", "total").otherwise(subset).alias("grouped_by"),
         F.sum("readings").alias("readings"),
         F.count_distinct("id").alias("wearers"),
-        *(mean.alias(name) for name, mean in means.items()),
+        *named(means),
     )
     labelled = cube.fillna("", list(LABELS))
     return labelled.select("grouped_by", *LABELS, "readings", "wearers", *means)

@@ -32,6 +32,14 @@ class Capping:
     sigma_factor: float = 3.0
     rank_error: float | None = None
 
+    def __post_init__(self):
+        if len(set(self.columns)) < len(self.columns):
+            raise ValueError(f"a column can be capped by one rule only: {self.columns}")
+        if min(self.iqr_factor, self.sigma_factor) < 0:
+            raise ValueError("the factors of outlier limits must not be negative")
+        if self.rank_error is not None and not 0 < self.rank_error < 1:
+            raise ValueError("the rank error must lie between 0 and 1")
+
     @property
     def columns(self) -> tuple[str, ...]:
         """All capped columns."""

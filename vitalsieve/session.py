@@ -31,6 +31,9 @@ _SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A cluster may have started only a few of its executors when the session is built.
+_MIN_CLUSTER_PARTITIONS = 200
+
 # These are fixed once Spark has started, so only the caller can override them.
 _AT_START = {
     # A stream checkpoints small summaries at every trigger; Spark drops them once unused.
@@ -47,12 +50,19 @@ def build_session(
     """Start a session with the recommended settings; entries of ``conf`` override them."""
     builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(conf or {})})
     spark = builder.getOrCreate()
-    for name, value in _SQL_DEFAULTS.items():
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_single_machine(spark) else max(_MIN_CLUSTER_PARTITIONS, 4 * cores)
+    for name, value in {**_SQL_DEFAULTS, "spark.sql.shuffle.partitions": partitions}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def size_limit(spark: SparkSession, name: str) -> int:
     """The value of one of the size limits above, as set in the session or by default."""
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))

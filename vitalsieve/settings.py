@@ -44,9 +44,12 @@ class Settings:
     def cleaner(self) -> CleanerSettings:
         """The settings as a deployment of the streaming cleaner."""
         self.require("source", "sinks", "checkpoint")
-        return CleanerSettings(
-            self.source, self.sinks, self.checkpoint, self.rules, self.scope, self.report
-        )
+        try:
+            return CleanerSettings(
+                self.source, self.sinks, self.checkpoint, self.rules, self.scope, self.report
+            )
+        except ValueError as error:
+            raise SettingsError(str(error)) from error
 
 
 def load_settings(path: str, environment: Mapping[str, str] = os.environ) -> Settings:
@@ -89,7 +92,10 @@ def _rules(table: Mapping[str, Any]) -> Rules:
             key: tuple(value) if isinstance(value, list) else value
             for key, value in table[name].items()
         }
-        rules = replace(rules, **{name: replace(part, **changes)})
+        try:
+            rules = replace(rules, **{name: replace(part, **changes)})
+        except (TypeError, ValueError) as error:
+            raise SettingsError(f"in rules.{name}: {error}") from error
     return rules
 
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from vitalsieve.functions.clock import utc_clock, utc_instant
 from vitalsieve.functions.messages import reading_json
@@ -66,7 +67,9 @@ class Folder(Endpoint):
     def _load(self, spark: SparkSession, reader, schema: str) -> DataFrame:
         # Like a topic, a folder that nothing has been written to yet is empty, not an error.
         make_folder(spark, self.options["path"])
-        return super()._load(spark, reader.schema(schema), schema)
+        declared = StructType.fromDDL(schema)
+        # Partition folders add columns of their own, which a reader gets only by asking.
+        return super()._load(spark, reader.schema(declared), schema).select(*declared.names)
 
 
 class Kafka(Endpoint):

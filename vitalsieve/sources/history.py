@@ -19,7 +19,8 @@ EXPORT_COLUMNS = tuple(
 )
 
 _WELL_QUOTED_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_CSV_OPTIONS = {"escape": '"'}
+# Quotes are escaped by doubling. Left unset, the second option would swallow NUL characters.
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,8 @@ def read_export_files(spark: SparkSession, path: str) -> Export:
     """The export in the CSV files under ``path``, which must all have the same header."""
     text = spark.read.text(path)
     header = text.first()
-    if header is None:
-        raise ValueError(f"no CSV header found under {path}")
+    if header is None or not header.value.startswith(","):
+        raise ValueError(f"{path} must start with a header whose first column is an unnamed index")
     lines = pin(
         text.select(
             F.col("value").alias("line_text"),

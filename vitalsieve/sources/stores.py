@@ -102,17 +102,17 @@ class EpochTable:
         """Write the table's columns of ``rows`` as an epoch."""
         write_epoch(rows.to(self.schema), epoch, self.path)
 
-    def has(self, epoch: int) -> bool:
-        """Whether an epoch has been written, be it without rows."""
-        return files.is_folder(self.spark, self._folder_of(epoch))
+    def size_in_bytes(self) -> int:
+        """How much storage the table takes."""
+        return files.extent(self.spark, self.path).size_in_bytes
 
     def epochs(self) -> list[int]:
-        """The epochs that have been written, in order."""
+        """The epochs that have been written, be it without rows, in order."""
         return sorted(map(int, files.partition_values(self.spark, self.path, EPOCH)))
 
     def read(self, epochs: Sequence[int] | None = None) -> DataFrame:
         """The rows with their ``epoch``: all, or those of some epochs without listing the rest."""
-        paths = [self.path] if epochs is None else [*map(self._folder_of, epochs)]
+        paths = [self.path] if epochs is None else [f"{self.path}/{EPOCH}={n}" for n in epochs]
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
         return reader.parquet(*paths) if paths else reader.parquet(self.path).limit(0)
 
@@ -120,17 +120,16 @@ class EpochTable:
         """The table without its epoch column."""
         return self.read().drop(EPOCH)
 
-    def _folder_of(self, epoch: int) -> str:
-        return f"{self.path}/{EPOCH}={epoch}"
-
 
 class KeyedTable:
     """A table with one row per key that a stream keeps up to date.
 
     Every epoch writes only the rows it changed, and a reader takes the newest version of each key.
     Earlier epochs are never touched, so a retried epoch finds the table as it first found it.
-    Every ``snapshot_every`` epochs the whole table is written out, so that readers can skip all
-    that is older.
+
+    At most once in ``snapshot_every`` epochs the whole table is written out, so that readers can
+    skip all that is older. That happens only when the changes outweigh the snapshots so far, which
+    keeps the cost of snapshots in proportion to the changes however large the table grows.
     """
 
     def __init__(
@@ -153,7 +152,8 @@ class KeyedTable:
             removals = removed_keys.withColumn("removed", F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self.changes.append(changes, epoch)
-        if (epoch + 1) % self.snapshot_every == 0:
+        is_due = (epoch + 1) % self.snapshot_every == 0
+        if is_due and self.changes.size_in_bytes() >= self.snapshots.size_in_bytes():
             self.snapshots.append(self._merged(epoch + 1, snapshot_before=epoch), epoch)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
@@ -168,7 +168,7 @@ class KeyedTable:
     def _merged(
         self, before: int, snapshot_before: int, among: DataFrame | None = None
     ) -> DataFrame:
-        since = next(filter(self.snapshots.has, reversed(range(snapshot_before))), -1)
+        since = max((n for n in self.snapshots.epochs() if n < snapshot_before), default=-1)
         versions = self.changes.read(range(since + 1, before))
         if since >= 0:
             snapshot = self.snapshots.read([since]).withColumn("removed", F.lit(False))

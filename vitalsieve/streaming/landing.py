@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalsieve.functions.clock import utc_instant
+from vitalsieve.operators.ordering import number_rows
 from vitalsieve.operators.packing import unpack_messages
 from vitalsieve.operators.screening import require_columns, screen_readings
 from vitalsieve.rules import Screening
-from vitalsieve.schema import FIELDS, KEY_FIELDS, READING_ORIGIN, RECORD_KEY, TYPED_READING
+from vitalsieve.schema import (
+    FEED_ROW,
+    FIELDS,
+    KEY_FIELDS,
+    READING_ORIGIN,
+    RECORD_KEY,
+    TYPED_READING,
+)
 from vitalsieve.sources.endpoints import folder
 from vitalsieve.sources.stores import EpochTable
+from vitalsieve.sources.tables import FEED, table_path
 from vitalsieve.streaming.job import StreamJob, append_to, cached, for_each_batch
 
 
@@ -31,6 +40,27 @@ def archive_manifest(archive: DataFrame) -> DataFrame:
     )
 
 
+def feed_job(records: DataFrame, output: str) -> StreamJob:
+    """Land all readings, typed but untouched, as the feed table that most other jobs read.
+
+    They are numbered without gaps in order of arrival, and a trigger's readings form one batch.
+    ``output`` can then serve as the data folder of those jobs.
+    """
+    spark = records.sparkSession
+    feed = EpochTable(spark, table_path(output, FEED), FEED_ROW)
+    counter = EpochTable(spark, f"{output}/counter", "landed bigint")
+
+    def land(batch: DataFrame, epoch: int) -> None:
+        landed = counter.read([epoch - 1]).first().landed if epoch else 0
+        with cached(batch):
+            numbered = number_rows(batch, ["msg_time", *READING_ORIGIN], "reading_no", landed)
+            counter.append(batch.agg((F.count("*") + landed).alias("landed")), epoch)
+        arrival = {"batch_id": F.lit(epoch), "arrived_at": F.col("msg_time")}
+        feed.append(numbered.withColumns(arrival), epoch)
+
+    return for_each_batch(unpack_messages(records), land, output, feed.rows)
+
+
 def screened_readings(records: DataFrame, screening: Screening = Screening()) -> DataFrame:
     """The typed readings that pass screening, neither capped nor filled."""
     readings = unpack_messages(records, screening).select(*READING_ORIGIN, *FIELDS)

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from vitalsieve.session import is_single_machine
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _OBSERVATION_WAIT_SECONDS = 5
@@ -20,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not folder and not is_single_machine(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="vitalsieve-"))
     return context.getCheckpointDir()
