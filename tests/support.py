@@ -29,9 +29,10 @@ _ARROW_TYPES = {
 }
 START = datetime(2024, 3, 9)
 
-# With these, small tables take the paths meant for large ones: no broadcast, split groups, and
-# one file per trigger.
+# With these, small tables take the paths meant for large ones: no broadcast, split groups, one
+# file per trigger, and a cluster's state store.
 TIGHT_LIMITS = {
+    **session.OFF_HEAP_STATE,
     session.BROADCAST_BYTES: 0,
     session.GROUP_ROWS: 8,
     session.JOIN_SLICE_ROWS: 8,

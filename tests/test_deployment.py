@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import START, add_files, broker_records, frame, rows, stored
-from vitalsieve import cli
+from vitalsieve import cli, session
 from vitalsieve.plans import streams
 from vitalsieve.rules import BLANK_FEED
 from vitalsieve.schema import BROKER_RECORD, ORIGIN
@@ -125,7 +125,16 @@ def test_any_other_spark_format_serves_as_a_streaming_sink(spark, tmp_path):
 
 def test_recommended_settings_yield_to_the_callers(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
-    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
+def test_cluster_streams_get_off_heap_state_and_leave_the_session_as_it_was(spark, monkeypatch):
+    monkeypatch.setattr(session, "is_single_machine", lambda _: False)
+    foreign, provider = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    with session.sized_for_streams(foreign):
+        assert "RocksDB" in foreign.conf.get(provider)
+        assert foreign.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert foreign.conf.get(provider, None) is None
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter
 from datetime import date, datetime
+from itertools import count
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -23,6 +24,7 @@ from tests.support import (
 from vitalsieve.maintenance import extracts, repairs
 from vitalsieve.plans import cleaning, ingest, series, store
 from vitalsieve.schema import FIELDS
+from vitalsieve.sources import files
 from vitalsieve.sources.stores import EpochTable, PartitionedTable, write_table
 from vitalsieve.sources.tables import read_store
 
@@ -63,6 +65,31 @@ def test_replacing_a_partition_keeps_the_old_one_aside_and_touches_no_other(spar
     assert sorted(row["x"] for row in stored(displaced)) == [1, 3]
 
 
+@pytest.mark.parametrize(
+    ("moves_survived", "expected"), [(0, [0, 1]), (2, [10, 11]), (5, [10, 11])]
+)
+def test_an_interrupted_replacement_counts_wholly_or_not_at_all(
+    spark, tmp_path, monkeypatch, moves_survived, expected
+):
+    def table():
+        return PartitionedTable(spark, str(tmp_path / "table"), "id bigint, batch bigint", "batch")
+
+    def batches(first):
+        return spark.range(first, first + 2).withColumn("batch", F.col("id") % 2)
+
+    def move_or_crash(*arguments):
+        if next(moves) == moves_survived:
+            raise OSError("made-up crash")
+        move(*arguments)
+
+    table().replace(batches(0))
+    move, moves = files.move, count()
+    monkeypatch.setattr(files, "move", move_or_crash)
+    with pytest.raises(OSError, match="made-up crash"):
+        table().replace(batches(10))
+    assert sorted(row["id"] for row in rows(table().read())) == expected
+
+
 def test_a_stream_with_a_new_checkpoint_cannot_write_over_an_old_store(spark, tmp_path):
     table = EpochTable(spark, str(tmp_path), "id bigint")
     for epoch in (0, 1, 1):
@@ -121,8 +148,8 @@ def test_the_narrowed_export_has_every_record_and_the_kept_columns(spark, awkwar
 
 def test_exported_documents_are_strict_json(spark, awkward_dir, tmp_path):
     store.export_store_documents(spark, awkward_dir, str(tmp_path))
-    files = (tmp_path / "collection").rglob("*.json")
-    lines = [line for file in files for line in file.read_bytes().splitlines()]
+    written = (tmp_path / "collection").rglob("*.json")
+    lines = [line for file in written for line in file.read_bytes().splitlines()]
     numbers = [json.loads(line, parse_constant=pytest.fail)["doc_no"] for line in lines]
     assert sorted(numbers) == sorted(document["doc_no"] for document in TABLES["stored_readings"])
 

@@ -157,6 +157,24 @@ def test_each_micro_batch_is_cleaned_and_reported_by_its_own_statistics(spark, t
         assert reports[epoch]["bpm_mean"] == pytest.approx(sum(row["bpm"] for row in own) / 22)
 
 
+def test_busy_micro_batches_are_capped_at_fences_within_the_rank_error(spark, larger_dir, tmp_path):
+    cleaned = streams.stream_clean_micro_batches(spark, larger_dir, str(tmp_path)).toArrow()
+    raw = run_sql(streams_sql.SCREENED_READINGS, larger_dir).to_pandas()
+    both = raw.merge(cleaned.to_pandas(), on=list(READING_ORIGIN), suffixes=("", "_cleaned"))
+    assert len(both) == len(raw) == len(cleaned) and both.epoch.nunique() == 3
+
+    for report in stored(tmp_path / "report"):
+        batch = both[both.epoch == report["epoch"]]
+        for name in ("calories", "distance", "steps"):
+            lower, upper = report[f"{name}_limits"].values()
+            spread, values = (upper - lower) / 7, batch[name].dropna()
+            for share, quartile in ((0.25, lower + 3 * spread), (0.75, upper - 3 * spread)):
+                assert (values < quartile - 1e-9).mean() <= share + 0.01
+                assert (values <= quartile + 1e-9).mean() >= share - 0.01
+            capped = batch[name].clip(lower, upper)
+            assert [*batch[f"{name}_cleaned"]] == pytest.approx([*capped.fillna(capped.mean())])
+
+
 def test_both_stores_receive_the_same_cleaned_readings(spark, awkward_dir):
     both = streams.broker_to_external_stores(spark, awkward_dir)
     for store in ("json", "parquet"):

@@ -2,4 +2,13 @@
 
 A job that writes tables also takes ``output_dir``; without one it uses a new folder under
 ``spark.checkpoint.dir``. The ``*_sql`` module beside a job states its result in plain SQL.
+
+The jobs share these terms:
+
+* A *gap* is a null, a NaN or infinite number, empty text, or the text ``NaN`` with or without
+  quotes. Other text is taken exactly as it is, case and spaces included.
+* A reading's *time* is the start of the hour in which it was measured. It has none without a date,
+  or with an hour outside the day.
+* Where a job needs one version of a wearer's hour, it takes the reading that arrived last, or the
+  document that was written last.
 """

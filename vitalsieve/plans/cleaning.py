@@ -28,9 +28,10 @@ from vitalsieve.workspace import output_folder
 def clean_batches_to_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean each landed micro-batch by its own statistics and store it as its own partition.
+    """Clean the landed feed batch by batch, into a store with one partition per batch.
 
-    The newest batch is then written once more, as a retry would: it replaces only itself.
+    That layout lets a failed or corrected batch be written again without touching the others, which
+    the job does for the newest one. A row is one reading that passed screening.
     """
     feed = read_feed(spark, data_dir)
     cleaned = clean_groups(screen_readings(null_missing(feed)), STANDARD, BATCH)
@@ -45,7 +46,10 @@ def clean_batches_to_store(
 def reclean_archived_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = STANDARD
 ) -> DataFrame:
-    """Rebuild the store from archived messages in one batch, as after a change of the rules."""
+    """Rebuild the store from archived messages in one batch, as after a change of the rules.
+
+    With the same rules, the rows are exactly those that the streaming cleaner writes.
+    """
     cleaned = clean_messages(read_messages(spark, data_dir), rules)
     return write_table(cleaned, f"{output_folder(spark, output_dir)}/store")
 
@@ -63,13 +67,22 @@ def clean_by_stored_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_per_wearer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cap and fill each wearer's readings from their own history, not from strangers."""
+    """Clean with each wearer's own statistics.
+
+    In a mixed batch an athlete's normal day looks like an outlier, and gaps take other people's
+    values. Nothing is screened, so every reading gives one row; those without an id are cleaned
+    together.
+    """
     readings = read_feed(spark, data_dir).select("reading_no", "id", *MEASURES, "age", "gender")
     return clean_groups(null_missing(readings), STANDARD.with_filling(donor_columns=()), ["id"])
 
 
 def clean_event_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the same capping and filling to the values of ``events``, per type and day."""
+    """Cap and fill the ``value`` of general events, per type and day.
+
+    The cleaner is not tied to readings: only the rules and keys differ here. Every event gives one
+    row, whose ``action`` is kept, capped or filled.
+    """
     original, cleaned = F.col("value"), F.col("clean_value")
     events = read_table(spark, data_dir, "events").select(
         "event_id",
@@ -88,7 +101,11 @@ def clean_event_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cap_outliers_whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cap with one set of exact limits, so that results do not depend on batch boundaries."""
+    """Cap the feed by limits taken from all of it at once.
+
+    The same value is then treated alike whichever batch it came in. Every reading gives one row,
+    with its gaps left open and ``capped_fields`` counting what was moved.
+    """
     capping = STANDARD.capping
     measures = [name for name in MEASURES if name in capping.columns]
     readings = null_missing(read_feed(spark, data_dir).select("reading_no", *measures))
@@ -99,7 +116,11 @@ def cap_outliers_whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_bmi_donor(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Fill each batch's missing bmi with one of its distinct values, drawn repeatably."""
+    """Give all of a batch's missing bmi one label, drawn from those the batch has.
+
+    Each distinct label is as likely as another, and the draw depends only on ``seed`` and the
+    batch, so a retry repeats it. ``donors`` is the number of labels to draw from.
+    """
     labels = null_missing(read_feed(spark, data_dir).select("reading_no", *BATCH, "bmi"))
     labels = labels.withColumn("was_missing", F.col("bmi").isNull())
     filling = Filling(donor_columns=("bmi",), seed=seed)
@@ -109,35 +130,63 @@ def fill_bmi_donor(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFra
 
 
 def batch_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each measure of each micro-batch, with the outlier limits that follow."""
+    """Describe each batch's measures, to explain why its outlier limits are what they are.
+
+    A row is one batch and measure, before screening: the number of values, their mean, deviation
+    and exact quartiles, and the limits.
+    """
     return batches.measure_statistics(read_feed(spark, data_dir))
 
 
 def approx_quartile_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each batch's quartile fences at the rank error that the cleaner allows."""
+    """Find each batch's quartile limits in a single pass, at up to 1% of rank error.
+
+    This is the estimate that the streaming cleaner uses per trigger; compare it with
+    ``batch_statistics`` to see what it costs. A row is one batch and measure.
+    """
     return batches.estimated_fences(read_feed(spark, data_dir))
 
 
 def batch_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per micro-batch the means, modes and donors that the cleaner would fill in."""
+    """Preview the values that would go into each batch's gaps, without writing anything.
+
+    A row is one batch after screening: its capped means, its most frequent labels, and the bmi
+    labels that a donor would be drawn from.
+    """
     return batches.fill_preview(read_feed(spark, data_dir))
 
 
 def outlier_cap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every value that capping changes, so that no extreme reading vanishes unseen."""
+    """Keep a record of what capping overwrites, since an extreme reading may be real.
+
+    A row is one changed value, with the limit it became. ``zero_spread`` marks batches whose
+    quartiles coincide, where even ordinary values get flattened.
+    """
     return batches.capped_values(read_feed(spark, data_dir))
 
 
 def cleaning_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per batch how much of each measure the cleaner replaces, and how that narrows it."""
+    """Show per batch how much of each measure the cleaner replaces, and how that narrows it.
+
+    A row is one batch and measure: the values kept, capped and filled, and the mean and deviation
+    before and after.
+    """
     return batches.cleaning_impact(read_feed(spark, data_dir))
 
 
 def sensor_outage_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the batches that all but lack a measure, so that its fills cannot be trusted."""
+    """Find the batches that all but lack a measure, so that its fills cannot be trusted.
+
+    A row is one such batch and measure, with the values it has beside the share that is usual in
+    the feed.
+    """
     return batches.sensor_outages(read_feed(spark, data_dir))
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the measures move together, and how much mean filling weakens that."""
+    """Quantify how filling with means washes out the relations between measures.
+
+    A row is one pair of measures, capped per batch: their correlation where both were measured, and
+    over all readings once the gaps are filled.
+    """
     return batches.correlations(read_feed(spark, data_dir))

@@ -9,33 +9,57 @@ from vitalsieve.workspace import output_folder
 
 
 def cohort_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give activity and heart rate for every combination of age, gender and bmi."""
+    """Precompute the figures behind any choice of the dashboard's age, gender and bmi filters.
+
+    ``grouped_by`` names the labels that a row is split by. It has that cohort's documents, distinct
+    wearers and mean steps, calories and heart rate.
+    """
     return dashboard.cohorts(read_store(spark, data_dir))
 
 
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the weekly rhythm of activity and heart rate over all wearers."""
+    """Provide the heat map of when people move and rest.
+
+    A row is one weekday (Monday is 1) and hour, with the mean steps, the share of hours without
+    any, and the median heart rate.
+    """
     return dashboard.weekly_rhythm(read_store(spark, data_dir))
 
 
 def weekly_top_wearers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each week's ten most active wearers, and show where they stood the week before."""
+    """Provide the weekly leaderboard by steps.
+
+    A row is one of a week's first ten places. ``previous_place`` is the wearer's place among
+    everyone a week earlier, however far down.
+    """
     return dashboard.weekly_leaders(read_store(spark, data_dir))
 
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the distribution of each measure in bins of fixed width."""
+    """Provide a histogram of each measure.
+
+    Bins have fixed widths, so charts of different periods can be compared. A row is one non-empty
+    bin, with the share of values up to its end.
+    """
     return dashboard.histograms(read_store(spark, data_dir))
 
 
 def resting_bpm_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each wearer's daily resting heart rate against their own previous week."""
+    """Follow resting heart rate from day to day, since a rise can signal strain or illness.
+
+    It is the mean of a day's three lowest values, on days with at least six. A row is one wearer
+    and date, beside the mean of their seven days before.
+    """
     return dashboard.resting_bpm(read_store(spark, data_dir))
 
 
 def daily_wearer_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the dashboard's base table: each wearer's totals and vital signs per day."""
+    """Write the table ``wearer_days``, from which most of the dashboard is drawn.
+
+    A row is one wearer and date: hours worn, activity totals, the range of the heart rate, and the
+    hour with the most steps.
+    """
     summary = dashboard.wearer_days(read_store(spark, data_dir))
     return write_table(summary, f"{output_folder(spark, output_dir)}/wearer_days")

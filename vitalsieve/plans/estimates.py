@@ -9,64 +9,112 @@ from vitalsieve.workspace import output_folder
 
 
 def fill_mean_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill each gap with the most personal mean there is, then the batch's, then zero."""
+    """Propose for each gap the mean of the readings most like it.
+
+    That is the wearer at the same hour of day, else the wearer, else the batch, else zero. A row is
+    one missing value, and ``basis`` says which was used.
+    """
     return means.fallback_fills(read_feed(spark, data_dir))
 
 
 def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how far means by table, batch, wearer and wearer-hour miss the known values."""
+    """Measure which kind of mean makes the best fill.
+
+    Every known value is hidden in turn and predicted from the rest of its table, batch, wearer or
+    wearer's hour of day. A row has the errors for one measure and one of these.
+    """
     return means.backtest(read_feed(spark, data_dir))
 
 
 def fill_bpm_nearest_donor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a missing heart rate from the wearer's reading with the most similar step count."""
+    """Borrow a missing heart rate from an hour in which the wearer walked about as much.
+
+    Unlike a mean, this reflects effort. A row is one reading without a heart rate, with its donor
+    and how many steps they are apart; null if there is no donor.
+    """
     return means.nearest_step_donors(read_feed(spark, data_dir))
 
 
 def iterative_sigma_clip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find heart-rate baselines by clipping until large spikes no longer hide smaller ones."""
+    """Estimate each wearer's normal heart rate free of spikes.
+
+    One huge spike widens the deviation enough to shelter smaller ones, so outliers are removed
+    again and again until none is left. A row is one wearer.
+    """
     return clipping.clipped_baselines(read_feed(spark, data_dir))
 
 
 def wearer_hour_effects_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing heart rates from a wearer's level plus an effect of the hour of day."""
+    """Estimate missing heart rates as the wearer's own level plus what the hour adds for everyone.
+
+    Fitting both at once keeps night-only wearers from looking calm by nature. A row is one reading
+    without a heart rate.
+    """
     return effects.level_and_hour_fills(read_feed(spark, data_dir))
 
 
 def joint_normal_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill any mix of missing measures from the present ones, keeping their correlations."""
+    """Estimate each missing measure from whichever others its reading has.
+
+    A reading with many steps thus gets a matching distance, where a mean would contradict it. A row
+    is one missing value, with the number of measures it was inferred from.
+    """
     return gaussian.joint_fills(read_feed(spark, data_dir))
 
 
 def multivariate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag readings whose measures do not fit together, such as distance without steps."""
+    """Score how unlikely a reading's combination of measures is.
+
+    Each value can be within its limits while together they are impossible. A row is one complete
+    reading, ``flagged`` beyond the 99.9% point of a normal distribution.
+    """
     return gaussian.anomaly_scores(read_feed(spark, data_dir))
 
 
 def regress_missing_calories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each wearer's calories per step, and fill missing calories with that."""
+    """Estimate missing calories from steps, by a straight line.
+
+    Bodies differ, so a wearer with at least 24 examples gets a line of their own, and the others
+    share one. A row is one reading that has steps but no calories.
+    """
     return regression.calories_from_steps(read_feed(spark, data_dir))
 
 
 def classify_wearer_bmi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each wearer's bmi band from their readings, in place of a random donor."""
+    """Predict each wearer's bmi band from their energy use, pulse and stride.
+
+    This is an informed alternative to the drawn donor. A row is one wearer, with the band they
+    report beside a prediction that never saw it, so the two show the model's accuracy.
+    """
     return bmi.predict_bands(read_feed(spark, data_dir))
 
 
 def cluster_activity_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment wearers into four daily rhythms of activity."""
+    """Sort wearers into four types by the times of day at which they walk.
+
+    A row is one wearer, with their busiest hour, their cluster and how far they are from its
+    centre.
+    """
     return activity.rhythm_clusters(read_feed(spark, data_dir))
 
 
 def forecast_daily_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each wearer's steps for the next day, with a smoothing weight of their own."""
+    """Predict the steps of each wearer's next day, as a basis for a personal goal.
+
+    The forecast is an exponentially smoothed level whose weight ``alpha`` fits that wearer best.
+    Wearers with under three days get none.
+    """
     return activity.step_forecasts(read_store(spark, data_dir))
 
 
 def predict_missing_bpm(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate heart rates by a model, and write its error on the last week beside the mean's."""
+    """Estimate every reading's heart rate from activity, hour and wearer.
+
+    The latest seven dates are held out, and the table ``errors`` sets the model's error on them
+    beside that of a plain mean. ``role`` is train, test, or fill for a real gap.
+    """
     estimates = regression.bpm_estimates(read_feed(spark, data_dir))
     write_table(regression.held_out_errors(estimates), f"{output_folder(spark, output_dir)}/errors")
     return estimates

@@ -31,36 +31,59 @@ from vitalsieve.workspace import output_folder, pin
 
 
 def triage_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Classify every broker record, and keep the unusable ones in a dead-letter table."""
+    """Account for every broker record, including those that the cleaner passes over.
+
+    A row is one record with its ``status``, its numbers of readings, and whether it repeats an
+    earlier message. Unreadable records go to ``dead_letters`` for inspection.
+    """
     findings, dead_letters = messages.triage(read_messages(spark, data_dir))
     write_table(dead_letters, f"{output_folder(spark, output_dir)}/dead_letters")
     return findings
 
 
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover which fields senders really use, in which JSON types, and since when."""
+    """Take stock of the fields that senders actually use, to notice when their format changes.
+
+    A row is one topic, field name and JSON type, with how often and in which period it was seen,
+    and whether the cleaner knows the field.
+    """
     return messages.field_census(read_messages(spark, data_dir))
 
 
 def audit_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the offsets that a consumer skipped or received twice."""
+    """Check that a consumer got each offset of each partition exactly once.
+
+    A row is either a ``gap``, a range that never arrived, or a ``repeat``, an offset that arrived
+    again. Both are the traces of a restart without a checkpoint.
+    """
     return messages.offset_findings(read_table(spark, data_dir, SIGNALS))
 
 
 def broker_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per day how unevenly a topic's partitions are loaded, and its largest messages."""
+    """Show per day how unevenly a topic's partitions are loaded, and its largest messages.
+
+    A ``load_factor`` well above 1 means that the choice of key sends too much to one partition.
+    """
     return messages.partition_load(read_table(spark, data_dir, MESSAGES))
 
 
 def site_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches of six hours or more in which a site that sends hourly was not heard."""
+    """List the stretches of six hours or more in which a site that sends hourly was not heard.
+
+    Such a gap points to the site's connection rather than to its wearers. The site is the record's
+    key, shown in hex.
+    """
     return messages.sender_silences(read_table(spark, data_dir, MESSAGES))
 
 
 def validate_wire_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Type text readings; write the good ones to a table and quarantine the rest as they came."""
+    """Sort text readings into a typed table and a quarantine that keeps their original text.
+
+    Every reading gives one typed row, whose ``verdict`` is ok, sparse (under five fields) or no_key
+    (without id, date or hour).
+    """
     folder = output_folder(spark, output_dir)
     judged = pin(wire.validate(read_wire(spark, data_dir)))
     accepted = F.col("verdict") == OK
@@ -70,19 +93,31 @@ def validate_wire_readings(
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per field what typing loses: nulls, blanks, NaN tokens and unreadable text."""
+    """Explain where the nulls of typed readings come from, so that senders can be corrected.
+
+    A row is one field: how many of its values were null, blank, a NaN token, unreadable or usable,
+    and the most common unreadable text.
+    """
     return wire.cast_failures(read_wire(spark, data_dir))
 
 
 def sparse_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many readings each limit on missing fields would keep."""
+    """Help to choose how many missing fields a reading may have.
+
+    A row is one limit from 0 to 11, with the readings that stay if only nulls count as missing, if
+    blank labels do too, and if NaN tokens do as well.
+    """
     return wire.threshold_sweep(read_wire(spark, data_dir))
 
 
 def load_history_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the CSV export into a typed table, and set its broken lines aside."""
+    """Turn the lines of the CSV export into the typed table ``history``.
+
+    Lines that are not a well-quoted record go to ``quarantine`` with their place in the file. A row
+    is one record; bad values become null and never drop it.
+    """
     folder = output_folder(spark, output_dir)
     export = Export(read_history(spark, data_dir))
     write_table(export.broken_lines(), f"{folder}/quarantine")
@@ -93,7 +128,11 @@ def load_history_csv(
 def drop_sparse_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Report how full each column of the export is, and write it without the mostly empty ones."""
+    """Write the export without the columns that under 30% of its records fill.
+
+    The narrowed table is ``records``. The result is the evidence: one row per column, with its
+    share of values and whether it was kept.
+    """
     export = Export(read_history(spark, data_dir))
     records = export.records().select(*export.columns)
     report = pin(completeness(records, export.columns))
@@ -105,7 +144,11 @@ def drop_sparse_columns(
 def publish_history_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the prepared export to an outbox as hourly messages, and sum up what is in it."""
+    """Write the CSV export to an outbox as the messages that devices would have sent.
+
+    Mostly empty fields and the hours before the first calories are left out. The result is read
+    back from the outbox, with counts and totals for each hour.
+    """
     history = prepare_history(Export(read_history(spark, data_dir)))
     outbox = f"{output_folder(spark, output_dir)}/outbox"
     return published_hours(spread(write_table(history_messages(history), outbox), outbox))
@@ -114,7 +157,11 @@ def publish_history_messages(
 def pack_chunked_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_readings: int = 50
 ) -> DataFrame:
-    """Pack the feed into an outbox of hourly messages small enough for any broker."""
+    """Write the feed to an outbox in messages of at most ``max_readings`` readings.
+
+    A whole hour in one message could exceed what a broker accepts. A row is one message: its hour,
+    its number within the hour, the readings it spans and its JSON.
+    """
     readings = timed_readings(read_feed(spark, data_dir))
     chunks = pack_by_count(readings, integer_levels(F.col("reading_no")), max_readings)
     named = chunks.withColumnsRenamed({"first": "first_reading_no", "last": "last_reading_no"})

@@ -9,47 +9,81 @@ from vitalsieve.workspace import output_folder
 
 
 def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields go missing together, and for how many readings and wearers."""
+    """Tell the failure of one sensor from that of a whole device, by which gaps coincide.
+
+    A row is one set of missing fields, with the readings and wearers that lack exactly those.
+    """
     return feed.missing_patterns(read_feed(spark, data_dir))
 
 
 def hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the hours that have readings, how well each is covered, and the holes between."""
+    """Check the feed's timeline for thin and absent hours.
+
+    A row is one hour that has readings: its wearers, batches and complete readings, and the number
+    of empty hours just before it.
+    """
     return feed.hour_coverage(read_feed(spark, data_dir))
 
 
 def conflicting_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find wearer-hours delivered more than once, and tell plain repeats from corrections."""
+    """Examine the hours that a wearer sent several times, before choosing a version.
+
+    A row is one such wearer and hour. If ``versions`` is 1 it was a harmless retry; otherwise
+    ``differing`` names the measures that were changed.
+    """
     return feed.repeat_conflicts(read_feed(spark, data_dir))
 
 
 def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late readings reach each micro-batch, and how many hours a batch mixes."""
+    """Show how stale each batch is, to judge how long results should wait for stragglers.
+
+    A row is one batch: the median, 95th percentile and maximum of the seconds from the end of a
+    reading's hour to its arrival, and how many hours the batch spans.
+    """
     return feed.arrival_delays(read_feed(spark, data_dir))
 
 
 def label_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every value of the three labels, to see their modes and stray spellings."""
+    """List every spelling of age, gender and bmi by how often it occurs.
+
+    The first places are what fills gaps, and the last reveal typos. Missing labels are counted
+    together under the empty text.
+    """
     return feed.label_ranking(read_feed(spark, data_dir))
 
 
 def order_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the whole feed by date and hour, and give each reading its place for a replay."""
+    """Number the feed in the order of measurement rather than arrival, as a replay needs it.
+
+    ``replay_no`` runs from 0 without gaps. Readings without a usable hour end their date, and those
+    without a date end the feed.
+    """
     return feed.replay_order(read_feed(spark, data_dir))
 
 
 def daily_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect days on which a measure's distribution shifts, as after a firmware change."""
+    """Compare each day's values with those of the day before, to spot a change in the devices.
+
+    A row is one measure and date. Its Kolmogorov-Smirnov distance is 0 for equal distributions and
+    1 for ones that do not overlap.
+    """
     return feed.distribution_drift(read_feed(spark, data_dir))
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten ids that send the most, and so weigh most in batch statistics."""
+    """Name the ten ids with the most readings, whose values outweigh everyone else's in a batch.
+
+    The id shared by unpaired devices usually leads. The counts are exact.
+    """
     return feed.heavy_senders(read_feed(spark, data_dir))
 
 
 def approx_active_wearers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the daily, weekly and all-time numbers of wearers over store and feed together."""
+    """Track how many people wear a device, over store and feed together.
+
+    A row is one date, with sketched counts of the distinct wearers of that day, of the week up to
+    it, and of all time up to it. They are typically within 1%.
+    """
     stored, live = (read(spark, data_dir).select("id", "date") for read in (read_store, read_feed))
     return sketches.active_wearers(stored.unionByName(live))
 
@@ -57,7 +91,11 @@ def approx_active_wearers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_weekly_bands(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch per day and measure, and merge them into each trailing week's normal band."""
+    """Give each measure's usual range for the week up to each date.
+
+    One mergeable sketch per day is stored in ``daily_sketches``, so no week has to be read twice. A
+    row has the estimated 5th, 50th and 95th percentiles.
+    """
     daily = sketches.daily_sketches(read_feed(spark, data_dir))
     stored = write_table(daily, f"{output_folder(spark, output_dir)}/daily_sketches")
     return sketches.trailing_bands(stored)

@@ -10,38 +10,63 @@ from vitalsieve.workspace import output_folder
 
 
 def trim_leading_per_wearer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each wearer's warm-up hours, before the device first reported calories."""
+    """Leave out what a new device sends before it has started to measure calories.
+
+    The readings from that hour on are returned with the hours since. A wearer who never reports
+    calories gives none.
+    """
     return series.after_warm_up(read_feed(spark, data_dir))
 
 
 def repair_reset_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find readings from devices whose calendar was reset, and date them by their arrival."""
+    """Find readings from devices whose calendar was reset, and date them by their arrival.
+
+    A row is one reading dated over a year from its arrival, with its ``repaired_time``.
+    """
     return repairs.redate(read_feed(spark, data_dir))
 
 
 def wear_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches in which a wearer's device measured nothing."""
+    """Find when devices were taken off or went flat.
+
+    A row is one run of hours without any measure between two worn hours. ``empty_hours`` are those
+    of them in which the device still sent a reading.
+    """
     return series.unworn_stretches(read_feed(spark, data_dir))
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make each wearer's heart rate a regular hourly series by bridging short gaps."""
+    """Give charts and models an unbroken hourly heart rate wherever that is safe.
+
+    Hours between known values at most six hours apart are added, both interpolated and carried
+    forward, and flagged as ``filled``. Longer gaps stay open.
+    """
     return series.bridge_bpm_gaps(read_feed(spark, data_dir))
 
 
 def cap_bpm_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cap heart rate against the wearer's own previous day instead of against the batch."""
+    """Limit each heart rate to what the wearer's preceding 24 hours make plausible.
+
+    No later hour is used, so a result stays valid as time goes on. With fewer than twelve earlier
+    values, as ``baseline_n`` shows, nothing is capped.
+    """
     return series.cap_bpm_by_recent_hours(read_feed(spark, data_dir))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find heart-rate sensors that repeat one value for hours, which capping cannot catch."""
+    """Detect frozen heart-rate sensors, whose values look normal one by one.
+
+    A row is one run of at least four consecutive hours with exactly the same value.
+    """
     return series.constant_bpm_runs(read_feed(spark, data_dir))
 
 
 def profile_change_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the history of each wearer's labels, with the period in which each held."""
+    """Write when each wearer's age, gender or bmi label changed, for joins as of a date.
+
+    A row is one period with one label. ``valid_to`` is null for the label that still holds.
+    """
     history = series.label_history(read_feed(spark, data_dir))
     return write_table(history, f"{output_folder(spark, output_dir)}/label_history")

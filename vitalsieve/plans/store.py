@@ -13,14 +13,21 @@ from vitalsieve.workspace import output_folder
 
 
 def store_defect_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per date the documents that earlier runs left unfilled, misspelled or unplaced."""
+    """Count per date the documents that earlier runs left unfilled, misspelled or unplaced.
+
+    Run it before and after the repairs below, to see which are needed and whether they worked.
+    """
     return repairs.defects(read_store(spark, data_dir))
 
 
 def compact_store_repeats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the store without the repeats that restarts without a checkpoint left in it."""
+    """Write a copy of the store with one document per wearer and hour.
+
+    Repeats inflate every total drawn from the store. The last written document survives unchanged,
+    and ``copies`` says how many it stands for.
+    """
     compacted = repairs.compact(read_store(spark, data_dir))
     return write_table(compacted, f"{output_folder(spark, output_dir)}/store")
 
@@ -28,23 +35,33 @@ def compact_store_repeats(
 def repair_store_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the store with its leftover tokens, blanks and old spellings of labels repaired."""
+    """Write a copy of the store in which labels are complete and spelled alike.
+
+    Leftover gaps take the wearer's usual label, and ``less30`` becomes ``<30``, so that cohorts no
+    longer split. Every document gives one row, flagged if ``changed``.
+    """
     repaired = repairs.repair_labels(read_store(spark, data_dir))
     written = write_table(repaired, f"{output_folder(spark, output_dir)}/store")
     return written.select("doc_no", *LABELS, "changed")
 
 
 def reconcile_feed_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per date which wearer-hours the store lost, holds twice or holds without the feed."""
+    """Compare the store with the feed, to see whether every reading got through.
+
+    A row is one date: the wearer-hours that only one side has, those that both have, and each
+    side's surplus copies.
+    """
     return repairs.reconcile(read_feed(spark, data_dir), read_store(spark, data_dir))
 
 
 def upsert_keyed_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the store into a table keyed by wearer and hour, and merge the feed into it.
+    """Bring a table with one row per wearer and hour up to date with the feed.
 
-    The table is loaded only once. Run again on the same folder, the merge changes nothing.
+    A newer value overwrites an older one, but a gap erases nothing. ``action`` tells inserted,
+    updated and kept rows apart. The table is loaded from the store only once; run again on the same
+    folder, the merge changes nothing.
     """
     store = HourlyStore(spark, f"{output_folder(spark, output_dir)}/store")
     if not store.table.partitions():
@@ -56,9 +73,11 @@ def upsert_keyed_store(
 def replace_wearer_days(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Backfill: replace each wearer-day that the feed delivers anew, and leave all others.
+    """Swap in whole days for the wearers whose devices uploaded them again.
 
-    The table is loaded only once. Run again on the same folder, the backfill changes nothing.
+    Unlike an upsert, this also removes the hours that the new upload no longer has. ``origin``
+    tells where a row came from. The table is loaded from the store only once; run again on the same
+    folder, the swap changes nothing.
     """
     store = DailyStore(spark, f"{output_folder(spark, output_dir)}/store")
     if not store.table.partitions():
@@ -70,7 +89,11 @@ def replace_wearer_days(
 def export_store_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2
 ) -> DataFrame:
-    """Append the store in instalments to a collection of JSON documents, and read that back."""
+    """Write the store as lines of strict JSON, for tools that cannot read Parquet.
+
+    The documents are appended in several writes and returned as read back. Only NaN and infinite
+    numbers, which JSON cannot hold, differ from the store.
+    """
     collection = extracts.json_collection(f"{output_folder(spark, output_dir)}/collection")
     documents = extracts.as_documents(read_spread(spark, data_dir, STORE))
     instalment = range_number(read_store(spark, data_dir), F.col("doc_no"), instalments)
@@ -82,7 +105,11 @@ def export_store_documents(
 def sample_store_by_cohort(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Write a repeatable, weighted 5% sample of the store that covers every age and gender."""
+    """Write a twentieth of the store as a weighted sample in which no cohort is missing.
+
+    Each combination of age and gender is sampled on its own, repeatably for a ``seed``. Every
+    document gives one row, with its cohort's sizes and whether it was ``chosen``.
+    """
     store = read_store(spark, data_dir)
     drawn = extracts.stratified_sample(store, seed=seed)
     sample = drawn.filter("chosen").select(*store.columns, "weight")

@@ -45,23 +45,34 @@ DEPLOYMENT = "spark.vitalsieve.deployment"
 def stream_clean_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The main job: turn JSON messages into screened, capped and filled readings in a store."""
+    """Unpack, screen, cap and fill the broker's messages, and store the readings.
+
+    This is the library's main job. Every message supplies its own statistics, so the store ends up
+    the same however the stream is cut or restarted. A row is one kept reading, identified by its
+    record and its index ``pos`` in the message.
+    """
     return _clean(_stream(spark, data_dir, MESSAGES, output_dir))
 
 
 def stream_clean_blank_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The cleaner as deployed for senders that leave gaps blank, with its own default age."""
+    """Run the cleaner with the rules for senders whose gaps are empty text.
+
+    For them ``NaN`` in an id or a label is a real value, and the default age is spelled ``less30``.
+    Otherwise this is ``stream_clean_messages``.
+    """
     return _clean(_stream(spark, data_dir, MESSAGES, output_dir), rules=BLANK_FEED)
 
 
 def stream_clean_micro_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean by the statistics of whatever each trigger delivers, with estimated quartiles.
+    """Run the cleaner with statistics pooled over each trigger.
 
-    Each trigger's row count, limits, means and modes go to the table ``report``.
+    Pooling gives steadier limits than one small message can, and estimated quartiles keep it quick.
+    Rows carry the ``epoch`` that cleaned them, and each epoch's count, limits, means and modes go
+    to the table ``report``.
     """
     playback = _replay(spark, data_dir, MESSAGES, output_dir, at_least=3)
     return _clean(
@@ -75,7 +86,11 @@ def stream_clean_micro_batches(
 def replay_history_to_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """End to end: publish the CSV history as messages and clean it, hour by hour, into a store."""
+    """Load a CSV history through the same path that live readings take.
+
+    The export is published as messages, which the cleaner consumes in time order. All readings of
+    an hour share their statistics, even if the hour needed several messages.
+    """
     history = prepare_history(Export(read_history(spark, data_dir)), min_filled_share=0)
     playback = Replay(
         pin(history_messages(history)),
@@ -113,7 +128,11 @@ def broker_to_external_stores(
 def console_preview_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cleaned: bool = True
 ) -> DataFrame:
-    """Print the head of each micro-batch of cleaned or raw readings; returns the batch sizes."""
+    """Show on the console what a stream is delivering, cleaned or as it came.
+
+    Each micro-batch prints its size and first rows. The result has the number of rows per topic and
+    epoch.
+    """
     playback = _stream(spark, data_dir, MESSAGES, output_dir)
     view = clean_messages if cleaned else unpack_messages
     return playback.play(landing.preview_job(view(playback.stream()), playback.output))
@@ -122,9 +141,11 @@ def console_preview_stream(
 def stream_archive_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land every broker record unchanged in an archive, so that it can be cleaned again later.
+    """Copy the broker's records, usable or not, into an archive before they expire.
 
-    A last restart picks up what arrived meanwhile, and adds nothing if nothing did.
+    Cleaning loses information, and the archive is what allows it to be redone. A last restart picks
+    up what arrived meanwhile, if anything. The result is a manifest with the length and SHA-256 of
+    each archived value.
     """
     playback = _stream(spark, data_dir, MESSAGES, output_dir)
     playback.run(landing.archive_job)
@@ -134,105 +155,165 @@ def stream_archive_messages(
 def stream_land_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn broker messages into the numbered, typed feed that the reports and models read."""
+    """Turn broker messages into the numbered, typed feed that the reports and models read.
+
+    Nothing is screened or filled. A row is one reading with its ``reading_no``, the epoch as
+    ``batch_id``, and the broker's time as ``arrived_at``.
+    """
     return _stream(spark, data_dir, MESSAGES, output_dir).run(landing.feed_job)
 
 
 def stream_screened_with_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write typed, screened readings straight to a store, across a stop, without gap or repeat."""
+    """Store the readings that pass screening as they were measured, with their gaps.
+
+    This serves consumers who must not see invented values. The run always stops part way and
+    resumes, which also rehearses recovery on the storage in use.
+    """
     return _replay(spark, data_dir, MESSAGES, output_dir).run(landing.screening_job)
 
 
 def stream_drop_resent(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pass each reading to the store once, although senders retry whole messages."""
+    """Keep a sender's retries from counting twice in the store.
+
+    Two readings are the same if all eleven typed fields agree, whatever their topic, spelling or
+    distance in time. A row is one distinct reading that has id, date and hour.
+    """
     return _stream(spark, data_dir, MESSAGES, output_dir).run(landing.distinct_readings_job)
 
 
 def stream_quality_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep running counts of what the stream delivers, drops and lacks, per topic and day."""
+    """Maintain a table that shows how much of the stream is lost, and at which step.
+
+    A row covers one topic on one day of broker time: its messages and the malformed among them, its
+    readings split into sparse, keyless and kept, and the gaps left to fill.
+    """
     return _stream(spark, data_dir, MESSAGES, output_dir).run(totals.quality_metrics_job)
 
 
 def route_topics_to_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Subscribe to one topic per signal, and land each topic's readings in its own table."""
+    """Split the heart, activity and sleep topics into one table each.
+
+    Every table has only its own signal's measures, and a record that the broker delivers twice
+    lands once. The result is the three tables stacked.
+    """
     return _stream(spark, data_dir, SIGNALS, output_dir).run(signals.routing_job)
 
 
 def stream_join_signals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Assemble whole readings from the separate heart, activity and sleep topics."""
+    """Put the three signal topics back together into one reading per wearer and hour.
+
+    Each topic contributes its newest message for that hour, whenever it arrives. ``topics`` says
+    how many of them have reported so far.
+    """
     return _stream(spark, data_dir, SIGNALS, output_dir).run(signals.assembly_job)
 
 
 def stream_hourly_vitals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the live dashboard's hourly totals up to date, late readings included."""
+    """Maintain heart rate and activity over all wearers for each hour, for the live dashboard.
+
+    Readings count under the hour in which they were measured, so an upload that is days late still
+    corrects its hour. Values are neither capped nor filled.
+    """
     return _stream(spark, data_dir, FEED, output_dir).run(totals.hourly_vitals_job)
 
 
 def stream_sliding_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each wearer's activity over sliding 24-hour windows."""
+    """Maintain each wearer's steps, calories and heart rate over the last day, four times a day.
+
+    Unlike calendar days, these windows do not cut a night in two. A row is one wearer in one
+    24-hour window; the windows start every six hours.
+    """
     return _stream(spark, data_dir, FEED, output_dir).run(totals.sliding_activity_job)
 
 
 def stream_upsert_daily_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each wearer's daily totals right as repeated, corrected and late readings arrive."""
+    """Maintain per-wearer daily totals in which a correction replaces what it corrects.
+
+    Of each hour only the reading that arrived last counts, so a total may go down. A row is one
+    wearer on one date, and ``replaced`` counts the superseded readings.
+    """
     return _stream(spark, data_dir, FEED, output_dir).run(totals.daily_totals_job)
 
 
 def stream_wearer_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep every wearer's latest heart rate, and flag the devices that have gone silent."""
+    """Maintain one row per wearer with their newest heart rate and when they last sent.
+
+    A wearer is ``silent`` once their last arrival is over a day behind the newest of all, which
+    tells a dead device from a stalled pipeline.
+    """
     return _stream(spark, data_dir, FEED, output_dir).run(totals.wearer_status_job)
 
 
 def stream_wear_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Group each wearer's arriving readings into sessions of continuous wear."""
+    """Maintain the spans in which each device was worn without a pause of over three hours.
+
+    A late reading can bridge two sessions, which then become one. A row is a session, finished or
+    not, with its readings, steps and highest heart rate.
+    """
     return _stream(spark, data_dir, FEED, output_dir).run(sessions.wear_sessions_job)
 
 
 def stream_running_mean_fill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fill gaps from means remembered across batches, so that an outage does not yield zeros."""
+    """Fill a stream's gaps with each wearer's mean so far.
+
+    A batch's own mean is useless when the batch is tiny or a sensor is down. A wearer without
+    history gets everybody's mean so far, else 0. Every reading gives one row.
+    """
     return _whole_batches(spark, data_dir, output_dir).run(memory.running_mean_fill_job)
 
 
 def stream_carry_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fill missing labels with what the same wearer last reported."""
+    """Complete age, gender and bmi from each wearer's most recent report of them.
+
+    These rarely change, so a wearer's own past beats the batch's majority. Every reading gives one
+    row, and ``carried`` counts the labels it inherited.
+    """
     return _whole_batches(spark, data_dir, output_dir).run(memory.carry_labels_job)
 
 
 def stream_late_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Divert readings more than a day behind the stream's progress to a table for backfill."""
+    """Separate stragglers from timely readings, so that they can be merged in later.
+
+    A reading is late if it was measured over 24 hours before the newest one of any earlier batch.
+    Timely readings go to ``store``; the result is the table ``late``.
+    """
     return _whole_batches(spark, data_dir, output_dir).run(memory.late_readings_job)
 
 
 def stream_bpm_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert when a live heart rate is three deviations from the wearer's history."""
+    """Report live heart rates that are far outside the wearer's own stored range.
+
+    The range is three standard deviations around the mean of at least 24 stored values. A row is
+    one such reading, with that baseline and the ``side`` it fell on.
+    """
     playback = _stream(spark, data_dir, FEED, output_dir)
     history = read_store(spark, data_dir)
     return playback.play(alerts.bpm_alerts_job(playback.stream(), history, playback.output))

@@ -1,6 +1,8 @@
 """The Spark session that the jobs are tuned for, and the size limits they read from it."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,20 +22,23 @@ _DEFAULT_LIMITS = {
     TRIGGER_BYTES_PER_CORE: 128 << 20,
 }
 
-# These apply unless the cluster or the caller has chosen otherwise.
-_SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state grows with the number of wearers, so it is kept off the heap.
+# Streaming state grows with the number of wearers, so on a cluster it is kept off the heap.
+OFF_HEAP_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A cluster may have started only a few of its executors when the session is built.
+# A cluster may have started only a few of its executors when their cores are counted.
 _MIN_CLUSTER_PARTITIONS = 200
 
+# These apply unless the cluster or the caller has chosen otherwise.
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 # These are fixed once Spark has started, so only the caller can override them.
 _AT_START = {
     # A stream checkpoints small summaries at every trigger; Spark drops them once unused.
@@ -43,6 +48,8 @@ _AT_START = {
     "spark.ui.enabled": "false",
 }
 
+_TEMPORARY_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(
     app_name: str = "vitalsieve", conf: Mapping[str, str] | None = None
@@ -50,14 +57,26 @@ def build_session(
     """Start a session with the recommended settings; entries of ``conf`` override them."""
     builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(conf or {})})
     spark = builder.getOrCreate()
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_single_machine(spark) else max(_MIN_CLUSTER_PARTITIONS, 4 * cores)
-    for name, value in {**_SQL_DEFAULTS, "spark.sql.shuffle.partitions": partitions}.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _set_where_open(spark, {**_SQL_DEFAULTS, **_sizing(spark)})
     return spark
 
 
+@contextmanager
+def sized_for_streams(spark: SparkSession) -> Iterator[None]:
+    """Choose partitions and state store for a while, where the session has left them open.
+
+    A stream's checkpoint fixes both at its first start, and Spark's own defaults suit neither one
+    machine nor a large cluster.
+    """
+    with _TEMPORARY_SETTINGS_LOCK:
+        chosen = _set_where_open(spark, _sizing(spark))
+        try:
+            yield
+        finally:
+            for name in chosen:
+                spark.conf.unset(name)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -66,3 +85,18 @@ def is_single_machine(spark: SparkSession) -> bool:
 def size_limit(spark: SparkSession, name: str) -> int:
     """The value of one of the size limits above, as set in the session or by default."""
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
+
+
+def _sizing(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark):
+        return {"spark.sql.shuffle.partitions": str(cores)}
+    partitions = max(_MIN_CLUSTER_PARTITIONS, 4 * cores)
+    return {"spark.sql.shuffle.partitions": str(partitions), **OFF_HEAP_STATE}
+
+
+def _set_where_open(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    open_names = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_names:
+        spark.conf.set(name, settings[name])
+    return open_names

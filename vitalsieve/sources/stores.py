@@ -39,13 +39,20 @@ def write_epoch(
 
 
 class PartitionedTable:
-    """A Parquet table that is updated by replacing whole partitions."""
+    """A Parquet table with a single writer, which updates it by replacing whole partitions.
+
+    New partitions wait in ``_pending`` once all are written. If the application dies while they
+    are being swapped in, the next one to open the table finishes the swap.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_column: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition_column = partition_column
+        self._pending = f"{self.path}/_pending"
+        if files.is_folder(spark, self._pending):
+            self._swap_in_pending()
 
     def replace(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions that ``rows`` has and leave the others.
@@ -66,9 +73,8 @@ class PartitionedTable:
             return
         draft = f"{self.path}/_drafts/{write_id}"
         writer.parquet(draft)
-        for value in files.partition_values(self.spark, draft, column):
-            partition = f"{column}={value}"
-            _put_in_place(self.spark, f"{draft}/{partition}", self.path, partition, write_id)
+        files.move(self.spark, draft, self._pending)
+        self._swap_in_pending()
 
     def read(self) -> DataFrame:
         """The whole table."""
@@ -87,6 +93,14 @@ class PartitionedTable:
             return []
         return files.partition_values(self.spark, self.path, self.partition_column)
 
+    def _swap_in_pending(self) -> None:
+        swap_id = uuid.uuid4().hex
+        for value in files.partition_values(self.spark, self._pending, self.partition_column):
+            partition = f"{self.partition_column}={value}"
+            _put_in_place(self.spark, f"{self._pending}/{partition}", self.path, partition, swap_id)
+        # What is left is the write's success marker, which stays with the record of the swap.
+        files.move(self.spark, self._pending, f"{self.path}/_replaced/{swap_id}/_completed")
+
 
 class EpochTable:
     """A Parquet table that grows by one micro-batch at a time; a retry takes its own place."""

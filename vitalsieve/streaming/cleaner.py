@@ -64,7 +64,8 @@ def cleaner_job(spark: SparkSession, settings: CleanerSettings) -> StreamJob:
     else:
         rows, handle = screened_readings(records, settings.rules.screening), _clean_and_store
     writer = rows.writeStream.foreachBatch(lambda batch, epoch: handle(settings, batch, epoch))
-    return StreamJob(writer, settings.checkpoint, lambda: read_cleaned(spark, settings.sinks[0]))
+    first_sink = settings.sinks[0]
+    return StreamJob(spark, writer, settings.checkpoint, lambda: read_cleaned(spark, first_sink))
 
 
 def read_cleaned(spark: SparkSession, sink: Endpoint) -> DataFrame:

@@ -4,10 +4,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vitalsieve.schema import ddl
+from vitalsieve.session import sized_for_streams
 from vitalsieve.sources.endpoints import Endpoint
 from vitalsieve.sources.stores import KeyedTable
 
@@ -16,6 +17,7 @@ from vitalsieve.sources.stores import KeyedTable
 class StreamJob:
     """A stream with its sink and checkpoint. ``result()`` reads what it has written so far."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     checkpoint: str
     result: Callable[[], DataFrame]
@@ -31,12 +33,15 @@ class StreamJob:
         return query
 
     def _start(self, **trigger) -> StreamingQuery:
-        return self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        writer = self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        with sized_for_streams(self.spark):
+            return writer.start()
 
 
 def append_to(rows: DataFrame, sink: Endpoint, checkpoint: str) -> StreamJob:
     """Append a stream through the sink's own streaming writer, with no Python in between."""
     return StreamJob(
+        rows.sparkSession,
         sink.stream_writer(rows),
         checkpoint,
         lambda: sink.read(rows.sparkSession, ddl(dict(rows.dtypes))),
@@ -61,7 +66,7 @@ def for_each_batch(
     After a failure the last epoch is handed over again, so ``handle`` must be safe to repeat.
     """
     writer = rows.writeStream.outputMode("update").foreachBatch(handle)
-    return StreamJob(writer, f"{output}/checkpoint", result)
+    return StreamJob(rows.sparkSession, writer, f"{output}/checkpoint", result)
 
 
 @contextmanager
