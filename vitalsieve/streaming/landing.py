@@ -1,4 +1,4 @@
-"""Streams that land records or readings as they are: archive, screen, de-duplicate, preview."""
+"""Streams that land records or readings uncleaned: archive, feed, screen, drop repeats, preview."""
 
 from collections.abc import Sequence
 
