@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from vitalsieve.session import BROADCAST_BYTES, GROUP_ROWS, JOIN_SLICE_ROWS, size_limit
-from vitalsieve.workspace import pin, pin_with_total
+from vitalsieve.workspace import pin_with_total
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# Salting looks at no more than the largest groups, which bounds what it broadcasts. Any other
-# group is joined whole: it holds less than one part in this many of the rows.
-_SALTED_GROUPS = 10_000
+# A slice holds at least one part in this many of the rows of all hot keys. So fewer keys than that
+# need several slices, which bounds the list that salting broadcasts.
+_MOST_SLICES = 100_000
 _WORD_BYTES = 8
 
 
@@ -50,13 +50,10 @@ class Lookup:
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         slice_rows = size_limit(rows.sparkSession, JOIN_SLICE_ROWS)
         group_hash = F.xxhash64(*self.keys)
-        hot = pin(
-            rows.groupBy(group_hash.alias("_group"))
-            .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-            .filter(F.col("_slices") > 1)
-            .orderBy(F.desc("_slices"))
-            .limit(_SALTED_GROUPS)
-        )
+        counts = rows.groupBy(group_hash.alias("_group")).count()
+        large, total = pin_with_total(counts.filter(F.col("count") > slice_rows), F.col("count"))
+        needed = F.ceil(F.col("count") / max(slice_rows, total / _MOST_SLICES))
+        hot = large.filter(needed > 1).select("_group", needed.alias("_slices"))
         slices = F.coalesce("_slices", F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
