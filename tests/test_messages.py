@@ -23,6 +23,8 @@ MALFORMED = [
     *(b"[1, 2]", b"[null]", b"[{}, 3]", b"[[{}]]", b'[{"bpm": Infinity}]'),
     *(b"[{}] x", b"[{}][{}]", b"{}, {}", b"[{}], [{}]", b"[{}]]", b"[{}], null]"),
     *(b'[{"id": "a\t, "bpm": 60}]', b'{"id": 1.7+}', b'{"id": 017}'),
+    *(b'[{}]],"x":[1', b'[{}]],"ended":true} junk', b'[{}],"x":[{}]', b'[{}],"message":[{}]'),
+    *(b"[{}]}}", b"[{}]}} junk", b'[{}]},"x":{"y":1', b'{}],"message":[{}', b'""'),
 ]
 WELL_FORMED = {
     b"[]": 0,
@@ -71,6 +73,12 @@ def test_other_json_values_stand_for_their_text(spark):
     assert reading == {**dict.fromkeys(FIELDS), **given}
 
 
+def test_a_nested_value_stands_for_its_text_whatever_its_fields_are_called(spark):
+    message = '{"age":{"id":5},"id":[{"bmi":1.5,"age":"7"}],"gender":"\\"id\\":5"}'
+    [reading] = rows(unpack_messages(records(spark, [message])).select("age", "id", "gender"))
+    assert reading == {"age": '{"id":5}', "id": '[{"bmi":1.5,"age":"7"}]', "gender": '"id":5'}
+
+
 def test_field_types_tell_text_from_numbers_and_take_the_last_of_a_repeated_name(spark):
     message = '{"a": "7", "b": 7, "c": NaN, "d": null, "e": [], "f": {"g": 1}, "h": 1, "h": false}'
     fields = F.inline(message_field_types(F.col("msg_value"))[0])

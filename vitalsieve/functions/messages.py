@@ -1,5 +1,6 @@
 """The JSON message: an array of objects, one reading each, in which bare NaN is allowed."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -17,7 +18,10 @@ _JSON_OPTIONS = {
 }
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
-_NUMBER_AS_LABEL = rf'"(id|{"|".join(LABELS)})"[ \t\r\n]*+:[ \t\r\n]*+({_JSON_NUMBER})'
+_TEXT_FIELDS = ("id", *LABELS)
+_NUMBER_AS_LABEL = rf'"({"|".join(_TEXT_FIELDS)})"[ \t\r\n]*+:[ \t\r\n]*+({_JSON_NUMBER})'
+# Marks what is added to a message for parsing. No sender can know it, and no result contains it.
+_MARK = f"m{secrets.token_hex(8)}"
 
 # The JSON type that the first character of a value's text shows; anything else is a number.
 _STRING_MARK = "s"
@@ -28,15 +32,19 @@ def message_readings(
     value: Column, screening: Screening = Screening(), fields: Sequence[str] = FIELDS
 ) -> Column:
     """The typed readings in a message's bytes as an array of structs; null if it is malformed."""
-    # The parser respells numbers (1.50 as 1.5), which must not happen to an id or a label.
-    text = F.regexp_replace(_text(value), _NUMBER_AS_LABEL, '"$1":"$2"')
+    # The parser respells numbers (1.50 as 1.5), which must not happen to an id or a label. So they
+    # travel as marked strings, which are unwrapped again also where they lie in a nested value.
+    text = F.regexp_replace(_text(value), _NUMBER_AS_LABEL, f'"$1":"{_MARK}$2{_MARK}"')
     wire = _objects(text, f"struct<{ddl(dict.fromkeys(fields, 'string'))}>")
-    return F.transform(
-        wire,
-        lambda reading: F.struct(
-            *(typed_field(name, reading[name], screening).alias(name) for name in fields)
-        ),
-    )
+
+    def typed(reading: Column, name: str) -> Column:
+        sent = reading[name]
+        if name in _TEXT_FIELDS:
+            unwrapped = F.regexp_replace(sent, f'"?{_MARK}"?', "")
+            sent = F.when(sent.contains(_MARK), unwrapped).otherwise(sent)
+        return typed_field(name, sent, screening).alias(name)
+
+    return F.transform(wire, lambda reading: F.struct(*(typed(reading, name) for name in fields)))
 
 
 def message_field_types(value: Column) -> Column:
@@ -86,24 +94,24 @@ def _objects(text: Column, object_type: str) -> Column:
 
     ``from_json`` alone is too lenient: it skips over some broken values, ignores whatever follows
     the first value, and accepts null elements and bare infinities. So the text is parsed inside an
-    envelope, which records any error and whose last field is reached only if the message ends
-    where it should. The rest is checked afterwards.
+    envelope, which records any error. It lists its members, and has just the message and the end
+    mark only if the message is one whole value. The rest is checked afterwards.
     """
-    envelope_type = f"messages array<array<{object_type}>>, ended boolean, corrupt string"
+    envelope_type = f"{_MARK} map<string, array<{object_type}>>, corrupt string"
 
     def parse(text: Column) -> Column:
         lone = text.rlike(r"^[ \t\r\n]*+\{")
         as_array = F.when(lone, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-        enclosed = F.concat(F.lit('{"messages":['), as_array, F.lit('],"ended":true}'))
+        opening, ending = f'{{"{_MARK}":{{"message":', f',"{_MARK}":null}}}}'
+        enclosed = F.concat(F.lit(opening), as_array, F.lit(ending))
         names_infinity = text.contains("Infinity") | text.contains("INF")
         bare_infinity = names_infinity & F.regexp_replace(text, _JSON_STRING, "").contains("I")
 
         def checked(envelope: Column) -> Column:
-            objects = F.get(envelope["messages"], 0)
+            objects = envelope[_MARK]["message"]
             well_formed = (
                 envelope["corrupt"].isNull()
-                & envelope["ended"]
-                & (F.size(envelope["messages"]) == 1)
+                & (F.map_keys(envelope[_MARK]) == F.lit(["message", _MARK]))
                 & (~lone | (F.size(objects) == 1))
                 & F.forall(objects, lambda element: element.isNotNull())
                 & ~bare_infinity
