@@ -19,6 +19,8 @@ from vitalsieve.workspace import pin
 SMOOTHING_WEIGHTS = tuple(tenths / 10 for tenths in range(1, 10))
 
 _EQUAL_ERRORS = 1e-9
+# Every step of k-means lowers its cost, so it ends by itself.
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def rhythm_clusters(
@@ -36,7 +38,9 @@ def rhythm_clusters(
 
     points = profiles.withColumn("features", array_to_vector("profile"))
     # The block solver fails when there are fewer distinct profiles than clusters.
-    k_means = KMeans(k=clusters, predictionCol="cluster_no", maxIter=100, tol=1e-5, solver="row")
+    k_means = KMeans(
+        k=clusters, predictionCol="cluster_no", maxIter=_UNTIL_CONVERGED, tol=1e-5, solver="row"
+    )
     models = (k_means.setSeed(seed + start).fit(points) for start in range(starts))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 

@@ -1,7 +1,5 @@
 """The five measures as one multivariate normal distribution: joint fills and anomaly scores."""
 
-import logging
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +11,12 @@ from vitalsieve.operators.screening import null_missing
 from vitalsieve.rules import STANDARD
 from vitalsieve.schema import MEASURES
 
-logger = logging.getLogger(__name__)
-
 # The 99.9% point of the chi-squared distribution with five degrees of freedom.
 ANOMALY_THRESHOLD = 20.515
 
 _SINGULAR = 1e-12
 _CONVERGED = 1e-9
-_MAX_ITERATIONS = 20_000
+_MAX_ITERATIONS = 1_000_000
 
 
 def anomaly_scores(feed: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
@@ -123,7 +119,5 @@ def _maximise_likelihood(patterns: list[Moments], fitted: np.ndarray) -> tuple:
         mean, covariance = mean + shift, covariance + growth
         scale = np.sqrt(np.diag(covariance))
         if max(abs(shift / scale).max(), abs(growth / np.outer(scale, scale)).max()) < _CONVERGED:
-            break
-    else:
-        logger.warning("the joint fit was still moving after %d iterations", _MAX_ITERATIONS)
-    return mean, covariance
+            return mean, covariance
+    raise ArithmeticError(f"the joint fit was still moving after {_MAX_ITERATIONS} iterations")
