@@ -78,6 +78,36 @@ def test_no_task_receives_the_hot_key_whole(skewed, operator):
     assert max(task["hot"] for task in counted) < 10_000 / 3
 
 
+@pytest.mark.parametrize("hot_share", [0.1, 0.9])
+def test_cleaning_large_groups_reads_its_source_at_most_five_times(spark, hot_share):
+    limited = spark.newSession()
+    limited.conf.set(session.GROUP_ROWS, 100)
+    reads = limited.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    key = f"if(id < {3_000 * hot_share}, -1, id % 100)"
+    table = limited.range(3_000).selectExpr(f"{key} AS key", "sqrt(id) AS x", "id / 7 AS y")
+    source = table.mapInArrow(counted, table.schema)
+    rules = Rules(capping=Capping(("x",), ("y",)), filling=Filling(("x", "y")))
+    assert len(rows(clean_groups(source, rules, ["key"]))) == 3_000
+    assert reads.value == 3_000 * (3 if hot_share < 0.5 else 5)
+
+
+def test_estimated_limits_do_not_change_with_the_size_that_counts_as_large(spark):
+    def upper_limit(group_rows: int) -> float:
+        limited = spark.newSession()
+        limited.conf.set(session.GROUP_ROWS, group_rows)
+        table = limited.range(0, 5_000, 1, 1).selectExpr("0 AS key", "if(id = 0, 1e9, id) AS x")
+        rules = Rules(capping=Capping(("x",), rank_error=0.1))
+        return clean_groups(table, rules, ["key"]).agg(F.max("x")).first()[0]
+
+    assert upper_limit(4_999) == upper_limit(5_000) < 1e9
+
+
 def test_a_summary_is_broadcast_only_if_its_measured_size_allows(spark):
     limited = spark.newSession()
     limited.conf.set(session.BROADCAST_BYTES, 10_000)
@@ -119,6 +149,11 @@ def test_quantiles_of_integers_too_large_for_a_double_are_exact(tight_spark):
     assert summarize(table, [], ["x"], {"median": 0.5}).first()["x_median"] == 2**62 + 20
 
 
+def test_an_empty_table_is_summarized_in_one_row(spark):
+    summary = summarize(spark.range(0), [], ["id"], {"median": 0.5}, [F.count("id").alias("n")])
+    assert rows(summary) == [{"row_count": 0, "n": 0, "id_median": None}]
+
+
 def test_a_quantile_outside_the_values_is_refused(spark):
     with pytest.raises(ValueError, match="above 0"):
         summarize(spark.range(1), [], ["id"], {"none": 0.0})

@@ -15,7 +15,7 @@ from vitalsieve.functions.statistics import (
     steadied,
 )
 from vitalsieve.functions.values import named
-from vitalsieve.operators.groups import attach, by_group_size
+from vitalsieve.operators.groups import Transform, attach, by_group_size
 from vitalsieve.operators.quantiles import summarize
 from vitalsieve.rules import Capping
 
@@ -59,10 +59,18 @@ def with_window_limits(rows: DataFrame, capping: Capping, keys: Sequence[str]) -
     return rows.select("*", *named(statistics)).withColumns(bounds)
 
 
+def by_capping_method(
+    rows: DataFrame, capping: Capping, keys: Sequence[str], small: Transform, large: Transform
+) -> DataFrame:
+    """Like ``by_group_size`` for exact limits; estimated ones come from ``large`` at every size."""
+    return large(rows) if capping.rank_error else by_group_size(rows, keys, small, large)
+
+
 def with_limits(rows: DataFrame, capping: Capping, keys: Sequence[str] = ()) -> DataFrame:
     """Add its group's limits to each row, leaving the values as they are."""
-    return by_group_size(
+    return by_capping_method(
         rows,
+        capping,
         keys,
         small=lambda part: with_window_limits(part, capping, keys),
         large=lambda part: attach(part, outlier_limits(part, capping, keys), keys),

@@ -22,21 +22,31 @@ from vitalsieve.functions.statistics import (
     lottery_ticket,
     sigma_limits,
 )
-from vitalsieve.operators.capping import apply_limits, outlier_limits, with_window_limits
+from vitalsieve.operators.capping import (
+    apply_limits,
+    by_capping_method,
+    outlier_limits,
+    with_window_limits,
+)
 from vitalsieve.operators.filling import (
     apply_fill_values,
     fill_value_columns,
     fill_values,
     with_window_fill_values,
 )
-from vitalsieve.operators.groups import Lookup, attach, by_group_size, side_by_side
+from vitalsieve.operators.groups import Lookup, side_by_side
 from vitalsieve.operators.screening import add_event_time
 from vitalsieve.rules import STANDARD, Capping, Rules
 from vitalsieve.schema import FIELDS, READING_ORIGIN, RECORD_KEY
 
 
-def clean_groups(rows: DataFrame, rules: Rules = STANDARD, keys: Sequence[str] = ()) -> DataFrame:
-    """Clean each group by its own statistics. Gaps must already be null; every row is kept."""
+def clean_groups(
+    rows: DataFrame, rules: Rules = STANDARD, keys: Sequence[str] = (), clustered: bool = False
+) -> DataFrame:
+    """Clean each group by its own statistics. Gaps must already be null; every row is kept.
+
+    A ``clustered`` result has each group in as few tasks as its size allows, for writing by group.
+    """
 
     def in_windows(part: DataFrame) -> DataFrame:
         capped = apply_limits(with_window_limits(part, rules.capping, keys), rules.capping)
@@ -44,16 +54,23 @@ def clean_groups(rows: DataFrame, rules: Rules = STANDARD, keys: Sequence[str] =
         return apply_fill_values(prepared, rules.filling).select(*part.columns)
 
     def by_profile(part: DataFrame) -> DataFrame:
-        return apply_profile(part, cleaning_profile(part, rules, keys), rules, keys)
+        cleaned = apply_profile(part, cleaning_profile(part, rules, keys), rules, keys)
+        return cleaned.hint("rebalance", *keys) if clustered else cleaned
 
-    return by_group_size(rows, keys, in_windows, by_profile)
+    return by_capping_method(rows, rules.capping, keys, in_windows, by_profile)
 
 
 def cleaning_profile(rows: DataFrame, rules: Rules, keys: Sequence[str] = ()) -> DataFrame:
     """Per group, all that cleaning needs: its ``outlier_limits`` and its ``fill_values``."""
-    limits = Lookup(outlier_limits(rows, rules.capping, keys), keys)
-    capped = apply_limits(limits.join(rows), rules.capping)
-    return side_by_side(fill_values(capped, rules.filling, keys), limits.summary, keys)
+    limits = outlier_limits(rows, rules.capping, keys)
+    if keys:
+        lookup = Lookup(limits, keys)
+        limited, limits = lookup.join(rows), lookup.summary
+    else:
+        # A single row needs no measuring, and Spark computes it once for both of its uses.
+        limited = side_by_side(rows, limits, keys)
+    capped = apply_limits(limited, rules.capping)
+    return side_by_side(fill_values(capped, rules.filling, keys), limits, keys)
 
 
 def apply_profile(
@@ -63,13 +80,21 @@ def apply_profile(
 
     The rows of a group that the profile does not know are left as they are.
     """
-    return _cap_and_fill(attach(rows, profile.drop("readings"), keys), rules).select(*rows.columns)
+    return clean_by_lookup(rows, Lookup(profile.drop("readings"), keys), rules)
 
 
-def clean_messages(records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def clean_by_lookup(rows: DataFrame, profile: Lookup, rules: Rules) -> DataFrame:
+    """Like ``apply_profile``, for a profile that has already been computed."""
+    return _cap_and_fill(profile.join(rows), rules).select(*rows.columns)
+
+
+def clean_messages(
+    records: DataFrame, rules: Rules = STANDARD, carried: Sequence[str] = ()
+) -> DataFrame:
     """Unpack broker records and clean the screened readings of each by their own statistics.
 
-    There is no shuffle and no state, so the same plan serves a table and a stream.
+    There is no shuffle and no state, so the same plan serves a table and a stream. Each reading
+    gets its record's key and ``carried`` columns.
     """
     numbered = F.transform(
         message_readings(F.col("msg_value"), rules.screening),
@@ -77,13 +102,13 @@ def clean_messages(records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     )
     kept = F.filter(numbered, lambda reading: verdict(reading, rules.screening) == OK)
     profiled = (
-        records.select(*RECORD_KEY, kept.alias("kept"))
+        records.select(*RECORD_KEY, *carried, kept.alias("kept"))
         .withColumns(_message_limits(F.col("kept"), rules.capping))
         .withColumns(_message_fill_values(F.col("kept"), rules))
     )
     # For a plain ``inline`` Spark adds a test for emptiness that would parse each message again.
     readings = profiled.select("*", F.inline_outer("kept")).filter(F.col("pos").isNotNull())
-    return add_event_time(_cap_and_fill(readings, rules).select(*READING_ORIGIN, *FIELDS))
+    return add_event_time(_cap_and_fill(readings, rules).select(*READING_ORIGIN, *carried, *FIELDS))
 
 
 def _cap_and_fill(rows: DataFrame, rules: Rules) -> DataFrame:

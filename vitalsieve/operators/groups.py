@@ -2,18 +2,20 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from vitalsieve.session import BROADCAST_BYTES, GROUP_ROWS, JOIN_SLICE_ROWS, size_limit
-from vitalsieve.workspace import pin_with_total
+from vitalsieve.workspace import observed_total, pin, pin_with_total
 
 Transform = Callable[[DataFrame], DataFrame]
 
 # A slice holds at least one part in this many of the rows of all hot keys. So fewer keys than that
 # need several slices, which bounds the list that salting broadcasts.
 _MOST_SLICES = 100_000
+# The largest share of a table that is copied, to keep further passes from reading the rest.
+_STORED_APART = 1 / 3
 _WORD_BYTES = 8
 
 
@@ -79,10 +81,8 @@ def attach(
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> Lookup:
     """The groups with more rows than one task should sort or hold, flagged by ``_large``."""
-    sizes = rows.groupBy(*keys).agg(
-        (F.count("*") > size_limit(rows.sparkSession, GROUP_ROWS)).alias("_large")
-    )
-    return Lookup(sizes.filter("_large"), keys)
+    large = _only_large(_sizes(rows, keys))
+    return Lookup(large.select(*keys, F.lit(True).alias("_large")), keys)
 
 
 def by_group_size(
@@ -90,15 +90,23 @@ def by_group_size(
 ) -> DataFrame:
     """Count the groups, and give each to the one of two equivalent methods that suits its size.
 
-    ``small`` may bring a whole group to one task; ``large`` must not. Without keys the table is
-    taken to be one large group.
+    ``small`` may bring a whole group to one task; ``large`` must not, and may take several passes.
+    If large groups hold little of the table, they are stored apart for these passes. Otherwise the
+    passes read most of it anyway, and take the small groups along. Without keys the table is taken
+    to be one large group.
     """
     if not keys:
         return large(rows)
-    oversized = large_groups(rows, keys)
-    if oversized.is_empty:
+    counted = Observation()
+    sizes = _sizes(rows, keys).observe(counted, F.sum("_rows").alias("total"))
+    sizes, in_large_groups = pin_with_total(_only_large(sizes), F.col("_rows"))
+    if not in_large_groups:
         return small(rows)
-    return small(oversized.join(rows, "anti")).unionByName(large(oversized.join(rows, "semi")))
+    if in_large_groups > _STORED_APART * observed_total(counted, rows.count):
+        return large(rows)
+    oversized = Lookup(sizes, keys)
+    apart = pin(oversized.join(rows, "semi"))
+    return small(oversized.join(rows, "anti")).unionByName(large(apart))
 
 
 def join_on_keys(
@@ -115,6 +123,14 @@ def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return join_on_keys(left, right, keys) if keys else _with_row(left, right)
 
 
+def _sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+
+
+def _only_large(sizes: DataFrame) -> DataFrame:
+    return sizes.filter(F.col("_rows") > size_limit(sizes.sparkSession, GROUP_ROWS))
+
+
 def _with_row(rows: DataFrame, single_row: DataFrame) -> DataFrame:
     packed = single_row.select(F.struct("*")).scalar()
     return rows.withColumn("_summary", packed).select(*rows.columns, "_summary.*")

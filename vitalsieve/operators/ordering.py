@@ -59,6 +59,21 @@ def range_number(rows: DataFrame, position: Column, ranges: int) -> Column:
     return F.least(F.floor((position - float(least)) / width), F.lit(ranges - 1))
 
 
+def even_range_number(rows: DataFrame, position: Column, ranges: int) -> Column:
+    """Like ``range_number``, but the ranges have about equally many rows, and none is empty.
+
+    The rows of each position are counted in one task, so it must be coarse, as hours or batches
+    are. The ranges depend on these counts alone.
+    """
+    counts = rows.groupBy(position.alias("position")).count()
+    middle = F.sum("count").over(Window.orderBy("position")) - F.col("count") / 2
+    number = F.floor(middle * ranges / F.sum("count").over(Window.partitionBy()))
+    starts = counts.withColumn("range", number).groupBy("range").agg(F.min("position"))
+    later_starts = ", ".join(f"{start}L" for _, start in sorted(starts.collect())[1:])
+    listed = F.expr(f"array({later_starts})").cast("array<bigint>")
+    return F.size(F.filter(listed, lambda start: start <= position))
+
+
 @dataclass(frozen=True)
 class Fold:
     """Something that ``scan`` accumulates; made by ``total``, ``previous`` and ``following``.

@@ -4,12 +4,13 @@ Spark's exact percentiles gather all of a group's values in one task. Here that
 groups that were counted and found small. In a large group the wanted rank is located by counting
 values in cells, then counting in finer cells within the one cell that holds the rank, until a
 single value is left. Those passes shuffle counts, never the values, and each narrows the
-search some thousand times. Two or three are usual, and no data needs more than seven.
+search some thousand times. Two or three are usual, and no data needs more than seven. The first
+also computes all other aggregates.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 from vitalsieve.functions.arrays import sorted_quantile, stack
 from vitalsieve.functions.statistics import quantile_rank
 from vitalsieve.functions.values import named
-from vitalsieve.operators.groups import Lookup, by_group_size, side_by_side
+from vitalsieve.operators.groups import Lookup, by_group_size
 from vitalsieve.operators.ordering import magnitude
 from vitalsieve.session import GROUP_ROWS, size_limit
 
 _CELLS_PER_PASS = 4096
+# The number of one more column, a constant, whose single cell holds all rows of a group.
+_WHOLE_GROUP = -1
 
 
 def summarize(
@@ -60,8 +63,7 @@ def summarize(
         return in_one_pass(part, lambda name: F.sort_array(F.collect_list(name)), sorted_quantile)
 
     def by_narrowing(part: DataFrame) -> DataFrame:
-        quantiles = _narrowed_quantiles(part, keys, columns, points)
-        return side_by_side(part.groupBy(*keys).agg(*aggregates), quantiles, keys)
+        return _narrowed_summary(part, keys, columns, points, aggregates)
 
     if not columns:
         return rows.groupBy(*keys).agg(*aggregates)
@@ -78,12 +80,21 @@ def summarize(
     return by_group_size(rows, keys, by_sorting, by_narrowing)
 
 
-def _narrowed_quantiles(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], points: Mapping[str, float]
+def _narrowed_summary(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    points: Mapping[str, float],
+    aggregates: Sequence[Column],
 ) -> DataFrame:
-    """Per group that has values, ``<column>_<point>``; all columns share the same passes."""
+    """Per group, the ``aggregates`` and ``<column>_<point>``; all share the same passes."""
     numbered = {number: {"_value": F.col(column)} for number, column in enumerate(columns)}
-    values = rows.select(*keys, stack("_column", numbered)).filter(F.col("_value").isNotNull())
+    numbered[_WHOLE_GROUP] = {"_value": F.lit(0)}
+    values = rows.select("*", stack("_column", numbered)).filter(F.col("_value").isNotNull())
+    of_group = F.when(F.col("_column") == _WHOLE_GROUP, F.struct(*aggregates)).alias("_others")
+    others = F.first("_others", ignorenulls=True)
+    if not keys:
+        others = F.coalesce(others, rows.limit(0).agg(F.struct(*aggregates)).scalar())
     picked = [
         F.max(F.when((F.col("_column") == number) & (F.col("_point") == point), F.col("_low")))
         .cast(rows.schema[column].dataType)
@@ -91,17 +102,24 @@ def _narrowed_quantiles(
         for number, column in enumerate(columns)
         for point in points
     ]
-    return _narrow(values, [*keys, "_column"], points).groupBy(*keys).agg(*picked)
+    cells = _narrow(values, [*keys, "_column"], points, of_group)
+    summary = cells.groupBy(*keys).agg(others.alias("_others"), F.struct(*picked).alias("_points"))
+    return summary.select(*keys, "_others.*", "_points.*")
 
 
-def _narrow(values: DataFrame, series: Sequence[str], points: Mapping[str, float]) -> DataFrame:
-    """Per series of ``_value`` and point, a cell that holds only the quantile, as ``_low``."""
+def _narrow(
+    values: DataFrame, series: Sequence[str], points: Mapping[str, float], aggregate: Column
+) -> DataFrame:
+    """Per series of ``_value`` and point, a cell that holds only the quantile, as ``_low``.
+
+    Cells that are settled in the first pass also have the ``aggregate`` of their rows.
+    """
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     searches = [*series, "_point"]
 
     total = F.sum("_size").over(Window.partitionBy(*series))
     ranks = {point: {"_rank": quantile_rank(p, F.col("_total"))} for point, p in points.items()}
-    cells = _count_cells(values, series, [magnitude(value)]).withColumn("_total", total)
+    cells = _count_cells(values, series, [magnitude(value)], aggregate).withColumn("_total", total)
     cells = cells.select("*", stack("_point", ranks))
 
     # A crowded cell is cut into equal parts; in any other, each value becomes a cell of its own.
@@ -110,24 +128,25 @@ def _narrow(values: DataFrame, series: Sequence[str], points: Mapping[str, float
     finer_cell = F.when(F.col("_size") > size_limit(values.sparkSession, GROUP_ROWS), position)
     own_cell = F.when(finer_cell.isNull(), value)
 
-    rank_in_cell = (F.col("_rank") - F.col("_below")).alias("_rank")
+    rank_in_cell = F.col("_rank") - F.col("_below")
     holds_rank = F.col("_rank").between(1, F.col("_size"))
     settled = []
     while True:
-        chosen = cells.select(*searches, low, high, "_size", rank_in_cell).filter(holds_rank)
+        chosen = cells.withColumn("_rank", rank_in_cell).filter(holds_rank)
         unsettled = Lookup(chosen, series, where=low < high)
         settled.append(unsettled.summary.filter(low == high))
         if unsettled.is_empty:
-            return reduce(DataFrame.unionByName, settled)
+            return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), settled)
         candidates = unsettled.join(values, "inner").filter(value.between(low, high))
         cells = _count_cells(candidates, [*searches, "_rank"], [finer_cell, own_cell])
 
 
-def _count_cells(values: DataFrame, series: Sequence[str], cell: Sequence[Column]) -> DataFrame:
+def _count_cells(
+    values: DataFrame, series: Sequence[str], cell: Sequence[Column], *aggregates: Column
+) -> DataFrame:
     """The size and value range of each non-empty cell, and how many values lie below it."""
-    counted = values.groupBy(*series, *(part.alias(f"_cell_{n}") for n, part in enumerate(cell)))
-    counted = counted.agg(
-        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
-    )
+    parts = {f"_cell_{number}": part for number, part in enumerate(cell)}
+    extent = {"_size": F.count("*"), "_low": F.min("_value"), "_high": F.max("_value")}
+    counted = values.groupBy(*series, *named(parts)).agg(*named(extent), *aggregates).drop(*parts)
     up_to_here = F.sum("_size").over(Window.partitionBy(*series).orderBy("_low"))
     return counted.withColumn("_below", up_to_here - F.col("_size"))

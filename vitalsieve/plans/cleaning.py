@@ -34,11 +34,11 @@ def clean_batches_to_store(
     the job does for the newest one. A row is one reading that passed screening.
     """
     feed = read_feed(spark, data_dir)
-    cleaned = clean_groups(screen_readings(null_missing(feed)), STANDARD, BATCH)
+    cleaned = clean_groups(screen_readings(null_missing(feed)), STANDARD, BATCH, clustered=True)
     schema = f"reading_no bigint, batch_id bigint, {CLEAN_READING}"
     store = PartitionedTable(spark, f"{output_folder(spark, output_dir)}/store", schema, "batch_id")
     store.replace(cleaned, clustered=True)
-    newest = feed.agg(F.max("batch_id")).first()[0]
+    newest = max(map(int, store.partitions()), default=None)
     store.replace(cleaned.filter(F.col("batch_id") == newest), clustered=True)
     return store.read()
 
@@ -177,8 +177,8 @@ def cleaning_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_outage_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the batches that all but lack a measure, so that its fills cannot be trusted.
 
-    A row is one such batch and measure, with the values it has beside the share that is usual in
-    the feed.
+    A row is one such batch and measure after screening, with the values it has beside the share
+    that is usual in the feed. A measure that the whole feed lacks is listed for every batch.
     """
     return batches.sensor_outages(read_feed(spark, data_dir))
 

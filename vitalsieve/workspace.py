@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,11 +44,17 @@ def pin_with_total(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
     """Pin ``rows``, and sum ``amount`` over them in the same pass."""
     observation, total = Observation(), F.sum(amount).alias("total")
     pinned = pin(rows.observe(observation, total))
+    return pinned, observed_total(observation, lambda: pinned.agg(total).first()[0])
 
-    # The sum comes as a listener event, which an overloaded application may drop. Rather than
-    # wait for ever, read the pinned rows once more.
+
+def observed_total(observation: Observation, recount: Callable[[], int | None]) -> int:
+    """The metric ``total`` of a finished action, or 0 for null.
+
+    It comes as a listener event, which an overloaded application may drop. Rather than wait for
+    ever, this then has the rows counted once more.
+    """
     observed = {}
     waiter = threading.Thread(target=lambda: observed.update(observation.get), daemon=True)
     waiter.start()
     waiter.join(_OBSERVATION_WAIT_SECONDS)
-    return pinned, (observed or pinned.agg(total).first())["total"] or 0
+    return (observed["total"] if observed else recount()) or 0
