@@ -1,5 +1,8 @@
 """Finding and undoing what earlier runs, and devices with a wrong clock, left behind."""
 
+from collections.abc import Sequence
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,9 @@ from vitalsieve.operators.screening import has_wearer, null_missing, timed_readi
 from vitalsieve.rules import BLANK_FEED, STANDARD
 from vitalsieve.schema import KEY_FIELDS, LABELS, MEASURES, WRITE_ORDER
 
+# The dates at which clocks commonly start after losing power.
+RESET_DATES = (date(1970, 1, 1), date(1980, 1, 6), date(2000, 1, 1), date(2001, 1, 1))
+
 _OLD_DEFAULT_AGE = BLANK_FEED.filling.mode_defaults["age"]
 
 
@@ -66,16 +72,25 @@ def repair_labels(store: DataFrame) -> DataFrame:
     return repaired.select(*store.columns, (differences > 0).alias("changed"))
 
 
-def redate(feed: DataFrame, max_days_apart: int = 365) -> DataFrame:
-    """The readings whose date is implausibly far from their arrival, with a repaired time.
+def redate(
+    feed: DataFrame, reset_dates: Sequence[date] = RESET_DATES, max_days_apart: int = 365
+) -> DataFrame:
+    """The readings that bear one of the ``reset_dates`` far from their arrival, with a new time.
 
-    A device whose calendar was reset still counts hours, so the reading is put at the latest such
-    hour of day that had ended when it arrived.
+    Such a device still counts hours, so the reading is put at the latest such hour of day that had
+    ended when it arrived. Other old dates are taken for a backfill, and so is a reset date that
+    borders on another day of the same wearer.
     """
     hour, arrival = whole_hour(F.col("hour")), F.col("arrived_at")
-    days_apart = F.date_diff(arrival.cast("date"), "date")
+    is_far = F.abs(F.date_diff(arrival.cast("date"), "date")) > max_days_apart
+    suspects = timed_readings(feed).filter(F.col("date").isin(*reset_dates) & is_far)
+
+    bordering = [day + timedelta(step) for day in reset_dates for step in (-1, 1)]
+    either_side = F.explode(F.array(F.date_sub("date", 1), F.date_add("date", 1))).alias("date")
+    series = feed.filter(has_wearer() & F.col("date").isin(bordering)).select("id", either_side)
+    misdated = attach(suspects, series.distinct(), ["id", "date"], "anti")
+
     repaired = reading_time(add_hours(arrival, -hour - 1).cast("date"), hour)
-    misdated = timed_readings(feed).filter(F.abs(days_apart) > max_days_apart)
     return misdated.select("reading_no", "id", arrival, "time", repaired.alias("repaired_time"))
 
 

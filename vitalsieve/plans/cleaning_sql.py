@@ -127,8 +127,8 @@ SENSOR_OUTAGES = f"""
 SELECT * FROM (
     SELECT batch_id, measure, count(*) AS readings, count(value) AS present,
         sum(present) OVER feed / sum(readings) OVER feed AS usual_share
-    FROM {per_measure(FEED)} GROUP BY batch_id, measure WINDOW feed AS (PARTITION BY measure))
-WHERE present < readings * usual_share / 2
+    FROM {per_measure(_SCREENED)} GROUP BY batch_id, measure WINDOW feed AS (PARTITION BY measure))
+WHERE 20 * present < readings OR present < readings * usual_share / 2
     AND present < readings * usual_share - 3 * sqrt(readings * usual_share * (1 - usual_share))
 """
 
@@ -136,10 +136,12 @@ MEASURE_CORRELATIONS = f"""
 WITH cells AS (
     SELECT reading_no, measure, value,
         coalesce(value, avg(value) OVER (PARTITION BY batch_id, measure), 0) AS filled
-    FROM {per_measure(capped(FEED, "batch_id"))})
+    FROM {per_measure(capped(FEED, "batch_id"))}
+    UNION ALL SELECT NULL, unnest([{each("'@'", MEASURES)}]), NULL, NULL)
 SELECT a.measure AS measure_a, b.measure AS measure_b, count(a.value + b.value) AS pairs,
     nullif(corr(a.value, b.value), 'NaN') AS corr_observed,
     nullif(corr(a.filled, b.filled), 'NaN') AS corr_filled
-FROM cells a JOIN cells b ON a.reading_no = b.reading_no AND a.measure < b.measure
+FROM cells a JOIN cells b
+    ON a.reading_no IS NOT DISTINCT FROM b.reading_no AND a.measure < b.measure
 GROUP BY ALL
 """

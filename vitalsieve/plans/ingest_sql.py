@@ -59,19 +59,23 @@ FROM received WHERE copies > 1
 """
 
 PARTITION_LOAD = """
+WITH dated AS (SELECT *, msg_time::DATE AS msg_date FROM reading_messages)
 SELECT *, value_bytes / nullif(avg(value_bytes) OVER (PARTITION BY topic, msg_date), 0)
     AS load_factor
 FROM (
-    SELECT topic, msg_partition, msg_time::DATE AS msg_date, count(*) AS records,
+    SELECT topic, msg_partition, msg_date, count(msg_offset) AS records,
         coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes,
         coalesce(max(octet_length(msg_value)), 0)::INT AS largest_bytes
-    FROM reading_messages GROUP BY ALL)
+    FROM (SELECT DISTINCT topic, msg_partition FROM dated)
+    JOIN (SELECT DISTINCT topic, msg_date FROM dated) USING (topic)
+    LEFT JOIN dated USING (topic, msg_partition, msg_date) GROUP BY ALL)
 """
 
 SENDER_SILENCES = """
-SELECT lower(hex(msg_key)) AS key_hex,
-    lag(msg_time) OVER (PARTITION BY msg_key ORDER BY msg_time) AS last_heard,
-    msg_time AS heard_again, date_diff('hour', last_heard, heard_again) - 1 AS silent_hours
+SELECT lower(hex(msg_key)) AS key_hex, msg_time AS last_heard,
+    lead(msg_time) OVER (PARTITION BY msg_key ORDER BY msg_time) AS heard_again,
+    coalesce(date_diff('hour', last_heard, heard_again) - 1,
+        date_diff('hour', last_heard, (SELECT max(msg_time) FROM reading_messages))) AS silent_hours
 FROM reading_messages WHERE octet_length(msg_key) > 0 QUALIFY silent_hours >= 6
 """
 

@@ -1,5 +1,8 @@
 """Jobs that follow each wearer through time."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalsieve.maintenance import repairs
@@ -18,12 +21,15 @@ def trim_leading_per_wearer(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.after_warm_up(read_feed(spark, data_dir))
 
 
-def repair_reset_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_reset_clocks(
+    spark: SparkSession, data_dir: str, reset_dates: Sequence[date] = repairs.RESET_DATES
+) -> DataFrame:
     """Find readings from devices whose calendar was reset, and date them by their arrival.
 
-    A row is one reading dated over a year from its arrival, with its ``repaired_time``.
+    A row is one reading that bears one of the ``reset_dates``, with the time it claims and the one
+    it most likely had. Backfilled history is left alone, however old it is.
     """
-    return repairs.redate(read_feed(spark, data_dir))
+    return repairs.redate(read_feed(spark, data_dir), reset_dates)
 
 
 def wear_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

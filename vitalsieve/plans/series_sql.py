@@ -15,7 +15,10 @@ REDATED_READINGS = f"""
 SELECT reading_no, id, arrived_at, time, max(candidate) AS repaired_time
 FROM (
     SELECT *, (arrived_at::DATE - unnest([0, 1, 2])) + to_hours(hour(time)) AS candidate
-    FROM {FEED} WHERE abs(date_diff('day', time, arrived_at)) > 365)
+    FROM {FEED} own WHERE abs(date_diff('day', time, arrived_at)) > 365
+        AND date IN ('1970-01-01', '1980-01-06', '2000-01-01', '2001-01-01')
+        AND NOT EXISTS (FROM hourly_readings other
+            WHERE other.id = own.id AND abs(other.date - own.date) = 1))
 WHERE candidate + INTERVAL 1 HOUR <= arrived_at GROUP BY ALL
 """
 

@@ -126,49 +126,51 @@ def cleaning_impact(feed: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     )
 
 
-def sensor_outages(feed: DataFrame, max_ratio: float = 0.5, deviations: float = 3.0) -> DataFrame:
-    """The batches in which a measure is present far less often than in the feed as a whole.
+def sensor_outages(
+    feed: DataFrame,
+    min_share: float = 0.05,
+    max_ratio: float = 0.5,
+    deviations: float = 3.0,
+    rules: Rules = STANDARD,
+) -> DataFrame:
+    """The batches whose screened readings all but lack a measure, or have it unusually seldom.
 
-    The batch must have under ``max_ratio`` of the expected values, and fall short by more than
-    ``deviations`` binomial standard deviations, so that bad luck in a tiny batch does not count.
+    The first holds if none or under ``min_share`` of them have it. For the second, the batch must
+    have under ``max_ratio`` of what the whole feed leads to expect, and fall short by more than
+    ``deviations`` binomial standard deviations, so that bad luck in a small batch does not count.
     """
     counts = {name: {"readings": F.count("*"), "present": F.count(name)} for name in MEASURES}
-    measures = null_missing(feed.select(*BATCH, *MEASURES))
-    batches = pin(measures.groupBy(*BATCH).agg(stack("measure", counts)))
+    readings = screen_readings(null_missing(feed, rules.screening), rules.screening)
+    batches = pin(readings.groupBy(*BATCH).agg(stack("measure", counts)))
     overall = batches.groupBy("measure").agg(
         (F.sum("present") / F.sum("readings")).alias("usual_share")
     )
     present, usual = F.col("present"), F.col("usual_share")
     expected = F.col("readings") * usual
-    return attach(batches, overall, ["measure"]).filter(
-        (present < expected * max_ratio)
-        & (present < expected - F.sqrt(expected * (1 - usual)) * deviations)
+    is_scarce = (present == 0) | (present / F.col("readings") < min_share)
+    is_unusual = present < F.least(
+        expected * max_ratio, expected - F.sqrt(expected * (1 - usual)) * deviations
     )
+    return attach(batches, overall, ["measure"]).filter(is_scarce | is_unusual)
 
 
 def correlations(feed: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """For each pair of measures, their correlation before and after gaps take the batch mean."""
 
-    def sides(a: str, b: str) -> dict[str, Column]:
+    def figures(a: str, b: str) -> Column:
         observed = F.col(f"raw_{a}").isNotNull() & F.col(f"raw_{b}").isNotNull()
         x, y = F.col(a), F.col(b)
-        return {"x": F.when(observed, x), "y": F.when(observed, y), "x_filled": x, "y_filled": y}
-
-    pairs = list(combinations(sorted(MEASURES), 2))
-    firsts, seconds = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
-    return (
-        _raw_and_cleaned(null_missing(feed.select(*BATCH, *MEASURES)), rules)
-        .select(stack("pair", {number: sides(*pair) for number, pair in enumerate(pairs)}))
-        .groupBy("pair")
-        .agg(
-            firsts.alias("measure_a"),
-            seconds.alias("measure_b"),
-            F.count("x").alias("pairs"),
-            _pearson("x", "y").alias("corr_observed"),
-            _pearson("x_filled", "y_filled").alias("corr_filled"),
+        return F.struct(
+            F.lit(a).alias("measure_a"),
+            F.lit(b).alias("measure_b"),
+            F.count_if(observed).alias("pairs"),
+            _pearson(F.when(observed, x), F.when(observed, y)).alias("corr_observed"),
+            _pearson(x, y).alias("corr_filled"),
         )
-        .drop("pair")
-    )
+
+    pairs = F.array(*(figures(*pair) for pair in combinations(sorted(MEASURES), 2)))
+    cleaned = _raw_and_cleaned(null_missing(feed.select(*BATCH, *MEASURES)), rules)
+    return cleaned.agg(pairs.alias("figures")).select(F.inline("figures"))
 
 
 def _raw_and_cleaned(readings: DataFrame, rules: Rules) -> DataFrame:
@@ -178,7 +180,7 @@ def _raw_and_cleaned(readings: DataFrame, rules: Rules) -> DataFrame:
     return clean_groups(readings.select(*BATCH, *MEASURES, *raw), numbers_only, BATCH)
 
 
-def _pearson(x: str, y: str) -> Column:
+def _pearson(x: Column, y: Column) -> Column:
     """Pearson's correlation; null for a constant side, where ``corr`` fails under ANSI mode."""
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))

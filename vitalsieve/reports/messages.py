@@ -105,32 +105,43 @@ def offset_findings(records: DataFrame) -> DataFrame:
 
 
 def partition_load(records: DataFrame) -> DataFrame:
-    """Per partition and day, its traffic and how that compares with the topic's mean partition."""
+    """Per partition and day, its traffic and how that compares with the topic's mean partition.
+
+    Every partition that ever had a record counts on each day on which its topic had any.
+    """
     size = F.coalesce(F.octet_length("msg_value"), F.lit(0))
-    days = records.groupBy(*_LOG, F.col("msg_time").cast("date").alias("msg_date")).agg(
-        F.count("*").alias("records"),
-        F.sum(size).alias("value_bytes"),
-        F.max(size).alias("largest_bytes"),
+    busy = pin(
+        records.groupBy(*_LOG, F.col("msg_time").cast("date").alias("msg_date")).agg(
+            F.count("*").alias("records"),
+            F.sum(size).alias("value_bytes"),
+            F.max(size).alias("largest_bytes"),
+        )
     )
+    calendar = busy.select(*_LOG).distinct().join(busy[["topic", "msg_date"]].distinct(), "topic")
+    days = calendar.join(busy, [*_LOG, "msg_date"], "left").fillna(0)
     even_share = F.avg("value_bytes").over(Window.partitionBy("topic", "msg_date"))
     return days.withColumn("load_factor", F.try_divide("value_bytes", even_share))
 
 
 def sender_silences(records: DataFrame, min_hours: int = 6) -> DataFrame:
-    """Each long run of clock hours without a message from a site, between two hours with one.
+    """Each long run of clock hours without a message from a site that had been heard before.
 
-    The site is the record's key. Its records are first reduced to one row per hour, so a window
-    holds no more than the hours of the calendar.
+    A silence that lasts to the last hour of all records has no ``heard_again``. The site is the
+    record's key. Its records are first reduced to one row per hour, so a window holds no more than
+    the hours of the calendar.
     """
+    hour = hour_number(F.col("msg_time"))
     hours = (
         records.filter(F.octet_length("msg_key") > 0)
-        .groupBy("msg_key", hour_number(F.col("msg_time")).alias("hour_no"))
+        .groupBy("msg_key", hour.alias("hour_no"))
         .agg(F.min("msg_time").alias("earliest"), F.max("msg_time").alias("latest"))
+        .withColumn("end_of_records", records.agg(F.max(hour) + 1).scalar())
     )
     in_order = Window.partitionBy("msg_key").orderBy("hour_no")
+    end = F.coalesce(F.lead("hour_no").over(in_order), "end_of_records")
     return hours.select(
         F.lower(F.hex("msg_key")).alias("key_hex"),
-        F.lag("latest").over(in_order).alias("last_heard"),
-        F.col("earliest").alias("heard_again"),
-        (F.col("hour_no") - F.lag("hour_no").over(in_order) - 1).alias("silent_hours"),
+        F.col("latest").alias("last_heard"),
+        F.lead("earliest").over(in_order).alias("heard_again"),
+        (end - F.col("hour_no") - 1).alias("silent_hours"),
     ).filter(F.col("silent_hours") >= min_hours)
