@@ -17,7 +17,8 @@ from vitalsieve.settings import SettingsError, load_settings
 from vitalsieve.sources.history import read_export_files
 from vitalsieve.sources.stores import write_table
 from vitalsieve.streaming.catalog import LIVE_JOBS
-from vitalsieve.streaming.cleaner import cleaner_job
+from vitalsieve.streaming.cleaner import Scope, cleaner_job
+from vitalsieve.streaming.dashboard import dashboard_job
 from vitalsieve.streaming.job import StreamJob
 from vitalsieve.streaming.landing import preview_job
 from vitalsieve.workspace import output_folder
@@ -41,6 +42,18 @@ def _clean(options: argparse.Namespace) -> None:
     _keep_running(cleaner_job(spark, deployment), settings.interval, options.drain)
 
 
+def _dashboard(options: argparse.Namespace) -> None:
+    """Clean a stream of messages into a store, and keep a table of daily figures current."""
+    settings = load_settings(options.settings)
+    settings.require("source", "sinks", "dashboard", "checkpoint")
+    if len(settings.sinks) > 1 or settings.scope is not Scope.MESSAGE:
+        raise SettingsError("the dashboard needs exactly one sink and the scope of a message")
+    spark = build_session("vitalsieve dashboard", settings.spark)
+    records, [store] = settings.source.read_stream(spark, BROKER_RECORD), settings.sinks
+    job = dashboard_job(records, store, settings.dashboard, settings.checkpoint, settings.rules)
+    _keep_running(job, settings.interval, options.drain)
+
+
 def _follow(options: argparse.Namespace) -> None:
     """Run another streaming job on the source of a settings file."""
     settings, live = load_settings(options.settings), LIVE_JOBS[options.job]
@@ -69,8 +82,8 @@ def _publish(options: argparse.Namespace) -> None:
     settings.require("sinks")
     spark = build_session("vitalsieve publish", settings.spark)
     records = history_messages(prepare_history(read_export_files(spark, options.export)))
-    writes = publish_in_order(records, settings.sinks, options.hours_per_write)
-    print(f"Published in {writes} writes.")
+    publish_in_order(records, settings.sinks, options.partitions)
+    print("Published.")
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -112,9 +125,9 @@ def _job_name(name: str) -> str:
     return name
 
 
-def _hours(text: str) -> int:
+def _count(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
-        raise argparse.ArgumentTypeError("must be a whole number of hours, at least 1")
+        raise argparse.ArgumentTypeError("must be a whole number, at least 1")
     return int(text)
 
 
@@ -129,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
 
     clean, follow, preview = add("clean", _clean), add("follow", _follow), add("preview", _preview)
     follow.add_argument("job", choices=LIVE_JOBS, metavar="job", help=", ".join(LIVE_JOBS))
-    for streaming in (clean, follow, preview):
+    for streaming in (clean, follow, preview, add("dashboard", _dashboard)):
         streaming.add_argument("settings", help="a TOML file with the source, sinks and rules")
         streaming.add_argument("--drain", action="store_true", help="stop once caught up")
     follow.add_argument("output_dir", help="where the job keeps its tables and checkpoint")
@@ -138,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     publish = add("publish", _publish)
     publish.add_argument("export", help="a CSV file, or a folder of them")
     publish.add_argument("settings", help="a TOML file whose sinks take the messages")
-    publish.add_argument("--hours-per-write", type=_hours, default=1, help="hours sent at a time")
+    publish.add_argument("--partitions", type=_count, default=1, help="of a broker's topic")
 
     add("jobs", _jobs)
     run = add("run", _run)

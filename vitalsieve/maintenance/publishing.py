@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalsieve.functions.clock import hour_number, whole_hour
+from vitalsieve.functions.clock import whole_hour
 from vitalsieve.functions.values import count_true
 from vitalsieve.operators.ordering import number_rows
 from vitalsieve.operators.packing import as_broker_records, pack_by_size, unpack_messages
@@ -17,11 +17,11 @@ from vitalsieve.operators.screening import (
     trim_leading,
     type_readings,
 )
-from vitalsieve.schema import BROKER_RECORD, FIELDS
-from vitalsieve.sources.endpoints import Endpoint
+from vitalsieve.schema import FIELD_TYPES, FIELDS
+from vitalsieve.sources.endpoints import Endpoint, Kafka
 from vitalsieve.sources.history import Export
-from vitalsieve.sources.stores import PartitionedTable
-from vitalsieve.workspace import output_folder, pin
+from vitalsieve.sources.stores import write_table
+from vitalsieve.workspace import output_folder
 
 # Leaves room under a broker's usual limit of one megabyte for the reading that crosses it.
 MESSAGE_BYTES = 900_000
@@ -30,14 +30,18 @@ MESSAGE_BYTES = 900_000
 def prepare_history(export: Export, min_filled_share: float = MIN_FILLED_SHARE) -> DataFrame:
     """The export's typed readings at whole hours, from the first hour that has calories.
 
-    A field filled in less than ``min_filled_share`` of the records is null throughout.
+    A field filled in less than ``min_filled_share`` of the records is null throughout. The lines
+    are parsed once, into a table in shared storage of which later steps read single columns.
     """
-    records = export.records().select("file_no", "line_no", *FIELDS)
+    had_text = F.struct(*(F.when(F.isnotnull(name), True).alias(name) for name in FIELDS))
+    records = export.records().select("file_no", "line_no", *FIELDS, had_text.alias("had_text"))
+    typed = write_table(type_readings(records), output_folder(records.sparkSession))
     if min_filled_share:
-        too_sparse = sparse_columns(completeness(records, FIELDS, min_filled_share))
-        records = records.withColumns(dict.fromkeys(too_sparse, F.lit(None).cast("string")))
-    readings = type_readings(records).withColumn("hour", whole_hour(F.col("hour")).cast("double"))
-    return trim_leading(pin(add_event_time(readings)), "time", "calories").drop("start_time")
+        report = completeness(typed.select("had_text.*"), FIELDS, min_filled_share)
+        emptied = {name: F.lit(None).cast(FIELD_TYPES[name]) for name in sparse_columns(report)}
+        typed = typed.withColumns(emptied)
+    readings = typed.drop("had_text").withColumn("hour", whole_hour(F.col("hour")).cast("double"))
+    return trim_leading(add_event_time(readings), "time", "calories").drop("start_time")
 
 
 def history_messages(
@@ -48,23 +52,21 @@ def history_messages(
     return as_broker_records(pack_by_size(history, export_order, max_bytes), topic)
 
 
-def publish_in_order(
-    records: DataFrame, sinks: Sequence[Endpoint], hours_per_write: int = 1
-) -> int:
-    """Send records to the sinks in time order, each stretch of hours in one parallel write.
+def publish_in_order(records: DataFrame, sinks: Sequence[Endpoint], partitions: int = 1) -> None:
+    """Send records to each sink in one write, however many hours they span.
 
-    Returns the number of stretches.
+    A broker keeps order only within a partition, so the records are dealt evenly to so many
+    ``partitions`` of its topic, each of which one task fills in time order. Any other sink gets
+    them in consecutive ranges of time.
     """
-    spark = records.sparkSession
-    path = f"{output_folder(spark)}/queue"
-    queue = PartitionedTable(spark, path, f"{BROKER_RECORD}, stretch bigint", "stretch")
-    stretch = F.floor(hour_number(F.col("msg_time")) / hours_per_write)
-    queue.replace(records.withColumn("stretch", stretch))
-    queued, numbers = queue.read(), sorted(map(int, queue.partitions()))
-    for number in numbers:
-        for sink in sinks:
-            sink.append(queued.filter(F.col("stretch") == number).drop("stretch"))
-    return len(numbers)
+    queued = write_table(records, output_folder(records.sparkSession))
+    partition = F.pmod(F.hash("msg_offset"), F.lit(partitions))
+    for sink in sinks:
+        if isinstance(sink, Kafka):
+            dealt = queued.withColumn("partition", partition).repartitionById(partitions, partition)
+            sink.append(dealt.sortWithinPartitions("msg_offset"))
+        else:
+            sink.append(queued.orderBy("msg_offset"))
 
 
 def published_hours(records: DataFrame) -> DataFrame:

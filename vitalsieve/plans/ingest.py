@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalsieve.functions.readings import OK
+from vitalsieve.functions.salvage import salvaged_readings
 from vitalsieve.maintenance.publishing import history_messages, prepare_history, published_hours
 from vitalsieve.operators.ordering import integer_levels
 from vitalsieve.operators.packing import pack_by_count
 from vitalsieve.operators.screening import (
+    add_event_time,
     completeness,
     sparse_columns,
     timed_readings,
     type_readings,
 )
 from vitalsieve.reports import messages, wire
-from vitalsieve.schema import FIELDS
+from vitalsieve.schema import FIELDS, READING_ORIGIN, RECORD_KEY
 from vitalsieve.sources.history import Export
-from vitalsieve.sources.stores import write_table
+from vitalsieve.sources.stores import write_table, write_tables
 from vitalsieve.sources.tables import (
     MESSAGES,
     SIGNALS,
@@ -41,6 +43,20 @@ def triage_messages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return findings
 
 
+def salvage_cut_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Recover the readings that arrived whole in messages that were cut off.
+
+    The cleaner discards such a message. A row of the table ``salvaged`` is one object that was
+    closed before the cut, typed as the whole message would have given it and not screened.
+    """
+    recovered = F.posexplode(salvaged_readings(F.col("msg_value"))).alias("pos", "reading")
+    readings = read_messages(spark, data_dir).select(*RECORD_KEY, recovered)
+    timed = add_event_time(readings.select(*READING_ORIGIN, "reading.*"))
+    return write_table(timed, f"{output_folder(spark, output_dir)}/salvaged")
+
+
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take stock of the fields that senders actually use, to notice when their format changes.
 
@@ -82,14 +98,17 @@ def validate_wire_readings(
     """Sort text readings into a typed table and a quarantine that keeps their original text.
 
     Every reading gives one typed row, whose ``verdict`` is ok, sparse (under five fields) or no_key
-    (without id, date or hour).
+    (without id, date or hour). Both tables are written in one pass; the column ``original`` is
+    filled in the quarantine only.
     """
-    folder = output_folder(spark, output_dir)
-    judged = pin(wire.validate(read_wire(spark, data_dir)))
-    accepted = F.col("verdict") == OK
-    write_table(judged.filter(accepted).select(*FIELDS, "time"), f"{folder}/typed")
-    write_table(judged.filter(~accepted).select("original.*", "verdict"), f"{folder}/quarantine")
-    return judged.drop("original")
+    rejected = F.col("verdict") != OK
+    judged = wire.validate(read_wire(spark, data_dir))
+    return write_tables(
+        judged.withColumn("original", F.when(rejected, F.col("original"))),
+        F.when(rejected, "quarantine").otherwise("typed"),
+        ["typed", "quarantine"],
+        output_folder(spark, output_dir),
+    ).drop("original")
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:

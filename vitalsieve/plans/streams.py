@@ -2,8 +2,8 @@
 
 A table that is a folder is streamed in place. A table in a single file is replayed in deliveries,
 and the job stops and resumes between them. Either way the result is read back from what the job
-wrote, and a run with the same ``output_dir`` goes on from the checkpoint. For a live source, build
-the job from ``vitalsieve.streaming`` and ``start`` it.
+wrote, and a run with the same ``output_dir`` goes on from the checkpoint with the rows added since.
+For a live source, build the job from ``vitalsieve.streaming`` and ``start`` it.
 """
 
 from functools import reduce
@@ -15,11 +15,12 @@ from vitalsieve.functions.clock import hour_number
 from vitalsieve.maintenance.extracts import json_collection
 from vitalsieve.maintenance.publishing import history_messages, prepare_history
 from vitalsieve.operators.cleaning import clean_messages
+from vitalsieve.operators.ordering import even_range_number
 from vitalsieve.operators.packing import unpack_messages
 from vitalsieve.rules import BLANK_FEED, QUARTILE_RANK_ERROR, STANDARD
 from vitalsieve.schema import FIELDS
 from vitalsieve.settings import load_settings
-from vitalsieve.sources.endpoints import folder
+from vitalsieve.sources.endpoints import HourlyFolder, folder
 from vitalsieve.sources.files import is_folder
 from vitalsieve.sources.history import Export
 from vitalsieve.sources.tables import (
@@ -31,12 +32,14 @@ from vitalsieve.sources.tables import (
     read_history,
     read_spread,
     read_store,
+    read_table,
     table_path,
 )
 from vitalsieve.streaming import alerts, landing, memory, sessions, signals, totals
 from vitalsieve.streaming.cleaner import CleanerSettings, Scope, cleaner_job, read_cleaned
+from vitalsieve.streaming.dashboard import dashboard_job
 from vitalsieve.streaming.replay import InPlace, Playback, Replay, deliveries_for
-from vitalsieve.workspace import output_folder, pin
+from vitalsieve.workspace import output_folder
 
 # The session setting that names a settings file with a live broker and real databases.
 DEPLOYMENT = "spark.vitalsieve.deployment"
@@ -66,15 +69,16 @@ def stream_clean_blank_feed(
 
 
 def stream_clean_micro_batches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_triggers: int = 3
 ) -> DataFrame:
     """Run the cleaner with statistics pooled over each trigger.
 
     Pooling gives steadier limits than one small message can, and estimated quartiles keep it quick.
     Rows carry the ``epoch`` that cleaned them, and each epoch's count, limits, means and modes go
-    to the table ``report``.
+    to the table ``report``. Only ``min_triggers`` and the setting ``spark.vitalsieve.triggerBytes``
+    decide how a table is cut into epochs, so any cluster gives the same ones.
     """
-    playback = _replay(spark, data_dir, MESSAGES, output_dir, at_least=3)
+    playback = _stream(spark, data_dir, MESSAGES, output_dir, min_triggers)
     return _clean(
         playback,
         rules=STANDARD.with_rank_error(QUARTILE_RANK_ERROR),
@@ -89,16 +93,34 @@ def replay_history_to_store(
     """Load a CSV history through the same path that live readings take.
 
     The export is published as messages, which the cleaner consumes in time order. All readings of
-    an hour share their statistics, even if the hour needed several messages.
+    an hour share their statistics, even if the hour needed several messages. If a later run finds
+    more lines in the export, their hours are published again and replace the stored ones.
     """
     history = prepare_history(Export(read_history(spark, data_dir)), min_filled_share=0)
-    playback = Replay(
-        pin(history_messages(history)),
+    delivery = even_range_number(
+        history.select(F.col("time").alias("msg_time")),
         hour_number(F.col("msg_time")),
         deliveries_for(spark, table_path(data_dir, HISTORY)),
-        output_folder(spark, output_dir),
     )
-    return _clean(playback, scope=Scope.HOUR).select(*FIELDS, "time")
+    output = output_folder(spark, output_dir)
+    playback = Replay(history_messages(history), delivery, output, together="msg_time")
+    store = HourlyFolder("parquet", {"path": f"{output}/store"})
+    return _clean(playback, sinks=(store,), scope=Scope.HOUR).select(*FIELDS, "time")
+
+
+def stream_messages_to_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Clean the broker's messages into the store, and keep the dashboard's daily figures current.
+
+    A row is one date, with its wearers, totals and means. Of each wearer and hour only the reading
+    that was sent last counts, so a late or resent one revises its date.
+    """
+    playback = _stream(spark, data_dir, MESSAGES, output_dir)
+    store, dashboard, checkpoint = (
+        f"{playback.output}/{name}" for name in ("store", "dashboard", "checkpoint")
+    )
+    return playback.play(dashboard_job(playback.stream(), folder(store), dashboard, checkpoint))
 
 
 def broker_to_external_stores(
@@ -171,7 +193,8 @@ def stream_screened_with_restart(
     This serves consumers who must not see invented values. The run always stops part way and
     resumes, which also rehearses recovery on the storage in use.
     """
-    return _replay(spark, data_dir, MESSAGES, output_dir).run(landing.screening_job)
+    playback = _stream(spark, data_dir, MESSAGES, output_dir, min_triggers=2, restart=True)
+    return playback.run(landing.screening_job)
 
 
 def stream_drop_resent(
@@ -320,30 +343,28 @@ def stream_bpm_alerts(
 
 
 def _stream(
-    spark: SparkSession, data_dir: str, table: str, output_dir: str | None, at_once: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    output_dir: str | None,
+    min_triggers: int = 1,
+    **in_place: bool,
 ) -> Playback:
-    """The table as a stream: in place if it is a folder, else replayed."""
-    path = table_path(data_dir, table)
+    """The table as a stream: in place if it is a folder, else in whole batches or broker hours."""
+    path, output = table_path(data_dir, table), output_folder(spark, output_dir)
     if is_folder(spark, path):
-        return InPlace(spark, path, TABLE_SCHEMAS[table], output_folder(spark, output_dir), at_once)
-    return _replay(spark, data_dir, table, output_dir)
+        return InPlace(spark, path, TABLE_SCHEMAS[table], output, min_triggers, **in_place)
+    position = F.col("batch_id") if table == FEED else hour_number(F.col("msg_time"))
+    deliveries = deliveries_for(spark, path, max(min_triggers, 2))
+    delivery = even_range_number(read_table(spark, data_dir, table), position, deliveries)
+    return Replay(read_spread(spark, data_dir, table), delivery, output)
 
 
 def _whole_batches(spark: SparkSession, data_dir: str, output_dir: str | None) -> Playback:
-    """The feed as a stream of whole batches in order; a batch may lie in any of the new files."""
+    """The feed for a job that sorts it into steps; a batch may lie in any of the new files."""
     return _stream(spark, data_dir, FEED, output_dir, at_once=True)
 
 
-def _replay(
-    spark: SparkSession, data_dir: str, table: str, output_dir: str | None, at_least: int = 2
-) -> Playback:
-    """The table in ordered deliveries of whole batches, or of whole hours of broker time."""
-    position = F.col("batch_id") if table == FEED else hour_number(F.col("msg_time"))
-    deliveries = deliveries_for(spark, table_path(data_dir, table), at_least)
-    rows = read_spread(spark, data_dir, table)
-    return Replay(rows, position, deliveries, output_folder(spark, output_dir))
-
-
 def _clean(playback: Playback, **settings) -> DataFrame:
     """Play the messages to the cleaner, which unless told otherwise writes to ``store``."""
     settings.setdefault("sinks", (folder(f"{playback.output}/store"),))

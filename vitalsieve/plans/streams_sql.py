@@ -43,6 +43,17 @@ CLEANED_HISTORY = f"""
 SELECT {FIELD_LIST}, time FROM {cleaned(_screened(trimmed_history(EXPORT_RECORDS)), "time")}
 """
 
+DASHBOARD_DAYS = f"""
+SELECT date, count(*) AS readings, count(DISTINCT id) AS wearers,
+    {each("sum(@) AS total_@", ("steps", "calories", "distance"))},
+    avg(bpm) AS bpm_mean, avg(temperature) AS temperature_mean
+FROM (
+    SELECT * FROM {cleaned(_screened(_READINGS), _RECORD)} WHERE hour >= 0 AND hour < 24
+    QUALIFY row_number() OVER (
+        PARTITION BY id, date, floor(hour) ORDER BY (msg_time, {_RECORD}, pos) DESC) = 1)
+GROUP BY date
+"""
+
 ARCHIVE_MANIFEST = f"""
 SELECT {_RECORD}, msg_time, lower(hex(msg_key)) AS key_hex,
     octet_length(msg_value)::INT AS value_bytes, sha256(msg_value) AS value_sha256

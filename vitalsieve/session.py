@@ -12,14 +12,20 @@ BROADCAST_BYTES = "spark.vitalsieve.maxBroadcastBytes"
 GROUP_ROWS = "spark.vitalsieve.maxGroupRows"
 # How many rows of one key a task of a shuffled join receives before the key is salted.
 JOIN_SLICE_ROWS = "spark.vitalsieve.joinSliceRows"
-# How much of a recorded table a streaming job takes in one trigger, for each core.
-TRIGGER_BYTES_PER_CORE = "spark.vitalsieve.triggerBytesPerCore"
+# How much of a recorded table a streaming job takes in one trigger.
+TRIGGER_BYTES = "spark.vitalsieve.triggerBytes"
+# About how many rows of a backlog a job that needs whole batches in order takes in one step.
+STEP_ROWS = "spark.vitalsieve.stepRows"
+# Into how many buckets a new table of what a stream remembers is divided.
+MEMORY_BUCKETS = "spark.vitalsieve.memoryBuckets"
 
 _DEFAULT_LIMITS = {
     BROADCAST_BYTES: 32 << 20,
     GROUP_ROWS: 1 << 16,
     JOIN_SLICE_ROWS: 1 << 18,
-    TRIGGER_BYTES_PER_CORE: 128 << 20,
+    TRIGGER_BYTES: 4 << 30,
+    STEP_ROWS: 1 << 28,
+    MEMORY_BUCKETS: 32,
 }
 
 # Streaming state grows with the number of wearers, so on a cluster it is kept off the heap.

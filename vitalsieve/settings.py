@@ -16,7 +16,6 @@ from vitalsieve.sources.endpoints import Endpoint, endpoint
 from vitalsieve.streaming.cleaner import CleanerSettings, Scope
 
 _VARIABLE = re.compile(r"\$\{(\w+)\}")
-_SECTIONS = {"spark", "source", "sinks", "report", "checkpoint", "interval", "scope", "rules"}
 
 
 class SettingsError(ValueError):
@@ -31,6 +30,7 @@ class Settings:
     source: Endpoint | None
     sinks: tuple[Endpoint, ...]
     report: Endpoint | None
+    dashboard: str | None
     checkpoint: str | None
     interval: str
     scope: Scope
@@ -59,13 +59,14 @@ def load_settings(path: str, environment: Mapping[str, str] = os.environ) -> Set
             document = _expanded(tomllib.load(file), environment)
     except (OSError, tomllib.TOMLDecodeError) as error:
         raise SettingsError(f"cannot read {path}: {error}") from error
-    _reject_unknown(document, _SECTIONS, "the settings")
+    _reject_unknown(document, {section.name for section in fields(Settings)}, "the settings")
     scopes = {scope.value: scope for scope in Scope}
     return Settings(
         spark=_as_options(document.get("spark", {})),
         source=_endpoint(document["source"]) if "source" in document else None,
         sinks=tuple(map(_endpoint, document.get("sinks", ()))),
         report=_endpoint(document["report"]) if "report" in document else None,
+        dashboard=document.get("dashboard"),
         checkpoint=document.get("checkpoint"),
         interval=document.get("interval", "0 seconds"),
         scope=_choice(scopes, document.get("scope", Scope.MESSAGE.value), "scope"),

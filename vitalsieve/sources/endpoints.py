@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from vitalsieve.functions.clock import utc_clock, utc_instant
+from vitalsieve.functions.clock import hour_number, utc_clock, utc_instant
 from vitalsieve.functions.messages import reading_json
-from vitalsieve.schema import READING_ORIGIN
+from vitalsieve.schema import READING_ORIGIN, ddl
 from vitalsieve.sources.files import make_folder
-from vitalsieve.sources.stores import EPOCH, write_epoch
+from vitalsieve.sources.stores import EPOCH, PartitionedTable, write_epoch
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,10 @@ class Endpoint:
         writer = self.encode(rows).writeStream.outputMode("append")
         return writer.format(self.format).options(**self.options)
 
+    def folders(self) -> tuple[str, ...]:
+        """The folder that it keeps its rows in, if any."""
+        return ()
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Rows in the shape that the system takes."""
         return rows
@@ -64,6 +68,9 @@ class Folder(Endpoint):
     def append_epoch(self, rows: DataFrame, epoch: int) -> None:
         write_epoch(rows, epoch, file_format=self.format, **self.options)
 
+    def folders(self) -> tuple[str, ...]:
+        return (self.options["path"],)
+
     def _load(self, spark: SparkSession, reader, schema: str) -> DataFrame:
         # Like a topic, a folder that nothing has been written to yet is empty, not an error.
         make_folder(spark, self.options["path"])
@@ -72,12 +79,26 @@ class Folder(Endpoint):
         return super()._load(spark, reader.schema(declared), schema).select(*declared.names)
 
 
+class HourlyFolder(Folder):
+    """A Parquet folder for epochs of whole hours: an hour that comes again replaces itself."""
+
+    def append_epoch(self, rows: DataFrame, epoch: int) -> None:
+        rows = rows.withColumn(EPOCH, F.lit(epoch).cast("long"))
+        rows = rows.withColumn("hour_no", hour_number(F.col("time")))
+        schema = ddl(dict(rows.dtypes))
+        PartitionedTable(rows.sparkSession, self.options["path"], schema, "hour_no").replace(rows)
+
+
 class Kafka(Endpoint):
-    """Topics of a broker. Takes broker records as they are, and other rows as one message each."""
+    """Topics of a broker. Takes broker records as they are, and other rows as one message each.
+
+    A record goes to the ``partition`` that it names, else to that of its key.
+    """
 
     def encode(self, rows: DataFrame) -> DataFrame:
         if "msg_value" in rows.columns:
-            return rows.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+            named = ["partition"] if "partition" in rows.columns else []
+            return rows.selectExpr("msg_key AS key", "msg_value AS value", *named)
         return rows.select(reading_json(rows.columns).alias("value"))
 
     def decode(self, rows: DataFrame) -> DataFrame:

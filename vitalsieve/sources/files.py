@@ -35,8 +35,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The values of the ``column=value`` folders directly inside a folder."""
+    """The values of the ``column=value`` folders directly inside a folder, if it exists."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
     return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
 

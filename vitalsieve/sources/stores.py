@@ -8,15 +8,17 @@ which readers skip. A bad merge can thus be undone, and retention is left to the
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalsieve.operators.groups import join_on_keys
 from vitalsieve.operators.repeats import latest_per_key
+from vitalsieve.session import MEMORY_BUCKETS, size_limit
 from vitalsieve.sources import files
 
 EPOCH = "epoch"
+_BUCKET = "bucket"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -25,8 +27,44 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_tables(rows: DataFrame, name: Column, names: Sequence[str], folder: str) -> DataFrame:
+    """Write each row to the new table that ``name`` picks, in one pass; returns all, read back."""
+    spark, draft = rows.sparkSession, f"{folder}/_drafts/{uuid.uuid4().hex}"
+    rows.withColumn("table", name).write.partitionBy("table").parquet(draft)
+    for table in names:
+        files.make_folder(spark, f"{draft}/table={table}")
+        files.move(spark, f"{draft}/table={table}", f"{folder}/{table}")
+    return spark.read.schema(rows.schema).parquet(*(f"{folder}/{table}" for table in names))
+
+
+def tie_to_checkpoint(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Record which checkpoint's stream writes under ``path``, and refuse any other.
+
+    A new checkpoint counts its epochs from 0 again. They would pass for retries of those already
+    stored, and so be skipped or take their place.
+    """
+    own = files.partition_values(spark, f"{checkpoint}/_identity", "id")
+    owner = files.partition_values(spark, f"{path}/_written_by", "id")
+    if owner:
+        is_foreign = owner != own
+    else:
+        has_epochs = files.partition_values(spark, path, EPOCH)
+        is_used = has_epochs or files.is_folder(spark, f"{path}/_spark_metadata")
+        is_foreign = is_used and not files.is_folder(spark, f"{checkpoint}/offsets")
+    if is_foreign:
+        raise ValueError(f"{path} belongs to another checkpoint; restore that, or use a new folder")
+    [identity] = own or [uuid.uuid4().hex]
+    files.make_folder(spark, f"{checkpoint}/_identity/id={identity}")
+    files.make_folder(spark, f"{path}/_written_by/id={identity}")
+
+
 def write_epoch(
-    rows: DataFrame, epoch: int, path: str, file_format: str = "parquet", **options: str
+    rows: DataFrame,
+    epoch: int,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    **options: str,
 ) -> None:
     """Write a micro-batch as the partition of its epoch, in place of an earlier attempt at it."""
     spark = rows.sparkSession
@@ -34,7 +72,7 @@ def write_epoch(
         raise ValueError(f"{path} is ahead of epoch {epoch}, so it belongs to another checkpoint")
     write_id = uuid.uuid4().hex
     draft = f"{path}/_drafts/{write_id}"
-    rows.write.format(file_format).options(**options).save(draft)
+    rows.write.format(file_format).options(**options).partitionBy(*partition_by).save(draft)
     _put_in_place(spark, draft, path, f"{EPOCH}={epoch}", write_id)
 
 
@@ -89,8 +127,6 @@ class PartitionedTable:
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have rows, as text."""
-        if not files.is_folder(self.spark, self.path):
-            return []
         return files.partition_values(self.spark, self.path, self.partition_column)
 
     def _swap_in_pending(self) -> None:
@@ -105,16 +141,22 @@ class PartitionedTable:
 class EpochTable:
     """A Parquet table that grows by one micro-batch at a time; a retry takes its own place."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
+        self.partition_by = partition_by
         self.schema = StructType.fromDDL(schema)
         self._stored_schema = f"{schema}, {EPOCH} bigint"
         files.make_folder(spark, path)
 
     def append(self, rows: DataFrame, epoch: int) -> None:
         """Write the table's columns of ``rows`` as an epoch."""
-        write_epoch(rows.to(self.schema), epoch, self.path)
+        rows = rows.to(self.schema)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        write_epoch(rows, epoch, self.path, partition_by=self.partition_by)
 
     def size_in_bytes(self) -> int:
         """How much storage the table takes."""
@@ -124,6 +166,10 @@ class EpochTable:
         """The epochs that have been written, be it without rows, in order."""
         return sorted(map(int, files.partition_values(self.spark, self.path, EPOCH)))
 
+    def last_epoch(self, before: int) -> int:
+        """The last epoch that was written ``before`` another, or -1."""
+        return max((epoch for epoch in self.epochs() if epoch < before), default=-1)
+
     def read(self, epochs: Sequence[int] | None = None) -> DataFrame:
         """The rows with their ``epoch``: all, or those of some epochs without listing the rest."""
         paths = [self.path] if epochs is None else [f"{self.path}/{EPOCH}={n}" for n in epochs]
@@ -141,9 +187,13 @@ class KeyedTable:
     Every epoch writes only the rows it changed, and a reader takes the newest version of each key.
     Earlier epochs are never touched, so a retried epoch finds the table as it first found it.
 
-    At most once in ``snapshot_every`` epochs the whole table is written out, so that readers can
-    skip all that is older. That happens only when the changes outweigh the snapshots so far, which
-    keeps the cost of snapshots in proportion to the changes however large the table grows.
+    Once in ``snapshot_every`` epochs the changes are compacted, so a reader never opens more
+    epochs than that, plus two. Usually only those since the last snapshot are merged. The whole
+    table is written as a new snapshot when all else outweighs the snapshots so far, which keeps
+    their cost in proportion however large the table grows.
+
+    A table that is looked up by a key column is divided into hash buckets of it (``bucket_by``),
+    and a lookup opens only the buckets of its keys. Their number is fixed when the table is made.
     """
 
     def __init__(
@@ -153,11 +203,22 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 24,
+        bucket_by: str | None = None,
     ):
         self.keys = list(keys)
+        self.columns = StructType.fromDDL(schema).names
         self.snapshot_every = snapshot_every
-        self.changes = EpochTable(spark, f"{path}/changes", f"{schema}, removed boolean")
-        self.snapshots = EpochTable(spark, f"{path}/snapshots", schema)
+        self._buckets: dict[str, Column] = {}
+        if bucket_by:
+            recorded = files.partition_values(spark, f"{path}/_layout", "buckets")
+            [count] = recorded or [size_limit(spark, MEMORY_BUCKETS)]
+            files.make_folder(spark, f"{path}/_layout/buckets={count}")
+            self._buckets[_BUCKET] = F.pmod(F.xxhash64(bucket_by), F.lit(int(count)))
+            schema = f"{schema}, {_BUCKET} bigint"
+        self.changes, self.merges, self.snapshots = (
+            EpochTable(spark, f"{path}/{name}", f"removed boolean, {schema}", [*self._buckets])
+            for name in ("changes", "merges", "snapshots")
+        )
 
     def upsert(self, rows: DataFrame, epoch: int, removed_keys: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, one per key, and take out ``removed_keys``."""
@@ -165,34 +226,49 @@ class KeyedTable:
         if removed_keys is not None:
             removals = removed_keys.withColumn("removed", F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.changes.append(changes, epoch)
-        is_due = (epoch + 1) % self.snapshot_every == 0
-        if is_due and self.changes.size_in_bytes() >= self.snapshots.size_in_bytes():
-            self.snapshots.append(self._merged(epoch + 1, snapshot_before=epoch), epoch)
+        self.changes.append(changes.withColumns(self._buckets), epoch)
+        if (epoch + 1) % self.snapshot_every == 0:
+            self._compact(epoch)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table as it stood ``before`` an epoch, or now.
 
-        ``among`` has some of the key columns and narrows the result to their values.
+        ``among`` has some key columns, any ``bucket_by`` included, and narrows the result to their
+        values.
         """
         if before is None:
             before = max(self.changes.epochs(), default=-1) + 1
-        return self._merged(before, snapshot_before=before, among=among)
-
-    def _merged(
-        self, before: int, snapshot_before: int, among: DataFrame | None = None
-    ) -> DataFrame:
-        since = max((n for n in self.snapshots.epochs() if n < snapshot_before), default=-1)
-        versions = self.changes.read(range(since + 1, before))
-        if since >= 0:
-            snapshot = self.snapshots.read([since]).withColumn("removed", F.lit(False))
-            versions = versions.unionByName(snapshot)
-        if among is not None:
+        versions = self._versions(before, compacted_before=before, with_snapshot=True)
+        if among is not None and before > 0:
+            for name, bucket in self._buckets.items():
+                touched = [row[0] for row in among.select(bucket).distinct().collect()]
+                versions = versions.filter(F.col(name).isin(touched))
             versions = join_on_keys(versions, among.distinct(), among.columns, "semi")
-        columns = self.snapshots.schema.names
-        values = [name for name in columns if name not in self.keys]
-        newest = latest_per_key(versions, self.keys, [EPOCH], [*values, "removed"])
-        return newest.filter(~F.col("removed")).select(*columns)
+        return self._newest(versions).filter("removed IS NOT TRUE").select(*self.columns)
+
+    def _compact(self, epoch: int) -> None:
+        others = self.changes.size_in_bytes() + self.merges.size_in_bytes()
+        is_due = others >= self.snapshots.size_in_bytes()
+        versions = self._versions(epoch + 1, compacted_before=epoch, with_snapshot=is_due)
+        newest = self._newest(versions).withColumns(self._buckets)
+        if is_due:
+            self.snapshots.append(newest.filter("removed IS NOT TRUE"), epoch)
+        else:
+            self.merges.append(newest, epoch)
+
+    def _versions(self, before: int, compacted_before: int, with_snapshot: bool) -> DataFrame:
+        snapshot = self.snapshots.last_epoch(compacted_before)
+        merge = self.merges.last_epoch(compacted_before)
+        versions = self.changes.read(range(max(snapshot, merge) + 1, before))
+        if merge > snapshot:
+            versions = versions.unionByName(self.merges.read([merge]))
+        if with_snapshot and snapshot >= 0:
+            versions = versions.unionByName(self.snapshots.read([snapshot]))
+        return versions
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in self.columns if name not in self.keys]
+        return latest_per_key(versions, self.keys, [EPOCH], [*values, "removed"])
 
 
 def _put_in_place(

@@ -2,24 +2,25 @@
 
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalsieve.operators.cleaning import (
-    apply_profile,
+    clean_by_lookup,
     clean_groups,
     clean_messages,
     cleaning_profile,
 )
+from vitalsieve.operators.groups import Lookup
 from vitalsieve.rules import STANDARD, Rules
 from vitalsieve.schema import BROKER_RECORD, CLEAN_READING, MEASURES, ORIGIN
 from vitalsieve.sources.endpoints import Endpoint
 from vitalsieve.sources.stores import EPOCH
 from vitalsieve.streaming.job import StreamJob, append_to, cached
 from vitalsieve.streaming.landing import screened_readings
-from vitalsieve.workspace import pin
 
 
 class Scope(Enum):
@@ -64,8 +65,10 @@ def cleaner_job(spark: SparkSession, settings: CleanerSettings) -> StreamJob:
     else:
         rows, handle = screened_readings(records, settings.rules.screening), _clean_and_store
     writer = rows.writeStream.foreachBatch(lambda batch, epoch: handle(settings, batch, epoch))
-    first_sink = settings.sinks[0]
-    return StreamJob(spark, writer, settings.checkpoint, lambda: read_cleaned(spark, first_sink))
+    written = filter(None, (*settings.sinks, settings.report))
+    folders = [path for sink in written for path in sink.folders()]
+    result = partial(read_cleaned, spark, settings.sinks[0])
+    return StreamJob(spark, writer, settings.checkpoint, result, folders)
 
 
 def read_cleaned(spark: SparkSession, sink: Endpoint) -> DataFrame:
@@ -85,9 +88,9 @@ def _clean_and_store(settings: CleanerSettings, readings: DataFrame, epoch: int)
         if settings.report is None:
             _store(settings, clean_groups(readings, rules, keys), epoch)
         else:
-            profile = pin(cleaning_profile(readings, rules, keys))
-            _store(settings, apply_profile(readings, profile, rules, keys), epoch)
-            settings.report.append_epoch(profile, epoch)
+            profile = Lookup(cleaning_profile(readings, rules, keys), keys)
+            _store(settings, clean_by_lookup(readings, profile, rules), epoch)
+            settings.report.append_epoch(profile.summary, epoch)
 
 
 def _store(settings: CleanerSettings, cleaned: DataFrame, epoch: int) -> None:

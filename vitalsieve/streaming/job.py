@@ -10,17 +10,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from vitalsieve.schema import ddl
 from vitalsieve.session import sized_for_streams
 from vitalsieve.sources.endpoints import Endpoint
-from vitalsieve.sources.stores import KeyedTable
+from vitalsieve.sources.stores import KeyedTable, tie_to_checkpoint
+
+_POLL_SECONDS = 0.02
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream with its sink and checkpoint. ``result()`` reads what it has written so far."""
+    """A stream with its sink and checkpoint. ``result()`` reads what it has written so far.
+
+    The job refuses to start if one of the ``folders`` it writes was filled from another checkpoint.
+    """
 
     spark: SparkSession
     writer: DataStreamWriter
     checkpoint: str
     result: Callable[[], DataFrame]
+    folders: Sequence[str] = ()
 
     def start(self, interval: str = "0 seconds") -> StreamingQuery:
         """Run from where the checkpoint left off until stopped, with a trigger every interval."""
@@ -32,7 +38,16 @@ class StreamJob:
         query.awaitTermination()
         return query
 
+    def stop_after_one_trigger(self) -> None:
+        """Run until a trigger is committed, and break off whatever has begun since."""
+        query = self._start(availableNow=True)
+        while not query.awaitTermination(_POLL_SECONDS):
+            if query.lastProgress:
+                query.stop()
+
     def _start(self, **trigger) -> StreamingQuery:
+        for path in self.folders:
+            tie_to_checkpoint(self.spark, path, self.checkpoint)
         writer = self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
         with sized_for_streams(self.spark):
             return writer.start()
@@ -45,6 +60,7 @@ def append_to(rows: DataFrame, sink: Endpoint, checkpoint: str) -> StreamJob:
         sink.stream_writer(rows),
         checkpoint,
         lambda: sink.read(rows.sparkSession, ddl(dict(rows.dtypes))),
+        sink.folders(),
     )
 
 
@@ -66,7 +82,7 @@ def for_each_batch(
     After a failure the last epoch is handed over again, so ``handle`` must be safe to repeat.
     """
     writer = rows.writeStream.outputMode("update").foreachBatch(handle)
-    return StreamJob(rows.sparkSession, writer, f"{output}/checkpoint", result)
+    return StreamJob(rows.sparkSession, writer, f"{output}/checkpoint", result, [output])
 
 
 @contextmanager

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalsieve.functions.clock import utc_instant
 from vitalsieve.operators.ordering import number_rows
 from vitalsieve.operators.packing import unpack_messages
 from vitalsieve.operators.screening import require_columns, screen_readings
@@ -87,22 +86,22 @@ def first_arrivals(
 ) -> DataFrame:
     """Each combination of ``columns`` once, in the trigger that first delivers it.
 
-    That takes state for every combination ever seen. Where repeats are known to come within a
-    ``horizon`` of ``msg_time``, such as ``"7 days"``, older state is dropped.
+    That takes state for every combination ever seen. Where a repeat is known to be processed within
+    a ``horizon`` of the copy before it, such as ``"7 days"``, state is kept for two horizons at
+    most. They run on the clock of the triggers, so no row is too late to count as a first arrival.
     """
-    if horizon is not None:
-        # This state is keyed by bytes, in which -0.0 differs from 0.0; adding zero drops the sign.
-        unsigned = {name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"}
-        timed = rows.withColumns({**unsigned, "_received": utc_instant(F.col("msg_time"))})
-        recent = timed.withWatermark("_received", horizon)
-        return recent.dropDuplicatesWithinWatermark(list(columns)).select(*columns)
-
     # ``dropDuplicates`` would send all copies of a row to one task; an aggregation merges them
     # before the shuffle. In a stream the current timestamp is that of the trigger, so a
     # combination is new as long as all its copies bear the same one.
-    copies = rows.withColumn("_trigger", F.current_timestamp()).groupBy(*columns)
-    is_new = F.min("_trigger") == F.max("_trigger")
-    return copies.agg(is_new.alias("_new")).filter("_new").drop("_new")
+    copies = rows.withColumn("_trigger", F.current_timestamp())
+    first, now = F.min("_trigger"), F.max("_trigger")
+    groups, is_new = list(columns), first == now
+    if horizon is not None:
+        # Of the two overlapping windows that hold a trigger, the older reaches back a full horizon.
+        copies = copies.withWatermark("_trigger", "0 seconds")
+        groups.append(F.window("_trigger", f"{horizon} {horizon}", horizon))
+        is_new &= now - F.col("window.start") >= F.col("window.end") - now
+    return copies.groupBy(*groups).agg(is_new.alias("_new")).filter("_new").select(*columns)
 
 
 def preview_job(rows: DataFrame, output: str, rows_shown: int = 20) -> StreamJob:

@@ -1,7 +1,7 @@
 """Jobs whose treatment of a batch depends on the batches before it.
 
-They take the landed feed as whole batches in ``batch_id`` order; a trigger may hold any number
-of them. What they remember is a table with a version per epoch, not per-key state in a task,
+They take the landed feed in steps of whole batches in ``batch_id`` order, and write each step as
+an epoch. What they remember is a table with a version per epoch, not per-key state in a task,
 which would route all rows of a busy id through one function call.
 """
 
@@ -16,7 +16,8 @@ from vitalsieve.operators.repeats import latest_known
 from vitalsieve.operators.screening import null_missing, wearer_readings
 from vitalsieve.schema import FEED_ROW, LABELS, MEASURES, ddl
 from vitalsieve.sources.stores import EpochTable, KeyedTable
-from vitalsieve.streaming.job import StreamJob, for_each_batch
+from vitalsieve.streaming.job import StreamJob
+from vitalsieve.streaming.steps import for_each_step
 from vitalsieve.workspace import pin
 
 _TALLIES = {
@@ -31,7 +32,8 @@ def running_mean_fill_job(feed: DataFrame, output: str) -> StreamJob:
     measures = ddl(dict.fromkeys(MEASURES, "double"))
     store = EpochTable(spark, f"{output}/store", f"reading_no bigint, {measures}")
     # The tallies under the null id are those of all rows together.
-    memory = KeyedTable(spark, f"{output}/memory", f"id string, {ddl(_TALLIES)}", ["id"])
+    tallies = f"id string, {ddl(_TALLIES)}"
+    memory = KeyedTable(spark, f"{output}/memory", tallies, ["id"], bucket_by="id")
     overall_means = [_mean(name).alias(f"overall_{name}") for name in MEASURES]
     filled = {m: F.coalesce(m, _mean(m), f"overall_{m}", F.lit(0.0)) for m in MEASURES}
 
@@ -46,7 +48,7 @@ def running_mean_fill_job(feed: DataFrame, output: str) -> StreamJob:
         store.append(readings.withColumns(filled), epoch)
         memory.upsert(running.summary.filter("is_last"), epoch)
 
-    return for_each_batch(feed, fill, output, store.rows)
+    return for_each_step(feed, fill, output, store.rows)
 
 
 def carry_labels_job(feed: DataFrame, output: str) -> StreamJob:
@@ -54,7 +56,7 @@ def carry_labels_job(feed: DataFrame, output: str) -> StreamJob:
     spark = feed.sparkSession
     labels = ddl(dict.fromkeys(("id", *LABELS), "string"))
     store = EpochTable(spark, f"{output}/store", f"reading_no bigint, {labels}, carried int")
-    memory = KeyedTable(spark, f"{output}/memory", labels, ["id"])
+    memory = KeyedTable(spark, f"{output}/memory", labels, ["id"], bucket_by="id")
 
     def carry(batch: DataFrame, epoch: int) -> None:
         readings = null_missing(batch.select("reading_no", "batch_id", "id", *LABELS))
@@ -76,7 +78,7 @@ def carry_labels_job(feed: DataFrame, output: str) -> StreamJob:
         latest = [latest_known(name, ["batch_id", "reading_no"]) for name in LABELS]
         memory.upsert(rows.filter(has_id).groupBy("id").agg(*latest), epoch)
 
-    return for_each_batch(feed, carry, output, store.rows)
+    return for_each_step(feed, carry, output, store.rows)
 
 
 def late_readings_job(feed: DataFrame, output: str, allowed_hours: int = 24) -> StreamJob:
@@ -109,7 +111,7 @@ def late_readings_job(feed: DataFrame, output: str, allowed_hours: int = 24) ->
         behind = hours_between(F.col("time"), F.col("cutoff")).alias("hours_behind")
         return side_table.rows().select("reading_no", "batch_id", "id", "time", "cutoff", behind)
 
-    return for_each_batch(feed, divert, output, late_rows)
+    return for_each_step(feed, divert, output, late_rows)
 
 
 def _tallies_per_batch(readings: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from vitalsieve.operators.ordering import range_number
+from vitalsieve.operators.groups import attach
 from vitalsieve.schema import ddl
-from vitalsieve.session import TRIGGER_BYTES_PER_CORE, size_limit
+from vitalsieve.session import TRIGGER_BYTES, size_limit
 from vitalsieve.sources import files
 from vitalsieve.sources.endpoints import Endpoint, folder
 from vitalsieve.streaming.job import StreamJob
 
+_CUT = "cut"
 _DELIVERY = "delivery"
 
 
@@ -42,52 +43,81 @@ class Playback:
 class InPlace(Playback):
     """A folder of Parquet files, streamed where it lies.
 
-    Nothing is copied, and a later run with the same output takes only the files that are new.
-    Triggers are of bounded size, unless the job must see all new files ``at_once``.
+    Nothing is copied, and a later run with the same output takes only the files that are new. A
+    trigger takes no more than the configured bytes, nor more than one part in ``min_triggers`` of
+    the folder, but at least one file. A job that orders its input itself gets it ``at_once``. With
+    ``restart``, the job is stopped after its first trigger and resumed from its checkpoint.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, output: str, at_once: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        output: str,
+        min_triggers: int = 1,
+        at_once: bool = False,
+        restart: bool = False,
     ):
-        pace = {} if at_once else {"maxBytesPerTrigger": str(trigger_bytes(spark))}
+        share = math.ceil(files.extent(spark, path).size_in_bytes / min_triggers)
+        limit = size_limit(spark, TRIGGER_BYTES)
+        limit = min(limit, share) if min_triggers > 1 and share else limit
+        pace = {} if at_once else {"maxBytesPerTrigger": str(limit)}
         super().__init__(spark, folder(path, **pace), schema, output)
+        self._restart = restart
+
+    def play(self, job: StreamJob) -> DataFrame:
+        if self._restart:
+            job.stop_after_one_trigger()
+        return super().play(job)
 
 
 class Replay(Playback):
-    """Rows cut into ``deliveries`` by ascending ranges of an integer ``position``.
+    """Rows that are not in a folder yet, sent in the order of their ``delivery`` number.
 
-    This is for a finished recording that should arrive in time order, or that lies in a single
-    file, which a file stream could only take as a whole. The deliveries are written in one pass
-    and released to an inbox one by one. The job stops after each and resumes from its checkpoint,
-    so a trigger sees whole deliveries only, and an interrupted replay can simply be run again.
+    This is for a table in a single file, which a file stream could only take as a whole, and for
+    messages that are made on the spot. The deliveries are written in one pass and released to an
+    inbox one by one. The job stops after each and resumes from its checkpoint, so a trigger sees
+    whole deliveries only, and an interrupted replay can simply be run again.
+
+    A later replay into the same output sends the rows that no earlier one had. Where rows with one
+    value of the column ``together`` must arrive together, all are sent again with a new one.
     """
 
-    def __init__(self, rows: DataFrame, position: Column, deliveries: int, output: str):
+    def __init__(self, rows: DataFrame, delivery: Column, output: str, together: str | None = None):
         self._inbox, self._waiting = f"{output}/inbox", f"{output}/waiting"
         source = folder(self._inbox, recursiveFileLookup="true")
         super().__init__(rows.sparkSession, source, ddl(dict(rows.dtypes)), output)
-        if not files.is_folder(self.spark, self._waiting):
-            draft = f"{self._waiting}-{uuid.uuid4().hex}"
-            numbered = rows.withColumn(_DELIVERY, range_number(rows, position, deliveries))
-            numbered.write.partitionBy(_DELIVERY).parquet(draft)
-            files.move(self.spark, draft, self._waiting)
+        cuts = self._numbers(self._waiting, _CUT)
+        unsent = self._unsent(rows, together) if cuts else rows
+        draft = f"{self._waiting}-{uuid.uuid4().hex}"
+        unsent.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(draft)
+        files.move(self.spark, draft, f"{self._waiting}/{_CUT}={len(cuts)}")
 
     def play(self, job: StreamJob) -> DataFrame:
-        waiting = sorted(map(int, files.partition_values(self.spark, self._waiting, _DELIVERY)))
-        if not waiting:
-            return super().play(job)
-        for number in waiting:
-            name = f"{_DELIVERY}={number}"
+        waiting = [
+            f"{_CUT}={cut}/{_DELIVERY}={number}"
+            for cut in self._numbers(self._waiting, _CUT)
+            for number in self._numbers(f"{self._waiting}/{_CUT}={cut}", _DELIVERY)
+        ]
+        # A delivery that an interrupted run has released must not share a trigger with the next.
+        if not waiting or self._numbers(self._inbox, _CUT):
+            job.drain()
+        for name in waiting:
             files.move(self.spark, f"{self._waiting}/{name}", f"{self._inbox}/{name}")
             job.drain()
         return job.result()
 
+    def _unsent(self, rows: DataFrame, together: str | None) -> DataFrame:
+        waiting = folder(self._waiting, recursiveFileLookup="true").read(self.spark, self.schema)
+        new = rows.exceptAll(waiting.union(self.source.read(self.spark, self.schema)))
+        return attach(rows, new[[together]].distinct(), [together], "semi") if together else new
 
-def trigger_bytes(spark: SparkSession) -> int:
-    """How much input one trigger should take on this cluster."""
-    return size_limit(spark, TRIGGER_BYTES_PER_CORE) * spark.sparkContext.defaultParallelism
+    def _numbers(self, path: str, name: str) -> list[int]:
+        return sorted(map(int, files.partition_values(self.spark, path, name)))
 
 
 def deliveries_for(spark: SparkSession, path: str, at_least: int = 2) -> int:
-    """Into how many deliveries the table at ``path`` must be cut to fit ``trigger_bytes``."""
-    return max(at_least, math.ceil(files.extent(spark, path).size_in_bytes / trigger_bytes(spark)))
+    """Into how many deliveries the table at ``path`` must be cut to fit the size of a trigger."""
+    size = files.extent(spark, path).size_in_bytes
+    return max(at_least, math.ceil(size / size_limit(spark, TRIGGER_BYTES)))

@@ -21,7 +21,8 @@ _SESSION = (
 
 def wear_sessions_job(feed: DataFrame, output: str, max_pause_hours: int = 3) -> StreamJob:
     """Keep one row per stretch in which a wearer's readings are never more than a pause apart."""
-    sessions = KeyedTable(feed.sparkSession, f"{output}/table", _SESSION, ["id", "first_time"])
+    keys = ["id", "first_time"]
+    sessions = KeyedTable(feed.sparkSession, f"{output}/table", _SESSION, keys, bucket_by="id")
 
     def merge(batch: DataFrame, epoch: int) -> None:
         readings = wearer_readings(batch)

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from vitalsieve.functions.values import count_true
 from vitalsieve.operators.packing import unpack_messages
 from vitalsieve.operators.screening import add_event_time, require_columns
-from vitalsieve.schema import FIELD_TYPES, KEY_FIELDS, MEASURES, ORIGIN, READING_ORIGIN, ddl
+from vitalsieve.schema import (
+    FIELD_TYPES,
+    KEY_FIELDS,
+    MEASURES,
+    ORIGIN,
+    READING_ORIGIN,
+    RECORD_KEY,
+    ddl,
+)
 from vitalsieve.sources.stores import EpochTable
 from vitalsieve.streaming.job import StreamJob, cached, for_each_batch, upsert_into
 from vitalsieve.streaming.landing import first_arrivals
@@ -25,7 +33,8 @@ def routing_job(
 ) -> StreamJob:
     """Land each topic's keyed readings in a table that has only that topic's measures.
 
-    A record delivered again counts once, at any distance unless a horizon bounds the state.
+    A record delivered again counts once, at any distance unless a horizon bounds the state. That
+    state is only each record's place in the log; the messages pass beside it.
     """
     columns = [*READING_ORIGIN, "id", "time", *MEASURES]
     tables = {
@@ -38,9 +47,11 @@ def routing_job(
     }
 
     def route(batch: DataFrame, epoch: int) -> None:
-        with cached(batch):
+        delivered = batch.filter("is_first IS NULL").dropDuplicates([*RECORD_KEY])
+        unseen = delivered.join(batch.filter("is_first"), [*RECORD_KEY], "semi")
+        with cached(batch), cached(_signal_readings(unseen)) as readings:
             for topic, table in tables.items():
-                table.append(batch.filter(F.col("topic") == topic), epoch)
+                table.append(readings.filter(F.col("topic") == topic), epoch)
 
     def all_tables() -> DataFrame:
         together = reduce(
@@ -49,8 +60,12 @@ def routing_job(
         )
         return together.select(*columns)
 
-    readings = first_arrivals(_signal_readings(records), columns, redelivery_horizon)
-    return for_each_batch(readings, route, output, all_tables)
+    subscribed = _subscribed(records)
+    firsts = first_arrivals(subscribed, RECORD_KEY, redelivery_horizon)
+    both = subscribed.unionByName(
+        firsts.withColumn("is_first", F.lit(True)), allowMissingColumns=True
+    )
+    return for_each_batch(both, route, output, all_tables)
 
 
 def assembly_job(records: DataFrame, output: str) -> StreamJob:
@@ -65,7 +80,7 @@ def assembly_job(records: DataFrame, output: str) -> StreamJob:
         for topic, measures in TOPIC_MEASURES.items()
     ]
     topic_of = {name: topic for topic, measures in TOPIC_MEASURES.items() for name in measures}
-    readings = _signal_readings(records).filter(F.col("time").isNotNull())
+    readings = _signal_readings(_subscribed(records)).filter(F.col("time").isNotNull())
     per_hour = readings.groupBy("id", "time").agg(*newest)
     assembled = per_hour.select(
         "id",
@@ -76,7 +91,10 @@ def assembly_job(records: DataFrame, output: str) -> StreamJob:
     return upsert_into(assembled, ["id", "time"], output)
 
 
+def _subscribed(records: DataFrame) -> DataFrame:
+    return records.filter(F.col("topic").isin(*TOPIC_MEASURES))
+
+
 def _signal_readings(records: DataFrame) -> DataFrame:
-    subscribed = records.filter(F.col("topic").isin(*TOPIC_MEASURES))
-    readings = unpack_messages(subscribed, fields=(*KEY_FIELDS, *MEASURES))
+    readings = unpack_messages(records, fields=(*KEY_FIELDS, *MEASURES))
     return add_event_time(require_columns(readings, KEY_FIELDS))
