@@ -23,6 +23,7 @@ STATEMENTS = {
     streams.stream_clean_messages: streams_sql.CLEANED_MESSAGES,
     streams.stream_clean_blank_feed: streams_sql.CLEANED_BLANK_FEED,
     streams.replay_history_to_store: streams_sql.CLEANED_HISTORY,
+    streams.stream_messages_to_dashboard: streams_sql.DASHBOARD_DAYS,
     streams.stream_archive_messages: streams_sql.ARCHIVE_MANIFEST,
     streams.stream_screened_with_restart: streams_sql.SCREENED_READINGS,
     streams.stream_drop_resent: streams_sql.DISTINCT_READINGS,

@@ -36,7 +36,8 @@ TIGHT_LIMITS = {
     session.BROADCAST_BYTES: 0,
     session.GROUP_ROWS: 8,
     session.JOIN_SLICE_ROWS: 8,
-    session.TRIGGER_BYTES_PER_CORE: 1,
+    session.TRIGGER_BYTES: 1,
+    session.STEP_ROWS: 200,
 }
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import START, add_files, broker_records, frame, rows, stored
 from vitalsieve import cli, session
+from vitalsieve.maintenance.publishing import publish_in_order
 from vitalsieve.plans import streams
 from vitalsieve.rules import BLANK_FEED
 from vitalsieve.schema import BROKER_RECORD, ORIGIN
@@ -161,6 +162,38 @@ def test_a_published_export_can_be_previewed_and_cleaned(command, tmp_path, caps
     ]
 
 
+def test_a_published_export_reaches_the_dashboard(command, tmp_path):
+    (tmp_path / "export.csv").write_text(EXPORT)
+    command("publish", tmp_path / "export.csv", EXAMPLES / "publish_to_folder.toml")
+    command("dashboard", EXAMPLES / "folder_to_folder.toml", "--drain")
+    [figures] = stored(tmp_path / "dashboard")
+    assert (figures["readings"], figures["wearers"], figures["total_calories"]) == (3, 2, 220.0)
+    assert len(stored(tmp_path / "store")) == 3
+
+
+def test_hundreds_of_hours_are_published_in_a_few_jobs(spark, tmp_path):
+    records = frame(spark, broker_records(["[]"] * 500), BROKER_RECORD)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "publishing")
+    publish_in_order(records, [endpoint("parquet", {"path": str(tmp_path)})])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [record["msg_offset"] for record in stored(tmp_path)] == list(range(500))
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("publishing")) < 10
+
+
+def test_each_partition_of_a_topic_is_filled_in_order_by_one_task(spark, monkeypatch):
+    sent = []
+
+    def send(kafka, records):
+        sent.extend(rows(kafka.encode(records).withColumn("task", F.spark_partition_id())))
+
+    monkeypatch.setattr(Kafka, "append", send)
+    records = frame(spark, broker_records(f"{n:03}" for n in range(100)), BROKER_RECORD)
+    publish_in_order(records, [endpoint("kafka")], partitions=4)
+    order = [(record["partition"], record["value"]) for record in sent]
+    assert len(order) == 100 and order == sorted(order)
+    assert {(record["partition"], record["task"]) for record in sent} == {(n, n) for n in range(4)}
+
+
 def test_the_session_can_name_the_deployment_of_the_two_store_job(spark, monkeypatch, tmp_path):
     add_files(tmp_path, reading_messages=broker_records([READING]))
     (tmp_path / "outbox").symlink_to(tmp_path / "reading_messages.parquet")
@@ -200,7 +233,7 @@ def test_jobs_are_listed_and_run_by_name(command, sample_dir, tmp_path, capsys):
         ("run wear_gap {folder}", "did you mean wear_gaps?"),
         ("run wear_gaps {folder}", "Path does not exist"),
         ("run stream_hourly_vitals {folder}", "there is nothing at"),
-        ("publish {folder} {folder} --hours-per-write 0", "at least 1"),
+        ("publish {folder} {folder} --partitions 0", "at least 1"),
     ],
 )
 def test_a_wrong_call_ends_with_a_message(command, tmp_path, capsys, call, complaint):

@@ -23,7 +23,6 @@ from tests.support import (
 )
 from vitalsieve.maintenance import extracts, repairs
 from vitalsieve.plans import cleaning, ingest, series, store
-from vitalsieve.schema import FIELDS
 from vitalsieve.sources import files
 from vitalsieve.sources.stores import EpochTable, PartitionedTable, write_table
 from vitalsieve.sources.tables import read_store
@@ -128,7 +127,7 @@ def test_rejected_readings_are_quarantined_as_they_came(spark, awkward_dir, tmp_
     written["ok"] = len(stored(tmp_path / "typed"))
     assert written == Counter(row["verdict"] for row in judged)
     for row in quarantine:
-        assert {name: row[name] for name in FIELDS} in TABLES["wire_readings"]
+        assert row["original"] in TABLES["wire_readings"]
 
 
 def test_records_headers_and_broken_lines_add_up_to_the_export(spark, awkward_dir, tmp_path):

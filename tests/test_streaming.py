@@ -1,6 +1,7 @@
 """Streaming jobs across crashes, restarts and late arrivals. All messages are made up."""
 
 import json
+import re
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -37,6 +38,7 @@ from vitalsieve.streaming.signals import TOPIC_MEASURES
 
 JOBS_THAT_WRITE_PER_EPOCH = [
     streams.replay_history_to_store,
+    streams.stream_messages_to_dashboard,
     streams.stream_drop_resent,
     streams.stream_quality_metrics,
     streams.route_topics_to_tables,
@@ -261,3 +263,29 @@ def test_a_large_keyed_table_is_not_rewritten_for_a_trickle_of_changes(spark, tm
         table.upsert(spark.range(size).withColumn("n", F.xxhash64("id", F.lit(epoch))), epoch)
     assert table.snapshots.size_in_bytes() < 2.5 * table.changes.size_in_bytes()
     assert table.read().count() == 20_000
+
+
+def test_under_a_trickle_a_reader_opens_a_bounded_number_of_epochs(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], snapshot_every=2)
+    for epoch, size in enumerate([20_000, *[1] * 8]):
+        changed = spark.range(size).withColumn("n", F.xxhash64("id", F.lit(epoch)))
+        table.upsert(changed, epoch, spark.range(epoch, epoch + 1) if epoch else None)
+    opened = {re.search(r"\w+/epoch=\d+", path)[0] for path in table.read().inputFiles()}
+    assert len(opened) == 3 and {"merges/epoch=7", "changes/epoch=8"} < opened
+    assert table.read().count() == 20_000 - 8
+
+
+def test_a_trigger_with_one_wearer_reads_one_bucket_of_the_memory(spark, tmp_path):
+    readings = feed_rows({"id": str(n), "age": f"age {n}"} for n in range(200))
+    data_dir = add_files(tmp_path / "data", hourly_readings=readings)
+    streams.stream_carry_labels(spark, data_dir, str(tmp_path))
+
+    # All other buckets are corrupted on purpose, so that opening any of them would fail.
+    buckets = list(tmp_path.glob("memory/changes/epoch=0/bucket=*/*.parquet"))
+    for file in buckets:
+        if "7" not in {row["id"] for row in stored(file)}:
+            file.write_text("not a table")
+    add_files(data_dir, hourly_readings=feed_rows([{"id": "7", "batch_id": 1}]))
+    filled = streams.stream_carry_labels(spark, data_dir, str(tmp_path))
+    [carried] = rows(filled.filter("carried > 0"))
+    assert len(buckets) > 20 and carried["age"] == "age 7"
