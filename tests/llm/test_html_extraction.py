@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 from itertools import product
 
 import numpy as np
@@ -122,6 +123,13 @@ def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
     assert rows(extract_main_text(pages.limit(0), starter)) == []
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<!--", "<a b='", "</", "<script>", "&#", "9"])
+def test_endless_broken_markup_is_parsed_quickly(piece):
+    started = time.process_time()
+    nodes = parse_page("<p>kept</p>&#" + piece * 200_000)
+    assert nodes[2].pieces == ["kept"] and time.process_time() - started < 5
+
+
 @settings(database=None, deadline=None)
 @for_all(st.lists(st.sampled_from("< </ <![ <! > /> p li a h1 h2 svg button & &# ; x".split())))
 def test_any_text_parses(parts):

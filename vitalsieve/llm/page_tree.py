@@ -3,7 +3,8 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+
+from vitalsieve.llm.markup import tokens
 
 TEXT = "#text"
 LABEL_ATTRIBUTE = "data-label"
@@ -67,8 +68,13 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes of a page in document order, the root first. Any text parses."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    for token in tokens(html):
+        if isinstance(token, str):
+            builder.add_text(token)
+        elif token.attributes is None:
+            builder.end(token.name)
+        else:
+            builder.start(*token)
     nodes = builder.nodes
     for node in reversed(nodes[1:]):
         parent = nodes[node.parent]
@@ -101,29 +107,28 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
     return features
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Makes a node of each block element, and of inline elements that are named as furniture."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.nodes = [Node("#page", 0, 0)]
         self._open = [("#page", 0)]
         self._open_tags = Counter()
         self._block = self._muted = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _VOID:
             self._block += tag == "hr"
             if tag == "br":
-                self.handle_data(" ")
+                self.add_text(" ")
             return
         is_block = not self._muted and tag not in _INLINE and tag not in _MUTE
         if is_block:
             self._block += 1
             while (inner := self._innermost_block()) == "p" or inner in _ENDS.get(tag, ()):
-                self.handle_endtag(inner)
+                self.end(inner)
 
-        number, attributes = self._open[-1][1], dict(attrs)
+        number = self._open[-1][1]
         names = _names(attributes) if attributes and tag not in ("html", "body") else ()
         landmark = _landmark(tag, names)
         if is_block or landmark == "furniture":
@@ -138,7 +143,7 @@ class _TreeBuilder(HTMLParser):
         self._open_tags[tag] += 1
         self._muted += tag in _MUTE
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag in _HEADINGS and self._innermost_block() in _HEADINGS:
             tag = self._innermost_block()
         while self._open_tags[tag]:
@@ -153,7 +158,7 @@ class _TreeBuilder(HTMLParser):
             if closed == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if self._muted:
             return
         number, run, chars = self._open[-1][1], self.nodes[-1], len(data.strip())
@@ -168,18 +173,14 @@ class _TreeBuilder(HTMLParser):
         run.chars += chars
         run.link_chars += chars if self._open_tags["a"] else 0
 
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        """Skip ``<![...>`` as browsers do; the base class raises on most of them."""
-        return self.parse_bogus_comment(i, report)
-
     def _innermost_block(self) -> str:
         return self.nodes[self._open[-1][1]].tag
 
 
-def _names(attributes: dict[str, str | None]) -> tuple[str, ...]:
-    spelled = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+def _names(attributes: dict[str, str]) -> tuple[str, ...]:
+    spelled = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     names = [word.lower() for word in _NAME_WORD.findall(_MODIFIER_CLASS.sub("", spelled))]
-    if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
+    if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
         names.append("hidden")
     return tuple(dict.fromkeys(names))
 
