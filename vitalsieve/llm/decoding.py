@@ -35,7 +35,6 @@ _LINE_BREAK = re.compile("[\r\n]")
 
 # The leading bytes of gzip, zlib, bzip2 and xz streams.
 _COMPRESSED = re.compile("\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\x00")
-_BYTES = re.compile("[\x00-\xff]*")
 _XZ_MEMORY_BYTES = 128 << 20
 # Ordinary long words are valid base64 too, but decode to bytes without such a stretch of text.
 _LEGIBLE = re.compile("(?:[ -~]\x00?|[\xe2\xef][\x80-\xbf]{2}){12}")
@@ -144,9 +143,10 @@ def _base64_runs(layer: Layer) -> Iterator[Layer]:
 
 
 def _compressed_streams(layer: Layer, budget: Callable[[], int]) -> Iterator[Layer]:
-    """Each stream, inflated as far as it is intact, and never to much more than the budget."""
+    """Each stream, also one that is cut off, inflated to no more than just beyond the budget."""
+    whole = memoryview(layer.text.encode("latin-1", errors="replace"))
     for magic in _COMPRESSED.finditer(layer.text):
-        data = _BYTES.match(layer.text, magic.start())[0].encode("latin-1")
+        data = whole[magic.start() :]
         if magic[0].startswith("BZ"):
             inflater = bz2.BZ2Decompressor()
         elif magic[0].startswith("\xfd"):

@@ -27,8 +27,10 @@ def unpacked(rows: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
 def with_new_text(rows: DataFrame, text: Column) -> DataFrame:
     """Unpack documents, with ``text`` where it is not null. Any ``n_chars`` follows the text."""
     columns = {"text": F.coalesce(text, "row.text")}
-    if "n_chars" in rows.schema["row"].dataType.names:
-        columns["n_chars"] = F.coalesce(F.length(text), "row.n_chars")
+    fields = rows.schema["row"].dataType
+    if "n_chars" in fields.names:
+        length = F.length(text).cast(fields["n_chars"].dataType)
+        columns["n_chars"] = F.coalesce(length, "row.n_chars")
     return unpacked(rows, columns)
 
 
