@@ -45,15 +45,13 @@ def fit_content_model(
     """
     html = F.col("html")
     may_be_labelled = html.contains("<article") | html.contains(LABEL_ATTRIBUTE)
-    sample = (
-        pages.filter((F.octet_length(html) <= max_page_bytes) & may_be_labelled)
-        .select(F.xxhash64(html).alias("draw"), plain_text("html").alias("html"))
-        .orderBy("draw")
-        .limit(sample_pages)
-        .collect()
-    )
-    distinct = dict.fromkeys(row.html for row in sample)
-    trees = map(parse_page, [*distinct, *starter_pages(starter_layouts)])
+    eligible = pages.filter((F.octet_length(html) <= max_page_bytes) & may_be_labelled)
+    # The draw is made among hashes, or else every task would send in its own choice of pages.
+    draws = eligible.select(F.xxhash64(html).alias("draw")).distinct().orderBy("draw")
+    drawn = eligible.filter(F.xxhash64(html).isin([row.draw for row in draws.take(sample_pages)]))
+    sample = sorted(row[0] for row in drawn.select(plain_text("html")).distinct().collect())
+
+    trees = map(parse_page, [*sample, *starter_pages(starter_layouts)])
     labelled = [(nodes, states) for nodes in trees if _CONTENT in (states := _true_states(nodes))]
     if not labelled:
         raise ValueError("there is no labelled page to learn from")
