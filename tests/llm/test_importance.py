@@ -3,11 +3,12 @@
 import math
 from collections import Counter
 from itertools import pairwise
+from random import Random
 
 import numpy as np
 import pytest
 
-from tests.llm.support import by_id, documents, given, with_clashing_columns
+from tests.llm.support import by_id, documents, filler, given, with_clashing_columns
 from tests.support import rows
 from vitalsieve.llm.importance import fit_log_ratios, importance_resample
 from vitalsieve.llm.jobs import quality_selection
@@ -42,6 +43,16 @@ def test_documents_are_drawn_in_proportion_to_their_weight(spark):
     assert share == pytest.approx(heavy / (heavy + light), abs=0.04)
 
 
+def test_a_stuttering_text_ranks_last_although_its_words_are_usual(spark):
+    random = Random(0)
+    prose = [" ".join(filler(random, 200, vocabulary=500)) for _ in range(100)]
+    stutters = [f"{word}, " * 100 for word in filler(random, 5, vocabulary=500)]
+    log_ratios = fit_log_ratios(documents(spark, prose), documents(spark, prose + stutters[1:]))
+    docs = documents(spark, [stutters[0], "w1", *prose])
+    found = by_id(importance_resample(docs, log_ratios, k=101))
+    assert found[0]["log_weight"] < -100 and not found[0]["keep"]
+
+
 def test_the_job_separates_documents_whose_labels_it_has_not_seen(spark, larger_dir, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(f"{larger_dir}/documents.parquet")
     labels = spark.read.parquet(f"{larger_dir}/labels.parquet")

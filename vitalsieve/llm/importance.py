@@ -28,6 +28,7 @@ PASSAGE_NGRAMS = 256
 
 # Runs of punctuation are tokens of their own: they say much about the quality of a text.
 _ALPHABET = alphabet(rb"[0-9a-z\x80-\xff]", rb"[!-~]")
+_ECHO_REACH = 4
 _SCORE = pa.struct([("n_ngrams", pa.int64()), ("log_ratio", pa.float64())])
 
 
@@ -94,12 +95,19 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
 
 
 def _ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every unigram and bigram, the number of its text and its bucket."""
+    """For every unigram and bigram, the number of its text and its bucket.
+
+    All bigrams that echo one just before them hash alike. A stuttering text would otherwise be
+    judged by the luck of its few buckets.
+    """
     words = split_words(texts, _ALPHABET)
     owners, unigrams = np.repeat(np.arange(len(texts)), np.diff(words.bounds)), words.hashes()
-    together = owners[1:] == owners[:-1]
-    bigrams = (unigrams[:-1] * HASH_FACTOR + unigrams[1:])[together]
-    high_bits = (np.concatenate([unigrams, bigrams]) >> np.uint64(33)).view(np.int64)
+    together, bigrams = owners[1:] == owners[:-1], unigrams[:-1] * HASH_FACTOR + unigrams[1:]
+    echoes = np.zeros(len(bigrams), bool)
+    for lag in range(1, _ECHO_REACH + 1):
+        echoes[lag:] |= (bigrams[lag:] == bigrams[:-lag]) & (owners[lag:-1] == owners[: -lag - 1])
+    bigrams[echoes] = 0
+    high_bits = (np.concatenate([unigrams, bigrams[together]]) >> np.uint64(33)).view(np.int64)
     return np.concatenate([owners, owners[1:][together]]), high_bits * buckets >> 31
 
 
