@@ -90,7 +90,13 @@ def test_words_of_code_switched_text_get_their_own_language(spark, model):
     labels = [language for language, start, end in runs for _ in text[start:end].split()]
     assert np.mean(np.array(labels) == truth) > 0.95
     assert (model.transitions.argmax(axis=1) == range(3)).all()
-    assert row["score"] < 0.5 and keep_languages(documents(spark, [text]), model).isEmpty()
+    assert row["score"] < 0.5 and row["confidence"] > 0.9
+
+
+def test_only_texts_in_learned_languages_are_kept_even_if_they_switch(spark, model):
+    switching = " ".join(passage(Random(3), name, 20) for name in SYLLABLES)
+    docs = documents(spark, [None, "1 2 3", "άγνωστη γραφή και kakiru", switching])
+    assert [row["doc_id"] for row in rows(keep_languages(docs, model))] == [3]
 
 
 def test_odd_texts_and_a_long_text_that_changes_language_late(spark, model):

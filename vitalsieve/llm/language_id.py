@@ -39,7 +39,12 @@ _LEARNING_RATE = 0.1
 
 _SEGMENT = pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _VERDICT = pa.struct(
-    [("lang_pred", pa.string()), ("score", pa.float64()), ("segments", pa.list_(_SEGMENT))]
+    [
+        ("lang_pred", pa.string()),
+        ("score", pa.float64()),
+        ("confidence", pa.float64()),
+        ("segments", pa.list_(_SEGMENT)),
+    ]
 )
 
 
@@ -78,6 +83,7 @@ class LanguageModel:
     """A fitted model: per language a row of feature weights and a row of transition scores."""
 
     languages: Sequence[str]
+    letters: frozenset[str]
     lexicon: dict[str, list[int]]
     weights: np.ndarray
     transitions: np.ndarray
@@ -108,20 +114,24 @@ class LanguageModel:
         return _Features(np.hstack([*owners, listed[0]]), np.hstack([*ids, listed[1]]), len(framed))
 
     def label(self, texts: pa.Array) -> pa.Array:
-        """For each text its language, that language's mean marginal, and its segments."""
+        """For each text, the columns that ``identify_languages`` adds."""
         words = _letter_words(texts)
         if not self.languages or not len(words.codes):
-            return pa.array([(UNDETERMINED, 0.0, [])] * len(texts), _VERDICT)
+            return pa.array([(UNDETERMINED, 0.0, 0.0, [])] * len(texts), _VERDICT)
         bounds = words.bounds
         counts = np.diff(bounds)
         firsts = bounds[:-1][counts > 0]
         opens = np.zeros(len(words.codes), bool)
         opens[firsts] = True
-        scores = self.features(words.spellings()).scores(self.weights)[words.codes]
+        spellings = words.spellings()
+        scores = self.features(spellings).scores(self.weights)[words.codes]
         marginals = chain_crf.marginals(scores, opens, self.transitions)
+        is_foreign = np.fromiter(map(self.letters.isdisjoint, spellings), bool)[words.codes]
 
-        shares = np.zeros((len(texts), len(self.languages)))
-        shares[counts > 0] = np.add.reduceat(marginals, firsts) / counts[counts > 0, None]
+        per_word = np.column_stack([marginals, marginals.max(axis=1) * ~is_foreign])
+        means = np.zeros((len(texts), per_word.shape[1]))
+        means[counts > 0] = np.add.reduceat(per_word, firsts) / counts[counts > 0, None]
+        shares, confidence = means[:, :-1].clip(0, 1), means[:, -1].clip(0, 1)
         names = pa.array([*self.languages, UNDETERMINED])
         winners = names.take(np.where(counts > 0, shares.argmax(axis=1), len(self.languages)))
 
@@ -132,7 +142,7 @@ class LanguageModel:
             np.searchsorted(runs, bounds).astype(np.int32),
             pa.StructArray.from_arrays([names.take(labels[runs]), *spans], fields=list(_SEGMENT)),
         )
-        columns = [winners, np.minimum(shares.max(axis=1), 1), segments]
+        columns = [winners, shares.max(axis=1), confidence, segments]
         return pa.StructArray.from_arrays(columns, fields=list(_VERDICT))
 
 
@@ -157,18 +167,20 @@ def fit_language_model(docs: DataFrame, training: Training = DEFAULT_TRAINING) -
 
     size = len(languages)
     weights = np.zeros((size, 2**_FEATURE_BITS + size), np.float32)
-    model = LanguageModel(languages.tolist(), dict(lexicon), weights, np.zeros((size, size)))
+    letters, transitions = frozenset("".join(spellings)), np.zeros((size, size))
+    model = LanguageModel(languages.tolist(), letters, dict(lexicon), weights, transitions)
     _maximise_likelihood(model, words, labels, training)
     return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add or replace the columns ``lang_pred``, ``score`` and ``segments``, from ``text`` alone.
+    """Add or replace ``lang_pred``, ``score``, ``confidence`` and ``segments``, from ``text``.
 
     ``lang_pred`` is the language with the largest expected share of the words, the first by name
-    in a tie, and ``score`` is that share. ``segments`` lists the runs of words of one language
-    with their ``start`` and ``end`` in code points. A text that is null or has no letter gets
-    ``und``, 0 and no segments. Each row is labelled on its own.
+    in a tie, and ``score`` is that share. ``confidence`` is the mean probability of each word's own
+    label, which counts as 0 in a script that the model never saw. ``segments`` lists the runs of
+    words of one language with their ``start`` and ``end`` in code points. A text that is null or
+    has no letter gets ``und``, zeros and no segments. Each row is labelled on its own.
     """
     return unpacked(_labelled(docs, model), {name: f"verdict.{name}" for name in _VERDICT.names})
 
@@ -177,12 +189,14 @@ def keep_languages(
     docs: DataFrame,
     model: LanguageModel,
     languages: Sequence[str] | None = None,
-    min_score: float = 0.5,
+    min_confidence: float = 0.5,
 ) -> DataFrame:
-    """The ``docs`` in which one of ``languages``, by default any learned, has ``min_score``."""
+    """The ``docs`` mainly in one of ``languages``, by default any, and above ``min_confidence``.
+
+    A text that switches between learned languages is labelled with confidence, and so it stays.
+    """
     wanted = F.col("verdict.lang_pred").isin(*(model.languages if languages is None else languages))
-    has_words = F.size("verdict.segments") > 0
-    kept = _labelled(docs, model).filter(wanted & has_words & (F.col("verdict.score") >= min_score))
+    kept = _labelled(docs, model).filter(wanted & (F.col("verdict.confidence") > min_confidence))
     return kept.select("row.*")
 
 
