@@ -18,7 +18,7 @@ from vitalsieve.workspace import output_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those in which no language has half of the words.
+    """Drop the documents without letters, and those whose words cannot be placed in any language.
 
     The languages are learned from the documents that declare one; if none does, all are dropped.
     """
