@@ -108,6 +108,18 @@ def test_components_and_pairs_match_brute_force(spark, similarity):
         assert value == pytest.approx(len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
 
 
+def test_stragglers_of_a_large_group_are_linked_or_left_alone_exactly(spark):
+    random, texts = Random(4), []
+    for _ in range(500):
+        words = filler(Random(5), 100)
+        for place in random.sample(range(95), random.randint(1, 4)):
+            words[place : place + random.randrange(2)] = filler(random, random.randrange(2), 3)
+        texts.append(" ".join(words))
+    roots = smallest_reachable(500, all_links([shingles(text) for text in texts], Fraction("0.8")))
+    found = by_id(jaccard_components(documents(spark, texts), Similarity(task_shingles=30_000)))
+    assert [found[n]["component_id"] for n in range(500)] == roots and 5 < len(set(roots)) < 200
+
+
 def test_the_job_matches_its_statement(spark, sample_dir):
     assert_matches_sql(near_duplicate_groups(spark, sample_dir), NEAR_DUPLICATE_GROUPS, sample_dir)
 

@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         edges, changes = pin_with_total(moved, F.col("changed").cast("long"))
         if not changes:
-            return edges.select("node", F.col("other").alias("root")).distinct()
+            return pin(edges.select("node", F.col("other").alias("root")).distinct())
 
 
 def _downward(rows: DataFrame, one: Column, other: Column, changed: Column) -> DataFrame:

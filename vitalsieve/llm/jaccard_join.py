@@ -32,6 +32,7 @@ from vitalsieve.llm.voronoi import SetSpace, region_links, voronoi_cells
 from vitalsieve.operators.groups import Lookup, attach, join_on_keys
 from vitalsieve.workspace import pin
 
+_LINK = "node long, other long"
 _PIVOT_DRAWS = 32
 # A cell is split again only if it is at most this share of the region it came from.
 _PROGRESS = 0.75
@@ -107,7 +108,7 @@ def jaccard_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> D
     sets = _linkable_sets(docs, profiles, similarity)
     members, _ = _split_regions(_first_regions(sets, similarity), sets, similarity)
     links = _tiles(members.withColumn("label", F.col("node")), sets, similarity).applyInArrow(
-        lambda tile: _all_links(tile, similarity.ratio), "node long, other long, similarity double"
+        lambda tile: _all_links(tile, similarity.ratio), f"{_LINK}, similarity double"
     )
 
     firsts = Lookup(profiles.groupBy("digest").agg(F.min("doc_id").alias("first")), ["digest"])
@@ -120,18 +121,22 @@ def jaccard_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> D
 
 def _grouped(docs: DataFrame, tag: Column, similarity: Similarity) -> DataFrame:
     """Per document: ``doc_id``, ``tag``, ``size``, and a ``group`` that names its component."""
+    ratio = similarity.ratio
     profiles = pin(_sets(docs, similarity, tag.alias("tag")).drop("shingles"))
     sets = _linkable_sets(docs, profiles, similarity)
     members, pivot_links = _split_regions(_first_regions(sets, similarity), sets, similarity)
 
-    # Most of a large group of near copies is connected by its links to pivots alone. Labelling
-    # these sets first spares comparing them with each other.
-    known = pin(connected_components(pivot_links))
-    labelled = members.join(known, "node", "left").withColumn("label", F.coalesce("root", "node"))
-    links = _tiles(pin(labelled), sets, similarity).applyInArrow(
-        lambda tile: _spanning_links(tile, similarity.ratio), "node long, other long"
-    )
-    roots = connected_components(links.union(known))
+    # Most of a large group of near copies is connected by its links to pivots, and nearly all the
+    # rest in small regions. Labelling these sets first spares comparing them with each other.
+    roots = connected_components(pivot_links)
+    for part in (members.filter("load <= 1"), members.filter("load > 1")):
+        if part.isEmpty():
+            continue
+        labelled = part.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
+        tiles = _tiles(pin(labelled), sets, similarity)
+        links = pin(tiles.applyInArrow(lambda tile: _spanning_links(tile, ratio), _LINK))
+        if not links.isEmpty():
+            roots = connected_components(links.union(roots))
 
     rooted = sets.join(roots, "node", "left").select("digest", F.coalesce("root", "node"))
     group = F.struct("root", F.when(F.isnull("root"), F.col("digest")).alias("digest"))
@@ -180,6 +185,12 @@ def _can_spare(shingles: Column, overlap: Fraction) -> Column:
     return (F.col("size") - shingles) * overlap.denominator >= F.col("size") * overlap.numerator
 
 
+def _can_meet(partner_size: Column, ratio: Fraction) -> Column:
+    """Whether a set, without its ``rarer`` shingles, has enough to link with one so large."""
+    shareable = (F.col("size") - F.col("rarer")) * (ratio.numerator + ratio.denominator)
+    return shareable >= (F.col("size") + partner_size) * ratio.numerator
+
+
 def _first_regions(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows (``region``, ``node``, ``size``, ``rarer``, ``resident``) that cover every link.
 
@@ -202,7 +213,7 @@ def _first_regions(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .filter(_can_spare(F.col("rarer"), ratio))
         .groupBy("region", "node", "size")
         .agg(F.min("rarer").alias("rarer"))
-        .withColumn("resident", _can_spare(F.col("rarer"), 2 * ratio / (1 + ratio)))
+        .withColumn("resident", _can_meet(F.col("size"), ratio))
     )
 
 
@@ -215,21 +226,22 @@ def _split_regions(
     members: DataFrame, sets: DataFrame, similarity: Similarity
 ) -> tuple[DataFrame, DataFrame]:
     """Split regions until they fit a task or stop shrinking; also gives the links to pivots."""
-    columns = members.columns
+    columns = [*members.columns, "load"]
     members = pin(members.withColumn("parent_load", F.lit(float("inf"))))
     finished, links = [], [members.select("node", F.col("node").alias("other")).limit(0)]
     for level in count():
         regions = members.groupBy("region").agg(
             _load(similarity).alias("load"),
+            F.min("size").alias("smallest"),
             (F.bool_or("resident") & (F.count("*") > 1)).alias("has_pairs"),
             _load(similarity).between(1, _PROGRESS * F.min("parent_load")).alias("splits"),
         )
         loads = Lookup(regions.filter("has_pairs"), ["region"])
-        loaded = loads.join(members, "inner")
+        loaded = loads.join(members, "inner").filter(_can_meet(F.col("smallest"), similarity.ratio))
         finished.append(loaded.filter("NOT splits").select(columns))
         if loads.summary.filter("splits").isEmpty():
             return reduce(DataFrame.union, finished), reduce(DataFrame.union, links)
-        large = loaded.filter("splits").select(*columns, "load")
+        large = loaded.filter("splits").select(columns)
         members = pin(_cells(large, sets, similarity, level))
         links.append(members.select("node", "other").dropna())
 

@@ -13,29 +13,44 @@ import numpy as np
 from vitalsieve.llm.batches import index_ranges, offsets_of
 
 _PIVOTS_PER_SPLIT = 8
+_FREQUENT_SHARE = 1 / 16
 # Windows are widened by this much, so that rounding cannot shut out a set on their very edge.
 _ROUNDING = 1e-9
 
 
 class SetSpace:
-    """Some non-empty sets, numbered from 0, between which distances can be measured exactly."""
+    """Some non-empty sets, numbered from 0, between which distances can be measured exactly.
+
+    Elements that many of the sets hold are kept as bits, which makes near copies cheap to compare.
+    The others are listed for each set.
+    """
 
     def __init__(self, elements: np.ndarray, sizes: np.ndarray, threshold: Fraction):
-        distinct, self._elements = np.unique(elements, return_inverse=True)
-        self._marks = np.zeros(len(distinct), bool)
-        self._sizes, self._offsets = sizes, offsets_of(sizes)
-        self._threshold = threshold
+        _, codes, holders = np.unique(elements, return_inverse=True, return_counts=True)
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        is_frequent = holders > _FREQUENT_SHARE * len(sizes)
+        as_bits = is_frequent[codes]
+        held = np.zeros((len(sizes), -(-is_frequent.sum() // 64) * 64), bool)
+        held[owners[as_bits], np.cumsum(is_frequent)[codes[as_bits]] - 1] = True
+        self._bits = np.packbits(held, axis=1).view(np.uint64)
+
+        self._listed = codes[~as_bits]
+        self._lengths = np.bincount(owners[~as_bits], minlength=len(sizes))
+        self._offsets = offsets_of(self._lengths)
+        self._marks = np.zeros(len(holders), bool)
+        self._sizes, self._threshold = sizes, threshold
         self.radius = float(1 - threshold)
 
     def measure(self, pivot: int, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each member's distance from ``pivot``, and whether they link, decided in integers."""
-        own = self._elements[self._offsets[pivot] : self._offsets[pivot + 1]]
-        sizes = self._sizes[members]
+        own = self._listed[self._offsets[pivot] : self._offsets[pivot + 1]]
+        lengths = self._lengths[members]
         self._marks[own] = True
-        marked = self._marks[self._elements[index_ranges(self._offsets[members], sizes)]]
+        marked = self._marks[self._listed[index_ranges(self._offsets[members], lengths)]]
         self._marks[own] = False
-        common = np.add.reduceat(marked, offsets_of(sizes)[:-1], dtype=np.int64)
-        union = sizes + len(own) - common
+        common = np.diff(offsets_of(marked)[offsets_of(lengths)])
+        common += np.bitwise_count(self._bits[members] & self._bits[pivot]).sum(axis=1, dtype=int)
+        union = self._sizes[members] + self._sizes[pivot] - common
         linked = common * self._threshold.denominator >= union * self._threshold.numerator
         return 1 - common / union, linked
 
