@@ -121,7 +121,7 @@ def test_a_summary_is_broadcast_only_if_its_measured_size_allows(spark):
 
 def test_a_summary_is_still_measured_if_the_observed_size_never_arrives(spark, monkeypatch):
     monkeypatch.setattr(Observation, "get", property(lambda _: threading.Event().wait()))
-    assert Lookup(spark.range(10), ["id"]).size_in_bytes == 80
+    assert Lookup(spark.range(10), ["id"]).size_in_bytes == 10 * (8 + 64)
 
 
 @pytest.mark.parametrize(

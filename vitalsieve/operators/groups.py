@@ -17,6 +17,8 @@ _MOST_SLICES = 100_000
 # The largest share of a table that is copied, to keep further passes from reading the rest.
 _STORED_APART = 1 / 3
 _WORD_BYTES = 8
+# What a hash table spends on an entry besides its values.
+_ENTRY_BYTES = 64
 
 
 class Lookup:
@@ -137,7 +139,7 @@ def _with_row(rows: DataFrame, single_row: DataFrame) -> DataFrame:
 
 
 def _row_bytes(schema: StructType) -> Column:
-    """About how much memory a row takes: a word per value, plus the length of the long ones."""
+    """About a row's size in a hash table: a word per value, plus the length of the long ones."""
 
     def terms(path: str, kind: DataType) -> list[str]:
         if isinstance(kind, StructType):
@@ -149,4 +151,4 @@ def _row_bytes(schema: StructType) -> Column:
         return terms(f"to_json({path})", StringType())
 
     sizes = (term for field in schema for term in terms(f"`{field.name}`", field.dataType))
-    return F.expr(" + ".join(sizes))
+    return F.expr(" + ".join(sizes)) + _ENTRY_BYTES

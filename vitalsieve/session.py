@@ -20,7 +20,7 @@ STEP_ROWS = "spark.vitalsieve.stepRows"
 MEMORY_BUCKETS = "spark.vitalsieve.memoryBuckets"
 
 _DEFAULT_LIMITS = {
-    BROADCAST_BYTES: 32 << 20,
+    BROADCAST_BYTES: 64 << 20,
     GROUP_ROWS: 1 << 16,
     JOIN_SLICE_ROWS: 1 << 18,
     TRIGGER_BYTES: 4 << 30,
