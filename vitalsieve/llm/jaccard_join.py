@@ -14,6 +14,8 @@ also if it or its ``doc_id`` is repeated. Shingles are compared by their 64-bit
 """
 
 from collections import deque
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -21,7 +23,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalsieve.llm.batches import flat_lists
@@ -32,6 +34,7 @@ from vitalsieve.llm.voronoi import SetSpace, region_links, voronoi_cells
 from vitalsieve.operators.groups import Lookup, attach, join_on_keys
 from vitalsieve.workspace import pin
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LINK = "node long, other long"
 _PIVOT_DRAWS = 32
 # A cell is split again only if it is at most this share of the region it came from.
@@ -105,8 +108,7 @@ def jaccard_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> D
     of a group of near copies.
     """
     profiles = pin(_sets(docs, similarity).drop("shingles").filter("size > 0"))
-    sets = _linkable_sets(docs, profiles, similarity)
-    members, _ = _split_regions(_first_regions(sets, similarity), sets, similarity)
+    sets, members, _ = _regions(docs, profiles, similarity)
     links = _tiles(members.withColumn("label", F.col("node")), sets, similarity).applyInArrow(
         lambda tile: _all_links(tile, similarity.ratio), f"{_LINK}, similarity double"
     )
@@ -123,8 +125,7 @@ def _grouped(docs: DataFrame, tag: Column, similarity: Similarity) -> DataFrame:
     """Per document: ``doc_id``, ``tag``, ``size``, and a ``group`` that names its component."""
     ratio = similarity.ratio
     profiles = pin(_sets(docs, similarity, tag.alias("tag")).drop("shingles"))
-    sets = _linkable_sets(docs, profiles, similarity)
-    members, pivot_links = _split_regions(_first_regions(sets, similarity), sets, similarity)
+    sets, members, pivot_links = _regions(docs, profiles, similarity)
 
     # Most of a large group of near copies is connected by its links to pivots, and nearly all the
     # rest in small regions. Labelling these sets first spares comparing them with each other.
@@ -143,6 +144,26 @@ def _grouped(docs: DataFrame, tag: Column, similarity: Similarity) -> DataFrame:
     return attach(profiles, rooted.toDF("digest", "root"), ["digest"]).withColumn("group", group)
 
 
+def _regions(
+    docs: DataFrame, profiles: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sets that may have links, their places in regions, and their links to pivots."""
+    with _freeing_shuffles(docs.sparkSession):
+        sets = _linkable_sets(docs, profiles, similarity)
+        return sets, *_split_regions(_first_regions(sets, similarity), sets, similarity)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffles of each step as it ends; their results are all pinned."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _sets(docs: DataFrame, similarity: Similarity, *carried: Column) -> DataFrame:
     """Per document: ``doc_id``, ``shingles``, their number ``size`` and a 128-bit ``digest``."""
     shingles = shingle_set("text", similarity.shingle_words).alias("shingles")
@@ -272,7 +293,7 @@ def _cells(members: DataFrame, sets: DataFrame, similarity: Similarity, level: i
     return named.withColumnRenamed("load", "parent_load")
 
 
-def _tiles(members: DataFrame, sets: DataFrame, similarity: Similarity):
+def _tiles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> GroupedData:
     """The members with their shingles, grouped into tasks of bounded size.
 
     A region that no pivot could split is cut into blocks, which meet two at a time. Sets with the
