@@ -58,7 +58,7 @@ def test_clustered_vectors_of_uneven_length_need_only_narrow_windows(spark, capl
     centres *= random.uniform(0.9, 1, (200, 1)) / np.linalg.norm(centres, axis=1, keepdims=True)
     vectors = centres[random.integers(200, size=8000)] + random.normal(0, 0.01, (8000, 32))
     embeddings = table(spark, enumerate(vectors.tolist()), EMBEDDING)
-    search = CurveSearch(task_rows=500, task_queries=60)
+    search = CurveSearch(task_values=20_000)
     with caplog.at_level(logging.INFO, "vitalsieve.llm.neighbours"):
         result = nearest_neighbours(embeddings.filter("vec_id % 10 = 0"), embeddings, 10, search)
     assert recall_of(result, vectors, 10, 10) >= 0.9
@@ -71,7 +71,7 @@ def test_among_many_equal_vectors_the_smallest_ids_win(tight_spark):
     vectors[::3] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     embeddings = table(tight_spark, enumerate(vectors.tolist()), EMBEDDING)
-    search = CurveSearch(recall=1, task_rows=64, task_queries=8)
+    search = CurveSearch(recall=1, task_values=300)
     result = nearest_neighbours(embeddings.filter("vec_id % 30 = 0"), embeddings, 5, search)
     assert recall_of(result, vectors, 30, 5) == 1
 

@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalsieve.llm.batches import flat_lists
@@ -32,7 +32,9 @@ from vitalsieve.workspace import pin
 
 _LOG = logging.getLogger(__name__)
 
-_QUERIES_PER_PRODUCT = 128
+_SCORES_PER_PRODUCT = 1 << 21
+# What a row takes besides its vector, counted in components.
+_ROW_OVERHEAD = 16
 # Sorting by cost, the negated score, puts the nearest first and ties at the smaller id.
 _BEST = "query_id long, best array<struct<cost: double, id: long>>"
 _BEST_LIST = pa.list_(pa.struct([("cost", pa.float64()), ("id", pa.int64())]))
@@ -40,14 +42,16 @@ _BEST_LIST = pa.list_(pa.struct([("cost", pa.float64()), ("id", pa.int64())]))
 
 @dataclass(frozen=True)
 class CurveSearch:
-    """The curves, the recall that the window is measured for, and the size of a task."""
+    """The curves, the recall that the window is measured for, and the size of a task.
+
+    A task holds up to ``task_values`` vector components of rows, and as many of queries.
+    """
 
     curves: int = 8
     axes: int = 12
     recall: float = 0.95
     sample_queries: int = 256
-    task_rows: int = 4096
-    task_queries: int = 4096
+    task_values: int = 1 << 21
     seed: int = 0
 
 
@@ -80,7 +84,8 @@ def nearest_neighbours(
     window = max(k + 1, _window_for(truth, query_places, row_places, search.recall))
     _LOG.info("searching %d rows to either side on each of %d curves", window, search.curves)
 
-    tasks = _tasks(query_places, row_places, queries, rows, window, search)
+    task_rows = max(search.task_values // (dimension + _ROW_OVERHEAD), 1)
+    tasks = _tasks(query_places, row_places, queries, rows, window, task_rows)
     found = tasks.groupBy("curve", "block", "run").applyInArrow(
         lambda task: _scan_windows(task, k, dimension, window), _BEST
     )
@@ -146,16 +151,16 @@ def _tasks(
     queries: DataFrame,
     rows: DataFrame,
     window: int,
-    search: CurveSearch,
+    task_rows: int,
 ) -> DataFrame:
     """Queries and rows with their vectors, once for each run and block whose windows overlap."""
 
-    def block(offset: int):
-        return F.floor(F.greatest(F.col("place") + offset, F.lit(0)) / search.task_rows)
+    def block(offset: int) -> Column:
+        return F.floor(F.greatest(F.col("place") + offset, F.lit(0)) / task_rows)
 
     visits = query_places.withColumns(
         {
-            "run": F.floor(F.col("number") / search.task_queries),
+            "run": F.floor(F.col("number") / task_rows),
             "block": F.explode(F.sequence(block(-window), block(window - 1))),
         }
     )
@@ -205,7 +210,7 @@ def _best_rows(
     if window is None:
         spans = np.tile([0, len(rows)], (len(queries), 1))
     else:
-        rows = rows.sort_by("place")
+        queries, rows = queries.sort_by("place"), rows.sort_by("place")
         edges = queries["place"].to_numpy()[:, None] + [-window, window]
         spans = np.searchsorted(rows["place"].to_numpy(), edges)
     ids, points = rows["id"].to_numpy(), _matrix(rows["vector"], dimension)
@@ -213,14 +218,16 @@ def _best_rows(
     # A matrix product rounds equal rows differently, so it only shortlists, with room for that.
     slack = 1e-9 * np.abs(asked).sum(axis=1) * np.abs(points).max(initial=0)
 
-    best = []
-    for first in range(0, len(asked), _QUERIES_PER_PRODUCT):
-        products = asked[first : first + _QUERIES_PER_PRODUCT] @ points.T
-        for query, scores in enumerate(products, first):
+    best, step = [], max(_SCORES_PER_PRODUCT // max(len(rows), 1), 1)
+    for first in range(0, len(asked), step):
+        low, high = spans[first : first + step].min(), spans[first : first + step].max()
+        for query, scores in enumerate(asked[first : first + step] @ points[low:high].T, first):
             start, end = spans[query]
-            near = start + np.flatnonzero(ids[start:end] != query_ids[query])
-            if len(near) > k:
-                near = near[scores[near] >= np.partition(scores[near], -k)[-k] - slack[query]]
+            scores = scores[start - low : end - low]
+            # One more than is wanted, as the query's own row may be among them.
+            least = np.partition(scores, -k - 1)[-k - 1] if len(scores) > k else -np.inf
+            near = start + np.flatnonzero(scores >= least - slack[query])
+            near = near[ids[near] != query_ids[query]]
             costs = 0 - (points[near] * asked[query]).sum(axis=1)
             order = np.lexsort((ids[near], costs))[:k]
             best.append(list(zip(costs[order].tolist(), ids[near[order]].tolist())))
