@@ -15,7 +15,7 @@ from vitalsieve.schema import BROKER_RECORD
 from vitalsieve.session import build_session
 from vitalsieve.settings import SettingsError, load_settings
 from vitalsieve.sources.history import read_export_files
-from vitalsieve.sources.stores import write_table
+from vitalsieve.sources.stores import ForeignStoreError, write_table
 from vitalsieve.streaming.catalog import LIVE_JOBS
 from vitalsieve.streaming.cleaner import Scope, cleaner_job
 from vitalsieve.streaming.dashboard import dashboard_job
@@ -23,6 +23,14 @@ from vitalsieve.streaming.job import StreamJob
 from vitalsieve.streaming.landing import preview_job
 from vitalsieve.workspace import output_folder
 
+_USAGE_ERRORS = (
+    AnalysisException,
+    FileExistsError,
+    FileNotFoundError,
+    ForeignStoreError,
+    SettingsError,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, or else the process's own arguments, name."""
@@ -30,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except (SettingsError, FileNotFoundError, AnalysisException) as error:
+    except _USAGE_ERRORS as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 

@@ -21,6 +21,10 @@ EPOCH = "epoch"
 _BUCKET = "bucket"
 
 
+class ForeignStoreError(ValueError):
+    """A stream was about to write to a store that another checkpoint's stream has filled."""
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing one is an error."""
     rows.write.parquet(path)
@@ -52,7 +56,7 @@ def tie_to_checkpoint(spark: SparkSession, path: str, checkpoint: str) -> None:
         is_used = has_epochs or files.is_folder(spark, f"{path}/_spark_metadata")
         is_foreign = is_used and not files.is_folder(spark, f"{checkpoint}/offsets")
     if is_foreign:
-        raise ValueError(f"{path} belongs to another checkpoint; restore that, or use a new folder")
+        raise ForeignStoreError(f"{path} belongs to another checkpoint; restore it or start anew")
     [identity] = own or [uuid.uuid4().hex]
     files.make_folder(spark, f"{checkpoint}/_identity/id={identity}")
     files.make_folder(spark, f"{path}/_written_by/id={identity}")
@@ -244,7 +248,7 @@ class KeyedTable:
                 touched = [row[0] for row in among.select(bucket).distinct().collect()]
                 versions = versions.filter(F.col(name).isin(touched))
             versions = join_on_keys(versions, among.distinct(), among.columns, "semi")
-        return self._newest(versions).filter("removed IS NOT TRUE").select(*self.columns)
+        return self._newest(versions).filter("NOT removed").select(*self.columns)
 
     def _compact(self, epoch: int) -> None:
         others = self.changes.size_in_bytes() + self.merges.size_in_bytes()
@@ -252,7 +256,7 @@ class KeyedTable:
         versions = self._versions(epoch + 1, compacted_before=epoch, with_snapshot=is_due)
         newest = self._newest(versions).withColumns(self._buckets)
         if is_due:
-            self.snapshots.append(newest.filter("removed IS NOT TRUE"), epoch)
+            self.snapshots.append(newest.filter("NOT removed"), epoch)
         else:
             self.merges.append(newest, epoch)
 
