@@ -17,14 +17,17 @@ _LEAST_LOGARITHM = -745
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
 ) -> DataFrame:
-    """Sort the whole table and number its rows without gaps.
+    """Sort the whole table and number its rows without gaps."""
+    return number_sorted(rows.repartitionByRange(*order).sortWithinPartitions(*order), name, start)
 
-    Each range of the sort numbers its own rows; only the size of each range is collected.
+
+def number_sorted(rows: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """Number rows that already lie in sorted ranges, as any selection from ``number_rows`` does.
+
+    Each range numbers its own rows; only the size of each range is collected.
     """
     ranges = pin(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+        rows.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
     # A range's ids are already consecutive; they are shifted to follow on from the range before.
     sizes = sorted(ranges.groupBy("_range").agg(F.count("*"), F.min(name)).collect())
