@@ -6,12 +6,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # Splitting a piece into words takes some twenty times its size in working memory.
 _PIECE_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def plain_text(column: str) -> Column:
@@ -21,13 +22,20 @@ def plain_text(column: str) -> Column:
 
 def pieces(texts: pa.Array) -> Iterator[slice]:
     """Consecutive slices of ``texts`` of a few megabytes. No text is ever cut."""
-    piece = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _PIECE_BYTES
+    piece = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // _PIECE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(texts)]
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
 def text_udf(function: Callable[..., pa.Array], result: pa.DataType) -> Callable[..., Column]:
-    """An Arrow UDF that hands ``function`` pieces of a text column and of any further columns."""
+    """An Arrow UDF that hands ``function`` pieces of a text column and of any further columns.
+
+    A batch is held several times over on its way to Python. Unless the session has chosen a size
+    for Arrow batches, they are limited to that of a piece from here on.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, _PIECE_BYTES)
 
     def in_pieces(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays(
