@@ -26,8 +26,8 @@ from vitalsieve.llm.words import Words, alphabet, merge_spans, replace_spans, sp
 from vitalsieve.workspace import pin
 
 WINDOW = 10
-# An automaton takes about a hundred times the size of its items in a task's memory.
-SHARD_BYTES = 2 << 20
+# An automaton takes about 12 times the size of its items in each task, and 130 times to build.
+SHARD_BYTES = 4 << 20
 
 _ALPHABET = alphabet(rb"[0-9a-z\x80-\xff]")
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))

@@ -1,7 +1,14 @@
-"""A generalised suffix automaton over sequences of words."""
+"""A generalised suffix automaton over sequences of words.
 
+Words are non-negative integers. A state stands for the runs of words that end at the same places in
+the items, and its suffix link leads to their longest suffix that also ends elsewhere.
+"""
+
+from array import array
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 _ROOT = 0
@@ -16,46 +23,54 @@ class Match(NamedTuple):
 
 
 class SuffixAutomaton:
-    """Recognises every run of consecutive words of any item, in space linear in the items.
+    """Recognises every run of consecutive words of any item, from flat arrays of linear size.
 
-    Words are non-negative integers. A state stands for the runs that end at the same places, and
-    its suffix link leads to their longest suffix that also ends elsewhere. A *window* is a run of
-    ``window`` words, or the whole of a shorter item; no state stands for more than one window.
+    A *window* is a run of ``window`` words, or the whole of a shorter item. No state stands for
+    more than one window.
     """
 
     def __init__(self, items: Sequence[tuple[str, Sequence[int]]], window: int):
-        self._moves: list[dict[int, int]] = [{}]
-        self._links = [_ROOT]
-        self._depths = [0]
-        for _, words in items:
-            state = _ROOT
-            for word in words:
-                state = self._extend(state, word)
-
-        self._widths: dict[int, int] = {}
-        self._owners: dict[int, set[str]] = defaultdict(set)
-        for item, words in items:
-            self._mark_windows(item, words, min(window, len(words)))
+        graph = _Graph(words for _, words in items)
+        states = range(len(graph.moves))
+        self._links, self._depths = array("i", graph.links), array("i", graph.depths)
+        self._first_move = array("i", accumulate(map(len, graph.moves), initial=0))
+        self._words = array("i", (word for moves in graph.moves for word in sorted(moves)))
+        self._targets = array("i", (moves[word] for moves in graph.moves for word in sorted(moves)))
+
+        self._widths, owners = array("i", [0]) * len(states), defaultdict(list)
+        for number, (_, words) in enumerate(items):
+            width = min(window, len(words))
+            for state in set(graph.states_of_runs(words, width)):
+                self._widths[state] = width
+                owners[state].append(number)
+        self._items = [item for item, _ in items]
+        self._first_owner = array("i", accumulate((len(owners[s]) for s in states), initial=0))
+        self._owners = array("i", (number for state in states for number in owners[state]))
 
         # For each state, the first state with a window on its chain of suffix links.
-        self._windows = [_ROOT] * len(self._moves)
-        for state in sorted(range(len(self._moves)), key=self._depths.__getitem__):
+        self._windows = array("i", [_ROOT]) * len(states)
+        for state in sorted(states, key=self._depths.__getitem__):
             inherited = self._windows[self._links[state]]
-            self._windows[state] = state if state in self._widths else inherited
+            self._windows[state] = state if self._widths[state] else inherited
 
     def match(self, words: Iterable[int]) -> Match:
         """Stream a text, in which a negative word is one that no item has."""
-        moves, links, depths, windows = self._moves, self._links, self._depths, self._windows
+        first_move, known, targets = self._first_move, self._words, self._targets
+        links, depths, windows = self._links, self._depths, self._windows
         state = length = longest = 0
         ranges, met = [], set()
         for end, word in enumerate(words, 1):
             if word < 0:
                 state = length = 0
                 continue
-            while word not in moves[state]:
+            while True:
+                stop = first_move[state + 1]
+                move = bisect_left(known, word, first_move[state], stop)
+                if move < stop and known[move] == word:
+                    break
                 state = links[state]
                 length = depths[state]
-            state = moves[state][word]
+            state = targets[move]
             length += 1
             if length > longest:
                 longest = length
@@ -65,45 +80,62 @@ class SuffixAutomaton:
                     ranges.append((end - self._widths[window], end))
                     met.add(window)
                 window = windows[links[window]]
-        return Match(longest, ranges, set().union(*(self._owners[window] for window in met)))
+        return Match(longest, ranges, {item for window in met for item in self._items_of(window)})
+
+    def _items_of(self, window: int) -> Iterator[str]:
+        numbers = self._owners[self._first_owner[window] : self._first_owner[window + 1]]
+        return (self._items[number] for number in numbers)
+
+
+class _Graph:
+    """The automaton while it is built, one word at a time."""
+
+    def __init__(self, sequences: Iterable[Sequence[int]]):
+        self.moves: list[dict[int, int]] = [{}]
+        self.links = [_ROOT]
+        self.depths = [0]
+        for words in sequences:
+            state = _ROOT
+            for word in words:
+                state = self._extend(state, word)
+
+    def states_of_runs(self, words: Sequence[int], width: int) -> Iterator[int]:
+        """The state of each run of ``width`` words in one of the sequences."""
+        state = _ROOT
+        for end, word in enumerate(words, 1):
+            state = self.moves[state][word]
+            while self.depths[self.links[state]] >= width:
+                state = self.links[state]
+            if end >= width:
+                yield state
 
     def _extend(self, last: int, word: int) -> int:
-        if word in self._moves[last]:
+        if word in self.moves[last]:
             return self._state_after(last, word)
-        added = self._add_state({}, _ROOT, self._depths[last] + 1)
+        added = self._add_state({}, _ROOT, self.depths[last] + 1)
         state = last
-        while word not in self._moves[state]:
-            self._moves[state][word] = added
+        while word not in self.moves[state]:
+            self.moves[state][word] = added
             if state == _ROOT:
                 return added
-            state = self._links[state]
-        self._links[added] = self._state_after(state, word)
+            state = self.links[state]
+        self.links[added] = self._state_after(state, word)
         return added
 
     def _state_after(self, state: int, word: int) -> int:
         """The state whose longest run is that of ``state`` plus ``word``, split off if need be."""
-        target, depth = self._moves[state][word], self._depths[state] + 1
-        if self._depths[target] == depth:
+        target, depth = self.moves[state][word], self.depths[state] + 1
+        if self.depths[target] == depth:
             return target
-        clone = self._add_state(dict(self._moves[target]), self._links[target], depth)
-        self._links[target] = clone
-        while self._moves[state].get(word) == target:
-            self._moves[state][word] = clone
-            state = self._links[state]
+        clone = self._add_state(dict(self.moves[target]), self.links[target], depth)
+        self.links[target] = clone
+        while self.moves[state].get(word) == target:
+            self.moves[state][word] = clone
+            state = self.links[state]
         return clone
 
     def _add_state(self, moves: dict[int, int], link: int, depth: int) -> int:
-        self._moves.append(moves)
-        self._links.append(link)
-        self._depths.append(depth)
-        return len(self._moves) - 1
-
-    def _mark_windows(self, item: str, words: Sequence[int], width: int) -> None:
-        state = _ROOT
-        for end, word in enumerate(words, 1):
-            state = self._moves[state][word]
-            while self._depths[self._links[state]] >= width:
-                state = self._links[state]
-            if end >= width:
-                self._widths[state] = width
-                self._owners[state].add(item)
+        self.moves.append(moves)
+        self.links.append(link)
+        self.depths.append(depth)
+        return len(self.moves) - 1
