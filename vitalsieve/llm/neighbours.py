@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from vitalsieve.llm.batches import flat_lists
 from vitalsieve.llm.hilbert import ShiftedCurves
 from vitalsieve.operators.groups import attach
-from vitalsieve.operators.ordering import number_rows
+from vitalsieve.operators.ordering import number_rows, number_sorted
 from vitalsieve.workspace import pin
 
 _LOG = logging.getLogger(__name__)
@@ -119,12 +119,11 @@ def _places(
         return side.select(on_curves, F.lit(not are_queries).alias("is_row"), "id")
 
     both = pin(keyed(queries, True).union(keyed(rows, False)))
-    merged = number_rows(both, both.columns, "order")
-    query_places = number_rows(merged.filter("NOT is_row").drop("key"), ["order"], "number")
-    row_places = number_rows(merged.filter("is_row").drop("key"), ["order"], "place")
+    merged = number_rows(both, both.columns, "order").drop("key")
+    query_places = number_sorted(merged.filter("NOT is_row"), "number")
     return (
         query_places.selectExpr("id", "curve", "`order` - number AS place", "number"),
-        row_places.select("id", "curve", "place"),
+        number_sorted(merged.filter("is_row").select("id", "curve"), "place"),
     )
 
 
