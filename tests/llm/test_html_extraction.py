@@ -43,6 +43,12 @@ LAYOUTS = {
         f"<div class=comments>{CHATTER * 200}</div><footer>Filed under news</footer></article>"
     ),
     "main_only": f"<nav>{LINKS}</nav><main>{BODY}</main><div role=contentinfo>{CHATTER}</div>",
+    "named_comments": (
+        f"<div class=post>{BODY}</div><div id=comments>"
+        f"{f'<div class=comment><div class=content>{CHATTER * 5}</div></div>' * 50}</div>"
+    ),
+    "within_a_form": f"<form><div id=header>Site</div>{LINKS}<div id=content>{BODY}</div></form>",
+    "flat": f"<nav>{LINKS}</nav>{BODY}<footer>{CHATTER}</footer>",
     "bare": BODY,
 }
 
@@ -100,6 +106,19 @@ def test_markup_references_and_white_space(spark, model):
     assert texts_of(spark, model, [page]) == [expected]
 
 
+def test_fragments_code_and_headings_with_telling_ids_are_content(spark, model):
+    manual = "<article><h2 id=search>Search</h2><pre>x <span class=comment># y</span></pre>"
+    texts = texts_of(spark, model, [PROSE, f"<p>{PROSE}</p>", manual])
+    assert texts == [PROSE, PROSE, "Search\n\nx # y"]
+
+
+@pytest.mark.parametrize("text", ["", "A"])
+def test_furniture_does_not_outweigh_a_tiny_or_empty_article(spark, model, text):
+    article = f"<article><h1>{text}</h1><p><b>{text}<br></article>"
+    page = f"<nav>{LINKS}</nav><div class=ad>{PROSE}</div>{article}<footer>{PROSE}</footer>"
+    assert texts_of(spark, model, [page]) == [text and f"{text}\n\n{text}"]
+
+
 def test_empty_very_long_and_very_deep_pages(spark, model):
     long = f"<nav>{LINKS}</nav><article>{'<p>Yes.</p>' * 50_000}</article>"
     deep = f"<article>{'<div>' * 3000}{PROSE}"

@@ -24,7 +24,9 @@ from vitalsieve.llm.page_tree import LABEL_ATTRIBUTE, TEXT, Node, node_features,
 from vitalsieve.llm.rows import packed, unpacked
 from vitalsieve.llm.tree_crf import Forest, TreeModel, fit_tree_model
 
-_STATES = _BOILERPLATE, _WRAPPER, _CONTENT = range(3)
+_BOILERPLATE, _WRAPPER, _CONTENT = range(3)
+# By state of parent and child. Agreeing costs nothing, and neither does content in a wrapper.
+_LEARNED_EDGES = np.array([[0, 1, 1], [1, 0, 0], [1, 1, 0]])
 _FEATURES = 1 << 15
 _BLOCK = pa.struct([("n_chars", pa.int64()), ("probability", pa.float64())])
 _EXTRACT = pa.struct([("text", pa.string()), ("blocks", pa.list_(_BLOCK))])
@@ -56,7 +58,7 @@ def fit_content_model(
     if not labelled:
         raise ValueError("there is no labelled page to learn from")
     trees, states = zip(*labelled)
-    return fit_tree_model(_forest(trees), np.concatenate(states), len(_STATES), _FEATURES)
+    return fit_tree_model(_forest(trees), np.concatenate(states), _FEATURES, _LEARNED_EDGES)
 
 
 def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5) -> DataFrame:

@@ -22,24 +22,35 @@ class _Site:
     def __init__(self, random: Random):
         self._random = random
         self._naming = random.choice(["tags", "tags", "classes", "classes", "none"])
+        self._paragraph = random.choice(["<p>{}</p>"] * 3 + ["<div>{}</div>"])
 
     def page(self) -> str:
+        if self._random.random() < 0.12:
+            return f'<body {LABEL_ATTRIBUTE}="{CONTENT}">{self._bare_article()}</body>'
         above = self._some(self._header, self._menu, self._notice, self._advert, self._sidebar)
-        beside = self._some(self._comments, self._sidebar, self._form, self._advert)
+        beside = self._some(self._comments, self._sidebar, self._form, self._advert, self._box)
         middle = self._some(self._menu) + self._article() + beside
         if self._random.random() < 0.4:
             middle = self._part("main", "main", middle)
         body = above + middle + self._some(self._comments, self._notice) + self._footer()
         for _ in range(self._random.randrange(3)):
             body = f"<div>{body}</div>"
-        if self._random.random() < 0.06:
-            body = f"<form>{body}</form>"
-        return f"<html><body>{body}</body></html>"
+        if self._random.random() < 0.15:
+            misleading = ["<form>{}</form>", '<div class="sidebar-layout">{}</div>']
+            body = self._random.choice(misleading).format(body)
+        return body
+
+    def _bare_article(self) -> str:
+        """Text that stands directly in the body, alone or between a menu and a footer."""
+        text = self._remark() + self._some(*[self._block] * 6)
+        if self._naming == "none":
+            return self._random.choice([text, self._remark()])
+        return f"{self._menu()}<h1>{self._words(1, 10)}</h1>{text}{self._footer()}"
 
     def _article(self) -> str:
         headline = f"<h1>{self._words(1, 10)}</h1>"
-        if self._naming == "tags":
-            headline = self._random.choice([headline] * 4 + [f"<header>{headline}</header>", ""])
+        framed = f"<header>{headline}</header>" if self._naming == "tags" else headline
+        headline = self._random.choice([headline] * 5 + [framed, ""])
         blocks = [self._block() for _ in range(self._random.choice([1, 1, 2, 4, 8, 16]))]
         for insert in (self._advert, self._menu, self._sidebar, self._comments, self._form):
             is_recognisable = self._naming != "none" or insert in (self._menu, self._form)
@@ -49,16 +60,19 @@ class _Site:
             blocks.append(f'<div {LABEL_ATTRIBUTE}="{BOILERPLATE}">{self._links()}</div>')
         body = self._random.choice(["{}", "{}", "<div>{}</div>", "<section>{}</section>"])
         tag, name = self._random.choice([("article", "post")] * 3 + [("main", "content")])
-        return self._part(tag, name, headline + body.format("".join(blocks)), CONTENT)
+        body = body.format("".join(blocks))
+        if headline.startswith("<h1>") and self._random.random() < 0.15:
+            return self._part("div", "", headline + self._part(tag, name, body, CONTENT), CONTENT)
+        return self._part(tag, name, headline + body, CONTENT)
 
     def _block(self) -> str:
         short, long = self._words(1, 8), self._words(10, 90)
-        paragraphs = [f"<p>{short}</p>", f"<p>{long}</p>", f"<p>{long} {self._link()} {short}</p>"]
+        paragraphs = [*map(self._paragraph.format, [short, long, f"{long} {self._link()} {short}"])]
         others = [
             f"<h2>{short}</h2>",
             f"<h3>{short}</h3>",
-            f"<div>{long}</div>",
             f"<pre>{long}</pre>",
+            f"<p>{self._link()}</p>",
             f"<p>{short} {self._link()}</p>",
             f"<blockquote><p>{long}</p></blockquote>",
             f"<ul><li>{short}</li><li>{self._words(2, 30)}</li></ul>",
@@ -90,6 +104,9 @@ class _Site:
         inner = "".join(self._part(tag, name, comment) for comment in comments)
         return self._part("div", "comments", f"<h2>{self._words(1, 2)}</h2>{inner}")
 
+    def _box(self) -> str:
+        return self._part("div", "", self._remark())
+
     def _notice(self) -> str:
         return self._part("div", "notice", self._remark() + self._some(self._button))
 

@@ -17,9 +17,10 @@ _INLINE = frozenset(
     "small span strike strong sub sup time tt u var".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A page may leave out these tags, so they all stand for the root.
+_FRAME = frozenset("html head body".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
-    "body": {"head"},
     "dd": {"dd", "dt"},
     "dt": {"dd", "dt"},
     "li": {"li"},
@@ -29,12 +30,13 @@ _ENDS = {
 }
 
 # Words in tags, roles, classes and ids by which authors commonly name the parts of a page.
+_COMMENT_WORDS = frozenset("comment comments discussion replies reply".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs button comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog discussion foot "
-    "footer form gdpr hidden login masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo recommended related replies reply search share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs button "
+    "complementary consent contentinfo cookie cookies copyright dialog foot footer form gdpr "
+    "hidden login masthead menu modal nav navbar navigation newsletter notice pager pagination "
+    "popup promo recommended related search share sharing side sidebar signup social sponsor "
+    "sponsored subscribe toolbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _MAIN_WORDS = frozenset("content main".split())
@@ -58,6 +60,7 @@ class Node:
     zone: tuple[str, ...] = ()
     label: str | None = None
     names: tuple[str, ...] = ()
+    landmark: str | None = None
     block: int = 0
     pieces: list[str] = field(default_factory=list)
     chars: int = 0
@@ -88,35 +91,49 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
     """For each node: its zone, its names, and its shape as it counts within that zone."""
     prose = max(nodes[0].chars - nodes[0].link_chars, 1)
     features, place = [], "before" if nodes[0].headlines else "without"
-    for node in nodes:
-        zone = node.zone[-1] if node.zone else "page"
+    has_article = any(node.landmark in ("article", "main") for node in nodes)
+    titled = {node.parent for node in nodes if node.tag == "h1" and node.headlines}
+    for number, node in enumerate(nodes):
+        zone = node.zone[-1] if node.zone else "outside" if has_article else "page"
         own = [f"zone={'>'.join(node.zone)}", f"{zone}:tag={node.tag}"]
         if node.tag != TEXT:
             share = -(-4 * (node.chars - node.link_chars) // prose)
             own += [
+                f"landmark={node.landmark},{node.headlines > 0}",
                 f"{zone}:length={min(node.chars.bit_length() // 2, 6)}",
                 f"{zone}:links={3 * node.link_chars // max(node.chars, 1)}",
                 f"{zone}:share={share}",
                 f"{zone}:headline={'holds' if node.headlines else place}",
+                f"{zone}:titled={number in titled},{node.parent in titled}",
                 f"{zone}:parent={nodes[node.parent].tag},{nodes[node.parent].headlines > 0}",
                 *(f"name={name}" for name in node.names),
             ]
         if node.tag == "h1" and node.headlines:
             place = "after"
-        features.append(own if node.chars else [])
+        features.append(own if node.chars and not _only_repeats_parent(node, nodes) else [])
     return features
 
 
+def _only_repeats_parent(node: Node, nodes: list[Node]) -> bool:
+    """Whether a node is one more shell around the same text, and so is no further evidence."""
+    parent = nodes[node.parent]
+    is_alike = (node.tag, node.names, node.chars) == (parent.tag, parent.names, parent.chars)
+    return is_alike and node is not parent
+
+
 class _TreeBuilder:
     """Makes a node of each block element, and of inline elements that are named as furniture."""
 
     def __init__(self) -> None:
-        self.nodes = [Node("#page", 0, 0)]
-        self._open = [("#page", 0)]
+        self.nodes = [Node("body", 0, 0)]
+        self._open = [("body", 0)]
         self._open_tags = Counter()
         self._block = self._muted = 0
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
+        if tag in _FRAME:
+            self.nodes[0].label = attributes.get(LABEL_ATTRIBUTE, self.nodes[0].label)
+            return
         if tag in _VOID:
             self._block += tag == "hr"
             if tag == "br":
@@ -129,14 +146,18 @@ class _TreeBuilder:
                 self.end(inner)
 
         number = self._open[-1][1]
-        names = _names(attributes) if attributes and tag not in ("html", "body") else ()
+        # The id of a heading repeats its text, and classes in code mark its syntax.
+        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        names = _names(attributes) if attributes and tag not in _HEADINGS and not in_code else ()
         landmark = _landmark(tag, names)
-        if is_block or landmark == "furniture":
+        if is_block or landmark in ("comments", "furniture"):
             parent = self.nodes[number]
             zone = _zone(parent.zone, landmark)
             label = attributes.get(LABEL_ATTRIBUTE, parent.label)
-            node = Node(tag, number, parent.depth + 1, zone, label, names)
-            node.headlines = int(tag == "h1" and zone[-1:] != ("furniture",))
+            node = Node(tag, number, parent.depth + 1, zone, label, names, landmark)
+            # The heading of a page's header or menu is the name of the site.
+            is_site_name = parent.landmark is not None and zone[-1:] == ("furniture",)
+            node.headlines = int(tag == "h1" and not is_site_name)
             number = len(self.nodes)
             self.nodes.append(node)
         self._open.append((tag, number))
@@ -186,20 +207,23 @@ def _names(attributes: dict[str, str]) -> tuple[str, ...]:
 
 
 def _landmark(tag: str, names: tuple[str, ...]) -> str | None:
-    words = (tag, *names) if tag != "head" else ()
     for landmark, known in (
+        ("comments", _COMMENT_WORDS),
         ("furniture", _FURNITURE_WORDS),
         ("article", _ARTICLE_WORDS),
         ("header", _HEADER_WORDS),
         ("main", _MAIN_WORDS),
     ):
-        if not known.isdisjoint(words):
+        if not known.isdisjoint((tag, *names)):
             return landmark
     return None
 
 
 def _zone(outer: tuple[str, ...], landmark: str | None) -> tuple[str, ...]:
     """The innermost landmark, preceded by furniture if there is any further out."""
+    if "comments" in (*outer, landmark):
+        # The parts of a comment are often named like those of an article.
+        return "comments", "furniture"
     if landmark == "header":
         # The header of an article holds its title; that of the page is furniture.
         landmark = None if outer else "furniture"

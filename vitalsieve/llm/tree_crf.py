@@ -7,8 +7,9 @@ import numpy as np
 from vitalsieve.llm.batches import offsets_of
 
 _STEPS = 120
-_LEARNING_RATE = 0.1
-_PENALTY = 0.05
+_LEARNING_RATE = 0.2
+_PENALTY = 1.0
+_NODE_WEIGHT = 0.3
 
 
 class Forest:
@@ -29,11 +30,15 @@ class TreeModel:
     weights: np.ndarray
     edges: np.ndarray
 
-    def infer(self, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's marginals, and the expected count of each pair of parent and child states."""
+    def node_scores(self, forest: Forest) -> np.ndarray:
+        """The score of each state at each node, by the node's own features."""
         size = len(forest.parents)
         scores = [np.bincount(forest.owners, row[forest.feature_ids], size) for row in self.weights]
-        inside = np.stack(scores, axis=1).astype(float)
+        return np.stack(scores, axis=1).astype(float)
+
+    def infer(self, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's marginals, and the expected count of each pair of parent and child states."""
+        inside = self.node_scores(forest)
 
         # Upward, a node tells its parent how well its subtree fits each state of the parent.
         given_parent = []
@@ -52,8 +57,16 @@ class TreeModel:
         return marginals, pairs
 
 
-def fit_tree_model(forest: Forest, labels: np.ndarray, states: int, features: int) -> TreeModel:
-    """Maximise the likelihood of ``labels`` with a penalty on the squared weights, by Adam."""
+def fit_tree_model(
+    forest: Forest, labels: np.ndarray, features: int, learned_edges: np.ndarray
+) -> TreeModel:
+    """Maximise the likelihood of ``labels`` with a penalty on the squared weights, by Adam.
+
+    The likelihood of each node by itself is added, and all but the ``learned_edges`` score 0.
+    Otherwise a node that merely follows its parent could score its true state slightly low, and
+    thousands of them would overturn a subtree.
+    """
+    states = len(learned_edges)
     observed = np.eye(states)[labels]
     children = np.delete(np.arange(len(labels)), forest.roots)
     observed_pairs = observed[forest.parents[children]].T @ observed[children]
@@ -63,14 +76,17 @@ def fit_tree_model(forest: Forest, labels: np.ndarray, states: int, features: in
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         marginals, pairs = model.infer(forest)
+        alone = _softmax(model.node_scores(forest))[0]
         per_feature = [
             np.bincount(forest.feature_ids, errors[forest.owners], features)
-            for errors in (observed - marginals).T
+            for errors in (observed - marginals + _NODE_WEIGHT * (observed - alone)).T
         ]
-        gradient = np.hstack([per_feature, observed_pairs - pairs]) - _PENALTY * parameters
+        per_edge = (observed_pairs - pairs) * learned_edges
+        gradient = np.hstack([per_feature, per_edge]) - _PENALTY * parameters
         momentum += 0.1 * (gradient - momentum)
         energy += 0.1 * (gradient**2 - energy)
-        parameters += _LEARNING_RATE * momentum / np.sqrt(energy * (1 - 0.9**step) + 1)
+        rate = _LEARNING_RATE * (1 - step / _STEPS)
+        parameters += rate * momentum / np.sqrt(energy * (1 - 0.9**step) + 1)
     return model
 
 
