@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalsieve.llm.batches import flat_lists
@@ -35,9 +35,7 @@ _LOG = logging.getLogger(__name__)
 _SCORES_PER_PRODUCT = 1 << 21
 # What a row takes besides its vector, counted in components.
 _ROW_OVERHEAD = 16
-# Sorting by cost, the negated score, puts the nearest first and ties at the smaller id.
-_BEST = "query_id long, best array<struct<cost: double, id: long>>"
-_BEST_LIST = pa.list_(pa.struct([("cost", pa.float64()), ("id", pa.int64())]))
+_BEST = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -177,13 +175,10 @@ def _tasks(
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
-    merged = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("best")))), 1, k)
-    return (
-        found.groupBy("query_id")
-        .agg(merged.alias("best"))
-        .select("query_id", F.posexplode("best").alias("index", "near"))
-        .selectExpr("query_id", "index + 1 AS rank", "near.id AS vec_id", "0 - near.cost AS score")
-    )
+    """Each query's best ``k`` distinct finds. Spark drops the others before it shuffles them."""
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rank = F.dense_rank().over(nearest_first).alias("rank")
+    return found.select("query_id", rank, "vec_id", "score").filter(F.col("rank") <= k).distinct()
 
 
 def _scan_all(
@@ -217,7 +212,8 @@ def _best_rows(
     # A matrix product rounds equal rows differently, so it only shortlists, with room for that.
     slack = 1e-9 * np.abs(asked).sum(axis=1) * np.abs(points).max(initial=0)
 
-    best, step = [], max(_SCORES_PER_PRODUCT // max(len(rows), 1), 1)
+    best = [(query_ids[:0], ids[:0], np.empty(0))]
+    step = max(_SCORES_PER_PRODUCT // max(len(rows), 1), 1)
     for first in range(0, len(asked), step):
         low, high = spans[first : first + step].min(), spans[first : first + step].max()
         for query, scores in enumerate(asked[first : first + step] @ points[low:high].T, first):
@@ -227,10 +223,10 @@ def _best_rows(
             least = np.partition(scores, -k - 1)[-k - 1] if len(scores) > k else -np.inf
             near = start + np.flatnonzero(scores >= least - slack[query])
             near = near[ids[near] != query_ids[query]]
-            costs = 0 - (points[near] * asked[query]).sum(axis=1)
-            order = np.lexsort((ids[near], costs))[:k]
-            best.append(list(zip(costs[order].tolist(), ids[near[order]].tolist())))
-    return pa.table({"query_id": query_ids, "best": pa.array(best, _BEST_LIST)})
+            exact = (points[near] * asked[query]).sum(axis=1)
+            order = np.lexsort((ids[near], -exact))[:k]
+            best.append((np.full(len(order), query_ids[query]), ids[near[order]], exact[order]))
+    return pa.table(list(map(np.concatenate, zip(*best))), ["query_id", "vec_id", "score"])
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
