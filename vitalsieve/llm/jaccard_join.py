@@ -14,8 +14,6 @@ also if it or its ``doc_id`` is repeated. Shingles are compared by their 64-bit
 """
 
 from collections import deque
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -23,7 +21,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from vitalsieve.llm.batches import flat_lists
@@ -32,9 +30,8 @@ from vitalsieve.llm.rows import repeat_rows, row_identity
 from vitalsieve.llm.shingles import shingle_set
 from vitalsieve.llm.voronoi import SetSpace, region_links, voronoi_cells
 from vitalsieve.operators.groups import Lookup, attach, join_on_keys
-from vitalsieve.workspace import pin
+from vitalsieve.workspace import freeing_shuffles, pin
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LINK = "node long, other long"
 _PIVOT_DRAWS = 32
 # A cell is split again only if it is at most this share of the region it came from.
@@ -148,22 +145,11 @@ def _regions(
     docs: DataFrame, profiles: DataFrame, similarity: Similarity
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The sets that may have links, their places in regions, and their links to pivots."""
-    with _freeing_shuffles(docs.sparkSession):
+    with freeing_shuffles(docs.sparkSession):
         sets = _linkable_sets(docs, profiles, similarity)
         return sets, *_split_regions(_first_regions(sets, similarity), sets, similarity)
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffles of each step as it ends; their results are all pinned."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-
-
 def _sets(docs: DataFrame, similarity: Similarity, *carried: Column) -> DataFrame:
     """Per document: ``doc_id``, ``shingles``, their number ``size`` and a 128-bit ``digest``."""
     shingles = shingle_set("text", similarity.shingle_words).alias("shingles")
