@@ -6,24 +6,25 @@ A turn is ``<|im_start|>role\ntext<|im_end|>\n``. Within a role or text, a backs
 
 import hashlib
 import re
-from collections.abc import Iterator
-from itertools import batched, groupby
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from vitalsieve.llm.batches import plain_text, text_udf
 from vitalsieve.llm.rows import packed, unpacked
+from vitalsieve.operators.groups import attach
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 
 _TURN = re.compile(rf"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 _ESCAPE = re.compile(r"\\(.)")
-_AUDIT = pa.schema(
+_DIGESTS = pa.struct(
     {
-        "conv_id": pa.int64(),
         "n_turns": pa.int64(),
         "turns_sha256": pa.string(),
         "loss_chars": pa.int64(),
@@ -31,6 +32,7 @@ _AUDIT = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_AUDIT = pa.schema({"conv_id": pa.int64(), "digests": _DIGESTS})
 _AUDITS_PER_BATCH = 4096
 
 
@@ -74,11 +76,23 @@ def audit_formatted(parts: DataFrame) -> DataFrame:
     ``parts`` has ``conv_id``, ``part``, ``formatted`` and ``loss_spans``. Per conversation this
     gives ``n_turns``; ``turns_sha256``, over role and text of each turn, each followed by a line
     feed; ``loss_chars`` and ``loss_sha256``, over the unescaped text under the mask; and
-    ``formatted_chars``. Parts stream through the digests in order, and are never held together.
+    ``formatted_chars``.
+
+    A conversation of one part is digested where it lies. Only the parts of the others are
+    shuffled; they stream through the digests in order, and are never held together.
     """
-    columns = F.col("conv_id").cast("long"), "part", "formatted", "loss_spans"
-    ordered = parts.select(*columns).repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(_audit_task, from_arrow_schema(_AUDIT))
+    parts = parts.select(F.col("conv_id").cast("long"), "part", "formatted", "loss_spans")
+    split = parts.groupBy("conv_id").count().filter("count > 1")
+    is_whole = F.isnull("count")
+    digests = text_udf(_digest_each, _DIGESTS)(
+        F.when(is_whole, plain_text("formatted")).otherwise(""), F.col("loss_spans")
+    )
+    left_to_do = attach(parts, split, ["conv_id"]).select(
+        *("conv_id", "part", F.when(is_whole, digests).alias("digests")),
+        *(F.when(~is_whole, F.col(name)).alias(name) for name in ("formatted", "loss_spans")),
+    )
+    ordered = left_to_do.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return ordered.mapInArrow(_audit_task, from_arrow_schema(_AUDIT)).select("conv_id", "digests.*")
 
 
 def _escaped(text: Column) -> Column:
@@ -94,6 +108,11 @@ def _unescaped(text: str) -> str:
     return _ESCAPE.sub(lambda escape: "\n" if escape[1] == "n" else escape[1], text)
 
 
+def _digest_each(texts: pa.Array, masks: pa.Array) -> pa.Array:
+    parts = zip(texts.to_pylist(), masks.to_pylist())
+    return pa.array([_digests([part]) for part in parts], _DIGESTS)
+
+
 def _audit_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = (part for batch in batches for part in batch.to_pylist())
     audits = (_audit(*conversation) for conversation in groupby(parts, lambda row: row["conv_id"]))
@@ -101,17 +120,24 @@ def _audit_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(zip(*rows)), schema=_AUDIT)
 
 
-def _audit(conv_id: int | None, parts: Iterator[dict]) -> tuple:
+def _audit(conv_id: int | None, rows: Iterator[dict]) -> tuple[int | None, dict]:
+    first = next(rows)
+    parts = ((row["formatted"] or "", row["loss_spans"]) for row in chain([first], rows))
+    return conv_id, first["digests"] or _digests(parts)
+
+
+def _digests(parts: Iterable[tuple[str, list[dict] | None]]) -> dict:
+    """The digests of one conversation, from the text and loss spans of each of its parts."""
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
-    for part in parts:
-        formatted = part["formatted"] or ""
+    for formatted, loss_spans in parts:
         formatted_chars += len(formatted)
         for role, text in _TURN.findall(formatted):
             n_turns += 1
             turns.update(f"{_unescaped(role)}\n{_unescaped(text)}\n".encode())
-        for span in part["loss_spans"] or ():
+        for span in loss_spans or ():
             text = _unescaped(formatted[span["start"] : span["end"]])
             loss_chars += len(text)
             loss.update(text.encode())
-    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    values = n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    return dict(zip(_DIGESTS.names, values))
