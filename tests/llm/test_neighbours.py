@@ -2,6 +2,7 @@
 
 import logging
 from collections import defaultdict
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -76,6 +77,17 @@ def test_among_many_equal_vectors_the_smallest_ids_win(tight_spark):
     assert recall_of(result, vectors, 30, 5) == 1
 
 
+def test_passes_over_some_curves_find_the_same_as_one_over_all(spark):
+    vectors = np.random.default_rng(2).standard_normal((900, 8))
+    embeddings = table(spark, enumerate(vectors.tolist()), EMBEDDING)
+    queries = embeddings.filter("vec_id % 30 = 0")
+    at_once = CurveSearch(curves=3, recall=0.8)
+    in_passes = replace(at_once, task_values=2000, pass_values=50_000)
+    expected = nearest_neighbours(queries, embeddings, 5, at_once)
+    assert recall_of(expected, vectors, 30, 5) < 1
+    assert lists_of(nearest_neighbours(queries, embeddings, 5, in_passes)) == lists_of(expected)
+
+
 def test_unusable_rows_take_no_part_and_few_rows_are_all_returned(spark):
     usable = [(0, [1, 2]), (0, [1, 2]), (1, [3]), (2, [-1, 0]), (3, [1, 1]), (3, [5, 5])]
     unusable = [None, [], [0, 0], [1, None], [float("nan"), 1], [1, float("inf")]]

@@ -10,7 +10,8 @@ neighbours. It stays small on clustered embeddings. On vectors without structure
 full scan, and recall is kept at that price.
 
 A task compares a bounded run of queries with a bounded run of rows. Runs are cut by rank and not by
-key, so any number of equal vectors is spread over tasks like all others.
+key, so any number of equal vectors is spread over tasks like all others. Each curve needs its own
+shuffled copy of the vectors, so a large table is searched a few curves at a time.
 """
 
 import logging
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 from vitalsieve.llm.batches import flat_lists
 from vitalsieve.llm.hilbert import ShiftedCurves
 from vitalsieve.operators.groups import attach
-from vitalsieve.operators.ordering import number_rows, number_sorted
-from vitalsieve.workspace import pin
+from vitalsieve.operators.ordering import number_sorted
+from vitalsieve.workspace import freeing_shuffles, pin
 
 _LOG = logging.getLogger(__name__)
 
@@ -42,7 +43,8 @@ _BEST = "query_id long, vec_id long, score double"
 class CurveSearch:
     """The curves, the recall that the window is measured for, and the size of a task.
 
-    A task holds up to ``task_values`` vector components of rows, and as many of queries.
+    A task holds up to ``task_values`` vector components of rows, and as many of queries. A pass
+    shuffles up to ``pass_values``, or those of one curve. Neither size changes the result.
     """
 
     curves: int = 8
@@ -50,6 +52,7 @@ class CurveSearch:
     recall: float = 0.95
     sample_queries: int = 256
     task_values: int = 1 << 21
+    pass_values: int = 1 << 27
     seed: int = 0
 
 
@@ -68,9 +71,15 @@ def nearest_neighbours(
     A row takes no part if its id is null, or its vector is null, zero or holds a null or non-finite
     value. Of rows with one id, that with the least vector counts. Short vectors end in zeros.
     """
-    queries, rows = pin(_usable(queries)), pin(_usable(rows))
+    with freeing_shuffles(rows.sparkSession):
+        return _search(pin(_usable(queries)), pin(_usable(rows)), k, search)
+
+
+def _search(queries: DataFrame, rows: DataFrame, k: int, search: CurveSearch) -> DataFrame:
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
-    dimension, longest = rows.agg(F.max(F.size("vector")), F.max(length)).first()
+    count, dimension, longest = rows.agg(
+        F.count("*"), F.max(F.size("vector")), F.max(length)
+    ).first()
     sample = queries.orderBy(F.xxhash64("id", F.lit(search.seed))).limit(search.sample_queries)
     sample = sample.toArrow()
     if not dimension or not len(sample):
@@ -83,11 +92,15 @@ def nearest_neighbours(
     _LOG.info("searching %d rows to either side on each of %d curves", window, search.curves)
 
     task_rows = max(search.task_values // (dimension + _ROW_OVERHEAD), 1)
-    tasks = _tasks(query_places, row_places, queries, rows, window, task_rows)
-    found = tasks.groupBy("curve", "block", "run").applyInArrow(
-        lambda task: _scan_windows(task, k, dimension, window), _BEST
-    )
-    return _ranked(found, k)
+    pass_curves = max(search.pass_values // (count * (dimension + _ROW_OVERHEAD)), 1)
+    best = None
+    for first in range(0, search.curves, pass_curves):
+        in_pass = F.col("curve").between(first, first + pass_curves - 1)
+        places = query_places.filter(in_pass), row_places.filter(in_pass)
+        tasks = _tasks(*places, queries, rows, window, task_rows).groupBy("curve", "block", "run")
+        found = tasks.applyInArrow(lambda task: _scan_windows(task, k, dimension, window), _BEST)
+        best = pin(_ranked(found if best is None else found.union(best.drop("rank")), k))
+    return best
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -117,7 +130,8 @@ def _places(
         return side.select(on_curves, F.lit(not are_queries).alias("is_row"), "id")
 
     both = pin(keyed(queries, True).union(keyed(rows, False)))
-    merged = number_rows(both, both.columns, "order").drop("key")
+    in_order = both.repartitionByRange(*both.columns).sortWithinPartitions(*both.columns)
+    merged = number_sorted(in_order.drop("key"), "order")
     query_places = number_sorted(merged.filter("NOT is_row"), "number")
     return (
         query_places.selectExpr("id", "curve", "`order` - number AS place", "number"),
