@@ -1,7 +1,8 @@
 """Operators that prepare text, web pages, conversations and embeddings for model training.
 
 Nothing else in the library depends on this package. Its tasks run NumPy and Arrow code, which is
-sent along with them, so executors need those libraries and ``xxhash`` but not this package.
+sent along with them, so executors need those libraries, ``xxhash`` and ``zstandard``, but not this
+package.
 """
 
 import sys

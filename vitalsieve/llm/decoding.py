@@ -1,19 +1,18 @@
 """Unwrapping the encoded parts of a text, layer by layer, without losing where they came from."""
 
 import binascii
-import bz2
 import hashlib
 import html
-import lzma
 import re
 import unicodedata
-import zlib
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
+from vitalsieve.llm.compression import STREAM_START, inflate
+
 Span = tuple[int, int]
 
 _PERCENT = re.compile("%[0-9A-Fa-f]{2}")
@@ -33,9 +32,6 @@ _BASE64 = re.compile(r"[\w+/-]{20,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re
 _TO_PLAIN_BASE64 = str.maketrans("-_", "+/", "\r\n=")
 _LINE_BREAK = re.compile("[\r\n]")
 
-# The leading bytes of gzip, zlib, bzip2 and xz streams.
-_COMPRESSED = re.compile("\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\x00")
-_XZ_MEMORY_BYTES = 128 << 20
 # Ordinary long words are valid base64 too, but decode to bytes without such a stretch of text.
 _LEGIBLE = re.compile("(?:[ -~]\x00?|[\xe2\xef][\x80-\xbf]{2}){12}")
 
@@ -135,7 +131,7 @@ def _base64_runs(layer: Layer) -> Iterator[Layer]:
             # One digit alone at the end holds no whole byte.
             aligned = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
             decoded = binascii.a2b_base64(aligned + "==").decode("latin-1")
-            if _LEGIBLE.search(decoded) or _COMPRESSED.search(decoded):
+            if _LEGIBLE.search(decoded) or STREAM_START.search(decoded):
                 resumes = [0, *(gap.end() for gap in _LINE_BREAK.finditer(run[0]))]
                 digit_at = [at - gaps - skipped for gaps, at in enumerate(resumes)]
                 encoded_at = [run.start() + at for at in resumes]
@@ -143,21 +139,11 @@ def _base64_runs(layer: Layer) -> Iterator[Layer]:
 
 
 def _compressed_streams(layer: Layer, budget: Callable[[], int]) -> Iterator[Layer]:
-    """Each stream, also one that is cut off, inflated to no more than just beyond the budget."""
+    """Each stream, also a cut or damaged one, inflated to no more than just beyond the budget."""
     whole = memoryview(layer.text.encode("latin-1", errors="replace"))
-    for magic in _COMPRESSED.finditer(layer.text):
-        data = whole[magic.start() :]
-        if magic[0].startswith("BZ"):
-            inflater = bz2.BZ2Decompressor()
-        elif magic[0].startswith("\xfd"):
-            inflater = lzma.LZMADecompressor(memlimit=_XZ_MEMORY_BYTES)
-        else:
-            inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-        try:
-            inflated = inflater.decompress(data, budget() + 1)
-        except (zlib.error, lzma.LZMAError, OSError):
-            continue
-        stream = magic.start(), magic.start() + len(data) - len(inflater.unused_data)
+    for magic in STREAM_START.finditer(layer.text):
+        inflated, length = inflate(whole[magic.start() :], budget() + 1)
+        stream = magic.start(), magic.start() + length
         yield Layer(inflated.decode("latin-1"), "compressed", layer, partial(_whole, stream))
 
 

@@ -54,7 +54,13 @@ GENERIC_DETECTORS = (
 )
 DETECTORS = (
     *GENERIC_DETECTORS,
-    Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\w\s+/=]*-----END [A-Z ]*-----"),
+    # An encrypted key has header lines, and a key that was cut off has lines but no end marker.
+    Detector(
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:\r?\n[\w-]+: [^\r\n]*){0,8}+"
+        r"(?:[\w\s+/=]*+-----END [A-Z ]*-----|(?:\s++[A-Za-z0-9+/=]{40,})+)",
+    ),
+    Detector("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]++\.[\w-]{16,}"),
     Detector("repository_token", r"gh[opsru]_[A-Za-z0-9]{36,}"),
     Detector("url_password", r"://[^\s/:@]+:([^\s/:@]+)@", group=1),
 )
