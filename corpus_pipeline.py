@@ -2,10 +2,14 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of the documents. ``run`` stores each result as Parquet in shared
-storage and reads it back, so that a lost executor costs no more than a part of one stage.
+storage and reads it back, so that a lost executor costs no more than a part of one stage, and a run
+that was stopped can go on from its last finished stage.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalsieve.llm.decontamination import decontaminate
 from vitalsieve.llm.jaccard_join import drop_near_duplicates
@@ -13,6 +17,7 @@ from vitalsieve.llm.jobs import TRAINING_MIX, cyclic_weights
 from vitalsieve.llm.language_id import fit_language_model, keep_languages
 from vitalsieve.llm.mixing import mix_sources
 from vitalsieve.llm.secret_scan import redact_secrets
+from vitalsieve.sources.files import is_folder, move
 from vitalsieve.sources.tables import read_spread, read_table
 from vitalsieve.workspace import output_folder
 
@@ -20,9 +25,13 @@ from vitalsieve.workspace import output_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents without letters, and those whose words cannot be placed in any language.
 
-    The languages are learned from the documents that declare one; if none does, all are dropped.
+    The languages are learned from the documents that declare one. If none does, there is no ground
+    to reject any words, and all documents with a letter stay.
     """
-    return keep_languages(docs, fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return keep_languages(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,14 +63,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the mix.
 
     The result of each stage is a new table under its name in ``output_dir``, which by default is a
-    new folder in ``spark.checkpoint.dir``.
+    new folder in ``spark.checkpoint.dir``. A table gets that name only when it is complete. With
+    ``resume``, the tables that a run over the same input finished are used; without it, they are
+    an error. What a stopped run left half written stays in ``_drafts``.
     """
     folder, docs = output_folder(spark, output_dir), read_spread(spark, data_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        table = f"{folder}/{name}"
+        if not is_folder(spark, table):
+            draft = f"{folder}/_drafts/{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, data_dir).write.parquet(draft)
+            move(spark, draft, table)
+        elif not resume:
+            raise FileExistsError(f"{table} is from an earlier run; resume it or use a new folder")
+        docs = spark.read.parquet(table)
     return docs
