@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import DOCUMENT, given, table, with_clashing_columns
+from tests.llm.support import DOCUMENT, by_id, documents, given, table, with_clashing_columns
 from tests.support import rows, stored
 
 # This credential is made up for the test.
@@ -45,6 +45,28 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_dir, tmp_p
     assert sum(len(row["text"].split()) for row in mixed) == pytest.approx(1.5 * supply, rel=0.02)
 
 
+def test_documents_with_letters_stay_if_none_declares_a_language(spark, sample_dir):
+    docs = documents(spark, [None, "", "12 !!", "some words", "слова"])
+    assert sorted(by_id(corpus_pipeline.keep_known_languages(spark, docs, sample_dir))) == [3, 4]
+
+
+def test_a_stopped_run_goes_on_after_its_finished_stages(spark, sample_dir, tmp_path, monkeypatch):
+    def run(first, second, resume):
+        stages = [
+            ("first", lambda _, docs, __: docs.filter(first)),
+            ("second", lambda _, docs, __: docs.filter(second)),
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, sample_dir, str(tmp_path), resume)
+
+    failing = "assert_true(doc_id < 0, 'stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        run("doc_id < 6", failing, resume=False)
+    with pytest.raises(FileExistsError):
+        run("doc_id < 6", "doc_id > 3", resume=False)
+    assert sorted(by_id(run(failing, "doc_id > 3", resume=True))) == [4, 5]
+
+
 def test_no_documents_give_an_empty_mix(spark, sample_dir, tmp_path):
     data_dir, _ = data_folder(spark, tmp_path, sample_dir, [])
     assert rows(corpus_pipeline.run(spark, data_dir)) == []
