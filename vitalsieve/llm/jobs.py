@@ -20,7 +20,7 @@ from vitalsieve.llm.jaccard_join import jaccard_components
 from vitalsieve.llm.language_id import fit_language_model, identify_languages
 from vitalsieve.llm.mixing import Mix, plan_mix
 from vitalsieve.llm.neighbours import nearest_neighbours
-from vitalsieve.llm.secret_scan import GENERIC_DETECTORS, find_secrets
+from vitalsieve.llm.secret_scan import DETECTORS, GENERIC_DETECTORS, find_secrets
 from vitalsieve.operators.groups import attach
 from vitalsieve.operators.ordering import number_rows
 from vitalsieve.sources.tables import read_spread, read_table
@@ -50,9 +50,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document, as ``kind:start:end`` in ``spans``.
 
     The counts and ``base_sha256`` cover what the generic detectors see in the plain text. The span
-    of an assignment is that of its value. ``n_encoded`` counts what only decoding revealed.
+    of an assignment runs from its name to the end of its value. ``n_encoded`` counts what only
+    decoding revealed.
     """
     kinds = [detector.kind for detector in GENERIC_DETECTORS]
+    detectors = [detector._replace(whole_match=detector.kind in kinds) for detector in DETECTORS]
     base = F.filter("secrets", lambda at: at.kind.isin(kinds) & (F.size(at.encodings) == 0))
 
     def listed(findings: Column | str) -> Column:
@@ -63,7 +65,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(base, lambda found: found.kind == kind)).cast("long")
 
     encoded = F.filter("secrets", lambda found: F.size(found.encodings) > 0)
-    return find_secrets(_documents(spark, data_dir, "doc_id", "text")).select(
+    return find_secrets(_documents(spark, data_dir, "doc_id", "text"), detectors).select(
         "doc_id",
         *(count_of(kind).alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(base), 256).alias("base_sha256"),

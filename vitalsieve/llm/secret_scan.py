@@ -29,17 +29,24 @@ _BASE_BUDGET = 16 << 20
 
 
 class Detector(NamedTuple):
-    """A kind of secret: a ``group`` of each match of ``pattern``, if it is long enough."""
+    """A kind of secret: a ``group`` of each match of ``pattern``, if it is long enough.
+
+    With ``whole_match``, its span also covers the rest of the match, such as the name that a value
+    is assigned to. ``min_length`` always applies to the group alone.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
         """The secrets among the leftmost matches that do not overlap."""
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return ((start, end) for start, end in found if end - start >= self.min_length)
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            start, end = match.span(self.group)
+            if end - start >= self.min_length:
+                yield match.span() if self.whole_match else (start, end)
 
 
 GENERIC_DETECTORS = (
