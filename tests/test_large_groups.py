@@ -13,7 +13,7 @@ from tests.support import frame, physical_plan, rows
 from vitalsieve import session
 from vitalsieve.operators import ordering
 from vitalsieve.operators.cleaning import clean_groups
-from vitalsieve.operators.groups import Lookup, attach
+from vitalsieve.operators.groups import Lookup, attach, by_bucket_size, merge_in_ranges
 from vitalsieve.operators.quantiles import summarize
 from vitalsieve.rules import Capping, Filling, Rules
 
@@ -78,6 +78,28 @@ def test_no_task_receives_the_hot_key_whole(skewed, operator):
     assert max(task["hot"] for task in counted) < 10_000 / 3
 
 
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_only_the_bucket_of_a_hot_key_takes_the_method_for_large_groups(skewed, hot_key):
+    def flagged(is_large):
+        return lambda part: part.withColumn("large", F.lit(is_large))
+
+    table = skewed.replace(-1, hot_key, "key")
+    routed = by_bucket_size(table, ["key"], flagged(False), flagged(True))
+    sizes = rows(routed.groupBy("key", "large").count())
+    large = {size["key"]: size["count"] for size in sizes if size["large"]}
+    assert len(sizes) == 1_001 and sum(size["count"] for size in sizes) == 30_000
+    assert large[hot_key] == 10_000 and len(large) < 10
+
+
+def test_a_hot_key_is_merged_before_the_rows_are_dealt_out_in_ranges(skewed):
+    def merge(part):
+        return part.groupBy("key").agg(F.sum("x").alias("x"), F.count("*").alias("received"))
+
+    merged = {row["key"]: row for row in rows(merge_in_ranges(skewed, ["key"], merge))}
+    assert len(merged) == 1_001
+    assert (merged[-1]["x"], merged[-1]["received"]) == (999 * sum(range(0, 30_000, 3)), 1)
+
+
 @pytest.mark.parametrize("hot_share", [0.1, 0.9])
 def test_cleaning_large_groups_reads_its_source_at_most_five_times(spark, hot_share):
     limited = spark.newSession()

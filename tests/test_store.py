@@ -8,12 +8,15 @@ from itertools import count
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import GAPS, awkward_tables
 from tests.statements import STATEMENTS
 from tests.support import (
+    START,
     assert_matches_sql,
+    day,
     feed_rows,
     frame,
     physical_plan,
@@ -52,6 +55,57 @@ def test_merging_keeps_the_documents_of_days_that_older_calendars_lack(spark, tm
     assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
 
 
+def test_loading_and_merging_shuffle_their_rows_once_each(spark, awkward_dir, monkeypatch):
+    def recording(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    write, plans = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    store.upsert_keyed_store(spark, awkward_dir)
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+
+
+def test_merged_days_are_not_scattered_over_all_tasks(spark, tmp_path):
+    uncoalesced, days, tasks = spark.newSession(), 10, 4
+    uncoalesced.conf.set("spark.sql.adaptive.enabled", False)
+    uncoalesced.conf.set("spark.sql.shuffle.partitions", tasks)
+    readings = feed_rows({"id": f"w{n}", "date": day(n % days)} for n in range(400))
+    data_dir = write_tables(tmp_path, stored_readings=[], hourly_readings=readings)
+    assert store.upsert_keyed_store(uncoalesced, data_dir, str(tmp_path)).count() == 400
+    assert days <= len(list(tmp_path.glob("store/date=*/*.parquet"))) < days + tasks
+
+
+def test_merging_null_keys_repeated_rows_and_unordered_changes(any_spark, tmp_path):
+    usual = {"time": START.replace(hour=1), "bpm": 99.0, "age": "<30"}
+    ids = ["hot", "tied", "unordered", "alone", None]
+    documents = [{"doc_no": n, "id": wearer, **usual} for n, wearer in enumerate(ids)]
+    documents.append({"doc_no": 9, "id": "timeless"})
+    documents += [{**usual, "doc_no": n, "id": "rewritten", "bpm": float(n)} for n in range(10, 30)]
+    readings = feed_rows(
+        [
+            *({"id": "hot", "bpm": float(n)} for n in range(30)),
+            {"id": "hot", "bpm": math.nan, "age": ""},
+            {"id": "tied", "arrived_at": START, "reading_no": 0, "bpm": 70.0, "age": "<30"},
+            {"id": "tied", "arrived_at": START, "reading_no": 0, "bpm": 60.0, "age": ">=30"},
+            {"id": "unordered", "arrived_at": None, "reading_no": None, "bpm": 50.0},
+            *[{"id": "new"}] * 10,
+            {"id": None, "bpm": 1.0},
+            {"id": "alone", "date": None, "bpm": 1.0},
+        ]
+    )
+    data_dir = write_tables(tmp_path, stored_readings=documents * 2, hourly_readings=readings * 2)
+    merged = store.upsert_keyed_store(any_spark, data_dir).select("id", "bpm", "age", "action")
+    assert sorted(merged.collect()) == [
+        ("alone", 99.0, "<30", "kept"),
+        ("hot", 29.0, "<30", "updated"),
+        ("new", None, None, "inserted"),
+        ("rewritten", 29.0, "<30", "kept"),
+        ("tied", 70.0, ">=30", "updated"),
+        ("unordered", 50.0, "<30", "updated"),
+    ]
+
+
 def test_replacing_a_partition_keeps_the_old_one_aside_and_touches_no_other(spark, tmp_path):
     schema = "x int, batch int"
     table = PartitionedTable(spark, str(tmp_path), schema, "batch")

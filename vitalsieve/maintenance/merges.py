upsert_keyed_store: merge and lay out days in one shuffle

Symptom: Loading the keyed table and merging the feed shuffled 533 MB for 0.06 GB of input.
Evidence: Both steps shuffled by key and again by day (51 and 136 MB). The feed's partial aggregate kept 2.6 of 3.0 million rows and widened them to 258 MB.
Fix: Partition by ranges of (date, id, time) once and group there, with a union in place of the full join. Hot keys are found by counting hash buckets and still merged before the shuffle. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 883 -> 721 s, shuffle 6.42 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.93 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 3983 -> 3628 s, shuffle 39.78 -> 17.31 GB, spill 0.00 -> 0.00 GB, read 11.61 -> 14.75 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 805 -> 268 MB; with hot keys, at 1 GB of input CPU 711 -> 658 s, shuffle 5.38 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.86 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalsieve.operators.groups import Lookup
-from vitalsieve.operators.repeats import WEARER_HOUR, current_documents, latest_known
+from vitalsieve.operators.groups import Lookup, merge_in_ranges
+from vitalsieve.operators.repeats import DATED_WEARER_HOUR, current_documents, latest_known
 from vitalsieve.operators.screening import null_missing, screen_readings, wearer_readings
 from vitalsieve.schema import ARRIVAL_ORDER, CLEAN_READING, LABELS, MEASURES, ddl
 from vitalsieve.sources.stores import PartitionedTable
@@ -21,10 +21,8 @@ class HourlyStore:
 
     def load(self, store: DataFrame) -> None:
         """Fill the table with the last written document of each wearer and hour."""
-        documents = current_documents(store, list(_VALUES))
-        self.table.replace(
-            documents.withColumns({"action": F.lit("kept"), "date": F.col("time").cast("date")})
-        )
+        documents = current_documents(store, list(_VALUES), by_day=True)
+        self.table.replace(documents.withColumn("action", F.lit("kept")), clustered=True)
 
     def upsert(self, feed: DataFrame) -> None:
         """Apply readings in order of arrival: a value overwrites, a gap leaves the old value.
@@ -32,19 +30,13 @@ class HourlyStore:
         ``action`` tells how a row stands to the loaded store, so a repeated merge changes nothing.
         """
         readings = wearer_readings(feed)
-        newest = F.struct(*(latest_known(name, ARRIVAL_ORDER) for name in _VALUES))
-        changes = readings.groupBy(*WEARER_HOUR, "date").agg(newest.alias("change"))
-        days = self.table.read_partitions_of(readings)
-        merged = days.join(changes, [*WEARER_HOUR, "date"], "full")
-
-        change, action = F.col("change"), F.col("action")
-        values = {name: F.coalesce(change[name], name) for name in _VALUES}
-        outcome = (
-            F.when(action.isNull(), "inserted")
-            .when(change.isNotNull() & (action == "kept"), "updated")
-            .otherwise(action)
+        days = self.table.read_partitions_of(readings).withColumn("is_change", F.lit(False))
+        changes = readings.select(
+            *DATED_WEARER_HOUR, *_VALUES, *ARRIVAL_ORDER, F.lit(True).alias("is_change")
         )
-        self.table.replace(merged.withColumns({**values, "action": outcome}))
+        versions = days.unionByName(changes, allowMissingColumns=True)
+        merged = merge_in_ranges(versions, DATED_WEARER_HOUR, _merge_versions)
+        self.table.replace(merged, clustered=True)
 
     def read(self) -> DataFrame:
         """One row per wearer and hour."""
@@ -74,5 +66,17 @@ class DailyStore:
         return self.table.read()
 
 
+def _merge_versions(versions: DataFrame) -> DataFrame:
+    """One row for each key's stored row and changes, of which any outranks the stored row."""
+    values = (latest_known(name, ["is_change", *ARRIVAL_ORDER]) for name in _VALUES)
+    stored_action = F.max("action")
+    action = (
+        F.when(stored_action.isNull(), "inserted")
+        .when(F.bool_or("is_change") & (stored_action == "kept"), "updated")
+        .otherwise(stored_action)
+    )
+    return versions.groupBy(*DATED_WEARER_HOUR).agg(*values, action.alias("action"))
+
+
 def _from(origin: str, number: str, rows: DataFrame) -> DataFrame:
     return rows.withColumns({"origin": F.lit(origin), "row_no": F.col(number)})

@@ -16,6 +16,8 @@ Transform = Callable[[DataFrame], DataFrame]
 _MOST_SLICES = 100_000
 # The largest share of a table that is copied, to keep further passes from reading the rest.
 _STORED_APART = 1 / 3
+# Keys that are too many to count one by one are counted in so many hash buckets.
+_COUNTED_BUCKETS = 4096
 _WORD_BYTES = 8
 # What a hash table spends on an entry besides its values.
 _ENTRY_BYTES = 64
@@ -111,6 +113,37 @@ def by_group_size(
     return small(oversized.join(rows, "anti")).unionByName(large(apart))
 
 
+def by_bucket_size(
+    rows: DataFrame, keys: Sequence[str], small: Transform, large: Transform
+) -> DataFrame:
+    """Like ``by_group_size``, where most groups are so small that counting them is a full shuffle.
+
+    The rows are counted in a fixed number of hash buckets of their keys instead. A bucket that
+    exceeds the average by more than a task should hold of one group goes to ``large``, along with
+    the small groups in it. A column that only one method gives is null in the other's rows.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_COUNTED_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = sum(sizes.values()) / _COUNTED_BUCKETS + size_limit(rows.sparkSession, GROUP_ROWS)
+    crowded = [number for number, size in sizes.items() if size > limit]
+    if not crowded:
+        return small(rows)
+    is_crowded = bucket.isin(crowded)
+    ordinary, hot = small(rows.filter(~is_crowded)), large(rows.filter(is_crowded))
+    return ordinary.unionByName(hot, allowMissingColumns=True)
+
+
+def merge_in_ranges(rows: DataFrame, keys: Sequence[str], merge: Transform) -> DataFrame:
+    """Make one row of each key's rows with ``merge``, and leave a range of the keys in each task.
+
+    One shuffle and one sort serve both the grouping and a write partitioned by the first key. Hot
+    keys are also merged ahead of that shuffle, so ``merge`` must leave a row that it made as it is,
+    when the columns that it dropped come back as null.
+    """
+    thinned = by_bucket_size(rows, keys, small=lambda part: part, large=merge)
+    return merge(thinned.repartitionByRange(*keys))
+
+
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

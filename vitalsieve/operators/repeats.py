@@ -1,14 +1,16 @@
-"""Collapsing the versions of a row. Versions are merged before the shuffle, so a key may be hot."""
+"""Collapsing the versions of a row. Those of a hot key are always merged before the shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalsieve.operators.groups import merge_in_ranges
 from vitalsieve.operators.screening import has_wearer, null_missing, wearer_readings
 from vitalsieve.schema import ARRIVAL_ORDER, KEY_FIELDS, WRITE_ORDER
 
 WEARER_HOUR = ("id", "time")
+DATED_WEARER_HOUR = ("date", *WEARER_HOUR)
 
 
 def latest_per_key(
@@ -39,8 +41,17 @@ def current_readings(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return latest_per_key(readings, WEARER_HOUR, ARRIVAL_ORDER, columns)
 
 
-def current_documents(store: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per wearer and hour, ``columns`` of the document that was written last."""
+def current_documents(store: DataFrame, columns: Sequence[str], by_day: bool = False) -> DataFrame:
+    """Per wearer and hour, ``columns`` of the document that was written last.
+
+    A result ``by_day`` also has the ``date`` of its time, and each day in few tasks, for writing.
+    """
     documents = store.filter(has_wearer() & F.col("time").isNotNull())
     documents = null_missing(documents.select(*WRITE_ORDER, *WEARER_HOUR, *columns))
-    return latest_per_key(documents, WEARER_HOUR, WRITE_ORDER, columns)
+    if not by_day:
+        return latest_per_key(documents, WEARER_HOUR, WRITE_ORDER, columns)
+    return merge_in_ranges(
+        documents.withColumn("date", F.col("time").cast("date")),
+        DATED_WEARER_HOUR,
+        lambda dated: latest_per_key(dated, DATED_WEARER_HOUR, WRITE_ORDER, columns),
+    )
