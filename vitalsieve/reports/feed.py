conflicting_repeats: compare copies in one shuffle

Symptom: The report shuffled 368 MB for 0.05 GB of input.
Evidence: Most wearer-hours come once, so neither aggregation shrank its input. The first shuffled 2.9 million rows (144 MB), the second 2.6 million wider ones (224 MB).
Fix: Shuffle and sort once by wearer and hour, number the versions in a window and aggregate only repeated hours. Hot keys, found by counting hash buckets, keep the two aggregations. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 435 -> 261 s, shuffle 4.34 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.53 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 1865 -> 967 s, shuffle 26.36 -> 10.04 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 5.84 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 604 -> 168 MB; with hot keys, at 1 GB of input CPU 382 -> 301 s, shuffle 3.84 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.52 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -1,12 +1,12 @@
 """The state of the landed feed: what is missing, repeated, late, misspelled or drifting."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalsieve.functions.arrays import stack
 from vitalsieve.functions.clock import add_hours, hours_between, seconds_between, whole_hour
 from vitalsieve.functions.values import all_present, count_true, finite
-from vitalsieve.operators.groups import attach
+from vitalsieve.operators.groups import attach, by_bucket_size
 from vitalsieve.operators.ordering import number_rows, rank_rows, real_levels, scan, total
 from vitalsieve.operators.quantiles import summarize
 from vitalsieve.operators.repeats import WEARER_HOUR
@@ -51,25 +51,7 @@ def hour_coverage(feed: DataFrame) -> DataFrame:
 
 def repeat_conflicts(feed: DataFrame) -> DataFrame:
     """Per wearer and hour delivered more than once, in which measures the copies disagree."""
-    versions = (
-        wearer_readings(feed)
-        .groupBy(*WEARER_HOUR, *MEASURES)
-        .agg(F.count("*").alias("copies"), F.max(F.struct(*ARRIVAL_ORDER)).alias("latest"))
-    )
-    disagree = {
-        name: (F.min(name) < F.max(name)) | F.count(name).between(1, F.count("*") - 1)
-        for name in MEASURES
-    }
-    return (
-        versions.groupBy(*WEARER_HOUR)
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("versions"),
-            _names_where(disagree).alias("differing"),
-            F.max("latest")["reading_no"].alias("latest_reading_no"),
-        )
-        .filter(F.col("copies") > 1)
-    )
+    return by_bucket_size(wearer_readings(feed), WEARER_HOUR, _sorted_conflicts, _merged_conflicts)
 
 
 def arrival_delays(feed: DataFrame) -> DataFrame:
@@ -155,6 +137,51 @@ def distribution_drift(feed: DataFrame) -> DataFrame:
     )
 
 
+def _sorted_conflicts(readings: DataFrame) -> DataFrame:
+    """Compare the copies in one shuffle and one sort, which puts equal ones side by side."""
+    by_values = Window.partitionBy(*WEARER_HOUR).orderBy(*MEASURES)
+    whole = by_values.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = readings.withColumns(
+        {"version": F.dense_rank().over(by_values), "is_repeated": F.count("*").over(whole) > 1}
+    )
+    return (
+        numbered.filter("is_repeated")
+        .groupBy(*WEARER_HOUR)
+        .agg(
+            F.count("*").alias("copies"),
+            F.max("version").cast("long").alias("versions"),
+            _differing_measures().alias("differing"),
+            F.max(F.struct(*ARRIVAL_ORDER))["reading_no"].alias("latest_reading_no"),
+        )
+    )
+
+
+def _merged_conflicts(readings: DataFrame) -> DataFrame:
+    """Compare the copies in two aggregations, so that no task gathers all those of a hot key."""
+    versions = readings.groupBy(*WEARER_HOUR, *MEASURES).agg(
+        F.count("*").alias("copies"), F.max(F.struct(*ARRIVAL_ORDER)).alias("latest")
+    )
+    return (
+        versions.groupBy(*WEARER_HOUR)
+        .agg(
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("versions"),
+            _differing_measures().alias("differing"),
+            F.max("latest")["reading_no"].alias("latest_reading_no"),
+        )
+        .filter(F.col("copies") > 1)
+    )
+
+
+def _differing_measures() -> Column:
+    """An aggregate: the measures on which a group's rows disagree; null differs from a number."""
+    disagree = {
+        name: (F.min(name) < F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+        for name in MEASURES
+    }
+    return _names_where(disagree)
+
+
 def _names_where(conditions: dict[str, Column]) -> Column:
     """The names whose condition holds, joined by commas."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
