@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from tests.llm.support import DOCUMENT, by_id, documents, filler, table, with_clashing_columns
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, physical_plan, rows
+from vitalsieve.llm import jaccard_join
 from vitalsieve.llm.components import connected_components
 from vitalsieve.llm.jaccard_join import (
     Similarity,
@@ -152,6 +153,30 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert sorted(found, key=repr) == sorted([values[0], *values[5:]], key=repr)
 
 
+@pytest.mark.parametrize("shared_id", [1, None])
+def test_a_set_is_not_set_aside_for_the_private_shingles_of_another_under_its_id(spark, shared_id):
+    text, unrelated = (" ".join(filler(Random(n), n)) for n in (60, 900))
+    values = [(shared_id, text), (shared_id, unrelated), (2, text + " more")]
+    found = jaccard_components(table(spark, values * 2, DOCUMENT))
+    sizes = found.select("n_shingles", "component_size").collect()
+    assert sorted(sizes) == sorted([(56, 4), (57, 4), (896, 2)] * 2)
+
+
+def test_lone_sets_and_their_copies_are_set_aside_without_shuffling_digests(spark, monkeypatch):
+    def recording(rows, summary, *how):
+        summaries.append(summary)
+        return attach(rows, summary, *how)
+
+    attach, summaries = jaccard_join.attach, []
+    monkeypatch.setattr(jaccard_join, "attach", recording)
+    lone, copied, edited = (" ".join(filler(Random(n), 500)) for n in range(3))
+    jaccard_components(documents(spark, [lone, copied, copied, edited, edited, edited + " more"]))
+    wanted = summaries[0]
+    per_shingle = [line for line in physical_plan(wanted).splitlines() if "keys=[shingle" in line]
+    assert per_shingle and not any("high" in line for line in per_shingle)
+    assert sorted(row["doc_id"] for row in rows(wanted)) == [3, 5]
+
+
 def test_an_empty_table(spark):
     assert rows(jaccard_components(documents(spark, []))) == []
 

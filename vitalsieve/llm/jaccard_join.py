@@ -164,24 +164,26 @@ def _linkable_sets(docs: DataFrame, profiles: DataFrame, similarity: Similarity)
 
     A set has none if too many of its shingles occur in no other. For most sets, the shingles
     within a part of the hash range are enough to show this, so only these are shuffled.
+
+    They travel with their ``doc_id`` alone. Every copy of a set holds all its shingles, so one is
+    private if it has just as many holders as its first holder has copies. Where several sets have
+    the same first id, their counts cannot be told apart, and they all stay.
     """
     probed_share = min(1 - similarity.threshold + _PROBE_MARGIN, 1)
-    probes = _sets(docs, similarity).select(
-        "doc_id", "digest.high", F.explode("shingles").alias("shingle")
-    )
+    probes = _sets(docs, similarity).select("doc_id", F.explode("shingles").alias("shingle"))
+    holders = F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")
     private = (
         probes.filter(F.col("shingle") <= int(probed_share * 2**64) - 2**63 - 1)
         .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("high").alias("high"), F.max("high"))
-        .filter(F.col("high") == F.col("max(high)"))
-        .groupBy("doc_id", "high")
+        .agg(*holders)
+        .groupBy("doc_id", "holders")
         .agg(F.count("*").alias("private"))
     )
     distinct = profiles.filter("size > 0").groupBy("digest.high", "digest.low", "size")
-    firsts = join_on_keys(
-        distinct.agg(F.min("doc_id").alias("doc_id")), private, ["doc_id", "high"]
-    )
-    wanted = firsts.filter(_can_spare(F.coalesce("private", F.lit(0)), similarity.ratio))
+    firsts = join_on_keys(distinct.agg(*holders), private, ["doc_id", "holders"])
+    may_link = _can_spare(F.coalesce("private", F.lit(0)), similarity.ratio)
+    stays = F.bool_or(may_link) | (F.count("*") > 1)
+    wanted = firsts.groupBy("doc_id").agg(stays.alias("stays")).filter("stays")
     texts = attach(docs.select("doc_id", "text"), wanted.select("doc_id"), ["doc_id"], "semi")
     sets = _sets(texts, similarity).drop("doc_id").filter("size > 0").dropDuplicates(["digest"])
     return pin(sets.withColumn("node", F.monotonically_increasing_id()))
