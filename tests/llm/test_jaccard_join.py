@@ -1,5 +1,6 @@
 """The Jaccard join and connected components against comparing all pairs."""
 
+import re
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -177,6 +178,26 @@ def test_lone_sets_and_their_copies_are_set_aside_without_shuffling_digests(spar
     assert sorted(row["doc_id"] for row in rows(wanted)) == [3, 5]
 
 
+def test_a_pass_over_regions_shuffles_only_the_shingles_of_its_members(spark, monkeypatch, capsys):
+    def recording(step):
+        step.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        return pin(step)
+
+    pin, plans, shuffling = jaccard_join.pin, [], spark.newSession()
+    monkeypatch.setattr(jaccard_join, "pin", recording)
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    text = " ".join(filler(Random(6), 100))
+    docs = documents(shuffling, [f"{text} end{n}" for n in range(15)])
+    pairs = jaccard_pairs(docs, Similarity(task_shingles=12_000))
+    assert recording(pairs).count() == 15 * 14 / 2
+
+    passes = [plan for plan in plans if "FlatMapGroupsInArrow" in plan]
+    assert len(passes) > 1
+    assert {len(re.findall(r"Exchange\nInput.*shingles#", plan)) for plan in passes} == {1}
+    assert shuffling.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_an_empty_table(spark):
     assert rows(jaccard_components(documents(spark, []))) == []
 

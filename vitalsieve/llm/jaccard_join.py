@@ -30,7 +30,7 @@ from vitalsieve.llm.rows import repeat_rows, row_identity
 from vitalsieve.llm.shingles import shingle_set
 from vitalsieve.llm.voronoi import SetSpace, region_links, voronoi_cells
 from vitalsieve.operators.groups import Lookup, attach, join_on_keys
-from vitalsieve.workspace import freeing_shuffles, pin
+from vitalsieve.workspace import freeing_shuffles, pin, pin_partitioned
 
 _LINK = "node long, other long"
 _PIVOT_DRAWS = 32
@@ -186,7 +186,13 @@ def _linkable_sets(docs: DataFrame, profiles: DataFrame, similarity: Similarity)
     wanted = firsts.groupBy("doc_id").agg(stays.alias("stays")).filter("stays")
     texts = attach(docs.select("doc_id", "text"), wanted.select("doc_id"), ["doc_id"], "semi")
     sets = _sets(texts, similarity).drop("doc_id").filter("size > 0").dropDuplicates(["digest"])
-    return pin(sets.withColumn("node", F.monotonically_increasing_id()))
+    return pin_partitioned(sets.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _with_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add each member's ``shingles``. The sets lie by digest, so only the members move for it."""
+    located = members.join(sets.select("node", "digest"), "node")
+    return located.join(sets.select("digest", "shingles"), "digest").drop("digest")
 
 
 def _can_spare(shingles: Column, overlap: Fraction) -> Column:
@@ -268,8 +274,7 @@ def _cells(members: DataFrame, sets: DataFrame, similarity: Similarity, level: i
     )
     dealt = members.withColumns({"share": F.pmod(draw, shares), "is_pivot": F.lit(False)})
     placed = (
-        dealt.unionByName(pivots)
-        .join(sets.select("node", "shingles"), "node")
+        _with_shingles(dealt.unionByName(pivots), sets)
         .groupBy("region", "share")
         .applyInArrow(
             lambda share: _place_in_cells(share, similarity.ratio),
@@ -300,8 +305,7 @@ def _tiles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Group
     block = F.when(is_main, loose + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, loose))
     partners = F.when(is_main, loose).otherwise(loose + F.col("main_blocks"))
     return (
-        attach(members, layout.filter("labels > 1"), ["region"], "inner")
-        .join(sets.select("node", "shingles"), "node")
+        _with_shingles(attach(members, layout.filter("labels > 1"), ["region"], "inner"), sets)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("tile", F.array_sort(F.array(block, "partner")))
         .select("region", "tile", "node", "label", "rarer", "resident", "shingles")

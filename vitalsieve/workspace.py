@@ -13,6 +13,7 @@ from vitalsieve.session import is_single_machine
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OBSERVATION_WAIT_SECONDS = 5
 
@@ -42,6 +43,20 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_partitioned(rows: DataFrame) -> DataFrame:
+    """Pin ``rows`` so that joins on the key they were last shuffled by leave them where they are.
+
+    A checkpoint forgets the partitioning of an adaptive plan, so this step is not run as one.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_ADAPTIVE)
+    settings.set(_ADAPTIVE, False)
+    try:
+        return pin(rows)
+    finally:
+        settings.set(_ADAPTIVE, before)
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each step as it ends, for steps that are all pinned."""
